@@ -1,0 +1,58 @@
+"""Orders, lines and articles of a relational warehouse, in the shape that settlement takes."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillworks.operators.grouping import summarize
+
+# The warehouse has no currencies or stock levels, so they are derived from its keys and sizes.
+PAYER_CURRENCIES = ("RMB", "USD", "JPY", "EUR", "CNY")
+PRICE_CURRENCIES = ("RMB", "USD", "JPY", "EUR")
+BASE_STOCK = 400
+STOCK_PER_SIZE = 15
+
+# The standing exchange rates, in common units, for data that comes with no rate history.
+STANDING_RATES = {"RMB": "2.0", "USD": "12.0", "JPY": "0.15", "EUR": "9.0"}
+
+EPOCH = "timestamp_micros(0)"
+
+
+def standing_rates(spark: SparkSession) -> DataFrame:
+    """One rate version that holds for all warehouse orders."""
+    rates = ", ".join(
+        f"CAST({rate} AS decimal(12,6)) AS {code}" for code, rate in STANDING_RATES.items()
+    )
+    return spark.sql(f"SELECT {EPOCH} AS valid_from, struct({rates}) AS rates")
+
+
+def warehouse_catalog(part: DataFrame) -> DataFrame:
+    return part.selectExpr(
+        "p_partkey AS id",
+        "try_cast(p_retailprice AS decimal(12,2)) AS price",
+        f"{_pick(PRICE_CURRENCIES, 'p_partkey')} AS currency",
+        f"{BASE_STOCK} + {STOCK_PER_SIZE} * bigint(p_size) AS inventory",
+    )
+
+
+def warehouse_orders(orders: DataFrame, lineitem: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The orders with their ``fault``, and the lines of those that have none.
+
+    Lines stay flat, since nothing bounds how many of them one order has.
+    """
+    items = lineitem.selectExpr(
+        "l_orderkey AS seq", "l_partkey AS id", "try_cast(l_quantity AS int) AS number"
+    )
+    faults = summarize(
+        items.where("id IS NULL OR number IS NULL OR number < 0"),
+        ["seq"],
+        fault="IF(bool_or(id IS NULL), 'bad_item_id', 'bad_quantity')",
+    )
+    headers = orders.selectExpr(
+        "o_orderkey AS seq",
+        f"{_pick(PAYER_CURRENCIES, 'o_custkey')} AS initiator",
+        f"{EPOCH} AS arrival_ts",
+    ).join(faults, "seq", "left")
+    return headers, items.join(headers.where("fault IS NULL").drop("fault"), "seq")
+
+
+def _pick(codes: tuple[str, ...], key: str) -> str:
+    return f"get(array({', '.join(map(repr, codes))}), int(pmod({key}, {len(codes)})))"

@@ -1,0 +1,73 @@
+"""Answers to requesters, who each wait at a slot named after their request id."""
+
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from tillworks.operators.books import REPLIES, open_books, post_messages
+from tillworks.plans.inputs import read_rates
+from tillworks.scratch import materialize, scratch_scope
+from tillworks.sources.store import Store, Table
+from tillworks.sources.tables import read_table
+from tillworks.streaming.batches import EVERY_3_SECONDS, WITHOUT_PAUSE, Trigger, for_each_batch
+from tillworks.streaming.replay import Replay, empty_store, feed
+
+# The reply with the highest seq wins, in whatever order replies are written.
+SLOTS = Table(
+    "slots",
+    "rid string, reply string, seq bigint, writes bigint",
+    key=("rid",),
+    merge={"reply": "max_by(reply, coalesce(seq, 0))", "seq": "max(seq)", "writes": "sum(writes)"},
+)
+UNDELIVERED = Table("undelivered_replies", "seq bigint, rid string, reply string")
+
+
+def open_slots(books: Store, slots: DataFrame) -> None:
+    """Store slots at which requesters wait. Opening a slot again does not clear its answer."""
+    books.commit({SLOTS: slots.selectExpr("rid", "reply", "0L AS writes")})
+
+
+def answer_slots(books: Store) -> None:
+    """Deliver the committed replies that are still outstanding; those without a slot go aside."""
+    answered, settled = books.state.get("answered_seq", 0), books.state["last_seq"]
+    if answered == settled:
+        return
+    replies = books.read(REPLIES).where(f"seq > {answered}").select("seq", "rid", "reply")
+    latest = SLOTS.merged(replies.selectExpr("*", "1L AS writes"))
+    with scratch_scope(books.spark):
+        answers = materialize(latest.join(books.read(SLOTS), "rid", "left_semi"))
+        books.commit(
+            {SLOTS: answers, UNDELIVERED: replies.join(answers, "rid", "left_anti")},
+            answered_seq=settled,
+        )
+
+
+def start_settling_and_replying(
+    messages: DataFrame,
+    books: Store,
+    current_rates: Callable[[], DataFrame],
+    trigger: Trigger = EVERY_3_SECONDS,
+) -> StreamingQuery:
+    """Settle a stream, and tell requesters a result id only once that result is committed."""
+
+    def handle(batch: DataFrame, _: int) -> None:
+        post_messages(books, batch, current_rates())
+        answer_slots(books)
+
+    return for_each_batch(messages, books, trigger, handle)
+
+
+def publish_replies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Replay the order topic through `start_settling_and_replying`, and return the slots."""
+    books = open_books(
+        empty_store(spark, output_dir),
+        read_table(spark, data_dir, "commodity"),
+        read_table(spark, data_dir, "past_results"),
+    )
+    open_slots(books, read_table(spark, data_dir, "reply_slots"))
+    replay = Replay.in_service_order(read_table(spark, data_dir, "raw_orders"))
+    rates = partial(read_rates, spark, data_dir)
+    feed(start_settling_and_replying(replay.stream, books, rates, WITHOUT_PAUSE), replay)
+    return books.read(SLOTS)
