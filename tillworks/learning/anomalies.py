@@ -8,7 +8,7 @@ from tillworks.operators.grouping import summarize
 from tillworks.operators.lines import enrich_lines, unnest_demand
 from tillworks.operators.pricing import value_lines
 from tillworks.plans.inputs import read_rates, read_valid_orders
-from tillworks.scratch import materialize
+from tillworks.scratch import checkpoint, materialize
 from tillworks.sources.tables import read_table
 
 # Every user starts with this many imagined observations of the shop's average behaviour.
@@ -37,7 +37,7 @@ def flag_unusual_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     stocked = enrich_lines(
         demand.withColumnRenamed("demand", "number"), read_table(spark, data_dir, "commodity")
     )
-    lines = materialize(
+    lines = checkpoint(
         value_lines(stocked, read_rates(spark, data_dir)).selectExpr("*", "log1p(number) AS x")
     )
     orders = summarize(

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.items import item_fault
-from tillworks.functions.parsing import is_json_object, once, parse_integer
+from tillworks.functions.parsing import is_json_object, parse_integer
 
 # Senders quote numbers or leave them bare, so every leaf is first read as text.
 SENT_ORDER = (
@@ -18,10 +18,12 @@ def decode(messages: DataFrame) -> DataFrame:
     A message that cannot be used stays, with null order columns and the first fault that applies:
     ``malformed``, ``missing_field``, ``bad_item_id`` or ``bad_quantity``.
     """
-    typed = F.struct(
-        parse_integer(F.col("_sent.time")).alias("order_time"),
-        F.transform("_sent.items", _typed_item).alias("order_items"),
-    )
+    typed = {
+        "user_id": F.col("_sent.user_id"),
+        "initiator": F.col("_sent.initiator"),
+        "order_time": parse_integer(F.col("_sent.time")),
+        "order_items": F.transform("_sent.items", _typed_item),
+    }
     incomplete = F.expr(
         """_sent.user_id IS NULL OR _sent.initiator IS NULL OR order_time IS NULL
            OR _sent.items IS NULL
@@ -32,18 +34,13 @@ def decode(messages: DataFrame) -> DataFrame:
         .when(incomplete, "missing_field")
         .otherwise(item_fault())
     )
+    usable = ", ".join(f"IF(fault IS NULL, {name}, NULL) AS {name}" for name in typed)
     return (
-        messages.withColumn("_sent", once(F.from_json("payload", SENT_ORDER)))
-        .select("*", F.inline(F.array(typed)))
-        .withColumn("fault", once(fault))
-        .selectExpr(
-            *messages.columns,
-            "fault",
-            "IF(fault IS NULL, _sent.user_id, NULL) AS user_id",
-            "IF(fault IS NULL, _sent.initiator, NULL) AS initiator",
-            "IF(fault IS NULL, order_time, NULL) AS order_time",
-            "IF(fault IS NULL, order_items, NULL) AS order_items",
-        )
+        messages.withColumn("_sent", F.from_json("payload", SENT_ORDER))
+        .withColumns(typed)
+        .withColumn("fault", fault)
+        # Behind a generator, later filters cannot each pull in their own copy of the parser.
+        .selectExpr(*messages.columns, f"inline(array(struct(fault, {usable})))")
     )
 
 

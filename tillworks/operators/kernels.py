@@ -74,7 +74,9 @@ def union_find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _to_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns))
+        yield from zip(
+            *((column if column.null_count else column.to_numpy()).tolist() for column in batch.columns)
+        )
 
 
 def _to_batches(rows: Iterable[tuple], names: tuple[str, ...]) -> Iterator[pa.RecordBatch]:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.parsing import parse_decimal, result_number
 from tillworks.operators.grouping import summarize
-from tillworks.operators.running import number_rows, preceding, range_slices
+from tillworks.operators.running import number_rows, preceding
 
 TOTAL_TYPE = "decimal(30,2)"
 
@@ -24,8 +24,8 @@ def result_rows(outcomes: DataFrame, *carried: str) -> DataFrame:
 
 def assign_result_ids(results: DataFrame, last_id: int) -> tuple[DataFrame, int]:
     """Number results without gaps in ``seq`` order, from one above ``last_id``, and count them."""
-    numbered, counts = number_rows(range_slices(results, ["seq"]), ["seq"], id="true")
-    return numbered.withColumn("id", F.col("id") + last_id), counts["id"]
+    numbered, count = number_rows(results, ["seq"], "id")
+    return numbered.withColumn("id", F.col("id") + last_id), count
 
 
 def stored_totals(totals: DataFrame) -> DataFrame:
@@ -34,8 +34,10 @@ def stored_totals(totals: DataFrame) -> DataFrame:
 
 
 def opening_balances(totals: DataFrame) -> DataFrame:
-    """The ``opening`` total of each currency. An unreadable one starts from 0."""
-    return stored_totals(totals).selectExpr("initiator", "coalesce(stored, 0BD) AS opening")
+    """Each currency's ``total`` before any payment. An unreadable ``opening`` counts as 0."""
+    return stored_totals(totals).selectExpr(
+        "initiator", "coalesce(stored, 0BD) AS opening", "0L AS accepted", "opening AS total"
+    )
 
 
 def add_payments(totals: DataFrame, results: DataFrame) -> DataFrame:

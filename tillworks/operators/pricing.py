@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from tillworks.functions.money import convert, rate_of
 from tillworks.operators.grouping import summarize
 from tillworks.operators.lines import enrich_lines, unnest
-from tillworks.operators.rates import with_rates
+from tillworks.operators.rates import Rates, with_rates
 
 
-def value_lines(lines: DataFrame, versions: DataFrame) -> DataFrame:
+def value_lines(lines: DataFrame, versions: Rates) -> DataFrame:
     """Add ``rate``, ``payer_rate`` and the exact ``common_amount`` to enriched lines.
 
     A commodity priced in an unknown currency has rate 0, which makes its lines free.
@@ -26,7 +26,7 @@ def value_lines(lines: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
-def quote(orders: DataFrame, catalog: DataFrame, versions: DataFrame) -> DataFrame:
+def quote(orders: DataFrame, catalog: DataFrame, versions: Rates) -> DataFrame:
     """Add ``status``, ``common_total`` and ``quote`` to valid orders, whatever the stock.
 
     ``seq`` only has to identify an order here, and may be of any type.

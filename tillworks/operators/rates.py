@@ -1,6 +1,8 @@
 """Exchange-rate documents, and the version in force at a given time."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.clock import HOUR, MICROS_PER_SECOND
@@ -10,6 +12,9 @@ from tillworks.functions.parsing import is_json_object, once, parse_decimal
 RATE_TYPE = "decimal(12,6)"
 RING_HOURS = 2048
 
+# A history from `rate_versions`, or `fixed_rates` that always hold.
+Rates = DataFrame | Column
+
 
 def rate_versions(docs: DataFrame) -> DataFrame:
     """``valid_from`` and ``rates``: a struct with every rate, or null if any is unreadable."""
@@ -38,14 +43,28 @@ def rate_versions(docs: DataFrame) -> DataFrame:
     )
 
 
-def with_rates(rows: DataFrame, versions: DataFrame, at: str = "arrival_ts") -> DataFrame:
+def fixed_rates(rates: Mapping[str, str]) -> Column:
+    """One set of rates for all times, for orders that come without a rate history."""
+    return F.struct(*(F.lit(rates[code]).cast(RATE_TYPE).alias(code) for code in RATE_CODES))
+
+
+def with_rates(rows: DataFrame, versions: Rates, at: str = "arrival_ts") -> DataFrame:
     """Add ``valid_from``, ``rates`` and ``payer_rate`` of the version in force at time ``at``.
 
     An incomplete version gives null rates; an older one never stands in for it.
+    """
+    if isinstance(versions, Column):
+        rated = rows.withColumns({"valid_from": F.expr("timestamp(NULL)"), "rates": versions})
+    else:
+        rated = _join_asof(rows, versions, at)
+    return rated.withColumn("payer_rate", rate_of("initiator"))
 
-    The range condition becomes an equi-join on a ring of hourly slots. A version is listed under
-    the slots that its period touches, so a row meets only the few versions that share its slot,
-    and even an endless period takes at most `RING_HOURS` rows.
+
+def _join_asof(rows: DataFrame, versions: DataFrame, at: str) -> DataFrame:
+    """Join on a ring of hourly slots, which turns the range condition into an equi-join.
+
+    A version is listed under the slots that its period touches, so a row meets only the few
+    versions that share its slot, and even an endless period takes at most `RING_HOURS` rows.
     """
     periods = (
         # The rate history grows with the calendar, not with the orders.
@@ -63,11 +82,7 @@ def with_rates(rows: DataFrame, versions: DataFrame, at: str = "arrival_ts") ->
         f"""pmod({_hour(at)}, {RING_HOURS}) = pmod(_hour, {RING_HOURS})
             AND valid_from <= {at} AND (_valid_to IS NULL OR {at} < _valid_to)"""
     )
-    return (
-        rows.join(periods, in_force, "left")
-        .drop("_valid_to", "_hour")
-        .withColumn("payer_rate", rate_of("initiator"))
-    )
+    return rows.join(periods, in_force, "left").drop("_valid_to", "_hour")
 
 
 def _hour(timestamp: str) -> str:

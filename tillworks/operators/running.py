@@ -5,30 +5,24 @@ that holds a large share of the data. Here the ordered rows are cut into slices.
 own window, and only one summary row for each slice is passed on to the later ones.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.operators.grouping import summarize
-from tillworks.scratch import materialize
+from tillworks.scratch import checkpoint
 
 SLICE = "_slice"
 BLOCK_BITS = 14
+# A monotonically increasing id counts a partition's rows in this many low bits.
+ROW_BITS = 33
 
 Order = Sequence[str | Column]
 Measure = tuple[Callable[[str], Column], str]
 
 
-def range_slices(rows: DataFrame, order: Order) -> DataFrame:
-    """Cut rows into about equal ranges of ``order``, numbered in the column `SLICE`.
-
-    Spark samples the cuts anew in each execution, so store the result before reading it twice.
-    """
-    return rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
-
-
 def blocks_of(counter: str) -> Column:
     """Slices of bounded size for a counter that is unique within its key, with no sampling."""
     return F.shiftright(counter, BLOCK_BITS)
@@ -44,10 +38,12 @@ def preceding(
     """Add aggregates over the strictly earlier rows of each row's key; null if there are none.
 
     A measure pairs ``F.sum``, ``F.min`` or ``F.max`` with the SQL expression to aggregate.
-    ``slices`` must not fall as ``order`` rises; by default the rows are cut by `range_slices`.
+    ``slices`` must not fall as ``order`` rises. By default the rows are cut into sampled ranges,
+    and stored, because Spark would sample other cuts each time it read them.
     """
     if slices is None:
-        sliced = materialize(range_slices(rows, [*keys, *order]))
+        ranged = rows.repartitionByRange(*keys, *order)
+        sliced = checkpoint(ranged.withColumn(SLICE, F.spark_partition_id()))
     else:
         sliced = rows.withColumn(SLICE, slices)
     values = sliced.selectExpr(
@@ -63,30 +59,61 @@ def preceding(
     carried = over_earlier(summaries, keys, [SLICE]).dropna(how="all", subset=list(measures))
     # What earlier slices carry in sorts first in its slice, as a row that is dropped afterwards.
     together = values.unionByName(carried, allowMissingColumns=True)
-    return over_earlier(together, [*keys, SLICE], ["_own", *order]).where("_own").drop("_own", SLICE)
+    if slices is None:
+        together = _one_task_per_slice(together, sliced)
+    finished = over_earlier(together, [SLICE, *keys], ["_own", *order])
+    return finished.where("_own").drop("_own", SLICE)
+
+
+def with_place(rows: DataFrame, order: Order, name: str) -> DataFrame:
+    """Add a key that rises with ``order`` but has gaps. Store the result before reading it twice."""
+    return (
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .selectExpr("*", f"spark_partition_id() AS {SLICE}", f"monotonically_increasing_id() AS {name}")
+    )
 
 
-def number_rows(sliced: DataFrame, order: Order, **counters: str) -> tuple[DataFrame, dict[str, int]]:
-    """Number rows 1, 2, 3 and so on across the slices of `range_slices`.
+def number_rows(rows: DataFrame, order: Order, name: str) -> tuple[DataFrame, int]:
+    """Number rows 1, 2, 3 and so on by ``order``, and count them."""
+    placed = checkpoint(with_place(rows, order, name))
+    local = placed.withColumn(name, F.expr(f"({name} & {2**ROW_BITS - 1}) + 1"))
+    numbered, totals = _continue_across_slices(local, [name])
+    return numbered, totals[name]
+
+
+def count_along(
+    rows: DataFrame, placed: DataFrame, place: str, **counters: str
+) -> tuple[DataFrame, dict[str, int]]:
+    """Run several gapless counters along rows that derive from the stored output of `with_place`.
 
     Each counter is a SQL condition: rows that meet it take its next number, and others get null.
     Returns the stored rows, and how far each counter got.
     """
-    window = Window.partitionBy(SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = materialize(
-        sliced.withColumns(
-            {
-                name: F.when(F.expr(condition), F.expr(f"count_if({condition})").over(window))
-                for name, condition in counters.items()
-            }
-        )
-    )
+    window = f"OVER (PARTITION BY {SLICE} ORDER BY {place} ROWS UNBOUNDED PRECEDING)"
+    numbers = {
+        name: F.expr(f"IF({condition}, count_if({condition}) {window}, NULL)")
+        for name, condition in counters.items()
+    }
+    local = checkpoint(_one_task_per_slice(rows, placed).withColumns(numbers))
+    return _continue_across_slices(local, counters)
+
+
+def _one_task_per_slice(rows: DataFrame, sliced: DataFrame) -> DataFrame:
+    """Hashing would give some tasks several slices and others none."""
+    return rows.repartitionById(max(sliced.rdd.getNumPartitions(), 1), SLICE)
+
+
+def _continue_across_slices(
+    rows: DataFrame, counters: Iterable[str]
+) -> tuple[DataFrame, dict[str, int]]:
+    """Raise counters that start anew in each slice by what the earlier slices counted."""
     # One row for each shuffle partition, however many rows they hold.
-    sizes = summarize(local, [SLICE], **{name: f"count({name})" for name in counters}).collect()
+    sizes = summarize(rows, [SLICE], **{name: f"count({name})" for name in counters}).collect()
     numbers, totals = {}, {}
     for name in counters:
         counts = {row[SLICE]: row[name] for row in sizes}
         starts = [0, *accumulate(counts.get(i, 0) for i in range(max(counts, default=0) + 1))]
-        numbers[name] = F.expr(f"{name} + array({', '.join(map(str, starts))})[{SLICE}]")
+        numbers[name] = F.expr(f"{name} + get(array({', '.join(map(str, starts))}), {SLICE})")
         totals[name] = starts[-1]
-    return local.withColumns(numbers).drop(SLICE), totals
+    return rows.withColumns(numbers).drop(SLICE), totals

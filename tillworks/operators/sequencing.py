@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.grouping import summarize
-from tillworks.operators.running import blocks_of, number_rows, preceding, range_slices
+from tillworks.operators.running import blocks_of, number_rows, preceding
 from tillworks.scratch import materialize
 
 MESSAGE_KEY = ["msg_partition", "msg_offset"]
@@ -39,8 +39,7 @@ def with_service_time(messages: DataFrame) -> DataFrame:
 
 def sequence(messages: DataFrame) -> DataFrame:
     """Add ``service_ts`` and ``seq``, the gapless place in the order of service."""
-    sliced = range_slices(with_service_time(messages), SERVICE_ORDER)
-    numbered, _ = number_rows(sliced, SERVICE_ORDER, seq="true")
+    numbered, _ = number_rows(with_service_time(messages), SERVICE_ORDER, "seq")
     return numbered
 
 

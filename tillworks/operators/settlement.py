@@ -11,8 +11,8 @@ from tillworks.operators.allocation import allocate
 from tillworks.operators.grouping import summarize
 from tillworks.operators.lines import enrich_lines, unnest
 from tillworks.operators.pricing import value_lines
-from tillworks.operators.rates import with_rates
-from tillworks.scratch import materialize
+from tillworks.operators.rates import Rates, with_rates
+from tillworks.scratch import checkpoint, materialize
 
 
 @dataclass(frozen=True)
@@ -24,7 +24,7 @@ class Settlement:
     """
 
     orders: DataFrame
-    versions: DataFrame
+    versions: Rates
     lines: DataFrame
     rejections: DataFrame
 
@@ -83,7 +83,7 @@ class Settlement:
         )
 
 
-def settle(orders: DataFrame, catalog: DataFrame, versions: DataFrame) -> Settlement:
+def settle(orders: DataFrame, catalog: DataFrame, versions: Rates) -> Settlement:
     """Serve orders by ascending ``seq``, each at the rates in force when it arrived.
 
     Orders need a unique ``seq``, ``arrival_ts``, ``initiator`` (the payer's currency) and
@@ -95,9 +95,9 @@ def settle(orders: DataFrame, catalog: DataFrame, versions: DataFrame) -> Settle
     return settle_lines(orders, enrich_lines(lines, catalog), versions)
 
 
-def settle_lines(orders: DataFrame, lines: DataFrame, versions: DataFrame) -> Settlement:
+def settle_lines(orders: DataFrame, lines: DataFrame, versions: Rates) -> Settlement:
     """Like `settle`, given the enriched lines of the orders that have no ``fault``."""
-    priced = materialize(value_lines(lines, versions).where("payer_rate IS NOT NULL"))
+    priced = checkpoint(value_lines(lines, versions).where("payer_rate IS NOT NULL"))
     return Settlement(orders, versions, priced, _check_stock(priced))
 
 

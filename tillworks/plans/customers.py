@@ -8,7 +8,7 @@ from tillworks.operators.grouping import summarize
 from tillworks.operators.ledger import result_rows
 from tillworks.operators.running import preceding
 from tillworks.plans.inputs import settle_queue
-from tillworks.scratch import materialize
+from tillworks.scratch import checkpoint, materialize
 from tillworks.sources.tables import read_table
 
 
@@ -30,7 +30,7 @@ def user_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def double_charged_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the extra charges made where a user's retried request was accepted more than once."""
-    charges = materialize(
+    charges = checkpoint(
         settle_queue(spark, data_dir)
         .outcomes()
         .where("outcome = 'accepted' AND rid != ''")
@@ -54,7 +54,7 @@ def double_charged_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def reorders_after_rejection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each rejected user to their next accepted order, to see who returns and for what."""
     settlement = settle_queue(spark, data_dir)
-    verdicts = materialize(
+    verdicts = checkpoint(
         settlement.outcomes()
         .where("outcome != 'error'")
         .selectExpr("seq", "user_id", "outcome = 'accepted' AS accepted")
@@ -69,7 +69,7 @@ def reorders_after_rejection(spark: SparkSession, data_dir: str) -> DataFrame:
     details = settlement.orders.selectExpr(
         "seq", "unix_millis(arrival_ts) AS arrival_ms", "order_items.id AS ids"
     )
-    orders = materialize(looking_ahead.join(details, "seq"))
+    orders = checkpoint(looking_ahead.join(details, "seq"))
     comebacks = orders.where("accepted").selectExpr(
         "seq AS next_seq", "struct(later_rejections, arrival_ms, ids) AS next"
     )

@@ -8,7 +8,7 @@ from tillworks.operators.rates import rate_versions
 from tillworks.operators.sequencing import distinct_messages
 from tillworks.operators.settlement import Settlement, settle
 from tillworks.sources.store import Store
-from tillworks.sources.tables import read_table
+from tillworks.sources.tables import read_table, spread
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,9 +16,14 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_messages(read_table(spark, data_dir, "raw_orders"))
 
 
+def read_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The queued orders, valid or not."""
+    return spread(read_table(spark, data_dir, "queued_orders"), "seq")
+
+
 def read_valid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The queued orders whose lines can be processed."""
-    return valid_orders(read_table(spark, data_dir, "queued_orders"))
+    return valid_orders(read_queue(spark, data_dir))
 
 
 def read_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,11 +33,8 @@ def read_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def settle_queue(spark: SparkSession, data_dir: str) -> Settlement:
     """The queued orders, settled against the opening catalog."""
-    return settle(
-        read_table(spark, data_dir, "queued_orders"),
-        read_table(spark, data_dir, "commodity"),
-        read_rates(spark, data_dir),
-    )
+    catalog = read_table(spark, data_dir, "commodity")
+    return settle(read_queue(spark, data_dir), catalog, read_rates(spark, data_dir))
 
 
 def books_from_tables(store: Store, data_dir: str) -> Store:

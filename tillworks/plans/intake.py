@@ -9,7 +9,7 @@ from tillworks.operators.grouping import summarize
 from tillworks.operators.rates import with_rates
 from tillworks.operators.sequencing import MESSAGE_KEY, sequence, with_partition_history
 from tillworks.plans.inputs import read_messages, read_rates
-from tillworks.scratch import materialize
+from tillworks.scratch import checkpoint
 from tillworks.sources.tables import read_table, write_table
 
 
@@ -22,7 +22,7 @@ def sequence_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write usable messages as ``typed_orders``, and report each message's size or its fault."""
-    decoded = materialize(decode(read_messages(spark, data_dir)).drop("payload"))
+    decoded = checkpoint(decode(read_messages(spark, data_dir)).drop("payload"))
     write_table(decoded.where("fault IS NULL").drop("fault"), output_dir, "typed_orders")
     return decoded.withColumn("units", total_units()).selectExpr(
         *MESSAGE_KEY,
@@ -58,7 +58,7 @@ def route_errors(spark: SparkSession, data_dir: str, output_dir: str | None = No
     such an order instead if one of its lines fails.
     """
     messages = read_messages(spark, data_dir)
-    routed = materialize(
+    routed = checkpoint(
         with_rates(decode(messages), read_rates(spark, data_dir)).selectExpr(
             *messages.columns,
             """CASE WHEN fault IS NOT NULL THEN fault

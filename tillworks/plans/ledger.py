@@ -17,7 +17,7 @@ from tillworks.operators.ledger import (
 )
 from tillworks.operators.running import preceding
 from tillworks.plans.inputs import settle_queue
-from tillworks.scratch import materialize
+from tillworks.scratch import checkpoint, materialize
 from tillworks.sources.store import Store, Table
 from tillworks.sources.tables import SCHEMAS, read_table
 
@@ -38,7 +38,7 @@ def append_results(spark: SparkSession, data_dir: str, output_dir: str | None =
         store.commit({LEDGER: read_table(spark, data_dir, "past_results")})
     ledger = store.read(LEDGER)
     results = result_rows(settle_queue(spark, data_dir).outcomes())
-    unbooked = materialize(results.join(ledger.where("seq IS NOT NULL"), "seq", "left_anti"))
+    unbooked = checkpoint(results.join(ledger.where("seq IS NOT NULL"), "seq", "left_anti"))
     numbered, count = assign_result_ids(unbooked, last_result_id(ledger))
     if count:
         store.commit({LEDGER: numbered})
@@ -48,10 +48,9 @@ def append_results(spark: SparkSession, data_dir: str, output_dir: str | None =
 def running_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give each currency's total after every accepted order, and store the closing totals."""
     results = result_rows(settle_queue(spark, data_dir).outcomes())
-    payments = materialize(results.where("success = 1").drop("user_id"))
+    payments = checkpoint(results.where("success = 1").drop("user_id"))
     balances = opening_balances(read_table(spark, data_dir, "opening_totals"))
-    opening = balances.selectExpr("*", "0L AS accepted", "opening AS total")
-    Store(spark, output_dir).commit({TOTALS: add_payments(opening, payments)})
+    Store(spark, output_dir).commit({TOTALS: add_payments(balances, payments)})
     return with_running_total(payments.select("seq", "initiator", "paid"), balances)
 
 
@@ -65,7 +64,7 @@ def audit_result_ids(spark: SparkSession, data_dir: str) -> DataFrame:
         ["id", "user_id", "initiator", "success", "paid"],
         copies="count(1)",
     )
-    usage = materialize(summarize(entries, ["id"], row_count="sum(copies)", variants="count(1)"))
+    usage = checkpoint(summarize(entries, ["id"], row_count="sum(copies)", variants="count(1)"))
     numbers = usage.where("id IS NOT NULL")
     gaps = (
         preceding(numbers.select("id"), [], ["id"], previous=(F.max, "id"))
@@ -142,7 +141,7 @@ def sample_results_for_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A charge is hit by the points that fall within its stretch of the running sum.
     """
-    charges = materialize(
+    charges = checkpoint(
         read_table(spark, data_dir, "past_results")
         .where("success = 1 AND paid > 0")
         .select("initiator", "id", "user_id", "paid")

@@ -10,7 +10,7 @@ from tillworks.operators.lines import enrich_lines, unnest
 from tillworks.operators.pricing import quote, value_lines
 from tillworks.operators.rates import with_rates
 from tillworks.plans.inputs import read_rates, read_valid_orders
-from tillworks.scratch import materialize
+from tillworks.scratch import checkpoint
 from tillworks.sources.tables import read_table
 
 # The most epoch milliseconds that a timestamp holds.
@@ -71,7 +71,7 @@ def rate_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = read_valid_orders(spark, data_dir).withColumn("sent_ts", sent_ts)
     on_arrival = with_rates(orders, versions).selectExpr(*orders.columns, "valid_from AS arrival_doc")
     # Only an order whose two times fall under different documents is worth quoting twice.
-    moments = materialize(
+    moments = checkpoint(
         with_rates(on_arrival, versions, at="sent_ts")
         .where("valid_from != arrival_doc")
         .selectExpr(

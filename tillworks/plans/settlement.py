@@ -12,23 +12,24 @@ from tillworks.operators.books import (
     REPLIES,
     RESULTS,
     STOCK,
-    TOTALS,
     post_messages,
     postings,
+    remaining_stock,
     settle_messages,
 )
 from tillworks.operators.catalog import distinct_changes
 from tillworks.operators.decoding import decode
 from tillworks.operators.grouping import summarize
 from tillworks.operators.lines import enrich_lines
+from tillworks.operators.rates import fixed_rates
 from tillworks.operators.sequencing import sequence, with_service_period
 from tillworks.operators.settlement import settle, settle_lines
 from tillworks.operators.stock import first_failures
 from tillworks.plans.inputs import books_from_tables, read_messages, read_rates, settle_queue
-from tillworks.scratch import materialize, scratch_scope
+from tillworks.scratch import checkpoint, scratch_scope
 from tillworks.sources.store import Store, Table
-from tillworks.sources.tables import read_table, write_table
-from tillworks.sources.warehouse import standing_rates, warehouse_catalog, warehouse_orders
+from tillworks.sources.tables import read_table, spread, write_table
+from tillworks.sources.warehouse import STANDING_RATES, warehouse_catalog, warehouse_orders
 
 OUTCOME_COUNTS = {
     "accepted": "count_if(outcome = 'accepted')",
@@ -54,12 +55,13 @@ def settle_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def settle_warehouse_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settle orders held in relational tables, and report what is collected in each currency."""
     orders, lines = warehouse_orders(
-        read_table(spark, data_dir, "orders"), read_table(spark, data_dir, "lineitem")
+        spread(read_table(spark, data_dir, "orders"), "o_orderkey"),
+        read_table(spark, data_dir, "lineitem"),
     )
     catalog = warehouse_catalog(read_table(spark, data_dir, "part"))
-    outcomes = settle_lines(orders, enrich_lines(lines, catalog), standing_rates(spark)).outcomes()
+    settlement = settle_lines(orders, enrich_lines(lines, catalog), fixed_rates(STANDING_RATES))
     return summarize(
-        outcomes.where("initiator IS NOT NULL"),
+        settlement.outcomes().where("initiator IS NOT NULL"),
         ["initiator"],
         **OUTCOME_COUNTS,
         total="coalesce(sum(paid), 0BD)",
@@ -89,7 +91,8 @@ def settle_through(spark: SparkSession, data_dir: str, state_dir: str, last_day:
     with scratch_scope(spark):
         batch = settle_messages(due, books.state, lambda queue: settle(queue, stock, versions))
         if batch is not None:
-            outputs = postings(batch.messages, stock, books.read(TOTALS))
+            outputs = postings(batch.messages, books)
+            outputs[STOCK] = remaining_stock(batch.messages, stock)
             outputs[DAILY_RESULTS] = outputs.pop(RESULTS)
             outputs[DAY_CLOSINGS] = _close_days(batch.messages, stock, books.state["last_result_id"])
             books.commit(outputs, **batch.progress)
@@ -112,7 +115,7 @@ def settle_daily_runs(
 
 def audit_trail(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every request with the order as understood, its outcome and why it was rejected."""
-    queue = materialize(decode(sequence(read_messages(spark, data_dir))).drop("payload"))
+    queue = checkpoint(decode(sequence(read_messages(spark, data_dir))).drop("payload"))
     settlement = settle(queue, read_table(spark, data_dir, "commodity"), read_rates(spark, data_dir))
     trail = (
         settlement.outcomes()

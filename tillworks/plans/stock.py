@@ -12,7 +12,7 @@ from tillworks.operators.rates import with_rates
 from tillworks.operators.running import preceding
 from tillworks.operators.stock import checked_lines, closing_stock, first_failures, with_stock_seen
 from tillworks.plans.inputs import read_rates, read_valid_orders, settle_queue
-from tillworks.scratch import materialize
+from tillworks.scratch import checkpoint, materialize
 from tillworks.sources.tables import read_table, write_table
 
 
@@ -27,7 +27,7 @@ def allocate_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide which valid orders get their stock, without regard to payment."""
     orders = read_valid_orders(spark, data_dir)
     lines = enrich_lines(unnest(orders), read_table(spark, data_dir, "commodity"))
-    claims = materialize(lines.select("seq", "id", "number", "supply"))
+    claims = checkpoint(lines.select("seq", "id", "number", "supply"))
     rejections = allocate(claims.selectExpr("*", "number AS need", "number AS take"))
     return orders.join(rejections, "seq", "left").selectExpr("seq", "failed_id IS NULL AS accepted")
 
@@ -88,7 +88,7 @@ def daily_inventory(spark: SparkSession, data_dir: str, output_dir: str | None =
 def restock_needed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the least extra stock that would let every payable order through, and by when."""
     orders = with_rates(read_valid_orders(spark, data_dir), read_rates(spark, data_dir))
-    lines = materialize(
+    lines = checkpoint(
         enrich_lines(
             unnest(orders.where("payer_rate != 0"), "arrival_ts"),
             read_table(spark, data_dir, "commodity"),
@@ -119,7 +119,7 @@ def displaced_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     settlement = settle_queue(spark, data_dir)
     blocking = materialize(settlement.rejections.selectExpr("failed_id AS id").distinct())
-    demand = materialize(
+    demand = checkpoint(
         summarize(
             checked_lines(settlement)
             .join(blocking, "id", "left_semi")
@@ -159,7 +159,7 @@ def displaced_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def contention_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group scarce commodities tied by shared orders, so each group can be restocked alone."""
     demand = order_demand(unnest(read_valid_orders(spark, data_dir)))
-    stocked = materialize(
+    stocked = checkpoint(
         enrich_lines(demand, read_table(spark, data_dir, "commodity")).drop("price", "currency")
     )
     impossible = stocked.where("(demand <= supply) IS NOT TRUE")

@@ -1,7 +1,8 @@
-"""Intermediate tables in the cluster's shared checkpoint folder.
+"""Intermediate results, kept in the cluster's shared checkpoint folder.
 
-A written table cuts lineage, outlives any executor, and gives the optimizer a true size on which
-to choose between a broadcast and a shuffle.
+Both kinds cut lineage and outlive any executor. `checkpoint` is the cheaper to write, and suits
+large results that are read again soon. `materialize` writes a table, whose true size lets the
+optimizer choose between a broadcast and a shuffle; it suits the lookup side of a join, and loops.
 """
 
 import re
@@ -17,39 +18,32 @@ from pyspark.sql import functions as F
 
 from tillworks.sources.files import Folder
 
-_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may go without one."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillworks-"))
-    return context.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if context.getCheckpointDir() is None:
+        if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tillworks-"))
+    return (configured or context.getCheckpointDir()).rstrip("/")
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
-    return f"{_scope.get() or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-@contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Keep the block's intermediate tables in a new folder, and remove that folder afterwards.
-
-    A stream wraps each batch in this, so that its scratch space does not grow with its age.
-    """
-    own = Folder(spark, new_folder(spark, "scope"))
-    token = _scope.set(own.path)
-    try:
-        yield
-    finally:
-        _scope.reset(token)
-        own.filesystem.delete(own.root, True)
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, and return them from a reliable checkpoint."""
+    shared_folder(rows.sparkSession)
+    stored = rows.checkpoint()
+    if (made := _made_in_scope.get()) is not None:
+        made.append(stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+    return stored
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -57,6 +51,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, "table")
     rows.write.parquet(path)
+    if (made := _made_in_scope.get()) is not None:
+        made.append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -65,3 +61,20 @@ def materialize_measuring(rows: DataFrame, measure: str = "count(1)") -> tuple[D
     observation = Observation()
     table = materialize(rows.observe(observation, F.expr(f"{measure} AS measure")))
     return table, observation.get["measure"]
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results that the block itself stored, once it ends.
+
+    A stream wraps each batch in this, so that its scratch space does not grow with its age.
+    """
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for path in made:
+            folder = Folder(spark, path)
+            folder.filesystem.delete(folder.root, True)

@@ -38,6 +38,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def spread(table: DataFrame, unique_key: str) -> DataFrame:
+    """Share a table out among all cores if it has too few files to keep them busy."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores, unique_key) if len(table.inputFiles()) < cores else table
+
+
 def write_table(
     rows: DataFrame, output_dir: str | None, name: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """Orders, lines and articles of a relational warehouse, in the shape that settlement takes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tillworks.operators.grouping import summarize
 
@@ -13,16 +13,6 @@ STOCK_PER_SIZE = 15
 # The standing exchange rates, in common units, for data that comes with no rate history.
 STANDING_RATES = {"RMB": "2.0", "USD": "12.0", "JPY": "0.15", "EUR": "9.0"}
 
-EPOCH = "timestamp_micros(0)"
-
-
-def standing_rates(spark: SparkSession) -> DataFrame:
-    """One rate version that holds for all warehouse orders."""
-    rates = ", ".join(
-        f"CAST({rate} AS decimal(12,6)) AS {code}" for code, rate in STANDING_RATES.items()
-    )
-    return spark.sql(f"SELECT {EPOCH} AS valid_from, struct({rates}) AS rates")
-
 
 def warehouse_catalog(part: DataFrame) -> DataFrame:
     return part.selectExpr(
@@ -47,9 +37,7 @@ def warehouse_orders(orders: DataFrame, lineitem: DataFrame) -> tuple[DataFrame,
         fault="IF(bool_or(id IS NULL), 'bad_item_id', 'bad_quantity')",
     )
     headers = orders.selectExpr(
-        "o_orderkey AS seq",
-        f"{_pick(PAYER_CURRENCIES, 'o_custkey')} AS initiator",
-        f"{EPOCH} AS arrival_ts",
+        "o_orderkey AS seq", f"{_pick(PAYER_CURRENCIES, 'o_custkey')} AS initiator"
     ).join(faults, "seq", "left")
     return headers, items.join(headers.where("fault IS NULL").drop("fault"), "seq")
 

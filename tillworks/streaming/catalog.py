@@ -10,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tillworks.operators.books import (
     REPLIES,
     STOCK,
-    TOTALS,
     open_books,
     postings,
     sales_of,
@@ -24,15 +23,10 @@ from tillworks.plans.inputs import read_rates
 from tillworks.scratch import materialize, scratch_scope
 from tillworks.sources.store import Store, Table
 from tillworks.sources.tables import read_table
-from tillworks.streaming.batches import (
-    EVERY_3_SECONDS,
-    WITHOUT_PAUSE,
-    Trigger,
-    commit_each_batch,
-    for_each_batch,
-)
+from tillworks.streaming.batches import EVERY_3_SECONDS, WITHOUT_PAUSE, Trigger, commit_each_batch
 from tillworks.streaming.receipts import CHANGES
 from tillworks.streaming.replay import Replay, empty_store, feed
+from tillworks.streaming.settlement import start_settlement
 
 # Each value keeps the time of its change, so a backdated change never replaces a newer one.
 CATALOG = Table(
@@ -97,7 +91,9 @@ def merge_commodity_changes(
     return current_catalog(store)
 
 
-def post_with_changes(books: Store, raw: DataFrame, versions: DataFrame, changes: DataFrame) -> None:
+def post_with_changes(
+    books: Store, raw: DataFrame, versions: DataFrame, current_changes: Callable[[], DataFrame]
+) -> None:
     """Settle a batch so that each message sees the changes made up to its own service time.
 
     Changes up to the batch's last message then become part of the stored stock. One that shows up
@@ -106,7 +102,8 @@ def post_with_changes(books: Store, raw: DataFrame, versions: DataFrame, changes
     with scratch_scope(books.spark):
         stock = books.read(STOCK)
         batch_end = raw.agg(F.max("arrival_ts")).scalar()
-        due = materialize(CHANGES.unseen(changes.where(F.col("changed_ts") <= batch_end), books))
+        made = current_changes().where(F.col("changed_ts") <= batch_end)
+        due = materialize(CHANGES.unseen(made, books))
 
         def serve(queue: DataFrame) -> Settlement:
             lines = unnest(queue, "arrival_ts", "service_ts", "initiator")
@@ -114,35 +111,21 @@ def post_with_changes(books: Store, raw: DataFrame, versions: DataFrame, changes
 
         batch = settle_messages(raw, books.state, serve)
         if batch is not None:
-            outputs = postings(batch.messages, stock, books.read(TOTALS)) | CHANGES.receipts(due)
+            outputs = postings(batch.messages, books) | CHANGES.receipts(due)
             outputs[STOCK] = _changed_stock(stock, due, sales_of(batch.messages))
             books.commit(outputs, **batch.progress)
 
 
-def start_live_catalog_settlement(
-    messages: DataFrame,
-    books: Store,
-    current_rates: Callable[[], DataFrame],
-    current_changes: Callable[[], DataFrame],
-    trigger: Trigger = EVERY_3_SECONDS,
-) -> StreamingQuery:
-    """Settle a stream, reading the rates and the change feed anew for each batch."""
-
-    def handle(batch: DataFrame, _: int) -> None:
-        post_with_changes(books, batch, current_rates(), current_changes())
-
-    return for_each_batch(messages, books, trigger, handle)
-
-
 def settle_with_live_catalog(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Replay the order topic through `start_live_catalog_settlement`, and return the outcomes."""
+    """Settle the replayed topic while stock, prices and rates change, and return the outcomes."""
     books = open_books(empty_store(spark, output_dir), read_table(spark, data_dir, "commodity"))
     replay = Replay.in_service_order(read_table(spark, data_dir, "raw_orders"))
     rates = partial(read_rates, spark, data_dir)
     changes = partial(read_table, spark, data_dir, "commodity_changes")
-    feed(start_live_catalog_settlement(replay.stream, books, rates, changes, WITHOUT_PAUSE), replay)
+    post = partial(post_with_changes, current_changes=changes)
+    feed(start_settlement(replay.stream, books, rates, WITHOUT_PAUSE, post), replay)
     return books.read(REPLIES).select("seq", "rid", "outcome", "reason", "paid")
 
 

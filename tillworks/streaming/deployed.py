@@ -5,31 +5,23 @@ that also advances ``settlement_progress``. After a crash the database is behind
 most one batch, and catches up before any further stock is read.
 """
 
-from collections.abc import Callable
 from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
-
-from tillworks.operators.books import (
-    RESULTS,
-    STOCK,
-    TOTALS,
-    open_books,
-    postings,
-    sales_of,
-    settle_messages,
-)
+
+from tillworks.operators.books import RESULTS, open_books, postings, sales_of, settle_messages
+from tillworks.operators.catalog import require_unique_ids
+from tillworks.operators.replies import open_slots
 from tillworks.operators.settlement import Settlement, settle
 from tillworks.plans.inputs import read_rates
 from tillworks.scratch import materialize, scratch_scope
 from tillworks.sources.database import Database, embedded_database
 from tillworks.sources.store import Store, Table
 from tillworks.sources.tables import read_table
-from tillworks.streaming.batches import EVERY_3_SECONDS, WITHOUT_PAUSE, Trigger, for_each_batch
+from tillworks.streaming.batches import WITHOUT_PAUSE
 from tillworks.streaming.replay import Replay, empty_store, feed
-from tillworks.streaming.replies import answer_slots, open_slots
+from tillworks.streaming.settlement import start_settlement
 
 SALES = Table("sales", "through_seq bigint, id bigint, sold bigint")
 
@@ -39,7 +31,8 @@ LOOKUP_IDS = 500
 
 def open_database_books(store: Store, database: Database, opening_totals: DataFrame) -> Store:
     """Open books that continue the database's ledger, and add its progress table the first time."""
-    open_books(store, _read_catalog(database), database.read("result"), opening_totals)
+    require_unique_ids(_read_catalog(database))
+    open_books(store, None, database.read("result"), opening_totals)
     if not database.has_table("settlement_progress"):
         database.create("settlement_progress", store.spark.sql("SELECT 0L AS last_seq"))
     return store
@@ -73,33 +66,19 @@ def update_database(books: Store, database: Database) -> None:
         )
 
 
-def start_database_settlement(
-    messages: DataFrame,
-    books: Store,
-    database: Database,
-    current_rates: Callable[[], DataFrame],
-    trigger: Trigger = EVERY_3_SECONDS,
-) -> StreamingQuery:
-    """Settle a stream against the stock and prices that the database holds at each batch."""
-
-    def serve(queue: DataFrame) -> Settlement:
-        return settle(queue, _entries_for(queue, database), current_rates())
-
-    def handle(raw: DataFrame, _: int) -> None:
-        update_database(books, database)
-        with scratch_scope(books.spark):
-            batch = settle_messages(raw, books.state, serve)
-            if batch is not None:
-                outputs = postings(batch.messages, books.read(STOCK), books.read(TOTALS))
-                del outputs[STOCK]
-                outputs[SALES] = sales_of(batch.messages).selectExpr(
-                    "*", f"{batch.progress['last_seq']}L AS through_seq"
-                )
-                books.commit(outputs, **batch.progress)
-        update_database(books, database)
-        answer_slots(books)
-
-    return for_each_batch(messages, books, trigger, handle)
+def post_to_database(books: Store, raw: DataFrame, versions: DataFrame, database: Database) -> None:
+    """Settle a batch against the stock and prices that the database holds now."""
+    update_database(books, database)
+    with scratch_scope(books.spark):
+        batch = settle_messages(
+            raw, books.state, lambda queue: settle(queue, _entries_for(queue, database), versions)
+        )
+        if batch is not None:
+            through_seq = f"{batch.progress['last_seq']}L AS through_seq"
+            outputs = postings(batch.messages, books)
+            outputs[SALES] = sales_of(batch.messages).selectExpr("*", through_seq)
+            books.commit(outputs, **batch.progress)
+    update_database(books, database)
 
 
 def settle_live_topic(
@@ -119,7 +98,8 @@ def settle_live_topic(
         open_slots(books, read_table(spark, data_dir, "reply_slots"))
         replay = Replay.in_service_order(read_table(spark, data_dir, "raw_orders"))
         rates = partial(read_rates, spark, data_dir)
-        feed(start_database_settlement(replay.stream, books, database, rates, WITHOUT_PAUSE), replay)
+        post = partial(post_to_database, database=database)
+        feed(start_settlement(replay.stream, books, rates, WITHOUT_PAUSE, post), replay)
         return materialize(database.read("result"))
 
 

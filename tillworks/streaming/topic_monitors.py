@@ -16,7 +16,7 @@ from tillworks.operators.decoding import decode
 from tillworks.operators.grouping import summarize
 from tillworks.operators.pricing import quote
 from tillworks.plans.inputs import read_rates
-from tillworks.scratch import materialize
+from tillworks.scratch import checkpoint
 from tillworks.sources.store import Store, Table
 from tillworks.sources.tables import SCHEMAS, read_table
 from tillworks.streaming.batches import EVERY_3_SECONDS, WITHOUT_PAUSE, Trigger, commit_each_batch
@@ -188,7 +188,7 @@ def start_quoting(
     """Price orders as they come in, and total the value ordered in each hour and currency."""
 
     def hours(fresh: DataFrame) -> DataFrame:
-        orders = materialize(
+        orders = checkpoint(
             decode(fresh)
             .where("fault IS NULL")
             .selectExpr(
@@ -233,7 +233,7 @@ def start_timeout_monitor(
         opened = batch.where("opened_ts IS NOT NULL").select("rid", "opened_ts")
         arrived = batch.where("opened_ts IS NULL").drop("opened_ts")
         waiting = store.read(WAITING_SLOTS).union(opened)
-        fresh = materialize(MESSAGES.unseen(arrived, store).join(waiting, "rid", "left"))
+        fresh = checkpoint(MESSAGES.unseen(arrived, store).join(waiting, "rid", "left"))
         pairs = store.read(EARLY_MESSAGES).join(opened, "rid")
         matches = (
             pairs.union(fresh.select(pairs.columns))
