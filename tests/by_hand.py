@@ -14,10 +14,11 @@ from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from fractions import Fraction
 from functools import cached_property
-from itertools import accumulate, combinations, pairwise, permutations
+from itertools import accumulate, pairwise, permutations
 from types import SimpleNamespace as Record
 
 import pyarrow.parquet as pq
+from numpy import float32
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 QUOTED = ("RMB", "USD", "JPY", "EUR")
@@ -460,7 +461,10 @@ class Shop:
             yield key, entry.price, entry.currency, entry.inventory - sold[key], sold[key], last.get(key)
 
     def commit_settlement_batches(self):
-        accepted = grouped((m for m in self.answered if m.outcome == "accepted"), lambda m: m.initiator)
+        return self.totals_after(self.answered)
+
+    def totals_after(self, served):
+        accepted = grouped((m for m in served if m.outcome == "accepted"), lambda m: m.initiator)
         for code in {*accepted, *self.stored_totals}:
             opening = self.stored_totals.get(code) or 0
             yield code, opening, len(accepted[code]), opening + sum(m.paid for m in accepted[code])
@@ -494,12 +498,16 @@ class Shop:
             text = None if m.fault else f"{{ {header}, items: [{items}] }}"
             yield m.seq, m.rid, m.outcome, m.reason, *failure, free, text
 
-    def restate_after_restock(self):
+    def restocked_catalog(self):
         catalog = self.fresh_catalog()
         for change in self.changes:
             if change.commodity_id in catalog:
                 catalog[change.commodity_id].inventory += change.added or 0
-        for old, new in zip(self.settled, serve(self.queue, catalog, self.rates_of)):
+        return catalog
+
+    def restate_after_restock(self):
+        restated = serve(self.queue, self.restocked_catalog(), self.rates_of)
+        for old, new in zip(self.settled, restated):
             if old.outcome != new.outcome:
                 change = (new.paid or 0) - (old.paid or 0)
                 yield old.seq, old.user_id, old.initiator, old.outcome, new.outcome, change
@@ -560,6 +568,14 @@ class Shop:
             needed = demand[key] - self.catalog[key].inventory
             yield key, demand[key], needed, order.seq, order.arrival_ts
 
+    def release_backorders(self):
+        catalog = self.restocked_catalog()
+        for _, line in self.sold:
+            catalog[line.id].inventory -= line.number
+        short = [order for order in self.settled if order.reason == "insufficient_stock"]
+        for o in serve([o for o in short if rate_in(o.rates, o.initiator)], catalog, self.rates_of):
+            yield o.seq, not o.failure, o.failure and o.failure.id, sum(x.value for x in o.lines)
+
     def displaced_orders(self):
         sales = grouped(self.sold, lambda sale: sale[1].id)
         for order in self.settled:
@@ -600,6 +616,28 @@ class Shop:
             totals[order.initiator] = (totals.get(order.initiator) or 0) + order.paid
             yield order.seq, order.initiator, order.paid, totals[order.initiator]
 
+    def currency_totals(self):
+        return self.totals_after(self.settled)
+
+    def verify_books(self):
+        answered = len(self.answered)
+        results = sum(message.outcome != "error" for message in self.answered)
+        yield "one_reply_per_message", answered, 0
+        yield "reply_names_result_or_error", answered, 0
+        yield "result_ids_consecutive", results, 0
+        yield "totals_equal_payments", len(list(self.totals_after(self.answered))), 0
+        yield "stock_equals_opening_less_sales", len(self.catalog), 0
+
+    def single_precision_drift(self):
+        for order in self.with_outcome("accepted"):
+            total = float32(0)
+            for line in sorted(order.lines, key=lambda line: (line.id, line.pos)):
+                price, rate = line.entry.price or 0, rate_in(order.rates, line.entry.currency)
+                total += float32(line.number) * float32(price) * float32(rate)
+            inexact = float(total / float32(rate_in(order.rates, order.initiator)))
+            if drift := half_up(Fraction(repr(inexact)), 2) - order.paid:
+                yield order.seq, order.initiator, order.paid, inexact, drift
+
     def audit_result_ids(self):
         numbers = grouped(self.table("past_results"), lambda row: result_number(row.id))
         yield "not_numeric", 0, 0, len(numbers.pop(None, []))

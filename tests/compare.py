@@ -2,6 +2,11 @@
 
 from collections import Counter
 
+import duckdb
+import pyarrow as pa
+
+from tests.builders import COLUMNS
+
 
 def rows_of(frame):
     """A DataFrame's rows as tuples, with times that know their zone."""
@@ -28,3 +33,11 @@ def assert_same_rows(actual, expected):
             f"{len(extra)} unexpected rows, such as {extra[:2]}; "
             f"{len(missing)} missing rows, such as {missing[:2]}"
         )
+
+
+def sql_result(statement, data_dir):
+    """Run a DuckDB statement over the input tables of a folder, and give its Arrow table."""
+    with duckdb.connect(config={"threads": 1}) as database:
+        for name in COLUMNS:
+            database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        return pa.table(database.sql(statement))

@@ -1,5 +1,6 @@
 """The hand-worked scenario through every way of running settlement, with stops and crashes."""
 
+from datetime import date
 from decimal import Decimal
 from functools import partial
 
@@ -25,8 +26,8 @@ from tests.compare import assert_same_rows, rows_of
 from tillworks.cli import main
 from tillworks.operators.books import ERRORS, REPLIES, RESULTS, STOCK, TOTALS, open_books, post_messages
 from tillworks.operators.rates import rate_versions
-from tillworks.operators.replies import SLOTS, UNDELIVERED, answer_slots, open_slots
-from tillworks.plans.settlement import DAILY_RESULTS
+from tillworks.operators.replies import SLOTS, UNDELIVERED, answer_slots, forward_replies, open_slots
+from tillworks.plans.settlement import settle_through
 from tillworks.sources.database import embedded_database
 from tillworks.sources.store import Store
 from tillworks.streaming.catalog import post_with_changes
@@ -49,14 +50,14 @@ def batch(spark):
     return partial(frame, spark, "raw_orders")
 
 
-def assert_scenario_is_settled(books, results=RESULTS):
+def assert_scenario_is_settled(books):
     expected = [
         (seq, outcome, paid, reply)
         for seq, ((_, _, outcome, paid), reply) in enumerate(zip(SCENARIO, SCENARIO_REPLIES), 1)
     ]
     assert_same_rows(rows_of(books.read(REPLIES).select("seq", "outcome", "paid", "reply")), expected)
     assert_same_rows(
-        rows_of(books.read(results).select("id", "user_id", "paid")),
+        rows_of(books.read(RESULTS).select("id", "user_id", "paid")),
         [(int(reply), f"u{seq}", paid) for seq, _, paid, reply in expected if reply != "-1"],
     )
     assert rows_of(books.read(ERRORS).select("payload", "reason")) == [
@@ -93,8 +94,38 @@ def test_a_daily_run_takes_only_its_days_and_only_once(spark, tmp_path):
         main(["daily", "--input", data_dir, "--books", str(tmp_path), "--through", "2025-03-18"], spark)
     books = Store(spark, str(tmp_path))
     assert books.version == 2
-    assert [path.name for path in tmp_path.glob("daily_results/*/day=*")] == ["day=2025-03-18"]
-    assert_scenario_is_settled(books, DAILY_RESULTS)
+    assert [path.name for path in tmp_path.glob("results/*/day=*")] == ["day=2025-03-18"]
+    assert_scenario_is_settled(books)
+
+
+def test_a_straggler_is_booked_on_the_first_open_day(spark, tmp_path):
+    early, straggler = message(2, "USD", [(1, 1)]), message(1, "USD", [(1, 2)])
+    for day, messages in ((18, [early]), (19, [early, straggler])):
+        data_dir = write_scenario(tmp_path / f"in{day}", raw_orders=messages)
+        closings = settle_through(spark, data_dir, str(tmp_path), date(2025, 3, day))
+    assert_same_rows(
+        rows_of(closings.selectExpr("day(day)", "units_sold", "closing_units", "last_result_id")),
+        [(18, 1, 24, 1), (19, 2, 22, 2)],
+    )
+
+
+def test_the_cross_check_finds_tampering_in_every_table(spark, books, batch, rates, tmp_path, capsys):
+    post_messages(books, batch(SCENARIO_MESSAGES), rates)
+    tampered = {
+        REPLIES: books.read(REPLIES).where("seq = 2"),
+        RESULTS: books.read(RESULTS).where("id = 1"),
+        STOCK: books.read(STOCK).where("id = 3").replace(5, 6, "inventory"),
+    }
+    books.commit(tampered)
+    with pytest.raises(SystemExit):
+        main(["check", "--input", write_scenario(tmp_path / "in"), "--books", str(tmp_path)], spark)
+    assert capsys.readouterr().out.splitlines() == [
+        "one_reply_per_message: 1 of 13 broken",
+        "reply_names_result_or_error: 2 of 13 broken",
+        "result_ids_consecutive: 1 of 13 broken",
+        "totals_equal_payments: 1 of 5 broken",
+        "stock_equals_opening_less_sales: 1 of 6 broken",
+    ]
 
 
 def test_a_half_written_batch_is_invisible_and_can_run_again(spark, books, batch, rates):
@@ -119,11 +150,14 @@ def test_the_latest_reply_wins_and_one_without_a_slot_goes_aside(spark, books, b
     retry = ("r1", *message(2, "GBP", [])[1:])
     open_slots(books, slots)
     post_messages(books, batch([message(1, "USD", []), retry, message(3, "USD", [])]), rates)
+    sent = []
     for _ in range(2):
         answer_slots(books)
+        forward_replies(books, lambda replies: sent.extend(rows_of(replies)))
         open_slots(books, slots)
     assert_same_rows(rows_of(books.read(SLOTS)), [("r1", "-1", 2, 2), ("idle", "17", None, 0)])
     assert rows_of(books.read(UNDELIVERED)) == [(3, "r3", "2")]
+    assert sorted(sent) == [("r1", "-1"), ("r3", "2")]
 
 
 def test_changes_that_appear_between_batches_are_applied_once(spark, books, batch, rates):

@@ -7,7 +7,8 @@ import pytest
 
 from tests import quality
 from tests.by_hand import Shop
-from tests.compare import assert_same_rows, table_rows
+from tests.compare import assert_same_rows, sql_result, table_rows
+from tillworks.definitions import STATEMENTS, plain_sql
 from tillworks.jobs import all_jobs
 
 JOBS = all_jobs()
@@ -52,6 +53,15 @@ def test_job_agrees_with_the_model(result_of, shops, name, data):
         assert_same_rows(table_rows(table), getattr(shops[data], name)())
 
 
+@pytest.mark.parametrize("name", [name for name in JOBS if name in STATEMENTS])
+@pytest.mark.parametrize("data", ["awkward", "sample"])
+def test_job_agrees_with_its_sql(result_of, settings, name, data):
+    table, _ = result_of(name, data)
+    expected = sql_result(plain_sql(name), settings[data][1])
+    assert table.column_names == expected.column_names
+    assert_same_rows(table_rows(table), table_rows(expected))
+
+
 @pytest.mark.parametrize("name", JOBS)
 @pytest.mark.parametrize("data", ["sample"])
 def test_plan_has_no_product_and_no_row_by_row_python(result_of, name, data):

@@ -88,3 +88,17 @@ def test_a_scope_removes_its_own_scratch_and_nothing_else(spark):
         assert files() > before
     assert files() == before
     assert [table.count() for table in outside] == [3, 3]
+
+
+@pytest.mark.parametrize("pushed_keys", [0, 10])
+def test_a_lookup_in_a_large_table_gives_the_latest_rows_of_its_keys(
+    spark, tmp_path, monkeypatch, pushed_keys
+):
+    monkeypatch.setattr(store_module, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(store_module, "PUSHED_KEYS", pushed_keys)
+    store = Store(spark, str(tmp_path))
+    store.commit({LATEST: pairs(spark, (1, 1), (2, 2), (3, 3))})
+    store.commit({LATEST: pairs(spark, (2, 20))})
+    keys = pairs(spark, (1, 0), (2, 0), (2, 0), (9, 0), (None, 0)).select("id")
+    assert_same_rows(rows_of(store.lookup(LATEST, keys)), [(1, 1), (2, 20)])
+    assert not rows_of(store.lookup(LATEST, keys.where("false")))

@@ -11,13 +11,15 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from tillworks.jobs import all_jobs
+from tillworks.operators.replies import open_slots
+from tillworks.plans.assurance import cross_check
 from tillworks.plans.inputs import books_from_tables, read_rates
 from tillworks.plans.settlement import settle_order_backlog, settle_through
 from tillworks.session import build_session
 from tillworks.sources.database import Database
 from tillworks.sources.store import Store
 from tillworks.sources.tables import read_table, write_table
-from tillworks.sources.topic import subscribe, watch_folder
+from tillworks.sources.topic import send_to_topic, subscribe, watch_folder
 from tillworks.streaming.batches import EVERY_3_SECONDS, UNTIL_DRAINED
 from tillworks.streaming.catalog import post_with_changes
 from tillworks.streaming.deployed import open_database_books, post_to_database
@@ -60,12 +62,16 @@ def _parser() -> argparse.ArgumentParser:
     catalog.add_argument("--changes", action="store_true", help="follow the catalog's change feed")
     catalog.add_argument("--jdbc-url", help="keep catalog and ledger in this database")
     stream.add_argument("--jdbc-login", type=Path, help="JSON file of connection properties")
+    stream.add_argument("--slots", action="store_true", help="answer the input's reply slots")
+    stream.add_argument("--reply-to", nargs=2, metavar=("BROKERS", "TOPIC"), help="send replies on")
     stream.add_argument("--drain", action="store_true", help="stop when the input is used up")
     stream.add_argument(
         "--option", action="append", default=[], metavar="KEY=VALUE", help="option for the source"
     )
 
-    for sub in (backlog, daily, stream):
+    check = command("check", _run_check, "test the books against each other; fail if they disagree")
+
+    for sub in (backlog, daily, stream, check):
         sub.add_argument("--books", required=True, help="folder that holds, or will hold, the books")
     return parser
 
@@ -87,6 +93,15 @@ def _run_daily(spark: SparkSession, options: argparse.Namespace) -> None:
     closings.orderBy("day", ascending=False).show()
 
 
+def _run_check(spark: SparkSession, options: argparse.Namespace) -> None:
+    # One row for each rule.
+    findings = cross_check(Store(spark, options.books), options.input).collect()
+    for rule, checked, broken in findings:
+        print(f"{rule}: {broken} of {checked} broken")
+    if any(finding.broken for finding in findings):
+        raise SystemExit(1)
+
+
 def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
     source_options = dict(option.split("=", 1) for option in options.option)
     if options.kafka:
@@ -105,6 +120,10 @@ def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
         books_from_tables(books, options.input)
     if options.changes:
         variant["post"] = partial(post_with_changes, current_changes=partial(table, "commodity_changes"))
+    if options.slots:
+        open_slots(books, table("reply_slots"))
+    if options.reply_to:
+        variant["send_replies"] = lambda replies: send_to_topic(replies, *options.reply_to)
 
     rates = partial(read_rates, spark, options.input)
     trigger = UNTIL_DRAINED if options.drain else EVERY_3_SECONDS

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from tillworks.learning import anomalies, forecast, recommendations, rejection, segments
 from tillworks.plans import (
+    assurance,
     baskets,
     catalog,
     customers,
@@ -24,7 +25,7 @@ from tillworks.streaming import settlement as settlement_streams
 
 MODULES = (
     *(settlement, settlement_streams, catalog_streams, deployed),
-    *(intake, catalog, pricing, stock, ledger, customers, finance, baskets),
+    *(intake, catalog, pricing, stock, ledger, assurance, customers, finance, baskets),
     *(topic_monitors, demand_monitors, estimates),
     *(rejection, forecast, segments, recommendations, anomalies),
 )

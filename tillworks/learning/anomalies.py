@@ -13,6 +13,8 @@ from tillworks.sources.tables import read_table
 
 # Every user starts with this many imagined observations of the shop's average behaviour.
 PRIOR_OBSERVATIONS = 10
+# A group with fewer observations says too little about what is usual, and surprises nobody.
+MIN_OBSERVATIONS = 30
 # The least spread assumed of a logarithm, so that a very regular user is not flagged for little.
 MIN_SPREAD = 0.25
 
@@ -42,7 +44,9 @@ def flag_unusual_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     orders = summarize(
         with_surprise(lines, lines, [], own_observations=1),
-        ["seq", "user_id", "initiator"],
+        ["seq"],
+        user_id="first(user_id)",
+        initiator="first(initiator)",
         units="sum(number)",
         quantity_surprise="max(surprise)",
         hoarding_surprise=f"max(IF(number BETWEEN {HOARDED_SHARE} * supply AND supply, surprise, 0))",
@@ -81,7 +85,7 @@ def with_surprise(
     key = ["user_id", *within]
     habits = materialize(summarize(observations, key, n="count(1)", s="sum(x)", ss="sum(x * x)"))
     moments = "struct(sum(s) / sum(n) AS s, sum(ss) / sum(n) AS ss)"
-    priors = summarize(habits, within, prior=moments)
+    priors = summarize(habits, within, prior=f"IF(sum(n) >= {MIN_OBSERVATIONS}, {moments}, NULL)")
     with_prior = (
         rows.join(materialize(priors), list(within), "left")
         if within

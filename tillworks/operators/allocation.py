@@ -21,10 +21,10 @@ from math import ceil
 
 from pyspark.sql import DataFrame
 
-from tillworks.operators.components import order_components
+from tillworks.operators.components import commodity_components
 from tillworks.operators.grouping import summarize
 from tillworks.operators.kernels import FAILED, OPEN, SWEEP_INPUT, SWEEP_OUTPUT, TAKEN, sweep
-from tillworks.scratch import materialize, materialize_measuring
+from tillworks.scratch import checkpoint, materialize, materialize_measuring
 
 BLOCK_CLAIMS = 250_000
 # Once every core has a block, blocks grow up to this factor before more of them are cut.
@@ -78,7 +78,10 @@ def _contested(claims: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _in_component_lanes(claims: DataFrame) -> DataFrame:
-    return order_components(materialize(claims.drop("lane"))).withColumnRenamed("component", "lane")
+    claims = materialize(claims.drop("lane"))
+    return claims.join(commodity_components(claims), "id", "left").selectExpr(
+        *claims.columns, "coalesce(component, id) AS lane"
+    )
 
 
 def _sweep_blocks(claims: DataFrame, size: int, block_claims: int) -> DataFrame:
@@ -86,10 +89,10 @@ def _sweep_blocks(claims: DataFrame, size: int, block_claims: int) -> DataFrame:
     small_blocks = ceil(size / block_claims)
     blocks = max(min(small_blocks, cores), ceil(small_blocks / BLOCK_GROWTH))
     ranged = claims.repartitionByRange(blocks, "lane", "seq")
-    cut = materialize(ranged.selectExpr("*", "spark_partition_id() AS block"))
-    limits = _in_earlier_blocks(cut, "take").withColumnRenamed("earlier", "take")
+    cut = checkpoint(ranged.selectExpr("*", "spark_partition_id() AS block"))
+    limits = _in_earlier_blocks(cut, "IF(need <= supply, take, 0)").withColumnRenamed("earlier", "take")
     together = cut.unionByName(limits, allowMissingColumns=True)
-    return materialize(_sweep(together.repartitionById(blocks, "block")))
+    return checkpoint(_sweep(together.repartitionById(blocks, "block")))
 
 
 def _sweep(blocks: DataFrame) -> DataFrame:

@@ -33,9 +33,10 @@ def flag_issues(catalog: DataFrame) -> DataFrame:
     )
 
 
-def distinct_changes(changes: DataFrame) -> DataFrame:
-    """Drop redelivered copies from the change feed."""
-    return changes.dropDuplicates(["change_id"])
+def net_restock(changes: DataFrame) -> DataFrame:
+    """The units ``added`` to each ``id`` by the whole change feed, counting each change once."""
+    distinct = changes.dropDuplicates(["change_id"])
+    return summarize(distinct, [F.col("commodity_id").alias("id")], added="sum(added)")
 
 
 def as_edits(changes: DataFrame) -> DataFrame:

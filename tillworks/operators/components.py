@@ -39,17 +39,14 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     return labels
 
 
-def order_components(lines: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """Add to stored ``(seq, id)`` lines the ``component`` of commodities tied by shared orders.
+def commodity_components(lines: DataFrame) -> DataFrame:
+    """The ``component`` of each ``id`` that stored ``(seq, id)`` lines tie to another one.
 
     Linking each line to its order's lowest commodity connects as much as linking every pair.
     """
     anchors = summarize(lines, ["seq"], other="min(id)")
     edges = lines.join(anchors, "seq").selectExpr("id AS one", "other")
-    labels = connected_components(edges, edges_per_task).toDF("id", "component")
-    return lines.join(labels, "id", "left").selectExpr(
-        *lines.columns, "coalesce(component, id) AS component"
-    )
+    return connected_components(edges).toDF("id", "component")
 
 
 def _distinct_edges(edges: DataFrame) -> tuple[DataFrame, int]:

@@ -34,10 +34,12 @@ class Settlement:
 
     def with_added_stock(self, corrections: DataFrame) -> "Settlement":
         """The same queue, allocated again with units ``added`` to the supply of some ``id``s."""
-        lines = self.lines.join(materialize(corrections), "id", "left").withColumn(
-            "supply", F.expr("supply + coalesce(added, 0)")
+        lines = checkpoint(
+            self.lines.join(materialize(corrections), "id", "left")
+            .withColumn("supply", F.expr("supply + coalesce(added, 0)"))
+            .drop("added")
         )
-        return replace(self, lines=lines.drop("added"), rejections=_check_stock(lines))
+        return replace(self, lines=lines, rejections=_check_stock(lines))
 
     def outcomes(self) -> DataFrame:
         """The orders with their ``outcome``, ``reason`` and what they ``paid``.

@@ -18,17 +18,18 @@ def checked_lines(settlement: Settlement) -> DataFrame:
     )
 
 
-def with_stock_seen(lines: DataFrame) -> DataFrame:
-    """Add ``stock_seen`` to all `checked_lines` of some commodities.
+def with_stock_left(lines: DataFrame) -> DataFrame:
+    """Add ``stock_left``: the supply less all that earlier lines have ``taken`` of the commodity."""
+    return preceding(lines, ["id"], ["seq", "pos"], gone=(F.sum, "taken")).selectExpr(
+        *lines.columns, "supply - coalesce(gone, 0) AS stock_left"
+    )
 
-    A line sees the supply, less what earlier orders took, less the earlier lines of its own order.
-    """
+
+def with_stock_seen(lines: DataFrame) -> DataFrame:
+    """Add ``stock_seen``: the stock left, less what the line's own order holds but will give back."""
     in_order = "OVER (PARTITION BY seq, id ORDER BY pos ROWS UNBOUNDED PRECEDING)"
-    # What an order holds but will give back is missing from the running sum of taken units.
-    holding = lines.selectExpr("*", f"sum(number - taken) {in_order} - (number - taken) AS held")
-    return preceding(holding, ["id"], ["seq", "pos"], gone=(F.sum, "taken")).selectExpr(
-        *lines.columns, "supply - coalesce(gone, 0) - held AS stock_seen"
-    )
+    held = f"sum(number - taken) {in_order} - (number - taken)"
+    return lines.selectExpr("*", f"stock_left - ({held}) AS stock_seen")
 
 
 def short_lines(lines: DataFrame) -> DataFrame:
@@ -36,17 +37,21 @@ def short_lines(lines: DataFrame) -> DataFrame:
     return lines.where("stock_seen IS NULL OR number > stock_seen")
 
 
+def blocking_ids(settlement: Settlement) -> DataFrame:
+    """The commodities on which some order failed first."""
+    return materialize(settlement.rejections.selectExpr("failed_id AS id").distinct())
+
+
 def first_failures(settlement: Settlement) -> DataFrame:
     """The first failing line of each rejected order, with the ``stock_seen`` by it."""
-    blocking = materialize(settlement.rejections.selectExpr("failed_id AS id").distinct())
     relevant = (
         checked_lines(settlement)
-        .join(blocking, "id", "left_semi")
         .where("taken > 0 OR id = failed_id")
         .select("seq", "pos", "id", "number", "supply", "taken")
+        .join(blocking_ids(settlement), "id", "left_semi")
     )
     return summarize(
-        short_lines(with_stock_seen(relevant)),
+        short_lines(with_stock_seen(with_stock_left(relevant).where("taken = 0"))),
         ["seq", "id"],
         pos="min(pos)",
         number="min_by(number, pos)",

@@ -45,6 +45,12 @@ def append_results(spark: SparkSession, data_dir: str, output_dir: str | None =
     return store.read(LEDGER)
 
 
+def currency_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each currency's opening total, and its accepted orders and total after the queue."""
+    balances = opening_balances(read_table(spark, data_dir, "opening_totals"))
+    return add_payments(balances, result_rows(settle_queue(spark, data_dir).outcomes()))
+
+
 def running_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give each currency's total after every accepted order, and store the closing totals."""
     results = result_rows(settle_queue(spark, data_dir).outcomes())

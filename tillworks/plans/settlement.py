@@ -13,11 +13,10 @@ from tillworks.operators.books import (
     RESULTS,
     STOCK,
     post_messages,
-    postings,
-    remaining_stock,
-    settle_messages,
+    queue_messages,
+    settle_batch,
 )
-from tillworks.operators.catalog import distinct_changes
+from tillworks.operators.catalog import net_restock
 from tillworks.operators.decoding import decode
 from tillworks.operators.grouping import summarize
 from tillworks.operators.lines import enrich_lines
@@ -37,9 +36,7 @@ OUTCOME_COUNTS = {
     "errors": "count_if(outcome = 'error')",
 }
 
-DAILY_RESULTS = replace(
-    RESULTS, name="daily_results", schema=f"{RESULTS.schema}, day date", partition_by=("day",)
-)
+RESULTS_BY_DAY = replace(RESULTS, partition_by=("day",))
 DAY_CLOSINGS = Table(
     "day_closings",
     "day date, accepted bigint, rejected bigint, errors bigint, units_sold bigint, "
@@ -82,20 +79,20 @@ def settle_order_backlog(spark: SparkSession, data_dir: str, output_dir: str | N
 def settle_through(spark: SparkSession, data_dir: str, state_dir: str, last_day: date) -> DataFrame:
     """One scheduled run: settle the days up to ``last_day`` that no earlier run has settled.
 
-    A message belongs to the day of its service time. Returns the closings of all days so far.
+    A message belongs to the day of its service time; one that turns up after its day was closed is
+    booked on the first open day. Returns the closings of all days so far.
     """
     books = books_from_tables(Store(spark, state_dir), data_dir)
     end = midnight_micros(last_day + timedelta(days=1))
+    if "open_from" in books.state and end <= books.state["open_from"]:
+        return books.read(DAY_CLOSINGS)
     due = with_service_period(read_table(spark, data_dir, "raw_orders"), [end]).where("period = 0")
-    stock, versions = books.read(STOCK), read_rates(spark, data_dir)
     with scratch_scope(spark):
-        batch = settle_messages(due, books.state, lambda queue: settle(queue, stock, versions))
-        if batch is not None:
-            outputs = postings(batch.messages, books)
-            outputs[STOCK] = remaining_stock(batch.messages, stock)
-            outputs[DAILY_RESULTS] = outputs.pop(RESULTS)
-            outputs[DAY_CLOSINGS] = _close_days(batch.messages, stock, books.state["last_result_id"])
-            books.commit(outputs, **batch.progress)
+        if queue := queue_messages(due, books):
+            batch, outputs = settle_batch(books, queue, read_rates(spark, data_dir))
+            outputs[RESULTS_BY_DAY] = outputs.pop(RESULTS)
+            outputs[DAY_CLOSINGS] = _close_days(batch.messages, books)
+            books.commit(outputs, **batch.progress | {"open_from": end})
     return books.read(DAY_CLOSINGS)
 
 
@@ -141,10 +138,8 @@ def restate_after_restock(spark: SparkSession, data_dir: str) -> DataFrame:
 
     More stock can also reject an order, when an earlier one now passes and takes its units.
     """
-    changes = distinct_changes(read_table(spark, data_dir, "commodity_changes"))
-    corrections = summarize(changes, [F.col("commodity_id").alias("id")], added="sum(added)")
     old = settle_queue(spark, data_dir)
-    new = old.with_added_stock(corrections)
+    new = old.with_added_stock(net_restock(read_table(spark, data_dir, "commodity_changes")))
     restated = new.outcomes().selectExpr("seq", "outcome AS new_outcome", "paid AS new_paid")
     return (
         old.outcomes()
@@ -161,14 +156,15 @@ def restate_after_restock(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _close_days(messages: DataFrame, opening_stock: DataFrame, last_id: int) -> DataFrame:
+def _close_days(messages: DataFrame, books: Store) -> DataFrame:
     days = summarize(
         messages.withColumn("units", total_units()),
         ["day"],
         **OUTCOME_COUNTS,
         units_sold="sum(IF(outcome = 'accepted', units, 0))",
     )
-    opening_units = opening_stock.selectExpr("coalesce(sum(inventory), 0)").scalar()
+    last_id = books.state["last_result_id"]
+    opening_units = books.read(STOCK).selectExpr("coalesce(sum(inventory), 0)").scalar()
     # These windows run over one row for each day.
     return days.withColumn("opening_units", opening_units).selectExpr(
         "*",

@@ -5,12 +5,20 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.clock import utc_day
 from tillworks.operators.allocation import allocate
-from tillworks.operators.components import order_components
+from tillworks.operators.catalog import net_restock
+from tillworks.operators.components import commodity_components
 from tillworks.operators.grouping import summarize
 from tillworks.operators.lines import availability, enrich_lines, order_demand, unnest
 from tillworks.operators.rates import with_rates
 from tillworks.operators.running import preceding
-from tillworks.operators.stock import checked_lines, closing_stock, first_failures, with_stock_seen
+from tillworks.operators.stock import (
+    blocking_ids,
+    checked_lines,
+    closing_stock,
+    first_failures,
+    with_stock_left,
+    with_stock_seen,
+)
 from tillworks.plans.inputs import read_rates, read_valid_orders, settle_queue
 from tillworks.scratch import checkpoint, materialize
 from tillworks.sources.tables import read_table, write_table
@@ -35,7 +43,8 @@ def allocate_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 def stock_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for every checked line the stock it saw and what it took."""
     lines = checked_lines(settle_queue(spark, data_dir))
-    return with_stock_seen(lines.select("seq", "pos", "id", "number", "supply", "taken")).selectExpr(
+    running = with_stock_left(lines.select("seq", "pos", "id", "number", "supply", "taken"))
+    return with_stock_seen(running).selectExpr(
         "seq", "pos", "id", "number", "stock_seen", "(number <= stock_seen) IS TRUE AS fits", "taken"
     )
 
@@ -111,6 +120,30 @@ def restock_needed(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def release_backorders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell which orders that found too little stock could be served once the restocks are in.
+
+    Accepted orders keep what they took. The others queue again, in their old order, for what is
+    left after all restocks and write-offs.
+    """
+    settlement = settle_queue(spark, data_dir)
+    movements = net_restock(read_table(spark, data_dir, "commodity_changes")).union(
+        settlement.sold_lines().selectExpr("id", "-number")
+    )
+    waiting = checkpoint(
+        settlement.lines.where("payer_rate != 0")
+        .join(settlement.rejections.where("NOT unlisted"), "seq", "left_semi")
+        .join(materialize(summarize(movements, ["id"], moved="sum(added)")), "id", "left")
+        .selectExpr("seq", "id", "number", "supply + coalesce(moved, 0) AS supply", "common_amount")
+    )
+    still_short = allocate(waiting.selectExpr("*", "number AS need", "number AS take"))
+    return (
+        summarize(waiting, ["seq"], common_total="sum(common_amount)")
+        .join(still_short, "seq", "left")
+        .selectExpr("seq", "failed_id IS NULL AS released", "failed_id AS waits_for", "common_total")
+    )
+
+
 def displaced_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name, for each order that lost the race, the order after which its units were gone.
 
@@ -118,16 +151,13 @@ def displaced_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     loser needed. A loser's winner is the earliest sale below it on that scale.
     """
     settlement = settle_queue(spark, data_dir)
-    blocking = materialize(settlement.rejections.selectExpr("failed_id AS id").distinct())
     demand = checkpoint(
         summarize(
-            checked_lines(settlement)
-            .join(blocking, "id", "left_semi")
-            .where("supply IS NOT NULL AND (taken > 0 OR id = failed_id)"),
+            checked_lines(settlement).where("supply IS NOT NULL AND (taken > 0 OR id = failed_id)"),
             ["seq", "id", "arrival_ts", "supply"],
             demand="sum(number)",
             won="bool_or(taken > 0)",
-        )
+        ).join(blocking_ids(settlement), "id", "left_semi")
     )
     sales = preceding(demand.where("won"), ["id"], ["seq"], gone=(F.sum, "demand")).selectExpr(
         *demand.columns, "supply - coalesce(gone, 0) - demand AS level"
@@ -167,14 +197,15 @@ def contention_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     scarce = materialize(
         summarize(wanted, ["id", "supply"], demand="sum(demand)").where("demand > supply")
     )
-    grouped = order_components(materialize(wanted.join(scarce, "id", "left_semi").select("seq", "id")))
-    groups = materialize(
-        summarize(
-            grouped,
-            ["component"],
-            group_id="min(id)",
-            group_size="count(DISTINCT id)",
-            group_orders="count(DISTINCT seq)",
-        )
+    contested = checkpoint(wanted.join(scarce, "id", "left_semi").select("seq", "id"))
+    # Each order is counted once, at its lowest scarce commodity.
+    anchored = summarize(summarize(contested, ["seq"], id="min(id)"), ["id"], orders="count(1)")
+    members = materialize(
+        scarce.join(commodity_components(contested), "id", "left")
+        .join(anchored, "id", "left")
+        .selectExpr("id", "coalesce(component, id) AS component", "orders")
+    )
+    groups = summarize(
+        members, ["component"], group_id="min(id)", group_size="count(1)", group_orders="sum(orders)"
     )
-    return grouped.select("id", "component").distinct().join(groups, "component").drop("component")
+    return members.join(materialize(groups), "component").drop("component", "orders")

@@ -20,6 +20,10 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self.filesystem.exists(self._resolve(name))
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self.filesystem.getContentSummary(self._resolve(name)).getLength()
+
     def make_folder(self, name: str) -> None:
         self.filesystem.mkdirs(self._resolve(name))
 

@@ -10,19 +10,23 @@ import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
-from functools import reduce
-from typing import Any
+from functools import cached_property, reduce
+from typing import Any, TypedDict
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworks.operators.grouping import summarize
-from tillworks.scratch import new_folder
+from tillworks.scratch import materialize, materialize_measuring, new_folder
 from tillworks.sources.files import Folder
 
 # This many folders of one size class are rewritten as one, which keeps their number logarithmic.
 COMPACT_AFTER = 16
+BROADCAST_BYTES = 4 * 2**20
+# Up to this many keys are handed to the Parquet reader, which skips the files that lack them.
+PUSHED_KEYS = 1000
 
 
 @dataclass(frozen=True, eq=False)
@@ -39,14 +43,31 @@ class Table:
     merge: Mapping[str, str] = field(default_factory=dict)
     partition_by: tuple[str, ...] = ()
 
-    @property
-    def columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).names
+    @cached_property
+    def row_type(self) -> StructType:
+        return StructType.fromDDL(self.schema)
 
     def merged(self, rows: DataFrame) -> DataFrame:
         """Combine rows into one for each key, by the ``merge`` aggregates."""
         return summarize(rows, self.key, **self.merge)
 
+    def current(self, stored: DataFrame) -> DataFrame:
+        """What the rows that several commits have stored amount to."""
+        columns = self.row_type.names
+        if self.key:
+            latest = {name: f"max_by({name}, _version)" for name in columns if name not in self.key}
+            stored = summarize(stored, self.key, **(self.merge or latest))
+        return stored.selectExpr(*columns)
+
+
+class Part(TypedDict):
+    """One folder of a table's rows. ``tier`` counts its compactions; ``nested`` means partitioned."""
+
+    folder: str
+    tier: int
+    bytes: int
+    nested: bool
+
 
 class Store:
     """The tables in one folder, as of the commit that was the latest when the store was opened.
@@ -61,7 +82,7 @@ class Store:
         self.version = self._latest_version()
         commit = json.loads(self.folder.read_text(_commit_file(self.version))) if self.version else {}
         self.state: dict[str, Any] = commit.get("state", {})
-        self._parts: dict[str, list[dict]] = commit.get("parts", {})
+        self._parts: dict[str, list[Part]] = commit.get("parts", {})
 
     @property
     def checkpoint(self) -> str:
@@ -71,50 +92,66 @@ class Store:
     def read(self, table: Table) -> DataFrame:
         return self._read_parts(table, self._parts.get(table.name, []))
 
+    def lookup(self, table: Table, keys: DataFrame) -> DataFrame:
+        """At least the rows that match ``keys``, ready to be joined with a batch.
+
+        A table of at most `BROADCAST_BYTES` is broadcast whole. A larger one is cut down to the
+        keys before its rows are merged, so that a small batch does not shuffle a large table.
+        """
+        parts = self._parts.get(table.name, [])
+        if sum(part["bytes"] for part in parts) <= BROADCAST_BYTES:
+            return F.broadcast(self._read_parts(table, parts))
+        wanted, count = materialize_measuring(keys.distinct())
+        rows, finest = self._scan(table, parts), keys.columns[-1]
+        if count <= PUSHED_KEYS:
+            rows = rows.where(F.col(finest).isin([key[finest] for key in wanted.collect()]))
+        return materialize(table.current(rows.join(wanted, keys.columns, "left_semi")))
+
     def commit(self, outputs: Mapping[Table, DataFrame], **state: Any) -> None:
         """Write all outputs side by side, then make them and the new ``state`` visible at once.
 
         Fails, and changes nothing for readers, if another writer has committed meanwhile.
         """
-        add_part = inheritable_thread_target(self.spark)(self._add_part)
+        in_job_group = inheritable_thread_target(self.spark)
         with ThreadPoolExecutor() as pool:
-            changed = list(pool.map(add_part, outputs, outputs.values()))
-        parts = self._parts | {table.name: new for table, new in zip(outputs, changed)}
+            writes = {
+                table.name: pool.submit(in_job_group(self._add_part), table, rows)
+                for table, rows in outputs.items()
+            }
+        parts = self._parts | {name: write.result() for name, write in writes.items()}
         state = self.state | state
         commit = json.dumps({"state": state, "parts": parts})
         self.folder.publish_text(_commit_file(self.version + 1), commit)
         self.version, self.state, self._parts = self.version + 1, state, parts
 
-    def write_part(self, table: Table, rows: DataFrame) -> str:
-        """Write rows to a new folder that no commit names yet."""
+    def write_part(self, table: Table, rows: DataFrame, tier: int = 0) -> Part:
+        """Write rows to a new folder that no commit names yet, and describe it."""
         folder = f"{table.name}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
-        stored = rows.to(StructType.fromDDL(table.schema))
+        stored = rows.to(table.row_type)
         if table.key and not table.merge:
             stored = stored.selectExpr("*", f"{self.version + 1}L AS _version")
-        if table.partition_by:
+        if nested := bool(table.partition_by):
             stored = stored.hint("rebalance", *table.partition_by)
         stored.write.partitionBy(*table.partition_by).parquet(f"{self.folder.path}/{folder}")
-        return folder
+        return {"folder": folder, "tier": tier, "bytes": self.folder.size(folder), "nested": nested}
 
-    def _add_part(self, table: Table, rows: DataFrame) -> list[dict]:
-        parts = [*self._parts.get(table.name, []), {"folder": self.write_part(table, rows), "tier": 0}]
+    def _add_part(self, table: Table, rows: DataFrame) -> list[Part]:
+        parts = [*self._parts.get(table.name, []), self.write_part(table, rows)]
         while len(parts) >= COMPACT_AFTER and parts[-COMPACT_AFTER]["tier"] == parts[-1]["tier"]:
-            folder = self.write_part(table, self._read_parts(table, parts[-COMPACT_AFTER:]))
-            parts[-COMPACT_AFTER:] = [{"folder": folder, "tier": parts[-1]["tier"] + 1}]
+            merged = self._read_parts(table, parts[-COMPACT_AFTER:])
+            parts[-COMPACT_AFTER:] = [self.write_part(table, merged, parts[-1]["tier"] + 1)]
         return parts
 
-    def _read_parts(self, table: Table, parts: list[dict]) -> DataFrame:
-        paths = [f"{self.folder.path}/{part['folder']}" for part in parts]
+    def _read_parts(self, table: Table, parts: list[Part]) -> DataFrame:
+        rows = self._scan(table, parts)
+        return table.current(rows) if len(parts) > 1 else rows.selectExpr(*table.row_type.names)
+
+    def _scan(self, table: Table, parts: list[Part]) -> DataFrame:
+        """Spark finds partition folders under only one root at a time, but reads flat ones together."""
         reader = self.spark.read.schema(f"{table.schema}, _version bigint")
-        if table.partition_by and paths:
-            rows = reduce(DataFrame.unionByName, map(reader.parquet, paths))
-        else:
-            rows = reader.parquet(*paths)
-        columns = table.columns
-        if table.key and len(parts) > 1:
-            latest = {name: f"max_by({name}, _version)" for name in columns if name not in table.key}
-            rows = summarize(rows, table.key, **(table.merge or latest))
-        return rows.selectExpr(*columns)
+        nested = {f"{self.folder.path}/{part['folder']}": part["nested"] for part in parts}
+        flat = reader.parquet(*(path for path in nested if not nested[path]))
+        return reduce(DataFrame.unionByName, map(reader.parquet, filter(nested.get, nested)), flat)
 
     def _latest_version(self) -> int:
         """Commits are numbered without gaps, so a doubling search replaces a long listing."""

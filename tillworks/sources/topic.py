@@ -1,4 +1,4 @@
-"""The order topic as a stream of messages, from Kafka or from a watched folder."""
+"""Message topics: orders from Kafka or from a watched folder, and replies to Kafka."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -26,6 +26,12 @@ def as_messages(records: DataFrame) -> DataFrame:
     )
 
 
+def send_to_topic(replies: DataFrame, brokers: str, topic: str) -> None:
+    """Publish replies to a Kafka topic, keyed by request id."""
+    records = replies.selectExpr("rid AS key", "reply AS value")
+    records.write.format("kafka").option("kafka.bootstrap.servers", brokers).save(topic=topic)
+
+
 def watch_folder(
     spark: SparkSession, path: str, schema: str | StructType = SCHEMAS["raw_orders"], **options: str
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tillworks.operators.grouping import summarize
+from tillworks.scratch import checkpoint
 
 # The warehouse has no currencies or stock levels, so they are derived from its keys and sizes.
 PAYER_CURRENCIES = ("RMB", "USD", "JPY", "EUR", "CNY")
@@ -38,8 +39,9 @@ def warehouse_orders(orders: DataFrame, lineitem: DataFrame) -> tuple[DataFrame,
     )
     headers = orders.selectExpr(
         "o_orderkey AS seq", f"{_pick(PAYER_CURRENCIES, 'o_custkey')} AS initiator"
-    ).join(faults, "seq", "left")
-    return headers, items.join(headers.where("fault IS NULL").drop("fault"), "seq")
+    )
+    screened = checkpoint(headers.join(faults, "seq", "left"))
+    return screened, items.join(screened.where("fault IS NULL").drop("fault"), "seq")
 
 
 def _pick(codes: tuple[str, ...], key: str) -> str:

@@ -4,28 +4,28 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.operators.books import (
     REPLIES,
     STOCK,
+    number_outcomes,
     open_books,
     postings,
+    queue_messages,
     sales_of,
-    settle_messages,
 )
 from tillworks.operators.catalog import as_edits, enrich_lines_live
 from tillworks.operators.grouping import summarize
 from tillworks.operators.lines import unnest
-from tillworks.operators.settlement import Settlement, settle_lines
+from tillworks.operators.settlement import settle_lines
 from tillworks.plans.inputs import read_rates
 from tillworks.scratch import materialize, scratch_scope
 from tillworks.sources.store import Store, Table
 from tillworks.sources.tables import read_table
 from tillworks.streaming.batches import EVERY_3_SECONDS, WITHOUT_PAUSE, Trigger, commit_each_batch
 from tillworks.streaming.receipts import CHANGES
-from tillworks.streaming.replay import Replay, empty_store, feed
+from tillworks.streaming.replay import Replay, empty_store, feed, feed_with_restart
 from tillworks.streaming.settlement import start_settlement
 
 # Each value keeps the time of its change, so a backdated change never replaces a newer one.
@@ -87,8 +87,8 @@ def merge_commodity_changes(
     """Replay the change feed through `start_merging_changes`, and return the final catalog."""
     store, opening = empty_store(spark, output_dir), read_table(spark, data_dir, "commodity")
     replay = Replay.in_any_order(read_table(spark, data_dir, "commodity_changes"))
-    feed(start_merging_changes(replay.stream, store, opening, WITHOUT_PAUSE), replay)
-    return current_catalog(store)
+    start = partial(start_merging_changes, opening=opening)
+    return current_catalog(feed_with_restart(start, store, replay))
 
 
 def post_with_changes(
@@ -100,20 +100,17 @@ def post_with_changes(
     after its time has passed takes effect from the next batch on.
     """
     with scratch_scope(books.spark):
-        stock = books.read(STOCK)
-        batch_end = raw.agg(F.max("arrival_ts")).scalar()
-        made = current_changes().where(F.col("changed_ts") <= batch_end)
-        due = materialize(CHANGES.unseen(made, books))
-
-        def serve(queue: DataFrame) -> Settlement:
-            lines = unnest(queue, "arrival_ts", "service_ts", "initiator")
-            return settle_lines(queue, enrich_lines_live(lines, stock, due), versions)
-
-        batch = settle_messages(raw, books.state, serve)
-        if batch is not None:
-            outputs = postings(batch.messages, books) | CHANGES.receipts(due)
-            outputs[STOCK] = _changed_stock(stock, due, sales_of(batch.messages))
-            books.commit(outputs, **batch.progress)
+        if not (queue := queue_messages(raw, books)):
+            return
+        now = f"timestamp_micros({max(queue.progress['clocks'].values())})"
+        due = materialize(CHANGES.unseen(current_changes().where(f"changed_ts <= {now}"), books))
+        stock = books.lookup(STOCK, queue.ordered_ids().union(due.select("commodity_id")))
+        lines = unnest(queue.messages, "arrival_ts", "service_ts", "initiator")
+        settlement = settle_lines(queue.messages, enrich_lines_live(lines, stock, due), versions)
+        batch = number_outcomes(queue, settlement)
+        outputs = postings(batch.messages, books) | CHANGES.receipts(due)
+        outputs[STOCK] = _changed_stock(stock, due, sales_of(batch.messages))
+        books.commit(outputs, **batch.progress)
 
 
 def settle_with_live_catalog(

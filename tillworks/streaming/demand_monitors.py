@@ -13,13 +13,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.functions.clock import MICROS_PER_SECOND, MINUTE
 from tillworks.operators.grouping import summarize
-from tillworks.operators.lines import order_demand, unnest, unnest_demand, valid_orders
+from tillworks.operators.lines import unnest, unnest_demand, valid_orders
 from tillworks.operators.running import preceding
 from tillworks.scratch import materialize_measuring
 from tillworks.sources.store import Store, Table
 from tillworks.sources.tables import read_table
-from tillworks.streaming.batches import EVERY_3_SECONDS, WITHOUT_PAUSE, Trigger, commit_each_batch
-from tillworks.streaming.replay import Replay, empty_store, feed
+from tillworks.streaming.batches import EVERY_3_SECONDS, Trigger, commit_each_batch
+from tillworks.streaming.replay import Replay, empty_store, feed_with_restart
 
 DEMAND_WINDOW, DEMAND_SLIDE = "24 hours", "6 hours"
 SESSION_GAP_MINUTES = 30
@@ -150,11 +150,11 @@ def start_oversold_alerts(
     )
 
     def outputs_of(batch: DataFrame) -> dict[Table, DataFrame]:
-        lines = unnest(valid_orders(batch), "arrival_ts").where("number > 0")
-        added = summarize(lines, ["id"], requested="sum(number)")
+        demand = unnest_demand(valid_orders(batch), "arrival_ts").where("demand > 0")
+        added = summarize(demand, ["id"], requested="sum(demand)")
         crossing, count = materialize_measuring(
             added.join(limits, "id")
-            .join(store.read(REQUESTED).toDF("id", "before"), "id", "left")
+            .join(store.lookup(REQUESTED, demand.select("id")).toDF("id", "before"), "id", "left")
             .fillna(0, ["before"])
             .where(
                 """low - before BETWEEN 0 AND requested - 1
@@ -164,9 +164,8 @@ def start_oversold_alerts(
         )
         if not count:
             return {REQUESTED: added}
-        demand = order_demand(lines.join(crossing, "id"), "arrival_ts", "before", "low", "oversold")
         alerts = (
-            preceding(demand, ["id"], ["seq"], earlier=(F.sum, "demand"))
+            preceding(demand.join(crossing, "id"), ["id"], ["seq"], earlier=(F.sum, "demand"))
             .selectExpr(
                 "*",
                 "before + coalesce(earlier, 0) + demand AS requested",
@@ -253,5 +252,4 @@ def _replay_queue(
 ) -> Store:
     store = empty_store(spark, output_dir)
     replay = replay_of(read_table(spark, data_dir, "queued_orders"))
-    feed(start(replay.stream, store, trigger=WITHOUT_PAUSE), replay)
-    return store
+    return feed_with_restart(start, store, replay)

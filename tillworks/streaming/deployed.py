@@ -10,10 +10,17 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.operators.books import RESULTS, open_books, postings, sales_of, settle_messages
+from tillworks.operators.books import (
+    RESULTS,
+    number_outcomes,
+    open_books,
+    postings,
+    queue_messages,
+    sales_of,
+)
 from tillworks.operators.catalog import require_unique_ids
 from tillworks.operators.replies import open_slots
-from tillworks.operators.settlement import Settlement, settle
+from tillworks.operators.settlement import settle
 from tillworks.plans.inputs import read_rates
 from tillworks.scratch import materialize, scratch_scope
 from tillworks.sources.database import Database, embedded_database
@@ -70,10 +77,9 @@ def post_to_database(books: Store, raw: DataFrame, versions: DataFrame, database
     """Settle a batch against the stock and prices that the database holds now."""
     update_database(books, database)
     with scratch_scope(books.spark):
-        batch = settle_messages(
-            raw, books.state, lambda queue: settle(queue, _entries_for(queue, database), versions)
-        )
-        if batch is not None:
+        if queue := queue_messages(raw, books):
+            catalog = _entries_for(queue.ordered_ids(), database)
+            batch = number_outcomes(queue, settle(queue.messages, catalog, versions))
             through_seq = f"{batch.progress['last_seq']}L AS through_seq"
             outputs = postings(batch.messages, books)
             outputs[SALES] = sales_of(batch.messages).selectExpr("*", through_seq)
@@ -112,9 +118,9 @@ def _read_catalog(database: Database, split_by: str | None = "id") -> DataFrame:
     )
 
 
-def _entries_for(queue: DataFrame, database: Database) -> DataFrame:
-    """Catalog rows that cover the queue's commodities."""
-    ids = queue.selectExpr("explode(order_items.id) AS id").distinct().take(LOOKUP_IDS + 1)
+def _entries_for(ordered_ids: DataFrame, database: Database) -> DataFrame:
+    """Catalog rows that cover the ordered commodities."""
+    ids = ordered_ids.distinct().take(LOOKUP_IDS + 1)
     if len(ids) > LOOKUP_IDS:
         return _read_catalog(database)
     wanted = ", ".join(f"{row.id}L" for row in ids) or "NULL"

@@ -29,22 +29,22 @@ class Numbering:
 
     def unseen(self, batch: DataFrame, store: Store) -> DataFrame:
         """The batch's records, once each, for which the store holds no receipt."""
-        received = F.expr(
-            f"""series = {self.series or 0} AND word = shiftright({self.number}, 6)
-                AND getbit(bits, int({self.number} & 63)) = 1"""
-        )
+        series, word, bit = self._position()
+        stored = store.lookup(RECEIPTS, batch.selectExpr(f"{series} AS series", f"{word} AS word"))
+        received = F.expr(f"series = {series} AND word = {word} AND bits & {bit} != 0")
         key = [self.series, self.number] if self.series else [self.number]
-        return batch.dropDuplicates(key).join(store.read(RECEIPTS), received, "left_anti")
+        return batch.dropDuplicates(key).join(stored, received, "left_anti")
 
     def receipts(self, batch: DataFrame) -> dict[Table, DataFrame]:
         """The output that records the batch as seen, to be committed along with its effects."""
-        bits = batch.selectExpr(
-            f"{self.series or 0} AS series",
-            f"shiftright({self.number}, 6) AS word",
-            f"shiftleft(1L, int({self.number} & 63)) AS bits",
-        )
+        bits = batch.selectExpr(*self._position()).toDF("series", "word", "bits")
         return {RECEIPTS: RECEIPTS.merged(bits)}
 
+    def _position(self) -> tuple[str, str, str]:
+        """SQL for a record's series, its 64-bit word, and its bit in that word."""
+        word, bit = f"shiftright({self.number}, 6)", f"shiftleft(1L, int({self.number} & 63))"
+        return self.series or "0", word, bit
+
 
 MESSAGES = Numbering("msg_offset", series="msg_partition")
 CHANGES = Numbering("change_id")

@@ -1,7 +1,7 @@
 """Stored tables as streams, to backfill a streaming job or try it on past traffic."""
 
 from collections import deque
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,7 @@ from tillworks.scratch import new_folder
 from tillworks.sources.files import Folder
 from tillworks.sources.store import Store
 from tillworks.sources.topic import watch_folder
+from tillworks.streaming.batches import WITHOUT_PAUSE
 
 DELIVERIES_SETTING = "spark.tillworks.replay.deliveries"
 
@@ -62,6 +63,18 @@ def feed(query: StreamingQuery, *replays: Replay, deliveries: int | None = None)
         query.stop()
 
 
+def feed_with_restart(start: Callable[..., StreamingQuery], store: Store, *replays: Replay) -> Store:
+    """Feed one delivery, stop the job, and feed the rest to a new one that has only the stored files.
+
+    ``start`` takes the replayed streams, a store and a ``trigger``. Returns the finished store.
+    """
+    streams = [replay.stream for replay in replays]
+    feed(start(*streams, store, trigger=WITHOUT_PAUSE), *replays, deliveries=1)
+    reopened = Store(store.spark, store.folder.path)
+    feed(start(*streams, reopened, trigger=WITHOUT_PAUSE), *replays)
+    return reopened
+
+
 def empty_store(spark: SparkSession, path: str | None) -> Store:
     """The store for a replay, which begins at the first row and so cannot add to earlier output."""
     store = Store(spark, path)

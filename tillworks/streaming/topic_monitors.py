@@ -19,9 +19,9 @@ from tillworks.plans.inputs import read_rates
 from tillworks.scratch import checkpoint
 from tillworks.sources.store import Store, Table
 from tillworks.sources.tables import SCHEMAS, read_table
-from tillworks.streaming.batches import EVERY_3_SECONDS, WITHOUT_PAUSE, Trigger, commit_each_batch
+from tillworks.streaming.batches import EVERY_3_SECONDS, Trigger, commit_each_batch
 from tillworks.streaming.receipts import MESSAGES
-from tillworks.streaming.replay import Replay, empty_store, feed
+from tillworks.streaming.replay import Replay, empty_store, feed_with_restart
 
 BATCH_SECONDS = 3
 WINDOWS_PER_MINUTE = range(MINUTE // BATCH_SECONDS)
@@ -232,7 +232,7 @@ def start_timeout_monitor(
     def outputs_of(batch: DataFrame) -> dict[Table, DataFrame]:
         opened = batch.where("opened_ts IS NOT NULL").select("rid", "opened_ts")
         arrived = batch.where("opened_ts IS NULL").drop("opened_ts")
-        waiting = store.read(WAITING_SLOTS).union(opened)
+        waiting = store.lookup(WAITING_SLOTS, arrived.select("rid")).union(opened)
         fresh = checkpoint(MESSAGES.unseen(arrived, store).join(waiting, "rid", "left"))
         pairs = store.read(EARLY_MESSAGES).join(opened, "rid")
         matches = (
@@ -271,8 +271,7 @@ def stream_request_timeouts(
     store = empty_store(spark, output_dir)
     slots = Replay.in_any_order(read_table(spark, data_dir, "reply_slots"))
     messages = Replay.in_any_order(read_table(spark, data_dir, "raw_orders").drop("payload"))
-    feed(start_timeout_monitor(slots.stream, messages.stream, store, WITHOUT_PAUSE), slots, messages)
-    return current_timeouts(store)
+    return current_timeouts(feed_with_restart(start_timeout_monitor, store, slots, messages))
 
 
 def _keep(
@@ -295,5 +294,4 @@ def _replay_topic(
 ) -> Store:
     store = empty_store(spark, output_dir)
     replay = Replay.in_any_order(read_table(spark, data_dir, "raw_orders"))
-    feed(start(replay.stream, store, trigger=WITHOUT_PAUSE), replay)
-    return store
+    return feed_with_restart(start, store, replay)
