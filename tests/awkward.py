@@ -115,22 +115,6 @@ def write_shop(folder, seed=7):
             )
         ),
         "reply_slots": [(key, opened, pick([None] * 6 + ["-1", "17"])) for key, opened in slots.items()],
-        "orders": [(key, pick([None, *range(-6, 9)])) for key in range(-2, 120)],
-        "lineitem": [
-            (
-                random.randrange(-2, 125),
-                pick([None, 99, *range(-3, 6)] + [1, 2] * 15),
-                pick([None, float("nan"), 3e9, -1.5, -0.5] + [1.9, 20.0, 45.5] * 25),
-            )
-            for _ in range(300)
-        ],
-        "part": list(
-            zip(
-                range(-3, 6),
-                [None, -40, 2**31 - 1, 3, 4, 50, 1, 1, 1],
-                [1.005, None, float("inf"), 1e10, 2.675, 901.1, -3.125, 0.0, 7.0],
-            )
-        ),
     }
     for rows in tables.values():
         random.shuffle(rows)

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-TEXT, INT, LONG, REAL = pa.string(), pa.int32(), pa.int64(), pa.float64()
+TEXT, INT, LONG = pa.string(), pa.int32(), pa.int64()
 TIME, PRICE = pa.timestamp("us", "UTC"), pa.decimal128(12, 2)
 ITEMS = pa.list_(pa.struct({"id": LONG, "number": INT}))
 
@@ -32,9 +32,6 @@ COLUMNS = {
     ),
     "opening_totals": dict(initiator=TEXT, total=TEXT),
     "reply_slots": dict(rid=TEXT, opened_ts=TIME, reply=TEXT),
-    "orders": dict(o_orderkey=LONG, o_custkey=LONG),
-    "lineitem": dict(l_orderkey=LONG, l_partkey=LONG, l_quantity=REAL),
-    "part": dict(p_partkey=LONG, p_size=INT, p_retailprice=REAL),
 }
 
 START = datetime(2025, 3, 18, tzinfo=UTC)

@@ -417,29 +417,6 @@ class Shop:
     def settle_orders(self):
         return [(order.seq, order.outcome, order.reason, order.paid) for order in self.settled]
 
-    def settle_warehouse_orders(self):
-        def whole(value):
-            return int(value) if value is not None and math.isfinite(value) else None
-
-        codes = (*QUOTED, "CNY")
-        rates = dict(zip(QUOTED, map(Fraction, ("2", "12", "0.15", "9"))))
-        catalog = {
-            part.p_partkey: Record(
-                price=read_decimal(repr(part.p_retailprice), 12, 2),
-                currency=codes[part.p_partkey % 4],
-                inventory=0 if part.p_size is None else 400 + 15 * part.p_size,
-            )
-            for part in self.table("part")
-        }
-        lines, orders = grouped(self.table("lineitem"), lambda line: line.l_orderkey), []
-        for row in sorted(self.table("orders"), key=lambda row: row.o_orderkey):
-            items = [(line.l_partkey, whole(line.l_quantity)) for line in lines[row.o_orderkey]]
-            code = None if row.o_custkey is None else codes[row.o_custkey % 5]
-            orders.append(Record(items=items, fault=fault_of(items), initiator=code))
-        for code, served in grouped(serve(orders, catalog, lambda _: rates), lambda o: o.initiator).items():
-            if code:
-                yield code, *tally(served), sum(order.paid or 0 for order in served)
-
     def settle_order_backlog(self):
         return [(*m.place, m.seq, m.rid, m.outcome, m.reason, m.paid, m.reply) for m in self.answered]
 

@@ -1,12 +1,11 @@
 """Order-free comparison of a job's rows with expected ones."""
 
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 
-from tests.builders import COLUMNS
-
 
 def rows_of(frame):
     """A DataFrame's rows as tuples, with times that know their zone."""
@@ -38,6 +37,6 @@ def assert_same_rows(actual, expected):
 def sql_result(statement, data_dir):
     """Run a DuckDB statement over the input tables of a folder, and give its Arrow table."""
     with duckdb.connect(config={"threads": 1}) as database:
-        for name in COLUMNS:
-            database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(table)).create_view(table.stem)
         return pa.table(database.sql(statement))

@@ -1,5 +1,6 @@
 """The hand-worked scenario through every way of running settlement, with stops and crashes."""
 
+import json
 from datetime import date
 from decimal import Decimal
 from functools import partial
@@ -25,9 +26,9 @@ from tests.builders import (
 from tests.compare import assert_same_rows, rows_of
 from tillworks.cli import main
 from tillworks.operators.books import ERRORS, REPLIES, RESULTS, STOCK, TOTALS, open_books, post_messages
-from tillworks.operators.rates import rate_versions
+from tillworks.operators.rates import fixed_rates, rate_versions
 from tillworks.operators.replies import SLOTS, UNDELIVERED, answer_slots, forward_replies, open_slots
-from tillworks.plans.settlement import settle_through
+from tillworks.plans.settlement import collect_from_relational_orders, settle_through
 from tillworks.sources.database import embedded_database
 from tillworks.sources.store import Store
 from tillworks.streaming.catalog import post_with_changes
@@ -67,6 +68,22 @@ def assert_scenario_is_settled(books):
     assert dict(rows_of(books.read(TOTALS).select("initiator", "total"))) == SCENARIO_TOTALS
 
 
+def test_relational_orders_settle_like_nested_ones(spark):
+    faulty = [("RMB", [(2, 1), (None, 1)]), ("RMB", [(2, 1), (2, -1)])]
+    queue = list(enumerate(faulty + SCENARIO))
+    orders = spark.createDataFrame([(seq, order[0]) for seq, order in queue], "seq bigint, initiator string")
+    lines = [(seq, *item) for seq, order in queue for item in order[1]] + [(-1, 1, 5)]
+    report = collect_from_relational_orders(
+        orders,
+        spark.createDataFrame(lines, "seq bigint, id bigint, number int"),
+        frame(spark, "commodity", CATALOG),
+        fixed_rates(json.loads(RATES)),
+    )
+    rows = {row[0]: row[1:] for row in rows_of(report)}
+    assert {code: row[-1] for code, row in rows.items()} == SCENARIO_TOTALS | {"GBP": 0}
+    assert (rows["RMB"][:3], rows["GBP"][:3]) == ((1, 0, 2), (0, 1, 1))
+
+
 def test_a_backlog_is_settled_once(spark, tmp_path):
     command = ["backlog", "--input", write_scenario(tmp_path / "in"), "--books", str(tmp_path / "books")]
     main(command, spark)

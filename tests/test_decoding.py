@@ -115,7 +115,7 @@ def test_rates_hold_until_the_next_document_however_far_off(spark):
     )
 
 
-def test_conversion_rounds_once_and_half_up(spark):
+def test_conversion_is_rounded_once_and_half_up(spark):
     random, cases = Random(5), []
     for _ in range(300):
         millionths = random.choice([2, 6, random.randrange(1, 10**12)])

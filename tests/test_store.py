@@ -21,8 +21,9 @@ def pairs(spark, *rows):
 
 
 def test_tables_append_replace_or_merge_also_through_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "COMPACT_AFTER", 2)
-    store, batches = Store(spark, str(tmp_path)), [[(1, 1), (2, 5)], [(1, 2)], [(2, None)], [(1, 4)], [(3, 8)]]
+    monkeypatch.setattr(store_module, "COMPACT_AFTER", 4)
+    store = Store(spark, str(tmp_path))
+    batches = [[(1, 1), (2, 5)], [(1, 2)], [(2, None)], [(1, 4)], [(3, 8)]]
     for batch in batches:
         store.commit(dict.fromkeys([LOG, LATEST, SUMS], pairs(spark, *batch)))
     reopened = Store(spark, str(tmp_path))
@@ -33,6 +34,17 @@ def test_tables_append_replace_or_merge_also_through_compaction(spark, tmp_path,
     assert len({Path(name).parent for name in reopened.read(LOG).inputFiles()}) == 2
 
 
+def test_a_large_folder_is_not_rewritten_for_a_few_small_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "COMPACT_AFTER", 3)
+    store = Store(spark, str(tmp_path))
+    store.commit({LATEST: spark.range(50_000).selectExpr("int(id) AS id", "0L AS value")})
+    opening = set(store.read(LATEST).inputFiles())
+    for value in (1, 2, 3):
+        store.commit({LATEST: pairs(spark, (7, value))})
+    assert len({Path(name).parent for name in set(store.read(LATEST).inputFiles()) ^ opening}) == 1
+    assert rows_of(store.read(LATEST).where("value > 0")) == [(7, 3)]
+
+
 def test_a_failed_commit_leaves_nothing_visible(spark, tmp_path):
     failing = pairs(spark, (1, 1)).selectExpr("id", "bigint(raise_error('disk full')) AS value")
     with pytest.raises(Exception, match="disk full"):

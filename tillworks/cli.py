@@ -8,7 +8,7 @@ from datetime import date
 from functools import partial
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.jobs import all_jobs
 from tillworks.operators.replies import open_slots
@@ -24,6 +24,9 @@ from tillworks.streaming.batches import EVERY_3_SECONDS, UNTIL_DRAINED
 from tillworks.streaming.catalog import post_with_changes
 from tillworks.streaming.deployed import open_database_books, post_to_database
 from tillworks.streaming.settlement import start_settlement
+from tillworks.streaming.topic_monitors import start_archiving, start_request_tracking, start_traffic_monitor
+
+MONITORS = {"archive": start_archiving, "traffic": start_traffic_monitor, "requests": start_request_tracking}
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -40,9 +43,10 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name and describe every job")
 
-    def command(name, run, summary):
+    def command(name, run, summary, reads_tables=True):
         sub = commands.add_parser(name, help=summary, description=summary)
-        sub.add_argument("--input", required=True, help="folder of input tables")
+        if reads_tables:
+            sub.add_argument("--input", required=True, help="folder of input tables")
         sub.set_defaults(run=run)
         return sub
 
@@ -55,19 +59,30 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--through", required=True, type=date.fromisoformat, help="last UTC day")
 
     stream = command("stream", _run_stream, "settle a stream every 3 seconds until stopped")
-    source = stream.add_mutually_exclusive_group(required=True)
-    source.add_argument("--folder", help="watch a folder for Parquet files of raw messages")
-    source.add_argument("--kafka", nargs=2, metavar=("BROKERS", "TOPIC"), help="follow a topic")
     catalog = stream.add_mutually_exclusive_group()
     catalog.add_argument("--changes", action="store_true", help="follow the catalog's change feed")
     catalog.add_argument("--jdbc-url", help="keep catalog and ledger in this database")
     stream.add_argument("--jdbc-login", type=Path, help="JSON file of connection properties")
     stream.add_argument("--slots", action="store_true", help="answer the input's reply slots")
     stream.add_argument("--reply-to", nargs=2, metavar=("BROKERS", "TOPIC"), help="send replies on")
-    stream.add_argument("--drain", action="store_true", help="stop when the input is used up")
-    stream.add_argument(
-        "--option", action="append", default=[], metavar="KEY=VALUE", help="option for the source"
-    )
+
+    monitor = command("monitor", _run_monitor, "archive or watch the topic", reads_tables=False)
+    monitor.add_argument("monitor", choices=MONITORS)
+    monitor.add_argument("--store", required=True, help="folder for the monitor's tables")
+
+    for sub in (stream, monitor):
+        source = sub.add_mutually_exclusive_group(required=True)
+        source.add_argument("--folder", help="watch a folder for Parquet files of raw messages")
+        source.add_argument("--kafka", nargs=2, metavar=("BROKERS", "TOPIC"), help="follow a topic")
+        sub.add_argument("--option", action="append", default=[], help="KEY=VALUE for the source")
+        sub.add_argument(
+            "--drain",
+            dest="trigger",
+            action="store_const",
+            const=UNTIL_DRAINED,
+            default=EVERY_3_SECONDS,
+            help="stop when the input is used up",
+        )
 
     check = command("check", _run_check, "test the books against each other; fail if they disagree")
 
@@ -102,13 +117,19 @@ def _run_check(spark: SparkSession, options: argparse.Namespace) -> None:
         raise SystemExit(1)
 
 
-def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
+def _messages(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     source_options = dict(option.split("=", 1) for option in options.option)
     if options.kafka:
-        messages = subscribe(spark, *options.kafka, **source_options)
-    else:
-        messages = watch_folder(spark, options.folder, **source_options)
+        return subscribe(spark, *options.kafka, **source_options)
+    return watch_folder(spark, options.folder, **source_options)
 
+
+def _run_monitor(spark: SparkSession, options: argparse.Namespace) -> None:
+    start = MONITORS[options.monitor]
+    start(_messages(spark, options), Store(spark, options.store), options.trigger).awaitTermination()
+
+
+def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
     books, table = Store(spark, options.books), partial(read_table, spark, options.input)
     variant = {}
     if options.jdbc_url:
@@ -126,5 +147,5 @@ def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
         variant["send_replies"] = lambda replies: send_to_topic(replies, *options.reply_to)
 
     rates = partial(read_rates, spark, options.input)
-    trigger = UNTIL_DRAINED if options.drain else EVERY_3_SECONDS
-    start_settlement(messages, books, rates, trigger, **variant).awaitTermination()
+    query = start_settlement(_messages(spark, options), books, rates, options.trigger, **variant)
+    query.awaitTermination()

@@ -12,5 +12,9 @@ STATEMENTS = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sq
 
 def plain_sql(name: str) -> str:
     """One complete statement over the input tables."""
-    text = STATEMENTS[name].read_text(encoding="utf-8")
-    return re.sub(r"\$([a-z_]+)", lambda included: f"(\n{plain_sql(included[1])})", text)
+    return expand(STATEMENTS[name].read_text(encoding="utf-8"))
+
+
+def expand(statement: str) -> str:
+    """Replace each ``$name`` by the statement of that name."""
+    return re.sub(r"\$([a-z_]+)", lambda included: f"(\n{plain_sql(included[1])})", statement)

@@ -61,7 +61,8 @@ def _orders_per_weight(history: DataFrame) -> np.ndarray:
     shop = summarize(
         history,
         [],
-        days="-min(ahead)",
+        # A few orders with a wrong clock must not stretch the history over empty weeks.
+        days="-floor(percentile(ahead, 0.01, orders))",
         by_weekday=f"array({weekdays})",
         last_week=f"sum(IF(ahead >= -{WEEK}, orders, 0))",
         last_fortnight=f"sum(IF(ahead >= -{2 * WEEK}, orders, 0))",

@@ -35,7 +35,7 @@ def stock_outlook(settlement: Settlement, cutoff: date) -> DataFrame:
             "id",
             "week",
             f"coalesce(sum(sold) {earlier}, 0) AS sold_before",
-            f"coalesce(week - min(week) {earlier}, 1) AS weeks_on_sale",
+            f"coalesce(week - min(IF(sold > 0, week, NULL)) {earlier}, 1) AS weeks_on_sale",
         )
     )
     outlook = lines.join(known, ["id", "week"]).selectExpr(
@@ -74,4 +74,4 @@ def predict_rejection(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT
     # As a plain expression, scoring stays in generated code and needs no feature vectors.
     terms = (F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients))
     log_odds = sum(terms, F.lit(model.intercept))
-    return later.select("seq", "rejected", (1 / (1 + F.exp(-log_odds))).alias("score"))
+    return later.select("seq", "rejected", F.round(1 / (1 + F.exp(-log_odds)), 8).alias("score"))

@@ -47,10 +47,10 @@ def segment_users(spark: SparkSession, data_dir: str, segments: int = 5) -> Data
 
 
 def _best_fit(points: DataFrame, segments: int, total_variance: float) -> KMeansModel:
+    kmeans = KMeans(k=segments, weightCol="users", predictionCol="segment", maxIter=50, tol=0.01)
     models = []
     for seed in range(STARTS):
-        kmeans = KMeans(k=segments, seed=seed, weightCol="users", predictionCol="segment", maxIter=50, tol=0.01)
-        models.append(kmeans.fit(points))
+        models.append(kmeans.setSeed(seed).fit(points))
         if models[-1].summary.trainingCost <= UNEXPLAINED * total_variance:
             break
     return min(models, key=lambda model: model.summary.trainingCost)

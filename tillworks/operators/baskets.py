@@ -33,9 +33,7 @@ class Baskets:
     overlaps: DataFrame
 
 
-def gather_baskets(
-    orders: DataFrame, catalog: DataFrame, min_orders: int, short_basket: int = SHORT_BASKET
-) -> Baskets:
+def gather_baskets(orders: DataFrame, catalog: DataFrame, min_orders: int) -> Baskets:
     """Reduce valid orders to their listed ids that occur in at least ``min_orders`` orders."""
     members = orders.selectExpr("seq", "explode(array_distinct(order_items.id)) AS id")
     items = materialize(
@@ -47,18 +45,9 @@ def gather_baskets(
     baskets = materialize(
         summarize(sets.where("size(ids) > 1"), ["ids"], basket="min(seq)", weight="count(1)")
     )
-    long = baskets.where(f"size(ids) > {short_basket}")
-    # A 120-bit digest stands for the set of baskets, which for a popular id is too big to list.
-    halves = (f"bit_xor(bigint(conv(substr(sha2(string(basket), 256), {at}, 15), 16, 10)))" for at in (1, 16))
-    families = materialize(summarize(_members(long), ["id"], family=f"struct({', '.join(halves)})"))
-    present = _members(long).join(families, "id").select("basket", "weight", "family").distinct()
-    overlaps = summarize(
-        _tiled_pairs(present, "family", short_basket),
-        ["family", "other_family"],
-        together="sum(weight)",
-    )
-    short = baskets.where(f"size(ids) <= {short_basket}")
-    return Baskets(items, short, long, families, materialize(overlaps))
+    short, long = (baskets.where(f"size(ids) {side} {SHORT_BASKET}") for side in ("<=", ">"))
+    families = materialize(_families(long))
+    return Baskets(items, short, long, families, materialize(_overlaps(long, families)))
 
 
 def frequent_pairs(baskets: Baskets, min_orders: int) -> DataFrame:
@@ -147,21 +136,29 @@ def _listed_pairs(rows: DataFrame, array: str, first: str, second: str) -> DataF
     )
 
 
-def _tiled_pairs(present: DataFrame, column: str, tile: int) -> DataFrame:
-    """Pair a basket's values in square tiles, which are spread over tasks before they are unfolded."""
-    tiles = summarize(
-        present.selectExpr("*", f"row_number() OVER (PARTITION BY basket ORDER BY {column}) div {tile} AS tile"),
-        ["basket", "weight", "tile"],
-        values=f"collect_list({column})",
+def _families(long: DataFrame) -> DataFrame:
+    """A 120-bit digest stands for an id's set of baskets, which may be too big to list."""
+    members = _members(long).selectExpr("id", "sha2(string(basket), 256) AS digest")
+    halves = (f"bit_xor(bigint(conv(substr(digest, {start}, 15), 16, 10)))" for start in (1, 16))
+    return summarize(members, ["id"], family=f"struct({', '.join(halves)})")
+
+
+def _overlaps(long: DataFrame, families: DataFrame) -> DataFrame:
+    """A basket's families meet in square tiles, which are spread over tasks before being unfolded."""
+    present = summarize(
+        _members(long).join(families, "id"), ["basket", "weight"], families="collect_set(family)"
     )
-    return (
-        summarize(tiles, ["basket", "weight"], tiles="collect_list(values)")
-        .selectExpr("basket", "weight", "tiles", "explode(tiles) AS down")
-        .selectExpr("basket", "weight", "down", "explode(tiles) AS across")
-        .repartition(present.sparkSession.sparkContext.defaultParallelism, "down", "across")
-        .selectExpr("weight", "across", f"explode(down) AS {column}")
-        .selectExpr("weight", column, f"explode(across) AS other_{column}")
+    tile_starts = f"sequence(1, size(families), {SHORT_BASKET})"
+    tiles = f"transform({tile_starts}, start -> slice(families, start, {SHORT_BASKET}))"
+    meetings = (
+        present.selectExpr("weight", f"{tiles} AS tiles")
+        .selectExpr("*", "explode(tiles) AS down")
+        .selectExpr("weight", "down", "explode(tiles) AS across")
+        .repartition(long.sparkSession.sparkContext.defaultParallelism, "down", "across")
+        .selectExpr("weight", "across", "explode(down) AS family")
+        .selectExpr("weight", "family", "explode(across) AS other_family")
     )
+    return summarize(meetings, ["family", "other_family"], together="sum(weight)")
 
 
 def _met_in_short(baskets: Baskets) -> DataFrame:

@@ -97,6 +97,21 @@ def settle(orders: DataFrame, catalog: DataFrame, versions: Rates) -> Settlement
     return settle_lines(orders, enrich_lines(lines, catalog), versions)
 
 
+def settle_relational(orders: DataFrame, lines: DataFrame, catalog: DataFrame, versions: Rates) -> Settlement:
+    """Like `settle`, for orders whose lines ``(seq, id, number)`` are in a table of their own.
+
+    The lines are never nested, since nothing bounds how many of them one order has.
+    """
+    faults = summarize(
+        lines.where("id IS NULL OR number IS NULL OR number < 0"),
+        ["seq"],
+        fault="IF(bool_or(id IS NULL), 'bad_item_id', 'bad_quantity')",
+    )
+    screened = checkpoint(orders.join(faults, "seq", "left"))
+    usable = lines.join(screened.where("fault IS NULL").drop("fault"), "seq")
+    return settle_lines(screened, enrich_lines(usable, catalog), versions)
+
+
 def settle_lines(orders: DataFrame, lines: DataFrame, versions: Rates) -> Settlement:
     """Like `settle`, given the enriched lines of the orders that have no ``fault``."""
     priced = checkpoint(value_lines(lines, versions).where("payer_rate IS NOT NULL"))

@@ -7,6 +7,7 @@ from tillworks.functions.money import reporting_currency
 from tillworks.operators.grouping import summarize
 from tillworks.operators.lines import unnest
 from tillworks.plans.inputs import read_valid_orders
+from tillworks.scratch import materialize
 from tillworks.sources.tables import read_table, write_table
 
 # 2^13 registers give a standard error near 1%. A sketch of few users stays a short, exact list.
@@ -48,16 +49,24 @@ def approx_weekly_users(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def approx_payment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and the tails of the amounts paid in each currency."""
+    """Estimate the median and the tails of the amounts paid in each currency.
+
+    The sketch works on doubles, which cannot hold every amount, so each estimate is traced back to
+    a payment that was really made.
+    """
+    paid = read_table(spark, data_dir, "past_results").where("success = 1")
     fractions = ", ".join(f"{percentile / 100}D" for percentile in PERCENTILES)
-    rows = ", ".join(f"{percentile}, amounts[{i}]" for i, percentile in enumerate(PERCENTILES))
-    return (
-        summarize(
-            read_table(spark, data_dir, "past_results").where("success = 1").distinct(),
-            ["initiator"],
-            payments="count(1)",
-            amounts=f"approx_percentile(paid, array({fractions}), {QUANTILE_ACCURACY})",
-        )
-        .selectExpr("*", f"stack({len(PERCENTILES)}, {rows}) AS (percentile, amount)")
-        .select("initiator", "percentile", "payments", "amount")
+    rows = ", ".join(f"{percentile}, estimates[{i}]" for i, percentile in enumerate(PERCENTILES))
+    quantiles = summarize(
+        paid.distinct(),
+        ["initiator"],
+        payments="count(1)",
+        estimates=f"approx_percentile(double(paid), array({fractions}), {QUANTILE_ACCURACY})",
+    ).selectExpr("initiator", "payments", f"stack({len(PERCENTILES)}, {rows}) AS (percentile, estimate)")
+    return summarize(
+        paid.selectExpr("*", "double(paid) AS estimate").join(
+            materialize(quantiles), ["initiator", "estimate"]
+        ),
+        ["initiator", "percentile", "payments"],
+        amount="min(paid)",
     )

@@ -8,27 +8,18 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.clock import midnight_micros, utc_day
 from tillworks.functions.items import order_text, total_units
-from tillworks.operators.books import (
-    REPLIES,
-    RESULTS,
-    STOCK,
-    post_messages,
-    queue_messages,
-    settle_batch,
-)
+from tillworks.operators.books import REPLIES, RESULTS, STOCK, post_messages, queue_messages, settle_batch
 from tillworks.operators.catalog import net_restock
 from tillworks.operators.decoding import decode
 from tillworks.operators.grouping import summarize
-from tillworks.operators.lines import enrich_lines
-from tillworks.operators.rates import fixed_rates
+from tillworks.operators.rates import Rates
 from tillworks.operators.sequencing import sequence, with_service_period
-from tillworks.operators.settlement import settle, settle_lines
+from tillworks.operators.settlement import settle, settle_relational
 from tillworks.operators.stock import first_failures
 from tillworks.plans.inputs import books_from_tables, read_messages, read_rates, settle_queue
 from tillworks.scratch import checkpoint, scratch_scope
 from tillworks.sources.store import Store, Table
-from tillworks.sources.tables import read_table, spread, write_table
-from tillworks.sources.warehouse import STANDING_RATES, warehouse_catalog, warehouse_orders
+from tillworks.sources.tables import read_table, write_table
 
 OUTCOME_COUNTS = {
     "accepted": "count_if(outcome = 'accepted')",
@@ -49,16 +40,12 @@ def settle_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return settle_queue(spark, data_dir).outcomes().select("seq", "outcome", "reason", "paid")
 
 
-def settle_warehouse_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def collect_from_relational_orders(
+    orders: DataFrame, lines: DataFrame, catalog: DataFrame, rates: Rates
+) -> DataFrame:
     """Settle orders held in relational tables, and report what is collected in each currency."""
-    orders, lines = warehouse_orders(
-        spread(read_table(spark, data_dir, "orders"), "o_orderkey"),
-        read_table(spark, data_dir, "lineitem"),
-    )
-    catalog = warehouse_catalog(read_table(spark, data_dir, "part"))
-    settlement = settle_lines(orders, enrich_lines(lines, catalog), fixed_rates(STANDING_RATES))
     return summarize(
-        settlement.outcomes().where("initiator IS NOT NULL"),
+        settle_relational(orders, lines, catalog, rates).outcomes().where("initiator IS NOT NULL"),
         ["initiator"],
         **OUTCOME_COUNTS,
         total="coalesce(sum(paid), 0BD)",
@@ -87,9 +74,10 @@ def settle_through(spark: SparkSession, data_dir: str, state_dir: str, last_day:
     if "open_from" in books.state and end <= books.state["open_from"]:
         return books.read(DAY_CLOSINGS)
     due = with_service_period(read_table(spark, data_dir, "raw_orders"), [end]).where("period = 0")
+    versions = read_rates(spark, data_dir)
     with scratch_scope(spark):
-        if queue := queue_messages(due, books):
-            batch, outputs = settle_batch(books, queue, read_rates(spark, data_dir))
+        if queue := queue_messages(due, books, versions):
+            batch, outputs = settle_batch(books, queue, versions)
             outputs[RESULTS_BY_DAY] = outputs.pop(RESULTS)
             outputs[DAY_CLOSINGS] = _close_days(batch.messages, books)
             books.commit(outputs, **batch.progress | {"open_from": end})

@@ -1,5 +1,6 @@
 WITH entries AS (
-    SELECT user_id, initiator, success = 1 AS ok, paid, true AS past FROM (SELECT DISTINCT * FROM past_results)
+    SELECT user_id, initiator, success = 1 AS ok, paid, true AS past
+    FROM (SELECT DISTINCT * FROM past_results)
     UNION ALL
     SELECT user_id, initiator, outcome = 'accepted', paid, false FROM $settled_queue WHERE outcome != 'error'
 )

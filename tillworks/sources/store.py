@@ -22,8 +22,9 @@ from tillworks.operators.grouping import summarize
 from tillworks.scratch import materialize, materialize_measuring, new_folder
 from tillworks.sources.files import Folder
 
-# This many folders of one size class are rewritten as one, which keeps their number logarithmic.
+# A table's newest folders are rewritten as one when there are this many, up to this size in all.
 COMPACT_AFTER = 16
+COMPACT_BYTES = 4 * 2**30
 BROADCAST_BYTES = 4 * 2**20
 # Up to this many keys are handed to the Parquet reader, which skips the files that lack them.
 PUSHED_KEYS = 1000
@@ -61,10 +62,9 @@ class Table:
 
 
 class Part(TypedDict):
-    """One folder of a table's rows. ``tier`` counts its compactions; ``nested`` means partitioned."""
+    """One folder of a table's rows. It is ``nested`` if it has partition folders."""
 
     folder: str
-    tier: int
     bytes: int
     nested: bool
 
@@ -124,7 +124,7 @@ class Store:
         self.folder.publish_text(_commit_file(self.version + 1), commit)
         self.version, self.state, self._parts = self.version + 1, state, parts
 
-    def write_part(self, table: Table, rows: DataFrame, tier: int = 0) -> Part:
+    def write_part(self, table: Table, rows: DataFrame) -> Part:
         """Write rows to a new folder that no commit names yet, and describe it."""
         folder = f"{table.name}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
         stored = rows.to(table.row_type)
@@ -133,13 +133,15 @@ class Store:
         if nested := bool(table.partition_by):
             stored = stored.hint("rebalance", *table.partition_by)
         stored.write.partitionBy(*table.partition_by).parquet(f"{self.folder.path}/{folder}")
-        return {"folder": folder, "tier": tier, "bytes": self.folder.size(folder), "nested": nested}
+        return {"folder": folder, "bytes": self.folder.size(folder), "nested": nested}
 
     def _add_part(self, table: Table, rows: DataFrame) -> list[Part]:
+        """Compact only if every folder at least doubles, so that no row is rewritten often."""
         parts = [*self._parts.get(table.name, []), self.write_part(table, rows)]
-        while len(parts) >= COMPACT_AFTER and parts[-COMPACT_AFTER]["tier"] == parts[-1]["tier"]:
-            merged = self._read_parts(table, parts[-COMPACT_AFTER:])
-            parts[-COMPACT_AFTER:] = [self.write_part(table, merged, parts[-1]["tier"] + 1)]
+        older, newest = parts[:-COMPACT_AFTER], parts[-COMPACT_AFTER:]
+        sizes = [part["bytes"] for part in newest]
+        if len(newest) == COMPACT_AFTER and 2 * max(sizes) <= sum(sizes) <= COMPACT_BYTES:
+            return [*older, self.write_part(table, self._read_parts(table, newest))]
         return parts
 
     def _read_parts(self, table: Table, parts: list[Part]) -> DataFrame:

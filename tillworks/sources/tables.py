@@ -23,9 +23,6 @@ SCHEMAS = {
     "past_results": "id string, user_id string, initiator string, success int, paid decimal(20,2)",
     "opening_totals": "initiator string, total string",
     "reply_slots": "rid string, opened_ts timestamp, reply string",
-    "orders": "o_orderkey bigint, o_custkey bigint",
-    "lineitem": "l_orderkey bigint, l_partkey bigint, l_quantity double",
-    "part": "p_partkey bigint, p_size int, p_retailprice double",
 }
 
 
@@ -39,9 +36,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(table: DataFrame, unique_key: str) -> DataFrame:
-    """Share a table out among all cores if it has too few files to keep them busy."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores, unique_key) if len(table.inputFiles()) < cores else table
+    """Share a single file out among all cores. It is often one row group, which one task reads."""
+    if len(table.inputFiles()) != 1:
+        return table
+    return table.repartition(table.sparkSession.sparkContext.defaultParallelism, unique_key)
 
 
 def write_table(

@@ -38,7 +38,10 @@ def commit_each_batch(
     """Start a query that commits each batch's outputs once, even if Spark delivers it again."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > store.state.get("batch_id", -1):
+        committed = store.state.get("batch_id", -1)
+        if batch_id < committed:
+            raise RuntimeError(f"{store.checkpoint} is older than the tables beside it")
+        if batch_id > committed:
             with scratch_scope(store.spark):
                 store.commit(outputs_of(batch), batch_id=batch_id)
         else:

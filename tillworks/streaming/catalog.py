@@ -18,6 +18,7 @@ from tillworks.operators.books import (
 from tillworks.operators.catalog import as_edits, enrich_lines_live
 from tillworks.operators.grouping import summarize
 from tillworks.operators.lines import unnest
+from tillworks.operators.rates import Rates
 from tillworks.operators.settlement import settle_lines
 from tillworks.plans.inputs import read_rates
 from tillworks.scratch import materialize, scratch_scope
@@ -92,7 +93,7 @@ def merge_commodity_changes(
 
 
 def post_with_changes(
-    books: Store, raw: DataFrame, versions: DataFrame, current_changes: Callable[[], DataFrame]
+    books: Store, raw: DataFrame, versions: Rates, current_changes: Callable[[], DataFrame]
 ) -> None:
     """Settle a batch so that each message sees the changes made up to its own service time.
 
@@ -100,7 +101,7 @@ def post_with_changes(
     after its time has passed takes effect from the next batch on.
     """
     with scratch_scope(books.spark):
-        if not (queue := queue_messages(raw, books)):
+        if not (queue := queue_messages(raw, books, versions)):
             return
         now = f"timestamp_micros({max(queue.progress['clocks'].values())})"
         due = materialize(CHANGES.unseen(current_changes().where(f"changed_ts <= {now}"), books))

@@ -2,7 +2,8 @@
 
 Each batch is first committed to the books, and then carried into the database in one transaction
 that also advances ``settlement_progress``. After a crash the database is behind the books by at
-most one batch, and catches up before any further stock is read.
+most one batch, and catches up before any further stock is read. Others may change stock and prices at
+any time, but only this job may give out result ids.
 """
 
 from contextlib import nullcontext
@@ -19,6 +20,7 @@ from tillworks.operators.books import (
     sales_of,
 )
 from tillworks.operators.catalog import require_unique_ids
+from tillworks.operators.rates import Rates
 from tillworks.operators.replies import open_slots
 from tillworks.operators.settlement import settle
 from tillworks.plans.inputs import read_rates
@@ -73,11 +75,11 @@ def update_database(books: Store, database: Database) -> None:
         )
 
 
-def post_to_database(books: Store, raw: DataFrame, versions: DataFrame, database: Database) -> None:
+def post_to_database(books: Store, raw: DataFrame, versions: Rates, database: Database) -> None:
     """Settle a batch against the stock and prices that the database holds now."""
     update_database(books, database)
     with scratch_scope(books.spark):
-        if queue := queue_messages(raw, books):
+        if queue := queue_messages(raw, books, versions):
             catalog = _entries_for(queue.ordered_ids(), database)
             batch = number_outcomes(queue, settle(queue.messages, catalog, versions))
             through_seq = f"{batch.progress['last_seq']}L AS through_seq"

@@ -220,7 +220,7 @@ def start_timeout_monitor(
 ) -> StreamingQuery:
     """Match unanswered slots with the messages that arrive within `TIMEOUT_SECONDS` of their opening.
 
-    Either side may come first. A message is only kept while its slot is still unknown.
+    Either side may come first. A message is stored only if its slot is not known yet.
     """
     events = (
         slots.where("reply IS NULL")
@@ -234,7 +234,7 @@ def start_timeout_monitor(
         arrived = batch.where("opened_ts IS NULL").drop("opened_ts")
         waiting = store.lookup(WAITING_SLOTS, arrived.select("rid")).union(opened)
         fresh = checkpoint(MESSAGES.unseen(arrived, store).join(waiting, "rid", "left"))
-        pairs = store.read(EARLY_MESSAGES).join(opened, "rid")
+        pairs = store.lookup(EARLY_MESSAGES, opened.select("rid")).join(opened, "rid")
         matches = (
             pairs.union(fresh.select(pairs.columns))
             .where(f"{apart} <= {TIMEOUT_SECONDS * MICROS_PER_SECOND}")
