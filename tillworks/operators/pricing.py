@@ -12,11 +12,12 @@ from tillworks.operators.rates import Rates, with_rates
 def value_lines(lines: DataFrame, versions: Rates) -> DataFrame:
     """Add ``rate``, ``payer_rate`` and the exact ``common_amount`` to enriched lines.
 
-    A commodity priced in an unknown currency has rate 0, which makes its lines free.
+    A commodity priced in an unknown currency has rate 0, which makes its lines free. An unlisted one
+    has no price, rate or amount.
     """
     return (
         with_rates(lines, versions)
-        .withColumn("rate", rate_of("currency"))
+        .withColumn("rate", F.when(F.expr("price IS NOT NULL"), rate_of("currency")))
         .selectExpr(
             *lines.columns,
             "payer_rate",

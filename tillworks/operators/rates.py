@@ -66,17 +66,14 @@ def _join_asof(rows: DataFrame, versions: DataFrame, at: str) -> DataFrame:
     A version is listed under the slots that its period touches, so a row meets only the few
     versions that share its slot, and even an endless period takes at most `RING_HOURS` rows.
     """
+    first, last = _hour("valid_from"), _hour("_valid_to")
+    # The rate history grows with the calendar, not with the orders, so one task can sort it.
     periods = (
-        # The rate history grows with the calendar, not with the orders.
         versions.coalesce(1)
-        .selectExpr("*", "lead(valid_from) OVER (ORDER BY valid_from) AS _valid_to")
         .selectExpr(
-            "*",
-            f"""explode(sequence(
-                    {_hour('valid_from')},
-                    least({_hour('_valid_to')}, {_hour('valid_from')} + {RING_HOURS - 1})
-                )) AS _hour""",
+            "*", "lead(valid_from) OVER (PARTITION BY spark_partition_id() ORDER BY valid_from) AS _valid_to"
         )
+        .selectExpr("*", f"explode(sequence({first}, least({last}, {first} + {RING_HOURS - 1}))) AS _hour")
     )
     in_force = F.expr(
         f"""pmod({_hour(at)}, {RING_HOURS}) = pmod(_hour, {RING_HOURS})

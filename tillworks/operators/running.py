@@ -5,14 +5,14 @@ that holds a large share of the data. Here the ordered rows are cut into slices.
 own window, and only one summary row for each slice is passed on to the later ones.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillworks.operators.grouping import summarize
-from tillworks.scratch import checkpoint
+from tillworks.scratch import checkpoint, materialize_measuring
 
 SLICE = "_slice"
 BLOCK_BITS = 14
@@ -77,9 +77,9 @@ def with_place(rows: DataFrame, order: Order, name: str) -> DataFrame:
 def number_rows(rows: DataFrame, order: Order, name: str) -> tuple[DataFrame, int]:
     """Number rows 1, 2, 3 and so on by ``order``, and count them."""
     placed = checkpoint(with_place(rows, order, name))
-    local = placed.withColumn(name, F.expr(f"({name} & {2**ROW_BITS - 1}) + 1"))
-    numbered, totals = _continue_across_slices(local, [name])
-    return numbered, totals[name]
+    sizes = summarize(placed, [SLICE], **{name: "count(1)"}).collect()
+    earlier, total = _counted_before_slice(sizes, name)
+    return placed.withColumn(name, F.expr(f"{earlier} + ({name} & {2**ROW_BITS - 1}) + 1")).drop(SLICE), total
 
 
 def count_along(
@@ -90,13 +90,22 @@ def count_along(
     Each counter is a SQL condition: rows that meet it take its next number, and others get null.
     Returns the stored rows, and how far each counter got.
     """
-    window = f"OVER (PARTITION BY {SLICE} ORDER BY {place} ROWS UNBOUNDED PRECEDING)"
-    numbers = {
-        name: F.expr(f"IF({condition}, count_if({condition}) {window}, NULL)")
-        for name, condition in counters.items()
-    }
-    local = checkpoint(_one_task_per_slice(rows, placed).withColumns(numbers))
-    return _continue_across_slices(local, counters)
+    in_slice = f"PARTITION BY {SLICE} ORDER BY {place}"
+    running = _one_task_per_slice(rows, placed).selectExpr(
+        "*",
+        f"lead({place}) OVER ({in_slice}) IS NULL AS _last",
+        *(
+            f"count_if({condition}) OVER ({in_slice} ROWS UNBOUNDED PRECEDING) AS {name}"
+            for name, condition in counters.items()
+        ),
+    )
+    slice_ends = f"collect_list(IF(_last, struct({SLICE}, {', '.join(counters)}), NULL))"
+    stored, sizes = materialize_measuring(running, slice_ends, store=checkpoint)
+    numbers, totals = {}, {}
+    for name, condition in counters.items():
+        earlier, totals[name] = _counted_before_slice(sizes, name)
+        numbers[name] = F.expr(f"IF({condition}, {earlier} + {name}, NULL)")
+    return stored.withColumns(numbers).drop(SLICE, "_last"), totals
 
 
 def _one_task_per_slice(rows: DataFrame, sliced: DataFrame) -> DataFrame:
@@ -104,16 +113,11 @@ def _one_task_per_slice(rows: DataFrame, sliced: DataFrame) -> DataFrame:
     return rows.repartitionById(max(sliced.rdd.getNumPartitions(), 1), SLICE)
 
 
-def _continue_across_slices(
-    rows: DataFrame, counters: Iterable[str]
-) -> tuple[DataFrame, dict[str, int]]:
-    """Raise counters that start anew in each slice by what the earlier slices counted."""
-    # One row for each shuffle partition, however many rows they hold.
-    sizes = summarize(rows, [SLICE], **{name: f"count({name})" for name in counters}).collect()
-    numbers, totals = {}, {}
-    for name in counters:
-        counts = {row[SLICE]: row[name] for row in sizes}
-        starts = [0, *accumulate(counts.get(i, 0) for i in range(max(counts, default=0) + 1))]
-        numbers[name] = F.expr(f"{name} + get(array({', '.join(map(str, starts))}), {SLICE})")
-        totals[name] = starts[-1]
-    return rows.withColumns(numbers).drop(SLICE), totals
+def _counted_before_slice(sizes: list[Row], counter: str) -> tuple[str, int]:
+    """SQL for what a counter reached before a row's slice, and what it reached in all.
+
+    ``sizes`` has one row for each slice, that is for each shuffle partition, however large the data.
+    """
+    counts = {row[SLICE]: row[counter] for row in sizes}
+    starts = [0, *accumulate(counts.get(i, 0) for i in range(max(counts, default=0) + 1))]
+    return f"get(array({', '.join(f'{start}L' for start in starts)}), {SLICE})", starts[-1]

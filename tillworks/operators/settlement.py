@@ -1,6 +1,7 @@
 """Settlement of a queue of orders against a catalog and exchange rates."""
 
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,16 +18,20 @@ from tillworks.scratch import checkpoint, materialize
 
 @dataclass(frozen=True)
 class Settlement:
-    """A settled queue.
+    """A settled queue, whose ``orders`` have their ``fault`` and ``payer_rate``.
 
     ``lines`` holds the priced lines of every order that reached the stock check, and
-    ``rejections`` the ``seq`` and ``failed_id`` of those that did not pass it.
+    ``allocation`` the ``seq`` and ``failed_id`` of those that did not pass it.
     """
 
     orders: DataFrame
-    versions: Rates
     lines: DataFrame
-    rejections: DataFrame
+    allocation: DataFrame
+
+    @cached_property
+    def rejections(self) -> DataFrame:
+        """The ``allocation`` as a stored table, for joins."""
+        return materialize(self.allocation)
 
     def sold_lines(self) -> DataFrame:
         """The lines of accepted orders."""
@@ -39,19 +44,19 @@ class Settlement:
             .withColumn("supply", F.expr("supply + coalesce(added, 0)"))
             .drop("added")
         )
-        return replace(self, lines=lines, rejections=_check_stock(lines))
+        return replace(self, lines=lines, allocation=_check_stock(lines))
 
     def outcomes(self) -> DataFrame:
         """The orders with their ``outcome``, ``reason`` and what they ``paid``.
 
         An order is ``accepted`` and pays, is ``rejected`` for want of stock and pays 0, or ends in
         ``error`` and pays null. A shortage is found before the payer's currency is used, so an
-        order with both problems is rejected. Also adds ``failed_id``, ``payer_rate``, the
-        ``valid_from`` of the rates used, and whether any line has a ``zero_rate``.
+        order with both problems is rejected. Also adds the ``failed_id``, and whether any line has a
+        ``zero_rate``.
         """
         checks = summarize(
             self.lines.selectExpr("seq", "common_amount", "rate = 0 AS zero_rate").unionByName(
-                self.rejections, allowMissingColumns=True
+                self.allocation, allowMissingColumns=True
             ),
             ["seq"],
             common_total="sum(common_amount)",
@@ -66,8 +71,7 @@ class Settlement:
                          WHEN payer_rate = 0 THEN 'bad_initiator' END"""
         due = convert("coalesce(common_total, 0BD)", "payer_rate")
         return (
-            with_rates(self.orders, self.versions)
-            .join(checks, "seq", "left")
+            self.orders.join(checks, "seq", "left")
             .withColumns({"reason": F.expr(reason), "due": due})
             .selectExpr(
                 *self.orders.columns,
@@ -78,8 +82,6 @@ class Settlement:
                 """CAST(CASE WHEN reason IS NULL THEN due WHEN failed_id IS NOT NULL THEN 0 END
                         AS decimal(20,2)) AS paid""",
                 "failed_id",
-                "payer_rate",
-                "valid_from",
                 "zero_rate IS TRUE AS zero_rate",
             )
         )
@@ -115,10 +117,12 @@ def settle_relational(orders: DataFrame, lines: DataFrame, catalog: DataFrame, v
 def settle_lines(orders: DataFrame, lines: DataFrame, versions: Rates) -> Settlement:
     """Like `settle`, given the enriched lines of the orders that have no ``fault``."""
     priced = checkpoint(value_lines(lines, versions).where("payer_rate IS NOT NULL"))
-    return Settlement(orders, versions, priced, _check_stock(priced))
+    if "payer_rate" not in orders.columns:
+        orders = with_rates(orders, versions).drop("rates")
+    return Settlement(orders, priced, _check_stock(priced))
 
 
 def _check_stock(lines: DataFrame) -> DataFrame:
     """Allocate the lines. An order that cannot pay is checked like any other, but takes nothing."""
     claims = lines.selectExpr("*", "number AS need", "IF(payer_rate = 0, 0, number) AS take")
-    return materialize(allocate(claims))
+    return allocate(claims)

@@ -53,9 +53,9 @@ def double_charged_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reorders_after_rejection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each rejected user to their next accepted order, to see who returns and for what."""
-    settlement = settle_queue(spark, data_dir)
     verdicts = checkpoint(
-        settlement.outcomes()
+        settle_queue(spark, data_dir)
+        .outcomes()
         .where("outcome != 'error'")
         .selectExpr("seq", "user_id", "outcome = 'accepted' AS accepted")
     )
@@ -66,7 +66,7 @@ def reorders_after_rejection(spark: SparkSession, data_dir: str) -> DataFrame:
         next_seq=(F.min, "IF(accepted, seq, NULL)"),
         later_rejections=(F.sum, "IF(accepted, 0, 1)"),
     ).fillna(0, ["later_rejections"])
-    details = settlement.orders.selectExpr(
+    details = read_table(spark, data_dir, "queued_orders").selectExpr(
         "seq", "unix_millis(arrival_ts) AS arrival_ms", "order_items.id AS ids"
     )
     orders = checkpoint(looking_ahead.join(details, "seq"))

@@ -13,7 +13,7 @@ from tillworks.functions.money import (
 )
 from tillworks.operators.grouping import leading, summarize
 from tillworks.operators.running import preceding
-from tillworks.plans.inputs import settle_queue
+from tillworks.plans.inputs import read_rates, settle_queue
 from tillworks.plans.settlement import OUTCOME_COUNTS
 from tillworks.scratch import materialize
 from tillworks.sources.tables import read_table
@@ -62,7 +62,7 @@ def lost_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
         own="coalesce(sum(common_amount) FILTER (WHERE id = failed_id), 0BD)",
     )
     return summarize(
-        losses.join(settlement.orders.select("seq", "user_id"), "seq"),
+        losses.join(read_table(spark, data_dir, "queued_orders").select("seq", "user_id"), "seq"),
         [F.expr("failed_id AS id"), F.expr("NOT unlisted AS listed")],
         orders="count(1)",
         users="count(DISTINCT user_id)",
@@ -75,32 +75,24 @@ def currency_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what was paid each day in one currency for goods priced in another, and the net of both ways."""
     sold = settle_queue(spark, data_dir).sold_lines()
     pair = {"payer_currency": rate_code("initiator"), "price_currency": rate_code("currency")}
-    flows = summarize(
+    by_pair = summarize(
         sold.withColumns({"day": utc_day("arrival_ts"), **pair}).where("price_currency IS NOT NULL"),
         ["day", *pair],
         line_count="count(1)",
         priced_amount="CAST(sum(number * price) AS decimal(30,2))",
         common_amount="sum(common_amount)",
     )
-    both_ways = (
-        "OVER (PARTITION BY day, least(payer_currency, price_currency), "
-        "greatest(payer_currency, price_currency))"
+    flows = materialize(by_pair)
+    returning = flows.select("day", "price_currency", "payer_currency", "common_amount")
+    return flows.join(returning.toDF("day", *pair, "returned"), ["day", *pair], "left").select(
+        *flows.columns, (common_units("common_amount") - common_units("returned")).alias("net_common")
     )
 
-    def oriented(amount: str) -> str:
-        return f"""CASE WHEN payer_currency < price_currency THEN {amount}
-                        WHEN payer_currency > price_currency THEN -{amount} ELSE 0BD END"""
-
-    return flows.selectExpr(
-        "*", f"sum({oriented('common_amount')}) {both_ways} AS balance"
-    ).selectExpr(*flows.columns, f"{oriented('balance')} AS net_common")
-
 
 def revalue_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value the money collected so far at every new rate, with the gain since it was taken."""
-    settlement = settle_queue(spark, data_dir)
     receipts = summarize(
-        settlement.outcomes().where("outcome = 'accepted'"),
+        settle_queue(spark, data_dir).outcomes().where("outcome = 'accepted'"),
         ["valid_from", "initiator"],
         received="sum(paid)",
         booked="sum(paid * payer_rate)",
@@ -111,7 +103,8 @@ def revalue_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
         "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     )
     return (
-        settlement.versions.where("rates IS NOT NULL")
+        read_rates(spark, data_dir)
+        .where("rates IS NOT NULL")
         .withColumn("initiator", F.explode(F.lit(list(RATE_CODE_OF))))
         .withColumn("rate", rate_of("initiator"))
         .join(receipts, ["valid_from", "initiator"], "left")

@@ -39,7 +39,7 @@ def price_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     enriched = enrich_lines(lines, read_table(spark, data_dir, "commodity"))
     return value_lines(enriched, read_rates(spark, data_dir)).select(
         "seq", "pos", "id", "number", "price", "currency", "rate", "common_amount"
-    ).withColumn("rate", F.expr("IF(price IS NULL, NULL, rate)"))
+    )
 
 
 def price_lines_asof(spark: SparkSession, data_dir: str) -> DataFrame:

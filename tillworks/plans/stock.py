@@ -180,7 +180,8 @@ def displaced_orders(spark: SparkSession, data_dir: str) -> DataFrame:
             "unix_millis(arrival_ts) - unix_millis(winner.arrival_ts) AS missed_by_ms",
         )
     )
-    buyers = settlement.orders.selectExpr("seq AS winner_seq", "user_id AS winner_user_id")
+    orders = read_table(spark, data_dir, "queued_orders")
+    buyers = orders.selectExpr("seq AS winner_seq", "user_id AS winner_user_id")
     return losers.join(buyers, "winner_seq", "left").select(
         "seq", "id", "demand", "winner_seq", "winner_user_id", "missed_by_ms"
     )

@@ -8,7 +8,7 @@ optimizer choose between a broadcast and a shuffle; it suits the lookup side of
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -56,11 +56,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measuring(rows: DataFrame, measure: str = "count(1)") -> tuple[DataFrame, Any]:
-    """Like `materialize`, and evaluate one SQL aggregate over the rows as they are written."""
+def materialize_measuring(
+    rows: DataFrame, measure: str = "count(1)", store: Callable[[DataFrame], DataFrame] = materialize
+) -> tuple[DataFrame, Any]:
+    """Store rows, and evaluate one SQL aggregate over them on the way, without another pass."""
     observation = Observation()
-    table = materialize(rows.observe(observation, F.expr(f"{measure} AS measure")))
-    return table, observation.get["measure"]
+    stored = store(rows.observe(observation, F.expr(f"{measure} AS measure")))
+    return stored, observation.get["measure"]
 
 
 @contextmanager

@@ -8,6 +8,8 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Unlike the legacy type, this one has statistics by which readers skip files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site for every column slows the planning of each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One settlement batch generates more classes than the default cache of 100 holds.
