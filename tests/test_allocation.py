@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tests.by_hand import grouped
 from tests.compare import assert_same_rows, rows_of, table_rows
 from tillworks.operators import allocation, kernels
-from tillworks.operators.allocation import allocate
+from tillworks.operators.allocation import allocate, allocate_around
 
 CLAIM_COLUMNS = ["seq", "id", "need", "take", "supply"]
 
@@ -87,6 +87,16 @@ def test_any_block_size_gives_the_serial_answer(spark, passes, block_claims):
     assert len(passes) > 1 if block_claims < len(claims) else not passes
 
 
+def test_huge_orders_can_be_decided_apart(spark):
+    claims = [claim for claim in random_claims(Random(2), orders=90, commodities=20) if claim[0] % 30]
+    claims += [(30, 100, 1, 1, 500)] * 499 + [(60, 100, 1, 1, 500)] * 2
+    claims += [(61, 100, 1, 1, 500), (90, 100, 1, 1, 500), (91, 100, 1, 1, 500)]
+    expected = one_at_a_time(claims)
+    assert {30, 60} & {seq for seq, _, _ in expected} == {60}
+    frame = spark.createDataFrame(as_table(claims, CLAIM_COLUMNS))
+    assert_same_rows(rows_of(allocate_around(frame, [60, 30])), expected)
+
+
 def test_a_hot_commodity_goes_to_the_first_comers(spark):
     claims = [(seq, 1, 1, 1, 1000) for seq in range(20_000)]
     rejected = [seq for seq, _, _ in allocated(spark, claims, 3000)]

@@ -15,6 +15,7 @@ down, chains of orders are crossing blocks. Orders in different components canno
 so they are then regrouped into one lane for each component, which brings a chain into one block.
 """
 
+from collections.abc import Iterable
 from functools import reduce
 from itertools import count
 from math import ceil
@@ -62,6 +63,31 @@ def allocate(claims: DataFrame, block_claims: int = BLOCK_CLAIMS) -> DataFrame:
     )
 
 
+def allocate_around(claims: DataFrame, huge_orders: Iterable[int]) -> DataFrame:
+    """Like `allocate`, where some orders have too many claims for one block.
+
+    The queue is cut at each of them. Once all before it is decided, a huge order competes with
+    nobody, and two aggregates decide it.
+    """
+    failures = []
+    for seq in sorted(huge_orders):
+        for due, decide in ((f"seq < {seq}", allocate), (f"seq = {seq}", _decide_alone)):
+            failures.append(materialize(decide(claims.where(due))))
+            granted = claims.where(due).join(failures[-1], "seq", "left_anti")
+            claims = materialize(
+                claims.where(f"NOT ({due})")
+                .join(materialize(summarize(granted, ["id"], gone="sum(take)")), "id", "left")
+                .selectExpr("seq", "id", "need", "take", "supply - coalesce(gone, 0) AS supply")
+            )
+    return reduce(DataFrame.unionByName, failures, allocate(claims))
+
+
+def _decide_alone(claims: DataFrame) -> DataFrame:
+    demand = summarize(claims, ["seq", "id", "supply"], need="sum(need)")
+    short = demand.where("(need <= supply) IS NOT TRUE")
+    return summarize(short, ["seq"], failed_id="min(id)", unlisted="min_by(supply IS NULL, id)")
+
+
 def _contested(claims: DataFrame) -> tuple[DataFrame, int]:
     """Keep the claims that fail on their own or compete for a scarce commodity, and count them."""
     claims = claims.selectExpr("*", "(need <= supply) IS NOT TRUE AS hopeless")

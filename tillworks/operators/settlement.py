@@ -1,5 +1,6 @@
 """Settlement of a queue of orders against a catalog and exchange rates."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -8,13 +9,16 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.items import item_fault
 from tillworks.functions.money import convert
-from tillworks.operators.allocation import allocate
+from tillworks.operators.allocation import BLOCK_CLAIMS, allocate, allocate_around
 from tillworks.operators.grouping import summarize
 from tillworks.operators.lines import enrich_lines, unnest
 from tillworks.operators.pricing import value_lines
 from tillworks.operators.rates import Rates, with_rates
 from tillworks.scratch import checkpoint, materialize
 
+# Each costs a few jobs. Any further huge orders are smaller, and are swept like all the others.
+ORDERS_DECIDED_APART = 32
+
 
 @dataclass(frozen=True)
 class Settlement:
@@ -44,7 +48,7 @@ class Settlement:
             .withColumn("supply", F.expr("supply + coalesce(added, 0)"))
             .drop("added")
         )
-        return replace(self, lines=lines, allocation=_check_stock(lines))
+        return replace(self, lines=lines, allocation=allocate(_claims(lines)))
 
     def outcomes(self) -> DataFrame:
         """The orders with their ``outcome``, ``reason`` and what they ``paid``.
@@ -102,27 +106,33 @@ def settle(orders: DataFrame, catalog: DataFrame, versions: Rates) -> Settlement
 def settle_relational(orders: DataFrame, lines: DataFrame, catalog: DataFrame, versions: Rates) -> Settlement:
     """Like `settle`, for orders whose lines ``(seq, id, number)`` are in a table of their own.
 
-    The lines are never nested, since nothing bounds how many of them one order has.
+    Nothing bounds how many lines one order has here. So they are never nested, and the largest
+    orders, if they would not fit a block of the allocation, are decided apart from the others.
     """
-    faults = summarize(
-        lines.where("id IS NULL OR number IS NULL OR number < 0"),
+    by_order = summarize(
+        lines,
         ["seq"],
-        fault="IF(bool_or(id IS NULL), 'bad_item_id', 'bad_quantity')",
+        line_count="count(1)",
+        fault="""CASE WHEN bool_or(id IS NULL) THEN 'bad_item_id'
+                      WHEN bool_or(number IS NULL OR number < 0) THEN 'bad_quantity' END""",
     )
-    screened = checkpoint(orders.join(faults, "seq", "left"))
+    notable = materialize(by_order.where(f"fault IS NOT NULL OR line_count > {BLOCK_CLAIMS}"))
+    huge = notable.where("fault IS NULL").orderBy(F.desc("line_count")).take(ORDERS_DECIDED_APART)
+    screened = checkpoint(orders.join(notable.drop("line_count"), "seq", "left"))
     usable = lines.join(screened.where("fault IS NULL").drop("fault"), "seq")
-    return settle_lines(screened, enrich_lines(usable, catalog), versions)
+    return settle_lines(screened, enrich_lines(usable, catalog), versions, [order.seq for order in huge])
 
 
-def settle_lines(orders: DataFrame, lines: DataFrame, versions: Rates) -> Settlement:
+def settle_lines(
+    orders: DataFrame, lines: DataFrame, versions: Rates, huge_orders: Sequence[int] = ()
+) -> Settlement:
     """Like `settle`, given the enriched lines of the orders that have no ``fault``."""
     priced = checkpoint(value_lines(lines, versions).where("payer_rate IS NOT NULL"))
     if "payer_rate" not in orders.columns:
         orders = with_rates(orders, versions).drop("rates")
-    return Settlement(orders, priced, _check_stock(priced))
+    return Settlement(orders, priced, allocate_around(_claims(priced), huge_orders))
 
 
-def _check_stock(lines: DataFrame) -> DataFrame:
-    """Allocate the lines. An order that cannot pay is checked like any other, but takes nothing."""
-    claims = lines.selectExpr("*", "number AS need", "IF(payer_rate = 0, 0, number) AS take")
-    return allocate(claims)
+def _claims(lines: DataFrame) -> DataFrame:
+    """An order that cannot pay is checked like any other, but takes nothing."""
+    return lines.selectExpr("*", "number AS need", "IF(payer_rate = 0, 0, number) AS take")
