@@ -365,7 +365,7 @@ class Shop:
                 yield key, number, version[0], after[0], *version[1:]
 
     def unknown_items(self):
-        missing = {o.seq: set(demand_of(o)) - self.catalog.keys() for o in self.valid}
+        missing = {o.seq: {key for key, _ in o.items if key not in self.catalog} for o in self.valid}
         for key in set().union(*missing.values()):
             orders = [order for order in self.valid if key in missing[order.seq]]
             users, units = {o.user_id for o in orders}, sum(demand_of(o)[key] for o in orders)

@@ -1,4 +1,4 @@
-"""Every job against the row-by-row model, on awkward tables and on sample ones."""
+"""Every job against the row-by-row model, on awkward, sample and empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
@@ -6,6 +6,7 @@ from functools import cache
 import pytest
 
 from tests import quality
+from tests.builders import write_tables
 from tests.by_hand import Shop
 from tests.compare import assert_same_rows, sql_result, table_rows
 from tillworks.definitions import STATEMENTS, plain_sql
@@ -15,9 +16,13 @@ JOBS = all_jobs()
 
 
 @pytest.fixture(scope="module")
-def settings(spark, sliced_spark, awkward_dir, data_root):
+def settings(spark, sliced_spark, awkward_dir, data_root, tmp_path_factory):
     """The session and the folder of tables for each data set."""
-    return {"awkward": (sliced_spark, awkward_dir), "sample": (spark, f"{data_root}/sf0.001")}
+    return {
+        "awkward": (sliced_spark, awkward_dir),
+        "sample": (spark, f"{data_root}/sf0.001"),
+        "empty": (spark, write_tables(tmp_path_factory.mktemp("empty"))),
+    }
 
 
 @pytest.fixture(scope="module")
@@ -43,13 +48,13 @@ def shops(settings):
 
 
 @pytest.mark.parametrize("name", JOBS)
-@pytest.mark.parametrize("data", ["awkward", "sample"])
+@pytest.mark.parametrize("data", ["awkward", "sample", "empty"])
 def test_job_agrees_with_the_model(result_of, shops, name, data):
     table, _ = result_of(name, data)
     if hasattr(quality, name):
         getattr(quality, name)(shops[data], table_rows(table))
     else:
-        assert len(table), "the tables should give the job something to return"
+        assert len(table) or data == "empty", "the tables should give the job something to return"
         assert_same_rows(table_rows(table), getattr(shops[data], name)())
 
 

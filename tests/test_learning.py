@@ -1,4 +1,4 @@
-"""Models and estimates on tables large enough to judge their accuracy."""
+"""Models and estimates on tables large enough to measure their accuracy."""
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq

@@ -42,8 +42,10 @@ def flag_unusual_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = checkpoint(
         value_lines(stocked, read_rates(spark, data_dir)).selectExpr("*", "log1p(number) AS x")
     )
+    # A line that no stock could serve is no habit, and would hide the user's next typing error.
+    plausible = "(number <= supply) IS TRUE"
     orders = summarize(
-        with_surprise(lines, lines, [], own_observations=1),
+        with_surprise(lines, lines.where(plausible), [], observed=plausible),
         ["seq"],
         user_id="first(user_id)",
         initiator="first(initiator)",
@@ -61,7 +63,7 @@ def flag_unusual_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     raised = ", ".join(f"IF({condition}, '{flag}', NULL)" for flag, condition in FLAGS.items())
     return (
-        with_surprise(orders, payments, ["initiator"], own_observations=0)
+        with_surprise(orders, payments, ["initiator"])
         .withColumnRenamed("surprise", "spending_surprise")
         .selectExpr(
             "seq",
@@ -75,12 +77,13 @@ def flag_unusual_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_surprise(
-    rows: DataFrame, observations: DataFrame, within: Sequence[str], own_observations: int
+    rows: DataFrame, observations: DataFrame, within: Sequence[str], observed: str = "false"
 ) -> DataFrame:
     """Add ``surprise``: how many standard deviations a row's ``x`` lies above its user's mean.
 
     Users are compared ``within`` groups, and lean on their group's mean and spread until they have
-    history. If the rows are themselves the ``observations``, each is left out of its own baseline.
+    history. A row that meets the SQL condition ``observed`` is itself among the ``observations``,
+    and is left out of its own baseline.
     """
     key = ["user_id", *within]
     habits = materialize(summarize(observations, key, n="count(1)", s="sum(x)", ss="sum(x * x)"))
@@ -93,8 +96,8 @@ def with_surprise(
     )
 
     def mean(total: str, own: str) -> str:
-        others = f"coalesce({total}, 0) - {own_observations} * {own}"
-        count = f"coalesce(n, 0) - {own_observations} + {PRIOR_OBSERVATIONS}"
+        others = f"coalesce({total}, 0) - int({observed}) * {own}"
+        count = f"coalesce(n, 0) - int({observed}) + {PRIOR_OBSERVATIONS}"
         return f"({others} + {PRIOR_OBSERVATIONS} * prior.{total}) / ({count})"
 
     spread = f"sqrt(greatest({mean('ss', 'x * x')} - pow({mean('s', 'x')}, 2), {MIN_SPREAD**2}))"

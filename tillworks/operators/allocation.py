@@ -49,6 +49,7 @@ def allocate(claims: DataFrame, block_claims: int = BLOCK_CLAIMS) -> DataFrame:
     for passes in count():
         contested, size = _contested(undecided)
         if size <= block_claims:
+            # What is left has been counted, and fits one block.
             failures.append(_sweep(contested.repartition(1).selectExpr("*", "0 AS block")))
             break
         if passes >= regroup_from and size > STALLED * size_before:

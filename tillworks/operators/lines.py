@@ -57,7 +57,7 @@ def unlisted_lines(lines: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def availability(stocked_demand: DataFrame) -> DataFrame:
-    """Judge each order alone against the opening stock, from its enriched `order_demand`."""
+    """Check each order alone against the opening stock, from its enriched `order_demand`."""
     return summarize(
         stocked_demand,
         ["seq"],

@@ -19,27 +19,20 @@ Rates = DataFrame | Column
 def rate_versions(docs: DataFrame) -> DataFrame:
     """``valid_from`` and ``rates``: a struct with every rate, or null if any is unreadable."""
 
-    def read_as(data_type: str) -> str:
-        schema = ", ".join(f"{code} {data_type}" for code in RATE_CODES)
-        return f"from_json(doc, '{schema}')"
-
-    pairs = ", ".join(f"struct(text.{code} AS text, exact.{code} AS exact)" for code in RATE_CODES)
-    # The text decides what is readable, since the decimal reader takes "10,7" for 107. The decimal
-    # reader gives the value, since a bare number read as text has passed through a double.
-    values = F.transform(
-        F.expr(f"array({pairs})"),
-        lambda rate: F.nvl2(
-            parsed := parse_decimal(rate.text, RATE_TYPE), F.coalesce(rate.exact, parsed), parsed
-        ),
-    )
+    def read_as(data_type: str) -> Column:
+        document = F.from_json("doc", ", ".join(f"{code} {data_type}" for code in RATE_CODES))
+        return F.array(*(document[code] for code in RATE_CODES))
+
+    def rate(text: Column, exact: Column) -> Column:
+        # The text decides what is readable, since the decimal reader takes "10,7" for 107. The
+        # decimal reader gives the value, since a bare number read as text has been a double.
+        parsed = parse_decimal(text, RATE_TYPE)
+        return F.when(parsed.isNotNull(), F.coalesce(exact, parsed))
+
+    values = F.when(is_json_object("doc"), F.zip_with(read_as("string"), read_as(RATE_TYPE), rate))
     fields = ", ".join(f"values[{i}] AS {code}" for i, code in enumerate(RATE_CODES))
-    return (
-        docs.selectExpr("*", f"{read_as('string')} AS text", f"{read_as(RATE_TYPE)} AS exact")
-        .withColumn("values", once(F.when(is_json_object("doc"), values)))
-        .selectExpr(
-            "valid_from",
-            f"IF(forall(values, rate -> rate IS NOT NULL), struct({fields}), NULL) AS rates",
-        )
+    return docs.withColumn("values", once(values)).selectExpr(
+        "valid_from", f"IF(forall(values, rate -> rate IS NOT NULL), struct({fields}), NULL) AS rates"
     )
 
 
@@ -67,7 +60,8 @@ def _join_asof(rows: DataFrame, versions: DataFrame, at: str) -> DataFrame:
     versions that share its slot, and even an endless period takes at most `RING_HOURS` rows.
     """
     first, last = _hour("valid_from"), _hour("_valid_to")
-    # The rate history grows with the calendar, not with the orders, so one task can sort it.
+    # The rate history grows with the calendar, not with the orders, so one task can sort it. Naming
+    # that task's partition keeps Spark from warning about the window in every micro-batch.
     periods = (
         versions.coalesce(1)
         .selectExpr(

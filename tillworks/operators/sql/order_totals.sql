@@ -1,5 +1,5 @@
 -- The orders in `queue` with the total of their `valued` lines, and that total in their currency.
--- Whole-number division rounds half-up without passing through a float.
+-- The amount is rounded half-up by whole-number division, so it never passes through a float.
 WITH totals AS (
     SELECT seq, sum(common_amount) AS total, bool_or(price IS NULL) AS unlisted FROM valued GROUP BY seq
 ), scaled AS (

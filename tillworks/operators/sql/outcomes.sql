@@ -10,7 +10,7 @@ checked AS (
         FROM $served_lines
     )
     GROUP BY seq
-), judged AS (
+), explained AS (
     SELECT *,
            CASE WHEN fault IS NOT NULL THEN fault
                 WHEN rates IS NULL THEN 'no_rates'
@@ -23,4 +23,4 @@ SELECT *,
        CASE WHEN reason IS NULL THEN 'accepted' WHEN failure IS NULL THEN 'error' ELSE 'rejected' END
            AS outcome,
        CASE outcome WHEN 'accepted' THEN due WHEN 'rejected' THEN 0 END::DECIMAL(20, 2) AS paid
-FROM judged
+FROM explained

@@ -25,7 +25,7 @@ from tillworks.sources.tables import read_table, write_table
 
 
 def check_availability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each order alone, to tell impossible orders from those that only lose a race."""
+    """Check each order alone, to tell impossible orders from those that only lose a race."""
     orders = read_valid_orders(spark, data_dir)
     demand = enrich_lines(order_demand(unnest(orders)), read_table(spark, data_dir, "commodity"))
     return orders.select("seq").join(availability(demand), "seq", "left").fillna(0).fillna(True)

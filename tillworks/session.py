@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
+SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -18,5 +18,5 @@ DEFAULTS = {
 
 
 def build_session(name: str = "tillworks", settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. No result depends on these defaults, only speed."""
-    return SparkSession.builder.appName(name).config(map=DEFAULTS | (settings or {})).getOrCreate()
+    """Start or reuse a session. No result depends on the `SETTINGS`, only speed."""
+    return SparkSession.builder.appName(name).config(map=SETTINGS | (settings or {})).getOrCreate()

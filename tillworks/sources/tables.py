@@ -37,7 +37,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def spread(table: DataFrame, unique_key: str) -> DataFrame:
     """Share a single file out among all cores. It is often one row group, which one task reads."""
-    if len(table.inputFiles()) != 1:
+    if len(table._jdf.inputFiles()) != 1:
         return table
     return table.repartition(table.sparkSession.sparkContext.defaultParallelism, unique_key)
 

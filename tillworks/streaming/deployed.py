@@ -11,14 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.operators.books import (
-    RESULTS,
-    number_outcomes,
-    open_books,
-    postings,
-    queue_messages,
-    sales_of,
-)
+from tillworks.operators.books import RESULTS, number_outcomes, open_books, postings, queue_messages, sales_of
 from tillworks.operators.catalog import require_unique_ids
 from tillworks.operators.rates import Rates
 from tillworks.operators.replies import open_slots
@@ -34,6 +27,7 @@ from tillworks.streaming.settlement import start_settlement
 
 SALES = Table("sales", "through_seq bigint, id bigint, sold bigint")
 
+URL_SETTING = "spark.tillworks.rehearsal.jdbcUrl"
 # Up to this many ids are looked up one by one; a batch with more scans the catalog.
 LOOKUP_IDS = 500
 
@@ -95,8 +89,10 @@ def settle_live_topic(
     """Rehearse a deployment: load an empty database, replay the topic, and return its ledger.
 
     The default database is embedded and works only in local mode. On a cluster, pass one that the
-    executors can reach.
+    executors can reach, or name it in the session's `URL_SETTING`.
     """
+    if database is None and (url := spark.conf.get(URL_SETTING, None)):
+        database = Database(spark, url)
     with nullcontext(database) if database else embedded_database(spark) as database:
         database.create("commodity", read_table(spark, data_dir, "commodity"), index="id")
         database.create("result", read_table(spark, data_dir, "past_results"))
