@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 
 def item_fault() -> Column:
-    """Why the order's lines cannot be processed, or null if they can."""
+    """Why the order's lines cannot be processed, or null if they can.
+
+    Nulls sort first, so the lowest value tells. Unlike a lambda, this stays in generated code.
+    """
     return F.expr(
-        """CASE WHEN exists(order_items, item -> item.id IS NULL) THEN 'bad_item_id'
-                WHEN exists(order_items, item -> item.number IS NULL OR item.number < 0)
-                THEN 'bad_quantity' END"""
+        """CASE WHEN order_items IS NULL OR size(order_items) = 0 THEN NULL
+                WHEN get(sort_array(order_items.id), 0) IS NULL THEN 'bad_item_id'
+                WHEN (get(sort_array(order_items.number), 0) >= 0) IS NOT TRUE THEN 'bad_quantity' END"""
     )
 
 

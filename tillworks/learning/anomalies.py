@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.operators.grouping import summarize
-from tillworks.operators.lines import enrich_lines, unnest_demand
+from tillworks.operators.lines import enrich_lines, order_demand
 from tillworks.operators.pricing import value_lines
 from tillworks.plans.inputs import read_rates, read_valid_orders
 from tillworks.scratch import checkpoint, materialize
@@ -35,7 +35,7 @@ def flag_unusual_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     Quantities are compared with the user's other lines in the queue, and the order's value with
     what the ledger shows the user paying in that currency.
     """
-    demand = unnest_demand(read_valid_orders(spark, data_dir), "user_id", "initiator", "arrival_ts")
+    demand = order_demand(read_valid_orders(spark, data_dir), "user_id", "initiator", "arrival_ts")
     stocked = enrich_lines(
         demand.withColumnRenamed("demand", "number"), read_table(spark, data_dir, "commodity")
     )

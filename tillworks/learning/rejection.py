@@ -13,7 +13,7 @@ from tillworks.operators.grouping import summarize
 from tillworks.operators.settlement import Settlement
 from tillworks.operators.stock import checked_lines
 from tillworks.plans.inputs import settle_queue
-from tillworks.scratch import materialize, materialize_measuring
+from tillworks.scratch import checkpoint, materialize, materialize_measuring
 
 FEATURES = ["out_of_stock", "depletion", "log_depletion"]
 
@@ -48,9 +48,8 @@ def stock_outlook(settlement: Settlement, cutoff: date) -> DataFrame:
         outlook,
         ["seq"],
         out_of_stock="double(bool_or(short))",
-        depletion="max(share)",
-        log_depletion="log1p(100 * max(share))",
-    )
+        depletion="round(max(share), 3)",
+    ).selectExpr("*", "log1p(100 * depletion) AS log_depletion")
 
 
 def predict_rejection(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
@@ -67,10 +66,11 @@ def predict_rejection(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT
     later = examples.where("NOT training")
     if not training_size:
         return later.selectExpr("seq", "rejected", "0.5D AS score")
-    training = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(
-        examples.where("training").selectExpr("*", "int(rejected) AS label")
-    )
-    model = LogisticRegression(family="binomial", regParam=1e-4, maxIter=20, tol=1e-4).fit(training)
+    # The features take a few thousand values in all, so the fit iterates over counts, not orders.
+    cases = summarize(examples.where("training"), [*FEATURES, F.expr("int(rejected) AS label")], n="count(1)")
+    training = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(checkpoint(cases))
+    learner = LogisticRegression(family="binomial", weightCol="n", regParam=1e-4, maxIter=20, tol=1e-4)
+    model = learner.fit(training)
     # As a plain expression, scoring stays in generated code and needs no feature vectors.
     terms = (F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients))
     log_odds = sum(terms, F.lit(model.intercept))

@@ -18,25 +18,20 @@ def unnest(orders: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def order_demand(lines: DataFrame, *carried: str) -> DataFrame:
-    """Add up the lines of one order that name the same commodity, as ``demand``."""
-    return summarize(lines, ["seq", "id", *carried], demand="sum(number)")
+def order_demand(orders: DataFrame, *carried: str) -> DataFrame:
+    """One row for each order and ``id``, with the ``demand`` of all its lines for that commodity.
 
-
-def unnest_demand(orders: DataFrame, *carried: str) -> DataFrame:
-    """The `order_demand` of nested orders, worked out within each row and so without a shuffle."""
-    starts = """filter(transform(items, (item, i) -> i),
-                       i -> items[i].id IS DISTINCT FROM get(items, i - 1).id)"""
-    same_id = "slice(items, start + 1, coalesce(get(starts, k + 1), size(items)) - start)"
-    demand = f"aggregate({same_id}, 0L, (units, item) -> units + item.number)"
+    This needs no shuffle: an order that repeats an id has its lines sorted, and each run added up.
+    """
+    repeats = "size(array_distinct(order_items.id)) < size(order_items)"
+    starts = "filter(sequence(0, size(items) - 1), i -> items[i].id IS DISTINCT FROM get(items, i - 1).id)"
+    run = "slice(items, start + 1, coalesce(get(starts, k + 1), size(items)) - start)"
+    units = f"aggregate({run}, 0L, (units, item) -> units + item.number)"
+    merged = f"transform(starts, (start, k) -> struct(items[start].id AS id, {units} AS number))"
     return (
-        orders.selectExpr("seq", *carried, "sort_array(order_items) AS items")
+        orders.selectExpr("*", f"IF({repeats}, sort_array(order_items), NULL) AS items")
         .selectExpr("*", f"{starts} AS starts")
-        .selectExpr(
-            "seq",
-            *carried,
-            f"inline(transform(starts, (start, k) -> struct(items[start].id, {demand}))) AS (id, demand)",
-        )
+        .selectExpr("seq", *carried, f"inline(coalesce({merged}, order_items)) AS (id, demand)")
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.operators.catalog import flag_issues, price_versions, require_unique_ids
 from tillworks.operators.grouping import summarize
-from tillworks.operators.lines import unlisted_lines, unnest_demand
+from tillworks.operators.lines import order_demand, unlisted_lines
 from tillworks.plans.inputs import read_valid_orders
 from tillworks.sources.tables import read_table, write_table
 
@@ -29,7 +29,7 @@ def commodity_history(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def unknown_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """List ordered ids that the catalog lacks; ``sole_orders`` lack no other id."""
-    demand = unnest_demand(read_valid_orders(spark, data_dir), "user_id")
+    demand = order_demand(read_valid_orders(spark, data_dir), "user_id")
     missing = unlisted_lines(demand, read_table(spark, data_dir, "commodity"))
     return summarize(
         missing.selectExpr("*", "count(1) OVER (PARTITION BY seq) AS missing_ids"),

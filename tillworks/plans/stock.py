@@ -27,7 +27,7 @@ from tillworks.sources.tables import read_table, write_table
 def check_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each order alone, to tell impossible orders from those that only lose a race."""
     orders = read_valid_orders(spark, data_dir)
-    demand = enrich_lines(order_demand(unnest(orders)), read_table(spark, data_dir, "commodity"))
+    demand = enrich_lines(order_demand(orders), read_table(spark, data_dir, "commodity"))
     return orders.select("seq").join(availability(demand), "seq", "left").fillna(0).fillna(True)
 
 
@@ -189,7 +189,7 @@ def displaced_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contention_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group scarce commodities tied by shared orders, so each group can be restocked alone."""
-    demand = order_demand(unnest(read_valid_orders(spark, data_dir)))
+    demand = order_demand(read_valid_orders(spark, data_dir))
     stocked = checkpoint(
         enrich_lines(demand, read_table(spark, data_dir, "commodity")).drop("price", "currency")
     )

@@ -13,9 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.functions.clock import MICROS_PER_SECOND, MINUTE
 from tillworks.operators.grouping import summarize
-from tillworks.operators.lines import unnest, unnest_demand, valid_orders
+from tillworks.operators.lines import order_demand, unnest, valid_orders
 from tillworks.operators.running import preceding
-from tillworks.scratch import materialize_measuring
+from tillworks.scratch import checkpoint, materialize_measuring
 from tillworks.sources.store import Store, Table
 from tillworks.sources.tables import read_table
 from tillworks.streaming.batches import EVERY_3_SECONDS, Trigger, commit_each_batch
@@ -62,7 +62,7 @@ def start_demand_monitor(
 ) -> StreamingQuery:
     """Sum each commodity's demand in panes of `DEMAND_SLIDE`, so an order updates one row, not four."""
     panes = summarize(
-        unnest_demand(valid_orders(orders), "arrival_ts"),
+        order_demand(valid_orders(orders), "arrival_ts"),
         [F.window("arrival_ts", DEMAND_SLIDE), "id"],
         orders="count(1)",
         units="sum(demand)",
@@ -150,7 +150,7 @@ def start_oversold_alerts(
     )
 
     def outputs_of(batch: DataFrame) -> dict[Table, DataFrame]:
-        demand = unnest_demand(valid_orders(batch), "arrival_ts").where("demand > 0")
+        demand = checkpoint(order_demand(valid_orders(batch), "arrival_ts").where("demand > 0"))
         added = summarize(demand, ["id"], requested="sum(demand)")
         crossing, count = materialize_measuring(
             added.join(limits, "id")

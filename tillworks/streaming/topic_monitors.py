@@ -108,16 +108,19 @@ def start_traffic_monitor(
     )
 
     def minutes(fresh: DataFrame) -> DataFrame:
+        # Plain sums reduce the messages first, which is much faster than merging arrays for each.
+        cells = summarize(
+            decode(fresh).withColumns(
+                {"minute_start": period_start("arrival_ts", MINUTE), "slot": F.expr(window)}
+            ),
+            ["minute_start", "slot", "msg_partition"],
+            messages="count(1)",
+            unusable="count(fault)",
+            line_count="coalesce(sum(array_size(order_items)), 0)",
+        )
+        loads = ", ".join(f"IF(slot = {i}, messages, 0)" for i in WINDOWS_PER_MINUTE)
         return TRAFFIC.merged(
-            decode(fresh)
-            .withColumns({"minute_start": period_start("arrival_ts", MINUTE), "slot": F.expr(window)})
-            .selectExpr(
-                "minute_start",
-                "array(msg_partition) AS partitions",
-                "int(fault IS NOT NULL) AS unusable",
-                "coalesce(array_size(order_items), 0) AS line_count",
-                f"array({', '.join(f'int(slot = {i})' for i in WINDOWS_PER_MINUTE)}) AS loads",
-            )
+            cells.selectExpr("*", "array(msg_partition) AS partitions", f"array({loads}) AS loads")
         )
 
     return _keep(TRAFFIC, minutes, messages, store, trigger)
