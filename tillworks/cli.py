@@ -53,6 +53,7 @@ def _parser() -> argparse.ArgumentParser:
     job = command("run", _run_job, "run one job, and show or store what it returns")
     job.add_argument("job", choices=all_jobs(), metavar="JOB")
     job.add_argument("--output", help="new folder for the result and any tables the job writes")
+    job.add_argument("--cutoff", type=date.fromisoformat, help="first day that a model may not learn from")
 
     backlog = command("backlog", _run_backlog, "settle all stored messages that the books lack")
     daily = command("daily", _run_daily, "settle whole days, and close the books for each")
@@ -93,9 +94,9 @@ def _parser() -> argparse.ArgumentParser:
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     job = all_jobs()[options.job]
-    if "output_dir" in inspect.signature(job).parameters and options.output:
-        job = partial(job, output_dir=f"{options.output}/tables")
-    result = job(spark, options.input)
+    given = {"output_dir": options.output and f"{options.output}/tables", "cutoff": options.cutoff}
+    wanted = {name: given[name] for name in inspect.signature(job).parameters if given.get(name)}
+    result = job(spark, options.input, **wanted)
     (write_table(result, options.output, options.job) if options.output else result).show()
 
 

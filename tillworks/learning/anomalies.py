@@ -86,21 +86,22 @@ def with_surprise(
     and is left out of its own baseline.
     """
     key = ["user_id", *within]
-    habits = materialize(summarize(observations, key, n="count(1)", s="sum(x)", ss="sum(x * x)"))
-    moments = "struct(sum(s) / sum(n) AS s, sum(ss) / sum(n) AS ss)"
-    priors = summarize(habits, within, prior=f"IF(sum(n) >= {MIN_OBSERVATIONS}, {moments}, NULL)")
+    habits = materialize(summarize(observations, key, seen="count(1)", linear="sum(x)", square="sum(x * x)"))
+    means = "struct(sum(linear) / sum(seen) AS linear, sum(square) / sum(seen) AS square)"
+    priors = summarize(habits, within, prior=f"IF(sum(seen) >= {MIN_OBSERVATIONS}, {means}, NULL)")
     with_prior = (
         rows.join(materialize(priors), list(within), "left")
         if within
         else rows.withColumn("prior", priors.scalar())
     )
 
-    def mean(total: str, own: str) -> str:
-        others = f"coalesce({total}, 0) - int({observed}) * {own}"
-        count = f"coalesce(n, 0) - int({observed}) + {PRIOR_OBSERVATIONS}"
-        return f"({others} + {PRIOR_OBSERVATIONS} * prior.{total}) / ({count})"
+    def usual(moment: str, own: str) -> str:
+        others = f"coalesce({moment}, 0) - int({observed}) * {own}"
+        count = f"coalesce(seen, 0) - int({observed}) + {PRIOR_OBSERVATIONS}"
+        return f"({others} + {PRIOR_OBSERVATIONS} * prior.{moment}) / ({count})"
 
-    spread = f"sqrt(greatest({mean('ss', 'x * x')} - pow({mean('s', 'x')}, 2), {MIN_SPREAD**2}))"
+    mean, mean_square = usual("linear", "x"), usual("square", "x * x")
+    spread = f"sqrt(greatest({mean_square} - pow({mean}, 2), {MIN_SPREAD**2}))"
     return with_prior.join(habits, key, "left").selectExpr(
-        *rows.columns, f"(x - {mean('s', 'x')}) / {spread} AS surprise"
+        *rows.columns, f"(x - {mean}) / {spread} AS surprise"
     )

@@ -1,12 +1,12 @@
-"""Batch settlement: of a queue, a warehouse, a backlog of messages, or one day after another."""
+"""Batch settlement: of a queue, relational tables, a backlog of messages, or one day after another."""
 
 from dataclasses import replace
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.clock import midnight_micros, utc_day
+from tillworks.functions.clock import DAY, MICROS_PER_SECOND, midnight_micros, utc_day
 from tillworks.functions.items import order_text, total_units
 from tillworks.operators.books import REPLIES, RESULTS, STOCK, post_messages, queue_messages, settle_batch
 from tillworks.operators.catalog import net_restock
@@ -70,7 +70,7 @@ def settle_through(spark: SparkSession, data_dir: str, state_dir: str, last_day:
     booked on the first open day. Returns the closings of all days so far.
     """
     books = books_from_tables(Store(spark, state_dir), data_dir)
-    end = midnight_micros(last_day + timedelta(days=1))
+    end = midnight_micros(last_day) + DAY * MICROS_PER_SECOND
     if "open_from" in books.state and end <= books.state["open_from"]:
         return books.read(DAY_CLOSINGS)
     due = with_service_period(read_table(spark, data_dir, "raw_orders"), [end]).where("period = 0")

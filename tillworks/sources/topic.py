@@ -5,6 +5,8 @@ from pyspark.sql.types import StructType
 
 from tillworks.sources.tables import SCHEMAS
 
+CONNECTOR = "kafka"
+
 
 def subscribe(spark: SparkSession, brokers: str, topic: str, **options: str) -> DataFrame:
     """Follow a Kafka topic from its latest offset, or from where the query's checkpoint left off.
@@ -12,7 +14,7 @@ def subscribe(spark: SparkSession, brokers: str, topic: str, **options: str) ->
     Needs Spark's Kafka connector. ``options`` go to it, for instance ``maxOffsetsPerTrigger``.
     """
     settings = {"kafka.bootstrap.servers": brokers, "subscribe": topic, "startingOffsets": "latest"}
-    return as_messages(spark.readStream.format("kafka").options(**settings | options).load())
+    return as_messages(spark.readStream.format(CONNECTOR).options(**settings | options).load())
 
 
 def as_messages(records: DataFrame) -> DataFrame:
@@ -29,7 +31,8 @@ def as_messages(records: DataFrame) -> DataFrame:
 def send_to_topic(replies: DataFrame, brokers: str, topic: str) -> None:
     """Publish replies to a Kafka topic, keyed by request id."""
     records = replies.selectExpr("rid AS key", "reply AS value")
-    records.write.format("kafka").option("kafka.bootstrap.servers", brokers).save(topic=topic)
+    writer = records.write.format(CONNECTOR).option("kafka.bootstrap.servers", brokers)
+    writer.save(mode="append", topic=topic)
 
 
 def watch_folder(

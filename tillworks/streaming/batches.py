@@ -1,6 +1,7 @@
 """Triggers, and the loop that commits each micro-batch to a store."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager, nullcontext
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,16 @@ WITHOUT_PAUSE: Trigger = {"processingTime": "0 seconds"}
 UNTIL_DRAINED: Trigger = {"availableNow": True}
 
 
+@contextmanager
+def fetched_once(batch: DataFrame) -> Iterator[None]:
+    """Cache a batch that the block reads several times, so that its source is asked only once."""
+    batch.persist()
+    try:
+        yield
+    finally:
+        batch.unpersist()
+
+
 def for_each_batch(
     stream: DataFrame, store: Store, trigger: Trigger, handle: Callable[[DataFrame, int], None]
 ) -> StreamingQuery:
@@ -34,15 +45,19 @@ def commit_each_batch(
     store: Store,
     trigger: Trigger,
     outputs_of: Callable[[DataFrame], Mapping[Table, DataFrame]],
+    rereads: bool = False,
 ) -> StreamingQuery:
-    """Start a query that commits each batch's outputs once, even if Spark delivers it again."""
+    """Start a query that commits each batch's outputs once, even if Spark delivers it again.
+
+    Set ``rereads`` if the outputs read the batch more than once.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         committed = store.state.get("batch_id", -1)
         if batch_id < committed:
             raise RuntimeError(f"{store.checkpoint} is older than the tables beside it")
         if batch_id > committed:
-            with scratch_scope(store.spark):
+            with scratch_scope(store.spark), fetched_once(batch) if rereads else nullcontext():
                 store.commit(outputs_of(batch), batch_id=batch_id)
         else:
             # Spark only saves the state of its own operators when the batch is read to the end.

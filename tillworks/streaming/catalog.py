@@ -67,7 +67,7 @@ def start_merging_changes(
         )
         return {CATALOG: CATALOG.merged(edits)} | CHANGES.receipts(batch)
 
-    return commit_each_batch(changes, store, trigger, outputs_of)
+    return commit_each_batch(changes, store, trigger, outputs_of, rereads=True)
 
 
 def current_catalog(store: Store) -> DataFrame:

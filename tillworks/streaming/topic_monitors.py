@@ -249,7 +249,7 @@ def start_timeout_monitor(
             MATCHES: MATCHES.merged(matches),
         }
 
-    return commit_each_batch(events, store, trigger, outputs_of)
+    return commit_each_batch(events, store, trigger, outputs_of, rereads=True)
 
 
 def current_timeouts(store: Store) -> DataFrame:
@@ -289,7 +289,7 @@ def _keep(
     def outputs_of(batch: DataFrame) -> dict[Table, DataFrame]:
         return {table: rows_of(MESSAGES.unseen(batch, store))} | MESSAGES.receipts(batch)
 
-    return commit_each_batch(messages, store, trigger, outputs_of)
+    return commit_each_batch(messages, store, trigger, outputs_of, rereads=True)
 
 
 def _replay_topic(
