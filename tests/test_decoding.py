@@ -40,6 +40,8 @@ FAULTS = {
         order() + "]",
         order() * 2,
         f"{order()},{order()}",
+        f"{order()},{order()}]",
+        f"{order()},0] junk",
         order(extra=',"note":[1,}'),
     ],
     "missing_field": [
@@ -104,6 +106,11 @@ def test_rates_are_read_exactly_or_not_at_all(spark):
     ]
 
 
+def test_a_rate_document_with_anything_after_it_is_incomplete(spark):
+    docs = [(at(hours=i), RATES + tail) for i, tail in enumerate([",1]", "]", ',"x"] more', " x"])]
+    assert rows_of(rate_versions(frame(spark, "rate_docs", docs)).select("rates")) == [(None,)] * 4
+
+
 def test_rates_hold_until_the_next_document_however_far_off(spark):
     starts = [at(days=-30_000), at(), at(microseconds=1), at(hours=RING_HOURS), at(days=4000)]
     moments = [start + (at(microseconds=step) - START) for start in starts for step in (-1, 0, 10**15)]

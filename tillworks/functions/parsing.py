@@ -1,11 +1,15 @@
 """Strict readers of text. Each gives null for what it cannot read, and never fails a task."""
 
+import json
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INTEGER = r"\A-?[0-9]+\z"
 DECIMAL = r"\A\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 RESULT_NUMBER = r"\A[0-9]{1,18}\z"
+SEAL = secrets.token_hex(12)
 
 
 def parse_integer(text: Column, data_type: str = "bigint") -> Column:
@@ -25,14 +29,19 @@ def result_number(result_id: Column) -> Column:
     return F.when(result_id.rlike(RESULT_NUMBER), result_id.try_cast("bigint"))
 
 
-def is_json_object(column: str) -> Column:
-    """Whether a text column holds exactly one whole JSON object.
+def sealed(column: str, seal: str) -> str:
+    """SQL for a JSON array of a text column and then ``seal``, a JSON value that contains `SEAL`.
 
-    Spark's JSON functions stop reading after the first value. Putting a second value behind the
-    text makes them read, and so check, all of it.
+    Spark's JSON functions stop reading after the first value. The seal comes out as the array's second
+    element only if the text is exactly one value, and no sender can know it to forge it.
     """
-    whole = f"json_array_length(concat('[', {column}, ',0]')) = 2"
-    return F.expr(rf"({column} RLIKE r'\A\s*\{{' AND {whole}) IS TRUE")
+    return f"concat('[', {column}, ',{seal}]')"
+
+
+def is_json_object(column: str) -> Column:
+    """Whether a text column holds exactly one whole JSON object."""
+    second = f"get_json_object({sealed(column, json.dumps(SEAL))}, '$[1]')"
+    return F.expr(rf"({column} RLIKE r'\A\s*\{{' AND {second} = '{SEAL}') IS TRUE")
 
 
 def once(value: Column) -> Column:

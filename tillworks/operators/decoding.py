@@ -1,10 +1,12 @@
 """JSON order messages as typed, nested orders."""
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.items import item_fault
-from tillworks.functions.parsing import is_json_object, parse_integer
+from tillworks.functions.parsing import SEAL, is_json_object, once, parse_integer, sealed
 
 # Senders quote numbers or leave them bare, so every leaf is first read as text.
 SENT_ORDER = (
@@ -29,14 +31,17 @@ def decode(messages: DataFrame) -> DataFrame:
            OR _sent.items IS NULL
            OR exists(_sent.items, item -> item.id IS NULL OR item.number IS NULL)"""
     )
+    # Only a payload that one parse has not shown to be whole and complete is read a second time.
     fault = (
-        F.when(~is_json_object("payload"), "malformed")
-        .when(incomplete, "missing_field")
-        .otherwise(item_fault())
+        F.when(F.expr(f"get(_parsed, 1).user_id = '{SEAL}'") & ~incomplete, item_fault())
+        .when(is_json_object("payload"), "missing_field")
+        .otherwise("malformed")
     )
+    parsed = F.from_json(F.expr(sealed("payload", json.dumps({"user_id": SEAL}))), f"array<struct<{SENT_ORDER}>>")
     usable = ", ".join(f"IF(fault IS NULL, {name}, NULL) AS {name}" for name in typed)
     return (
-        messages.withColumn("_sent", F.from_json("payload", SENT_ORDER))
+        messages.withColumn("_parsed", once(parsed))
+        .withColumn("_sent", F.get("_parsed", 0))
         .withColumns(typed)
         .withColumn("fault", fault)
         # Behind a generator, later filters cannot each pull in their own copy of the parser.
