@@ -1,5 +1,7 @@
 from random import Random
 
+import numpy as np
+
 from tests.builders import START, frame, write_tables
 from tests.by_hand import Shop
 from tests.compare import assert_same_rows, rows_of
@@ -33,6 +35,20 @@ def test_huge_orders_do_not_list_their_pairs(spark):
     size = 30_000
     orders = frame(spark, "queued_orders", orders_of([range(size), range(size - 1), [7, size - 1]]))
     baskets = gather_baskets(orders, spark.range(size).selectExpr("id", "1L AS inventory"), 2)
-    assert baskets.overlaps.count() == 4
+    assert baskets.overlaps.count() == 3
     partners = dict(rows_of(best_partners(baskets, 2, partners=1).select("id", "other_id")))
     assert partners == dict.fromkeys(range(size), 0) | {0: 1, size - 1: 7}
+
+
+def test_many_different_long_orders_store_only_the_pairs_that_can_win(spark):
+    random, size = Random(3), 3000
+    long = [random.sample(range(size), 600) for _ in range(30)]
+    catalog = spark.range(size).selectExpr("id", "1L AS inventory")
+    baskets = gather_baskets(frame(spark, "queued_orders", orders_of(long)), catalog, 2, partners=5)
+    assert baskets.overlaps.count() <= 6 * size
+    held = np.array([np.isin(range(size), basket) for basket in long], float)
+    together = held.T @ held * (1 - np.eye(size))
+    best = np.argsort(-together, axis=1, kind="stable")[:, :5]
+    expected = [(key, rank + 1, int(other), int(together[key, other])) for (key, rank), other in np.ndenumerate(best)]
+    found = best_partners(baskets, 2, partners=5).select("id", "rank", "other_id", "together")
+    assert_same_rows(rows_of(found), [row for row in expected if row[3] >= 2])

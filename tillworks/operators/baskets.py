@@ -2,7 +2,8 @@
 
 Only short baskets list their pairs, which bounds the rows made from each line. In long baskets,
 commodities that occur in exactly the same ones are interchangeable, so they are counted once, as a
-family. One huge order is a single family, and costs no more than reading it.
+family. One huge order is a single family, and costs no more than reading it. Families are counted
+against each other inside tasks; their pairs are neither shuffled nor stored unless they can matter.
 """
 
 from dataclasses import dataclass
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.grouping import leading, summarize
+from tillworks.operators.skew import lookup
 from tillworks.scratch import materialize
 
 SHORT_BASKET = 24
@@ -23,7 +25,8 @@ class Baskets:
     ``items``: each ``id`` that is ordered often enough, with its ``orders`` and ``inventory``.
     ``short`` and ``long``: distinct sets of sorted ``ids``, each a ``basket`` of ``weight`` orders.
     ``families``: the ``family`` of each id in a long basket.
-    ``overlaps``: how many long orders hold both a ``family`` and an ``other_family``.
+    ``overlaps``: how many long orders hold both a ``family`` and an ``other_family``, where that can matter.
+    ``met_in_short``: the full count of each pair that occurs in a short basket and could be frequent.
     """
 
     items: DataFrame
@@ -31,10 +34,14 @@ class Baskets:
     long: DataFrame
     families: DataFrame
     overlaps: DataFrame
+    met_in_short: DataFrame
 
 
-def gather_baskets(orders: DataFrame, catalog: DataFrame, min_orders: int) -> Baskets:
-    """Reduce valid orders to their listed ids that occur in at least ``min_orders`` orders."""
+def gather_baskets(orders: DataFrame, catalog: DataFrame, min_orders: int, partners: int | None = None) -> Baskets:
+    """Reduce valid orders to their listed ids that occur in at least ``min_orders`` orders.
+
+    If only each id's best ``partners`` are wanted, only the overlaps that could be among them are kept.
+    """
     members = orders.selectExpr("seq", "explode(array_distinct(order_items.id)) AS id")
     items = materialize(
         summarize(members, ["id"], orders="count(1)")
@@ -47,7 +54,12 @@ def gather_baskets(orders: DataFrame, catalog: DataFrame, min_orders: int) -> Ba
     )
     short, long = (baskets.where(f"size(ids) {side} {SHORT_BASKET}") for side in ("<=", ">"))
     families = materialize(_families(long))
-    return Baskets(items, short, long, families, materialize(_overlaps(long, families)))
+    met = materialize(_met_in_short(short, families, min_orders))
+    overlaps = materialize(_overlaps(long, families, met, min_orders, partners))
+    counted = met.join(overlaps, ["family", "other_family"], "left").selectExpr(
+        "id", "other_id", "in_short + coalesce(together, 0) AS together"
+    )
+    return Baskets(items, short, long, families.drop("support"), overlaps, counted)
 
 
 def frequent_pairs(baskets: Baskets, min_orders: int) -> DataFrame:
@@ -58,7 +70,7 @@ def frequent_pairs(baskets: Baskets, min_orders: int) -> DataFrame:
         .join(baskets.families.toDF("other_id", "other_family"), "other_family")
         .where("id < other_id")
     )
-    return _best_known(_met_in_short(baskets), in_long).where(f"together >= {min_orders}")
+    return _best_known(baskets.met_in_short, in_long).where(f"together >= {min_orders}")
 
 
 def best_partners(baskets: Baskets, min_orders: int, partners: int) -> DataFrame:
@@ -77,8 +89,7 @@ def best_partners(baskets: Baskets, min_orders: int, partners: int) -> DataFrame
         .where("id != other_id")
     )
     both_ways = (
-        _met_in_short(baskets)
-        .where(f"together >= {min_orders}")
+        baskets.met_in_short.where(f"together >= {min_orders}")
         .selectExpr("stack(2, id, other_id, other_id, id) AS (id, other_id)", "together")
     )
     return leading(_best_known(both_ways, in_long), "id", "together DESC, other_id", partners)
@@ -112,10 +123,8 @@ def frequent_sets(baskets: Baskets, min_orders: int, max_size: int) -> DataFrame
             ["basket", "weight", F.expr(f"slice(items, 1, {size - 1}) AS stem")],
             endings=f"sort_array(collect_list(items[{size - 1}]))",
         )
-        grown = materialize(
-            _listed_pairs(endings, "endings", "one", "other").selectExpr(
-                "basket", "weight", "concat(stem, array(one, other)) AS items"
-            )
+        grown = _listed_pairs(materialize(endings.where("size(endings) > 1")), "endings", "one", "other").selectExpr(
+            "basket", "weight", "concat(stem, array(one, other)) AS items"
         )
         frequent = materialize(
             summarize(grown, ["items"], orders="sum(weight)").where(f"orders >= {min_orders}")
@@ -137,40 +146,58 @@ def _listed_pairs(rows: DataFrame, array: str, first: str, second: str) -> DataF
 
 
 def _families(long: DataFrame) -> DataFrame:
-    """A 120-bit digest stands for an id's set of baskets, which may be too big to list."""
-    members = _members(long).selectExpr("id", "sha2(string(basket), 256) AS digest")
+    """Each id's ``family``, named after its lowest member, and its ``support`` in long orders.
+
+    A 120-bit digest stands for an id's set of baskets, which may be too big to list.
+    """
+    members = _members(long).selectExpr("id", "weight", "sha2(string(basket), 256) AS digest")
     halves = (f"bit_xor(bigint(conv(substr(digest, {start}, 15), 16, 10)))" for start in (1, 16))
-    return summarize(members, ["id"], family=f"struct({', '.join(halves)})")
+    signed = materialize(summarize(members, ["id"], digest=f"struct({', '.join(halves)})", support="sum(weight)"))
+    return lookup(signed, summarize(signed, ["digest"], family="min(id)"), "digest", "id").drop("digest")
 
 
-def _overlaps(long: DataFrame, families: DataFrame) -> DataFrame:
-    """A basket's families meet in square tiles, which are spread over tasks before being unfolded."""
-    present = summarize(
-        _members(long).join(families, "id"), ["basket", "weight"], families="collect_set(family)"
-    )
-    tile_starts = f"sequence(1, size(families), {SHORT_BASKET})"
-    tiles = f"transform({tile_starts}, start -> slice(families, start, {SHORT_BASKET}))"
-    meetings = (
-        present.selectExpr("weight", f"{tiles} AS tiles")
-        .selectExpr("*", "explode(tiles) AS down")
-        .selectExpr("weight", "down", "explode(tiles) AS across")
-        .repartition(long.sparkSession.sparkContext.defaultParallelism, "down", "across")
-        .selectExpr("weight", "across", "explode(down) AS family")
-        .selectExpr("weight", "family", "explode(across) AS other_family")
+def _met_in_short(short: DataFrame, families: DataFrame, min_orders: int) -> DataFrame:
+    """The pairs in short baskets that long ones could still bring up to ``min_orders``."""
+    return (
+        summarize(_listed_pairs(short, "ids", "id", "other_id"), ["id", "other_id"], in_short="sum(weight)")
+        .join(families, "id", "left")
+        .join(families.toDF("other_id", "other_support", "other_family"), "other_id", "left")
+        .where(f"in_short + least(coalesce(support, 0), coalesce(other_support, 0)) >= {min_orders}")
     )
-    return summarize(meetings, ["family", "other_family"], together="sum(weight)")
 
 
-def _met_in_short(baskets: Baskets) -> DataFrame:
-    """The full count, long baskets included, of each pair that occurs in a short one."""
-    pairs = _listed_pairs(baskets.short, "ids", "id", "other_id")
-    return (
-        summarize(pairs, ["id", "other_id"], in_short="sum(weight)")
-        .join(baskets.families, "id", "left")
-        .join(baskets.families.toDF("other_id", "other_family"), "other_id", "left")
-        .join(baskets.overlaps, ["family", "other_family"], "left")
-        .selectExpr("id", "other_id", "in_short + coalesce(together, 0) AS together")
+def _overlaps(long: DataFrame, families: DataFrame, met: DataFrame, min_orders: int, partners: int | None) -> DataFrame:
+    """Count by stripes: a family is sent, from each of its baskets, the list of more common families.
+
+    So each pair is counted once, by its rarer side, and a popular family gets only short lists.
+    """
+    ends = "sort_array(array(array(support, family), array(other_support, other_family))) AS ends"
+    asked = met.dropna().selectExpr(ends).distinct()
+    asked = asked.selectExpr("ends[0][1] AS family", "array(ends[1][1]) AS others", "0L AS weight", "true AS asked")
+    needed = families.where(f"support >= {min_orders}").select("family")
+    needed = needed.union(asked.selectExpr("explode(array_append(others, family))"))
+    present = _members(long).join(families.where("id = family").join(needed, "family", "left_semi"), "id")
+    stripes = (
+        summarize(present, ["basket", "weight"], ranked="sort_array(collect_list(struct(support, family))).family")
+        .selectExpr("weight", "ranked", "posexplode(ranked) AS (at, family)")
+        .selectExpr("family", "slice(ranked, at + 1, size(ranked)) AS others", "weight")
+    )
+    met_in_task = (
+        summarize(stripes, ["family", "others"], weight="sum(weight)", asked="false")
+        .union(asked)
+        .repartition("family")
+        .selectExpr("family", "explode(others) AS other_family", "weight", "asked")
+    )
+    overlaps = (
+        summarize(met_in_task, ["family", "other_family"], together="sum(weight)", asked="bool_or(asked)")
+        .where(f"together >= IF(asked, 1, {min_orders})")
+        .selectExpr("*", "explode(array_distinct(array(family, other_family))) AS side")
+        .selectExpr("side AS family", "IF(side = family, other_family, family) AS other_family", "together", "asked")
     )
+    if partners is not None:
+        group = "family, IF(asked, other_family, NULL)"
+        overlaps = leading(overlaps, group, "together DESC, other_family", partners + 1)
+    return overlaps.select("family", "other_family", "together")
 
 
 def _best_known(full_counts: DataFrame, long_counts: DataFrame) -> DataFrame:

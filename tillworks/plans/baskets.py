@@ -12,7 +12,7 @@ def ordered_together(
 ) -> DataFrame:
     """Find the commodities most often ordered with each one, with their confidence and lift."""
     orders = read_valid_orders(spark, data_dir)
-    baskets = gather_baskets(orders, read_table(spark, data_dir, "commodity"), min_orders)
+    baskets = gather_baskets(orders, read_table(spark, data_dir, "commodity"), min_orders, partners)
     return (
         best_partners(baskets, min_orders, partners)
         .join(baskets.items, "id")
