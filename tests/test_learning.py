@@ -47,6 +47,25 @@ def test_model_beats_its_baseline_without_seeing_the_future(spark, shop, other_f
     assert otherwise and otherwise <= set(rows_of(result.selectExpr(*columns)))
 
 
+def test_the_order_of_lines_changes_no_offer(spark, data_root, tmp_path):
+    shop = Shop(f"{data_root}/sf0.001")
+    orders = [(o.seq, o.rid, o.arrival_ts, o.user_id, o.initiator, 0, o.order_items[::-1]) for o in shop.queue]
+    data_dir = write_tables(tmp_path, queued_orders=orders, commodity=[(key,) for key in shop.catalog])
+    job = all_jobs()["recommend_commodities"]
+    assert_same_rows(rows_of(job(spark, data_dir)), rows_of(job(spark, shop.data_dir)))
+
+
+def test_overspending_is_seen_in_a_currency_that_nobody_has_paid_in(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        commodity=[(1, 5, "RMB", 99), (2, 90_000, "RMB", 99)],
+        rate_docs=[(START, RATES)],
+        past_results=[(str(n), "u", "RMB", 1, 3 + n % 5) for n in range(20)],
+        queued_orders=[(key, None, START, "u", "JPY", 0, [(key, 1)]) for key in (1, 2)],
+    )
+    assert rows_of(flag_unusual_orders(spark, data_dir).select("seq", "flags")) == [(2, "overspending")]
+
+
 def test_segments_are_tight(spark, shop):
     segments = all_jobs()["segment_users"](spark, shop.data_dir)
     assert quality.segment_users(shop, rows_of(segments)) is not None

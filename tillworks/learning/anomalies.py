@@ -1,20 +1,21 @@
 """Orders that stand out from their user's own habits, for a person to look at."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillworks.functions.money import RATE_CODES, rate_of
 from tillworks.operators.grouping import summarize
 from tillworks.operators.lines import enrich_lines, order_demand
 from tillworks.operators.pricing import value_lines
+from tillworks.operators.skew import lookup
 from tillworks.plans.inputs import read_rates, read_valid_orders
 from tillworks.scratch import checkpoint, materialize
 from tillworks.sources.tables import read_table
 
 # Every user starts with this many imagined observations of the shop's average behaviour.
 PRIOR_OBSERVATIONS = 10
-# A group with fewer observations says too little about what is usual, and surprises nobody.
-MIN_OBSERVATIONS = 30
+# The shop's own average is in doubt by this variance, divided by the number of its observations.
+PRIOR_DOUBT = 10
 # The least spread assumed of a logarithm, so that a very regular user is not flagged for little.
 MIN_SPREAD = 0.25
 
@@ -33,7 +34,8 @@ def flag_unusual_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the orders that raise one of the `FLAGS`, with the size of their greatest surprise.
 
     Quantities are compared with the user's other lines in the queue, and the order's value with
-    what the ledger shows the user paying in that currency.
+    what the ledger shows the user paying. Payments count in common units, at each currency's average
+    rate, so that an order in a rarely used currency is checked like any other.
     """
     demand = order_demand(read_valid_orders(spark, data_dir), "user_id", "initiator", "arrival_ts")
     stocked = enrich_lines(
@@ -45,25 +47,27 @@ def flag_unusual_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     # A line that no stock could serve is no habit, and would hide the user's next typing error.
     plausible = "(number <= supply) IS TRUE"
     orders = summarize(
-        with_surprise(lines, lines.where(plausible), [], observed=plausible),
+        with_surprise(lines, lines.where(plausible), observed=plausible),
         ["seq"],
         user_id="first(user_id)",
-        initiator="first(initiator)",
         units="sum(number)",
         quantity_surprise="max(surprise)",
         hoarding_surprise=f"max(IF(number BETWEEN {HOARDED_SHARE} * supply AND supply, surprise, 0))",
         free_surprise="max(IF(common_amount = 0, surprise, 0))",
-        x="log1p(try_divide(double(sum(common_amount)), max(payer_rate)))",
+        x="log1p(sum(double(common_amount)))",
     )
+    averages = ", ".join(f"avg(rates.{code}) AS {code}" for code in RATE_CODES)
     payments = (
         read_table(spark, data_dir, "past_results")
         .where("success = 1 AND paid > 0")
         .distinct()
-        .selectExpr("user_id", "initiator", "log1p(paid) AS x")
+        .withColumn("rates", read_rates(spark, data_dir).selectExpr(f"struct({averages})").scalar())
+        .select("user_id", F.log1p(F.col("paid").cast("double") * rate_of("initiator")).alias("x"))
+        .where("x > 0")
     )
     raised = ", ".join(f"IF({condition}, '{flag}', NULL)" for flag, condition in FLAGS.items())
     return (
-        with_surprise(orders, payments, ["initiator"])
+        with_surprise(materialize(orders), payments)
         .withColumnRenamed("surprise", "spending_surprise")
         .selectExpr(
             "seq",
@@ -76,24 +80,16 @@ def flag_unusual_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def with_surprise(
-    rows: DataFrame, observations: DataFrame, within: Sequence[str], observed: str = "false"
-) -> DataFrame:
+def with_surprise(rows: DataFrame, observations: DataFrame, observed: str = "false") -> DataFrame:
     """Add ``surprise``: how many standard deviations a row's ``x`` lies above its user's mean.
 
-    Users are compared ``within`` groups, and lean on their group's mean and spread until they have
-    history. A row that meets the SQL condition ``observed`` is itself among the ``observations``,
-    and is left out of its own baseline.
+    Users lean on the whole shop's mean and spread until they have history. A row that meets the SQL
+    condition ``observed`` is itself among the ``observations``, and is left out of its own baseline.
     """
-    key = ["user_id", *within]
-    habits = materialize(summarize(observations, key, seen="count(1)", linear="sum(x)", square="sum(x * x)"))
-    means = "struct(sum(linear) / sum(seen) AS linear, sum(square) / sum(seen) AS square)"
-    priors = summarize(habits, within, prior=f"IF(sum(seen) >= {MIN_OBSERVATIONS}, {means}, NULL)")
-    with_prior = (
-        rows.join(materialize(priors), list(within), "left")
-        if within
-        else rows.withColumn("prior", priors.scalar())
-    )
+    moments = {"seen": "count(1)", "linear": "sum(x)", "square": "sum(x * x)"}
+    habits = materialize(summarize(observations, ["user_id"], **moments))
+    means = f"struct(sum(linear) / sum(seen) AS linear, (sum(square) + {PRIOR_DOUBT}) / sum(seen) AS square)"
+    with_prior = lookup(rows, habits, "user_id", "seq", "left").withColumn("prior", habits.selectExpr(means).scalar())
 
     def usual(moment: str, own: str) -> str:
         others = f"coalesce({moment}, 0) - int({observed}) * {own}"
@@ -102,6 +98,6 @@ def with_surprise(
 
     mean, mean_square = usual("linear", "x"), usual("square", "x * x")
     spread = f"sqrt(greatest({mean_square} - pow({mean}, 2), {MIN_SPREAD**2}))"
-    return with_prior.join(habits, key, "left").selectExpr(
+    return with_prior.selectExpr(
         *rows.columns, f"(x - {mean}) / {spread} AS surprise"
     )
