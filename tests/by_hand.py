@@ -162,9 +162,10 @@ def serve(orders, catalog, rates_of, changes=()):
             order.reason = "unknown_item" if order.failure.seen is None else "insufficient_stock"
         elif payer_rate == 0:
             order.reason = "bad_initiator"
+        elif abs(due := half_up(sum(line.value for line in order.lines) / payer_rate, 2)) >= 10**18:
+            order.reason = "bad_amount"
         else:
-            order.outcome = "accepted"
-            order.paid = half_up(sum(line.value for line in order.lines) / payer_rate, 2)
+            order.outcome, order.paid = "accepted", due
             for commodity, number in held.items():
                 catalog[commodity].inventory -= number
     return served
@@ -456,6 +457,64 @@ class Shop:
         served = serve(self.messages, self.fresh_catalog(), self.rates_of, self.changes)
         return [(m.seq, m.rid, m.outcome, m.reason, m.paid) for m in served]
 
+    def answer_live_slots(self):
+        slots = {slot.rid: slot for slot in self.table("reply_slots")}
+        for m in self.answered:
+            slot = slots.get(m.rid)
+            if slot and slot.opened_ts <= m.service_ts:
+                yield m.seq, m.rid, m.reply, "delivered", slot.reply
+                slot.reply = m.reply
+            else:
+                yield m.seq, m.rid, m.reply, "too_early" if slot else "no_slot", None
+
+    def settle_with_shared_books(self):
+        early, late = [], []
+        for m in self.answered:
+            if m.outcome != "error":
+                period = early if m.service_ts < datetime(2025, 3, 17, tzinfo=UTC) else late
+                period.append((m.seq, m.user_id, m.initiator, int(m.outcome == "accepted"), m.paid))
+        refunds = [(None, user, code, 1, -paid) for _, user, code, paid, _ in sorted(self.find_replayed_results())]
+        totals = Counter({code: total for code, *_, total in self.commit_settlement_batches()})
+        for _, _, code, _, paid in refunds:
+            totals[code] += paid
+        return [(n, *row, totals[row[2]]) for n, row in enumerate(early + refunds + late, self.last_past_id + 1)]
+
+    def redrive_quarantine(self):
+        def next_doc(m):
+            later = (doc for doc in self.docs if doc.rates and doc.valid_from > m.arrival_ts)
+            return next(later, Record(valid_from=None, rates=None))
+
+        catalog, last_id = self.fresh_catalog(), max((m.id for m in self.answered), default=0)
+        waiting = [m for m in serve(self.messages, catalog, self.rates_of) if m.reason == "no_rates"]
+        for m in serve(waiting, catalog, lambda m: next_doc(m).rates):
+            last_id += m.outcome != "error"
+            reply = "-1" if m.outcome == "error" else str(last_id)
+            yield m.seq, m.rid, next_doc(m).valid_from, m.outcome, m.reason, m.paid, reply
+
+    def stockout_periods(self):
+        moves, refusals = defaultdict(Counter), defaultdict(list)
+        for change in self.changes:
+            moves[change.commodity_id][change.changed_ts] += change.added or 0
+        for m in serve(self.messages, self.fresh_catalog(), self.rates_of, self.changes):
+            for key, units in demand_of(m).items():
+                if m.outcome == "accepted":
+                    moves[key][m.service_ts] -= units
+                elif m.outcome == "rejected" and units:
+                    refusals[key].append(m.service_ts)
+        for key in {*moves, *self.catalog}:
+            opening = [(None, self.catalog[key].inventory)] if key in self.catalog else []
+            level, was_out, periods = 0, False, []
+            for moment, added in opening + sorted(moves[key].items()):
+                level += added
+                if level <= 0 and not was_out:
+                    periods.append([moment, None])
+                elif level > 0 and was_out:
+                    periods[-1][1] = moment
+                was_out = level <= 0
+            for number, (start, end) in enumerate(periods, 1):
+                during = sum((not start or start <= moment) and (not end or moment < end) for moment in refusals[key])
+                yield key, number, start, end, during
+
     def settle_daily_runs(self):
         left = sum(entry.inventory for entry in self.catalog.values())
         for day, messages in grouped(self.answered, lambda m: m.service_ts.date()).items():
@@ -690,7 +749,7 @@ class Shop:
     # Money
 
     def settlement_rollup(self):
-        cells = defaultdict(list)
+        cells = defaultdict(list, {("all", "all"): []})
         for order in self.settled:
             for day in (str(order.day), "all"):
                 for code in (order.initiator if order.initiator in QUOTED_AS else "other", "all"):

@@ -38,6 +38,8 @@ def sliced_spark(spark):
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the sample tables in several sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample tables")
     return os.environ["TEST_DATA_DIR"]
 
 

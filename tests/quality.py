@@ -10,7 +10,7 @@ from itertools import islice
 
 import numpy as np
 
-from tests.by_hand import DAY, QUOTED_AS, demand_of, grouped, units_of
+from tests.by_hand import DAY, QUOTED_AS, demand_of, decode, grouped, units_of
 from tests.compare import assert_same_rows
 
 CUTOFF = date(2025, 3, 24)
@@ -142,3 +142,16 @@ def flag_unusual_orders(shop, rows):
     assert len({row[:3] for row in rows} & orders) == len(rows)
     assert len(rows) <= 0.05 * len(orders) + 1
     return len(rows) / max(len(orders), 1), Counter(row[3] for row in rows).most_common(5)
+
+
+def publish_orders(shop, rows):
+    """Which partition a request id gets is open, so the topic is held to its laws."""
+    rows = sorted(rows)
+    assert [(*row[:2], row[5]) for row in rows] == [(order.seq, order.rid, order.arrival_ts) for order in shop.queue]
+    for order, (_, _, payload, *_) in zip(shop.queue, rows):
+        read = decode(payload)
+        assert read["fault"] if order.fault else read == {name: getattr(order, name) for name in read}
+    by_partition, by_rid = grouped(rows, lambda row: row[3]), grouped(rows, lambda row: row[1])
+    assert all([row[4] for row in held] == list(range(len(held))) for held in by_partition.values())
+    assert all(len({row[3] for row in held}) == 1 for rid, held in by_rid.items() if rid is not None)
+    assert set(by_partition) == set(range(24)) if len(by_rid) > 500 else set(by_partition) <= set(range(24))

@@ -1,3 +1,4 @@
+import json
 from collections import Counter
 from random import Random
 
@@ -6,10 +7,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.by_hand import grouped
+from tests.builders import RATES, frame
+from tests.by_hand import Shop, grouped
 from tests.compare import assert_same_rows, rows_of, table_rows
 from tillworks.operators import allocation, kernels
-from tillworks.operators.allocation import allocate, allocate_around
+from tillworks.operators.allocation import allocate
+from tillworks.operators.rates import fixed_rates
+from tillworks.operators.settlement import settle, settle_relational
+from tillworks.plans.inputs import read_rates
+from tillworks.sources.tables import read_table
 
 CLAIM_COLUMNS = ["seq", "id", "need", "take", "supply"]
 
@@ -87,14 +93,43 @@ def test_any_block_size_gives_the_serial_answer(spark, passes, block_claims):
     assert len(passes) > 1 if block_claims < len(claims) else not passes
 
 
-def test_huge_orders_can_be_decided_apart(spark):
+def test_repeated_claims_of_large_orders_add_up(spark):
     claims = [claim for claim in random_claims(Random(2), orders=90, commodities=20) if claim[0] % 30]
     claims += [(30, 100, 1, 1, 500)] * 499 + [(60, 100, 1, 1, 500)] * 2
     claims += [(61, 100, 1, 1, 500), (90, 100, 1, 1, 500), (91, 100, 1, 1, 500)]
     expected = one_at_a_time(claims)
     assert {30, 60} & {seq for seq, _, _ in expected} == {60}
-    frame = spark.createDataFrame(as_table(claims, CLAIM_COLUMNS))
-    assert_same_rows(rows_of(allocate_around(frame, [60, 30])), expected)
+    assert_same_rows(allocated(spark, claims, 400), expected)
+
+
+def test_any_number_of_orders_larger_than_a_block_reach_the_sweep_as_sums(spark, passes):
+    orders = spark.range(40).selectExpr("id AS seq", "'RMB' AS initiator")
+    lines = spark.range(40 * 3000).selectExpr("id % 40 AS seq", "id div 40 % 2 AS id", "1 AS number")
+    catalog = frame(spark, "commodity", [(0, 1, "RMB", 1500 * 35), (1, 1, "RMB", 10**6)])
+    settled = settle_relational(orders, lines, catalog, fixed_rates(json.loads(RATES)), block_claims=100)
+    assert dict(rows_of(settled.outcomes().select("seq", "paid"))) == {seq: 3000 * (seq < 35) for seq in range(40)}
+    assert not passes
+
+
+def test_a_whole_queue_settles_serially_through_the_parallel_passes(spark, data_root, passes):
+    salting, shop = spark.newSession(), Shop(f"{data_root}/sf0.01")
+    salting.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    orders, catalog = (read_table(salting, shop.data_dir, name) for name in ("queued_orders", "commodity"))
+    outcomes = settle(orders, catalog, read_rates(salting, shop.data_dir), block_claims=1200).outcomes()
+    assert_same_rows(rows_of(outcomes.select("seq", "outcome", "reason", "paid")), shop.settle_orders())
+    assert passes
+
+
+def test_without_contention_there_is_no_sweep(spark):
+    failures = allocate(spark.createDataFrame(as_table([(1, 1, 2, 2, 5), (2, 1, 3, 3, 5)], CLAIM_COLUMNS)))
+    assert "MapInArrow" not in failures._jdf.queryExecution().analyzed().toString()
+    assert not rows_of(failures)
+
+
+def test_a_hot_commodity_needs_no_loop():
+    claims = [(0, 0, seq, 1, 1 + seq % 3, 1 + seq % 3, 1000) for seq in range(20_000)]
+    _, rest = kernels._decide_in_bulk(as_table(claims, kernels.SWEEP_INPUT))
+    assert len(rest) == 0
 
 
 def test_a_hot_commodity_goes_to_the_first_comers(spark):

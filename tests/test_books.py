@@ -7,6 +7,7 @@ from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import (
     CATALOG,
@@ -27,13 +28,24 @@ from tests.compare import assert_same_rows, rows_of
 from tillworks.cli import main
 from tillworks.operators.books import ERRORS, REPLIES, RESULTS, STOCK, TOTALS, open_books, post_messages
 from tillworks.operators.rates import fixed_rates, rate_versions
-from tillworks.operators.replies import SLOTS, UNDELIVERED, answer_slots, forward_replies, open_slots
+from tillworks.operators.replies import (
+    SLOTS,
+    TIMED_SLOTS,
+    UNDELIVERED,
+    answer_opening_slots,
+    answer_slots,
+    forward_replies,
+    open_slots,
+)
 from tillworks.plans.settlement import collect_from_relational_orders, settle_through
 from tillworks.sources.database import embedded_database
 from tillworks.sources.store import Store
-from tillworks.streaming.catalog import post_with_changes
+from tillworks.sources.tables import read_table
+from tillworks.streaming.batches import WITHOUT_PAUSE
+from tillworks.streaming.catalog import post_with_changes, publish_catalog
 from tillworks.streaming.deployed import open_database_books, post_to_database
-from tillworks.streaming.settlement import CrashesAfterCommit, CrashesWhileWriting, DrillCrash
+from tillworks.streaming.settlement import CrashesAfterCommit, CrashesWhileWriting, DrillCrash, start_settlement
+from tillworks.streaming.subscription import follow_from_latest
 
 
 @pytest.fixture
@@ -208,3 +220,89 @@ def test_the_database_catches_up_after_a_crash_and_keeps_a_restock(spark, tmp_pa
         del paid["-1"]
         assert_same_rows(rows_of(database.read("result").select("id", "paid")), paid.items())
         assert dict(rows_of(database.read("commodity").select("id", "inventory"))) == SCENARIO_STOCK
+
+
+def test_the_database_may_gain_ledger_rows_and_corrections_between_batches(spark, tmp_path, batch, rates):
+    with embedded_database(spark) as database:
+        database.create("commodity", frame(spark, "commodity", CATALOG), index="id")
+        database.create("result", frame(spark, "past_results", [("7", "u", "USD", 1, 1), ("fix-99", "u", "USD", 1, 1)]))
+        totals = frame(spark, "opening_totals", [("USD", "5")])
+        books = open_database_books(Store(spark, str(tmp_path)), database, totals)
+        post_to_database(books, batch([message(1, "USD", [(1, 1)])]), rates, database)
+        with database.transaction() as execute:
+            execute("INSERT INTO result VALUES ('9', 'clerk', 'USD', 1, -1)")
+            execute("UPDATE total_amount SET total = total - 1")
+        post_to_database(books, batch([message(2, "USD", [(1, 1)]), message(3, "EUR", [(10, 1)])]), rates, database)
+        assert sorted(key for key, *_ in rows_of(database.read("result"))) == ["10", "11", "7", "8", "9", "fix-99"]
+        assert dict(rows_of(database.read("total_amount"))) == {"USD": 24, "EUR": 4}
+
+
+def test_an_order_too_dear_for_the_ledger_is_quarantined_and_takes_no_stock(spark, tmp_path, batch, rates):
+    most, price = 2**31 - 1, Decimal("9999999999.99")
+    books = open_books(Store(spark, str(tmp_path)), frame(spark, "commodity", [(1, price, "USD", most + 1)]))
+    orders = [("USD", [(1, 1)]), ("JPY", [(1, most)]), ("USD", [(1, 2)]), ("JPY", [(1, most)])]
+    messages = [message(offset, *order) for offset, order in enumerate(orders, 1)]
+    post_messages(books, batch(messages), rates)
+    assert_same_rows(
+        rows_of(books.read(REPLIES).select("reason", "paid", "reply")),
+        [(None, price, "1"), ("bad_amount", None, "-1"), (None, 2 * price, "2"), ("insufficient_stock", 0, "3")],
+    )
+    assert rows_of(books.read(ERRORS).select("payload")) == [(messages[1][1],)]
+    assert rows_of(books.read(STOCK).select("units_sold")) == [(3,)]
+
+
+def test_the_published_catalog_has_changes_that_no_message_has_reached(spark, books, batch, rates):
+    feed = frame(spark, "commodity_changes", [(1, 10, at(days=1), 100, None, None), (2, 77, at(days=1), 3, 8, "EUR")])
+    post_with_changes(books, batch([message(1, "EUR", [(10, 1)])]), rates, lambda: feed)
+    published = dict(rows_of(publish_catalog(books, feed).select("id", "inventory")))
+    assert published == {key: stock for key, *_, stock in CATALOG} | {10: 100, 77: 3}
+    post_with_changes(books, batch([message(2, "EUR", [(10, 1)])]), rates, lambda: feed)
+    assert dict(rows_of(books.read(REPLIES).select("seq", "outcome"))) == {1: "accepted", 2: "rejected"}
+
+
+def test_a_live_stream_skips_earlier_messages_and_answers_later_slots(spark, books, rates, tmp_path):
+    def add(folder, name, table, rows):
+        (tmp_path / folder).mkdir(exist_ok=True)
+        pq.write_table(arrow_table(table, rows), tmp_path / "draft")
+        (tmp_path / "draft").rename(tmp_path / folder / name)
+
+    add("topic", "before", "raw_orders", [message(1, "USD", [(1, 5)])])
+    add("reply_slots.parquet", "before", "reply_slots", [("r1", START, None)])
+    answer = partial(answer_opening_slots, current_slots=partial(read_table, spark, str(tmp_path), "reply_slots"))
+    messages = follow_from_latest(books, str(tmp_path / "topic"))
+    query = start_settlement(messages, books, lambda: rates, WITHOUT_PAUSE, answer=answer)
+    try:
+        for offset in (2, 3):
+            add("reply_slots.parquet", str(offset), "reply_slots", [(f"r{offset}", START, None)])
+            add("topic", str(offset), "raw_orders", [message(offset, "USD", [(1, 1)])])
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert dict(rows_of(books.read(TIMED_SLOTS).select("rid", "reply"))) == {"r1": None, "r2": "1", "r3": "2"}
+
+
+def test_a_redrive_empties_the_quarantine_once_and_the_books_still_agree(spark, tmp_path):
+    outage = [(START, RATES), (at(seconds=3), None), (at(seconds=6), RATES), (at(seconds=12), "{}")]
+    where = ["--input", write_scenario(tmp_path / "in", rate_docs=outage), "--books", str(tmp_path / "books")]
+    for command in ("backlog", "redrive", "redrive", "check"):
+        main([command, *where], spark)
+    books = Store(spark, where[-1])
+    assert books.version == 3
+    assert dict(rows_of(books.read(ERRORS).select("seq", "reason"))) == {
+        9: "bad_initiator",
+        12: "no_rates",
+        13: "no_rates",
+    }
+
+
+def test_a_copy_is_looked_up_only_in_recent_replies_and_a_straggler_settles_once(spark, books, batch, rates):
+    for first in (10, 20, 30):
+        post_messages(books, batch([message(offset, "USD", []) for offset in range(first, first + 5)]), rates)
+    read = books.read
+    too_old = "IF(seq <= 10, raise_error('read an old reply'), msg_offset)"
+    books.read = lambda table: read(table).withColumn("msg_offset", F.expr(too_old)) if table is REPLIES else read(table)
+    post_messages(books, batch([message(offset, "USD", []) for offset in (27, 31)]), rates)
+    books.read = read
+    post_messages(books, batch([message(offset, "USD", []) for offset in (5, 10, 27)]), rates)
+    offsets = [offset for (offset,) in rows_of(read(REPLIES).where("seq > 15").orderBy("seq").select("msg_offset"))]
+    assert offsets == [27, 5]

@@ -5,14 +5,16 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import SCENARIO_MESSAGES, arrow_table
+from tests.builders import SCENARIO_MESSAGES, START, arrow_table, frame, write_scenario
 from tests.by_hand import Shop
 from tests.compare import assert_same_rows, rows_of
 from tillworks.cli import main
 from tillworks.jobs import all_jobs
 from tillworks.operators.books import TOTALS
+from tillworks.operators.decoding import decode
 from tillworks.plans.intake import decode_orders, route_errors
 from tillworks.plans.ledger import append_results, running_totals
+from tillworks.plans.publishing import publish
 from tillworks.sources.store import Store
 from tillworks.sources.tables import read_table
 from tillworks.streaming.topic_monitors import ARCHIVE, stream_traffic
@@ -57,9 +59,30 @@ def test_appending_the_same_orders_again_changes_nothing(spark, shop, tmp_path):
     assert_same_rows(rows_of(second), shop.append_results())
 
 
-def test_running_totals_store_the_closing_total_of_every_code(spark, shop, tmp_path):
+def test_running_totals_store_the_last_total_of_each_paying_code(spark, shop, tmp_path):
     running_totals(spark, shop.data_dir, str(tmp_path))
-    assert_same_rows(rows_of(Store(spark, str(tmp_path)).read(TOTALS)), shop.currency_totals())
+    untouched = {code: (code, total, 0, total) for code, total in shop.stored_totals.items()}
+    paying = {row[0]: row for row in shop.currency_totals() if row[2]}
+    assert_same_rows(rows_of(Store(spark, str(tmp_path)).read(TOTALS)), (untouched | paying).values())
+
+
+def test_running_totals_leave_other_codes_as_they_are_stored(spark, tmp_path):
+    for code, number in (("EUR", 3), ("USD", 1)):
+        orders = [(1, "r", START, "u", code, 0, [(1, number)])]
+        data_dir = write_scenario(tmp_path / code, queued_orders=orders, opening_totals=[("EUR", "7"), ("JPY", None)])
+        running_totals(spark, data_dir, str(tmp_path / "books"))
+    totals = Store(spark, str(tmp_path / "books")).read(TOTALS).select("initiator", "total")
+    assert dict(rows_of(totals)) == {"EUR": 47, "USD": 10, "JPY": None}
+
+
+def test_publishing_again_adds_only_new_orders_and_a_stream_can_read_them(spark, tmp_path):
+    orders = [(seq, "retried", START, 'say "é"', "USD", 5, [(1, seq)]) for seq in (3, 7, 1)]
+    for count in (2, 2, 3):
+        publish(frame(spark, "queued_orders", orders[:count]), str(tmp_path / "topic"))
+    archive = str(tmp_path / "archive")
+    main(["monitor", "archive", "--store", archive, "--folder", str(tmp_path / "topic"), "--drain"], spark)
+    seen = decode(Store(spark, archive).read(ARCHIVE)).selectExpr("msg_offset", "user_id", "order_items[0].number")
+    assert_same_rows(rows_of(seen), [(0, 'say "é"', 3), (1, 'say "é"', 7), (2, 'say "é"', 1)])
 
 
 def test_the_archive_holds_each_message_once_across_restarts(spark, shop, tmp_path):

@@ -73,6 +73,27 @@ def test_rows_lie_in_folders_by_day_and_a_batch_may_be_empty(spark, tmp_path):
     assert rows_of(store.read(DATED)) == [(date(2025, 3, 18), 1)]
 
 
+def test_the_list_of_folders_stays_short_however_large_the_batches(spark, tmp_path, monkeypatch):
+    def sized_part(self, table, rows):
+        return {"folder": "", "bytes": rows, "partition_by": []}
+
+    monkeypatch.setattr(Store, "write_part", sized_part)
+    monkeypatch.setattr(Store, "_read_parts", lambda self, table, parts: sum(part["bytes"] for part in parts))
+    store = Store(spark, str(tmp_path))
+    for _ in range(28_800):
+        store._parts[LOG.name] = store._add_part(LOG, 300 * 2**20)
+        assert len(store._parts[LOG.name]) < 100
+
+
+def test_many_dated_folders_are_one_scan(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    for day in (18, 19, 19):
+        store.commit({DATED: spark.sql(f"SELECT DATE '2025-03-{day}' AS day, {day} AS value")})
+    rows = store.read(DATED).where("day = DATE '2025-03-19'")
+    assert rows._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+    assert rows_of(rows) == [(date(2025, 3, 19), 19)] * 2
+
+
 def test_receipts_tell_every_offset_apart(spark, tmp_path):
     offsets = [-(2**63), -65, -64, -1, 0, 1, 63, 64, 2**63 - 1]
     everything = [(partition, offset) for partition in (0, 1) for offset in offsets]

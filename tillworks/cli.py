@@ -11,8 +11,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.jobs import all_jobs
-from tillworks.operators.replies import open_slots
+from tillworks.operators.replies import answer_opening_slots
 from tillworks.plans.assurance import cross_check
+from tillworks.plans.corrections import redrive
 from tillworks.plans.inputs import books_from_tables, read_rates
 from tillworks.plans.settlement import settle_order_backlog, settle_through
 from tillworks.session import build_session
@@ -21,9 +22,10 @@ from tillworks.sources.store import Store
 from tillworks.sources.tables import read_table, write_table
 from tillworks.sources.topic import send_to_topic, subscribe, watch_folder
 from tillworks.streaming.batches import EVERY_3_SECONDS, UNTIL_DRAINED
-from tillworks.streaming.catalog import post_with_changes
+from tillworks.streaming.catalog import post_with_changes, publish_catalog
 from tillworks.streaming.deployed import open_database_books, post_to_database
 from tillworks.streaming.settlement import start_settlement
+from tillworks.streaming.subscription import follow_from_latest
 from tillworks.streaming.topic_monitors import start_archiving, start_request_tracking, start_traffic_monitor
 
 MONITORS = {"archive": start_archiving, "traffic": start_traffic_monitor, "requests": start_request_tracking}
@@ -64,7 +66,8 @@ def _parser() -> argparse.ArgumentParser:
     catalog.add_argument("--changes", action="store_true", help="follow the catalog's change feed")
     catalog.add_argument("--jdbc-url", help="keep catalog and ledger in this database")
     stream.add_argument("--jdbc-login", type=Path, help="JSON file of connection properties")
-    stream.add_argument("--slots", action="store_true", help="answer the input's reply slots")
+    stream.add_argument("--latest", action="store_true", help="skip what the folder holds at the first start")
+    stream.add_argument("--slots", action="store_true", help="answer the input's reply slots as they open")
     stream.add_argument("--reply-to", nargs=2, metavar=("BROKERS", "TOPIC"), help="send replies on")
 
     monitor = command("monitor", _run_monitor, "archive or watch the topic", reads_tables=False)
@@ -86,8 +89,10 @@ def _parser() -> argparse.ArgumentParser:
         )
 
     check = command("check", _run_check, "test the books against each other; fail if they disagree")
+    recover = command("redrive", _run_redrive, "settle the messages quarantined for want of rates")
+    publish = command("catalog", _run_catalog, "write the catalog with every known change in it")
 
-    for sub in (backlog, daily, stream, check):
+    for sub in (backlog, daily, stream, check, recover, publish):
         sub.add_argument("--books", required=True, help="folder that holds, or will hold, the books")
     return parser
 
@@ -109,6 +114,14 @@ def _run_daily(spark: SparkSession, options: argparse.Namespace) -> None:
     closings.orderBy("day", ascending=False).show()
 
 
+def _run_redrive(spark: SparkSession, options: argparse.Namespace) -> None:
+    redrive(Store(spark, options.books), read_rates(spark, options.input)).groupBy("outcome").count().show()
+
+
+def _run_catalog(spark: SparkSession, options: argparse.Namespace) -> None:
+    publish_catalog(Store(spark, options.books), read_table(spark, options.input, "commodity_changes")).show()
+
+
 def _run_check(spark: SparkSession, options: argparse.Namespace) -> None:
     # One row for each rule.
     findings = cross_check(Store(spark, options.books), options.input).collect()
@@ -118,10 +131,12 @@ def _run_check(spark: SparkSession, options: argparse.Namespace) -> None:
         raise SystemExit(1)
 
 
-def _messages(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _messages(spark: SparkSession, options: argparse.Namespace, subscriber: Store | None = None) -> DataFrame:
     source_options = dict(option.split("=", 1) for option in options.option)
     if options.kafka:
         return subscribe(spark, *options.kafka, **source_options)
+    if subscriber:
+        return follow_from_latest(subscriber, options.folder, **source_options)
     return watch_folder(spark, options.folder, **source_options)
 
 
@@ -143,10 +158,10 @@ def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.changes:
         variant["post"] = partial(post_with_changes, current_changes=partial(table, "commodity_changes"))
     if options.slots:
-        open_slots(books, table("reply_slots"))
+        variant["answer"] = partial(answer_opening_slots, current_slots=partial(table, "reply_slots"))
     if options.reply_to:
         variant["send_replies"] = lambda replies: send_to_topic(replies, *options.reply_to)
 
     rates = partial(read_rates, spark, options.input)
-    query = start_settlement(_messages(spark, options), books, rates, options.trigger, **variant)
-    query.awaitTermination()
+    messages = _messages(spark, options, subscriber=books if options.latest else None)
+    start_settlement(messages, books, rates, options.trigger, **variant).awaitTermination()

@@ -32,14 +32,14 @@ def reporting_currency(currency: str) -> Column:
 
 
 def convert(common_amount: str, rate: str) -> Column:
-    """Common units in a currency, rounded half-up to cents; null if the rate is 0.
+    """Common units in a currency, rounded half-up to cents; null if the rate is 0 or nothing can hold it.
 
     A quotient is already rounded, and rounding it again can be off by a cent. Taking off the
     remainder first makes the quotient an exact number of thousandths.
     """
-    amount = f"CAST({common_amount} AS decimal(36,8))"
+    amount = f"try_cast({common_amount} AS decimal(36,8))"
     thousandths = f"try_divide({amount} - try_mod({amount}, {rate} * 0.001), {rate})"
-    return F.expr(f"CAST({thousandths} AS decimal(30,2))")
+    return F.expr(f"try_cast({thousandths} AS decimal(30,2))")
 
 
 def common_units(amount: str) -> Column:

@@ -10,12 +10,14 @@ from tillworks.plans import (
     assurance,
     baskets,
     catalog,
+    corrections,
     customers,
     estimates,
     finance,
     intake,
     ledger,
     pricing,
+    publishing,
     settlement,
     stock,
 )
@@ -24,7 +26,7 @@ from tillworks.streaming import demand_monitors, deployed, topic_monitors
 from tillworks.streaming import settlement as settlement_streams
 
 MODULES = (
-    *(settlement, settlement_streams, catalog_streams, deployed),
+    *(settlement, settlement_streams, catalog_streams, deployed, corrections, publishing),
     *(intake, catalog, pricing, stock, ledger, assurance, customers, finance, baskets),
     *(topic_monitors, demand_monitors, estimates),
     *(rejection, forecast, segments, recommendations, anomalies),

@@ -15,7 +15,6 @@ down, chains of orders are crossing blocks. Orders in different components canno
 so they are then regrouped into one lane for each component, which brings a chain into one block.
 """
 
-from collections.abc import Iterable
 from functools import reduce
 from itertools import count
 from math import ceil
@@ -25,6 +24,7 @@ from pyspark.sql import DataFrame
 from tillworks.operators.components import commodity_components
 from tillworks.operators.grouping import summarize
 from tillworks.operators.kernels import FAILED, OPEN, SWEEP_INPUT, SWEEP_OUTPUT, TAKEN, sweep
+from tillworks.operators.skew import lookup
 from tillworks.scratch import checkpoint, materialize, materialize_measuring
 
 BLOCK_CLAIMS = 250_000
@@ -48,14 +48,20 @@ def allocate(claims: DataFrame, block_claims: int = BLOCK_CLAIMS) -> DataFrame:
     failures, size_before, regroup_from = [], None, 2
     for passes in count():
         contested, size = _contested(undecided)
+        if not size:
+            # Nothing can fail any more, and Spark drops this empty branch from the plan.
+            failures.append(contested.limit(0).selectExpr("*", "0L AS block", "0L AS state"))
+            break
         if size <= block_claims:
             # What is left has been counted, and fits one block.
             failures.append(_sweep(contested.repartition(1).selectExpr("*", "0 AS block")))
             break
         if passes >= regroup_from and size > STALLED * size_before:
             contested, regroup_from = _in_component_lanes(contested), 2 * passes
-        swept = _sweep_blocks(contested, size, block_claims)
+        swept, any_open = _sweep_blocks(contested, size, block_claims)
         failures.append(swept)
+        if not any_open:
+            break
         undecided, size_before = _still_open(swept), size
     return (
         reduce(DataFrame.unionByName, failures)
@@ -64,31 +70,6 @@ def allocate(claims: DataFrame, block_claims: int = BLOCK_CLAIMS) -> DataFrame:
     )
 
 
-def allocate_around(claims: DataFrame, huge_orders: Iterable[int]) -> DataFrame:
-    """Like `allocate`, where some orders have too many claims for one block.
-
-    The queue is cut at each of them. Once all before it is decided, a huge order competes with
-    nobody, and two aggregates decide it.
-    """
-    failures = []
-    for seq in sorted(huge_orders):
-        for due, decide in ((f"seq < {seq}", allocate), (f"seq = {seq}", _decide_alone)):
-            failures.append(materialize(decide(claims.where(due))))
-            granted = claims.where(due).join(failures[-1], "seq", "left_anti")
-            claims = materialize(
-                claims.where(f"NOT ({due})")
-                .join(materialize(summarize(granted, ["id"], gone="sum(take)")), "id", "left")
-                .selectExpr("seq", "id", "need", "take", "supply - coalesce(gone, 0) AS supply")
-            )
-    return reduce(DataFrame.unionByName, failures, allocate(claims))
-
-
-def _decide_alone(claims: DataFrame) -> DataFrame:
-    demand = summarize(claims, ["seq", "id", "supply"], need="sum(need)")
-    short = demand.where("(need <= supply) IS NOT TRUE")
-    return summarize(short, ["seq"], failed_id="min(id)", unlisted="min_by(supply IS NULL, id)")
-
-
 def _contested(claims: DataFrame) -> tuple[DataFrame, int]:
     """Keep the claims that fail on their own or compete for a scarce commodity, and count them."""
     claims = claims.selectExpr("*", "(need <= supply) IS NOT TRUE AS hopeless")
@@ -100,7 +81,7 @@ def _contested(claims: DataFrame) -> tuple[DataFrame, int]:
         hopeless_claims="count_if(hopeless)",
     ).where("scarce OR hopeless_claims > 0")
     pressure, size = materialize_measuring(pressure, "sum(IF(scarce, all_claims, hopeless_claims))")
-    contested = claims.join(pressure.select("id", "scarce"), "id").where("scarce OR hopeless")
+    contested = lookup(claims, pressure.select("id", "scarce"), "id", "seq").where("scarce OR hopeless")
     return contested.drop("scarce", "hopeless"), size or 0
 
 
@@ -111,7 +92,8 @@ def _in_component_lanes(claims: DataFrame) -> DataFrame:
     )
 
 
-def _sweep_blocks(claims: DataFrame, size: int, block_claims: int) -> DataFrame:
+def _sweep_blocks(claims: DataFrame, size: int, block_claims: int) -> tuple[DataFrame, bool]:
+    """Sweep all blocks side by side, and say whether any order is still open."""
     cores = claims.sparkSession.sparkContext.defaultParallelism
     small_blocks = ceil(size / block_claims)
     blocks = max(min(small_blocks, cores), ceil(small_blocks / BLOCK_GROWTH))
@@ -119,7 +101,8 @@ def _sweep_blocks(claims: DataFrame, size: int, block_claims: int) -> DataFrame:
     cut = checkpoint(ranged.selectExpr("*", "spark_partition_id() AS block"))
     limits = _in_earlier_blocks(cut, "IF(need <= supply, take, 0)").withColumnRenamed("earlier", "take")
     together = cut.unionByName(limits, allowMissingColumns=True)
-    return checkpoint(_sweep(together.repartitionById(blocks, "block")))
+    swept = _sweep(together.repartitionById(blocks, "block"))
+    return materialize_measuring(swept, f"bool_or(state = {OPEN})", store=checkpoint)
 
 
 def _sweep(blocks: DataFrame) -> DataFrame:

@@ -1,12 +1,15 @@
-"""The two serial loops that Spark cannot express. Each runs in a task, over a bounded block."""
+"""The two serial steps that Spark cannot express. Each runs in a task, over a bounded block."""
 
+import math
 import sys
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import batched, chain, groupby, starmap
+from itertools import batched, groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # Ship this module inside the tasks, so that executors need no copy of the package.
@@ -15,6 +18,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 TAKEN, FAILED, OPEN = 1, 2, 3
 SWEEP_INPUT = ("block", "lane", "seq", "id", "need", "take", "supply")
 SWEEP_OUTPUT = (*SWEEP_INPUT, "state")
+ROWS_PER_BATCH = 50_000
+# Bulk steps go on while the last two together have left less than this share of their claims open.
+WORTH_ANOTHER_STEP = 0.9
 
 
 def sweep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -24,34 +30,94 @@ def sweep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     The output holds the first `FAILED` claim of each rejected order, the `OPEN` claims of orders
     whose verdict depends on earlier blocks, and the units `TAKEN` of each commodity.
     """
-    blocks = groupby(_to_rows(batches), itemgetter(0))
-    return _to_batches(chain.from_iterable(starmap(_serve_block, blocks)), SWEEP_OUTPUT)
+    if held := list(batches):
+        claims = pa.Table.from_batches(held).cast(pa.schema(dict.fromkeys(SWEEP_INPUT, pa.int64())))
+        for block in claims["block"].unique().to_pylist():
+            decided, rest = _decide_in_bulk(claims.filter(pc.field("block") == block))
+            served = _to_batches(_serve_in_turn(block, _to_rows(rest.to_batches())), SWEEP_OUTPUT)
+            outcome = pa.concat_tables([decided, pa.Table.from_batches(served, decided.schema)])
+            yield from outcome.sort_by("seq").to_batches(ROWS_PER_BATCH)
 
 
-def _serve_block(block: int, rows: Iterable[tuple]) -> Iterator[tuple]:
+def _decide_in_bulk(block: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """Decide by running sums the orders whose verdict is plain, and give the rest with the supply left.
+
+    An order passes if it fits even when all earlier ones take their share. It fails if its first claim
+    that is in doubt does not fit even when none of the undecided ones does.
+    """
+    limits, claims = block.filter(pc.field("seq").is_null()), _merged(block.filter(pc.field("seq").is_valid()))
+    seq, commodity, need, take = (claims[name].to_numpy().copy() for name in ("seq", "id", "need", "take"))
+    left, unlisted = claims["supply"].fill_null(-1).to_numpy().copy(), claims["supply"].is_null().to_numpy()
+    in_doubt = limits["take"].take(pc.index_in(claims["id"], limits["id"].combine_chunks())).fill_null(0).to_numpy()
+    state = np.full(len(seq), OPEN)
+    rows, by_commodity, sizes = np.arange(len(seq)), np.argsort(commodity, kind="stable"), [math.inf] * 2
+
+    def earlier(units: np.ndarray) -> np.ndarray:
+        """For each open claim, the ``units`` of the open claims before it on its commodity."""
+        running = np.cumsum(units[by_commodity]) - units[by_commodity]
+        starts, run = _runs(commodity[by_commodity])
+        result = np.zeros(len(seq), np.int64)
+        result[by_commodity] = running - running[starts][run]
+        return result
+
+    while 0 < len(rows) < WORTH_ANOTHER_STEP * sizes[-2]:
+        sizes.append(len(rows))
+        starts, order = _runs(seq[rows])
+        short = (need > left)[rows]
+        take[rows] *= ~np.logical_or.reduceat(short, starts)[order]
+        doubtful = (need > left - in_doubt - earlier(take))[rows]
+        first_doubt = np.minimum.reduceat(np.where(doubtful, rows, len(seq)), starts)[order]
+        passes, failing = first_doubt == len(seq), (first_doubt == rows) & short
+        fails = np.logical_or.reduceat(failing, starts)[order]
+        state[rows] = np.select([passes, failing, fails], [TAKEN, FAILED, 0], OPEN)
+        left -= earlier(take * (state == TAKEN))
+        rows, by_commodity = rows[state[rows] == OPEN], by_commodity[state[by_commodity] == OPEN]
+
+    columns = [*claims.columns[:5], take, pa.array(left, mask=unlisted), state]
+    marked = pa.table(columns, names=SWEEP_OUTPUT)
+    taken = marked.filter(state == TAKEN).group_by(["block", "id", "state"], use_threads=False)
+    taken = taken.aggregate([("take", "sum")]).rename_columns({"take_sum": "take"})
+    decided = pa.concat_tables([marked.filter(state == FAILED), taken], promote_options="default")
+    return decided, pa.concat_tables([limits, marked.filter(state == OPEN).select(SWEEP_INPUT)])
+
+
+def _merged(claims: pa.Table) -> pa.Table:
+    """Add up an order's claims on one commodity."""
+    starts, _ = _runs(claims["seq"].to_numpy(), claims["id"].to_numpy())
+    totals = {name: np.add.reduceat(claims[name].to_numpy(), starts) for name in ("need", "take")}
+    return pa.table({name: claims[name].take(starts) for name in SWEEP_INPUT} | totals)
+
+
+def _runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal keys starts, and the run of each row."""
+    opens = np.ones(len(keys[0]), bool)
+    opens[1:] = np.any([key[1:] != key[:-1] for key in keys], axis=0)
+    return np.flatnonzero(opens), np.cumsum(opens) - 1
+
+
+def _serve_in_turn(block: int, rows: Iterable[tuple]) -> Iterator[tuple]:
+    """Serve one order at a time, for the chains in which each depends on the one before."""
     taken, in_doubt = defaultdict(int), defaultdict(int)
     for (lane, seq), order in groupby(rows, itemgetter(1, 2)):
         if seq is None:
             in_doubt.update((commodity, take) for *_, commodity, _, take, _ in order)
             continue
-        claims, certain, short = {}, True, False
+        claims, certain, short = [], True, False
         for *_, commodity, need, take, supply in order:
-            if commodity in claims:
-                need, take = need + claims[commodity][0], take + claims[commodity][1]
             left = None if supply is None else supply - taken[commodity]
-            claims[commodity] = need, take, left
+            claims.append((commodity, need, take, left))
             if short := left is None or need > left:
                 break
             certain = certain and need <= left - in_doubt[commodity]
         if not certain:
             # A short order takes nothing, but stays open until its first failure is known.
-            for commodity, (need, take, left) in claims.items():
+            for commodity, need, take, left in claims:
                 in_doubt[commodity] += 0 if short else take
                 yield block, lane, seq, commodity, need, 0 if short else take, left, OPEN
         elif short:
             yield block, lane, seq, commodity, need, 0, left, FAILED
         else:
-            for commodity, (_, take, _) in claims.items():
+            for commodity, _, take, _ in claims:
                 taken[commodity] += take
     for commodity, units in taken.items():
         yield block, None, None, commodity, None, units, None, TAKEN
@@ -80,5 +146,5 @@ def _to_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
 
 
 def _to_batches(rows: Iterable[tuple], names: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
-    for chunk in batched(rows, 50_000):
+    for chunk in batched(rows, ROWS_PER_BATCH):
         yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*chunk)], names=names)

@@ -22,7 +22,7 @@ def value_lines(lines: DataFrame, versions: Rates) -> DataFrame:
             *lines.columns,
             "payer_rate",
             "rate",
-            "CAST(number * price * rate AS decimal(38,8)) AS common_amount",
+            "try_cast(number * price AS decimal(25,2)) * rate AS common_amount",
         )
     )
 

@@ -12,7 +12,7 @@ from tillworks.functions.parsing import is_json_object, once, parse_decimal
 RATE_TYPE = "decimal(12,6)"
 RING_HOURS = 2048
 
-# A history from `rate_versions`, or `fixed_rates` that always hold.
+# A history from `rate_versions`, `fixed_rates` that always hold, or each row's `own_rates`.
 Rates = DataFrame | Column
 
 
@@ -36,11 +36,31 @@ def rate_versions(docs: DataFrame) -> DataFrame:
     )
 
 
+def next_usable_versions(versions: DataFrame) -> DataFrame:
+    """A history in which each complete version holds until its own time, ``usable_from``, not after it.
+
+    `with_rates` over this history finds the first complete version after a row's time, if there is one.
+    """
+    ahead = "OVER (PARTITION BY spark_partition_id() ORDER BY valid_from)"
+    beginning = versions.sparkSession.sql("SELECT TIMESTAMP '0001-01-01 00:00:00Z', NULL")
+    return (
+        versions.where("rates IS NOT NULL")
+        .union(beginning)
+        .coalesce(1)
+        .selectExpr("valid_from", f"lead(rates) {ahead} AS rates", f"lead(valid_from) {ahead} AS usable_from")
+    )
+
+
 def fixed_rates(rates: Mapping[str, str]) -> Column:
     """One set of rates for all times, for orders that come without a rate history."""
     return F.struct(*(F.lit(rates[code]).cast(RATE_TYPE).alias(code) for code in RATE_CODES))
 
 
+def own_rates() -> Column:
+    """For rows that already carry their ``rates``, so that the history is not decoded and joined again."""
+    return F.col("rates")
+
+
 def with_rates(rows: DataFrame, versions: Rates, at: str = "arrival_ts") -> DataFrame:
     """Add ``valid_from``, ``rates`` and ``payer_rate`` of the version in force at time ``at``.
 

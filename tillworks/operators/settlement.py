@@ -1,7 +1,6 @@
 """Settlement of a queue of orders against a catalog and exchange rates."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -9,28 +8,31 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.items import item_fault
 from tillworks.functions.money import convert
-from tillworks.operators.allocation import BLOCK_CLAIMS, allocate, allocate_around
+from tillworks.operators.allocation import BLOCK_CLAIMS, allocate
 from tillworks.operators.grouping import summarize
 from tillworks.operators.lines import enrich_lines, unnest
 from tillworks.operators.pricing import value_lines
 from tillworks.operators.rates import Rates, with_rates
-from tillworks.scratch import checkpoint, materialize
+from tillworks.operators.skew import lookup
+from tillworks.scratch import checkpoint, materialize, materialize_measuring
 
-# Each costs a few jobs. Any further huge orders are smaller, and are swept like all the others.
-ORDERS_DECIDED_APART = 32
+# The ledger's decimal(20,2) holds only amounts below this.
+PAID_LIMIT = 10**18
 
 
 @dataclass(frozen=True)
 class Settlement:
     """A settled queue, whose ``orders`` have their ``fault`` and ``payer_rate``.
 
-    ``lines`` holds the priced lines of every order that reached the stock check, and
-    ``allocation`` the ``seq`` and ``failed_id`` of those that did not pass it.
+    ``lines`` holds the priced lines of every order that reached the stock check, and says whether the
+    order ``pays`` if it passes. ``allocation`` holds the ``seq`` and ``failed_id`` of those that did not
+    pass. ``oversized`` counts the orders whose payment the ledger could not hold.
     """
 
     orders: DataFrame
     lines: DataFrame
     allocation: DataFrame
+    oversized: int
 
     @cached_property
     def rejections(self) -> DataFrame:
@@ -39,31 +41,28 @@ class Settlement:
 
     def sold_lines(self) -> DataFrame:
         """The lines of accepted orders."""
-        return self.lines.where("payer_rate != 0").join(self.rejections, "seq", "left_anti")
+        return self.lines.where("pays").join(self.rejections, "seq", "left_anti")
 
     def with_added_stock(self, corrections: DataFrame) -> "Settlement":
         """The same queue, allocated again with units ``added`` to the supply of some ``id``s."""
-        lines = checkpoint(
-            self.lines.join(materialize(corrections), "id", "left")
-            .withColumn("supply", F.expr("supply + coalesce(added, 0)"))
-            .drop("added")
-        )
-        return replace(self, lines=lines, allocation=allocate(_claims(lines)))
+        corrected = lookup(self.lines, materialize(corrections), "id", "seq", "left")
+        return _serve(self.orders, corrected.withColumn("supply", F.expr("supply + coalesce(added, 0)")).drop("added"))
 
     def outcomes(self) -> DataFrame:
         """The orders with their ``outcome``, ``reason`` and what they ``paid``.
 
         An order is ``accepted`` and pays, is ``rejected`` for want of stock and pays 0, or ends in
-        ``error`` and pays null. A shortage is found before the payer's currency is used, so an
+        ``error`` and pays null. A shortage is found before the payment is worked out, so an
         order with both problems is rejected. Also adds the ``failed_id``, and whether any line has a
         ``zero_rate``.
         """
         checks = summarize(
-            self.lines.selectExpr("seq", "common_amount", "rate = 0 AS zero_rate").unionByName(
+            self.lines.selectExpr("seq", "common_amount", "pays", "rate = 0 AS zero_rate").unionByName(
                 self.allocation, allowMissingColumns=True
             ),
             ["seq"],
-            common_total="sum(common_amount)",
+            common_total="try_sum(common_amount)",
+            pays="bool_and(pays)",
             zero_rate="bool_or(zero_rate)",
             failed_id="max(failed_id)",
             unlisted="bool_or(unlisted)",
@@ -72,7 +71,8 @@ class Settlement:
                          WHEN payer_rate IS NULL THEN 'no_rates'
                          WHEN unlisted THEN 'unknown_item'
                          WHEN failed_id IS NOT NULL THEN 'insufficient_stock'
-                         WHEN payer_rate = 0 THEN 'bad_initiator' END"""
+                         WHEN payer_rate = 0 THEN 'bad_initiator'
+                         WHEN NOT pays THEN 'bad_amount' END"""
         due = convert("coalesce(common_total, 0BD)", "payer_rate")
         return (
             self.orders.join(checks, "seq", "left")
@@ -91,48 +91,70 @@ class Settlement:
         )
 
 
-def settle(orders: DataFrame, catalog: DataFrame, versions: Rates) -> Settlement:
+def settle(orders: DataFrame, catalog: DataFrame, versions: Rates, block_claims: int = BLOCK_CLAIMS) -> Settlement:
     """Serve orders by ascending ``seq``, each at the rates in force when it arrived.
 
     Orders need a unique ``seq``, ``arrival_ts``, ``initiator`` (the payer's currency) and
-    ``order_items``. They may bring a ``fault`` from decoding; other columns pass through.
+    ``order_items``. They may bring a ``fault`` from decoding, and their `own_rates`; other columns pass
+    through. ``block_claims`` only changes how the allocation is shared among tasks.
     """
     if "fault" not in orders.columns:
         orders = orders.withColumn("fault", item_fault())
-    lines = unnest(orders.where("fault IS NULL"), "arrival_ts", "initiator")
-    return settle_lines(orders, enrich_lines(lines, catalog), versions)
+    carried = [name for name in ("arrival_ts", "initiator", "rates") if name in orders.columns]
+    lines = unnest(orders.where("fault IS NULL"), *carried)
+    return settle_lines(orders, enrich_lines(lines, catalog), versions, block_claims)
 
 
-def settle_relational(orders: DataFrame, lines: DataFrame, catalog: DataFrame, versions: Rates) -> Settlement:
+def settle_relational(
+    orders: DataFrame, lines: DataFrame, catalog: DataFrame, versions: Rates, block_claims: int = BLOCK_CLAIMS
+) -> Settlement:
     """Like `settle`, for orders whose lines ``(seq, id, number)`` are in a table of their own.
 
-    Nothing bounds how many lines one order has here. So they are never nested, and the largest
-    orders, if they would not fit a block of the allocation, are decided apart from the others.
+    Nothing bounds how many lines one order has here. So they are never nested, but read once and added
+    up for each order and commodity, which starts before the shuffle.
     """
-    by_order = summarize(
-        lines,
-        ["seq"],
-        line_count="count(1)",
-        fault="""CASE WHEN bool_or(id IS NULL) THEN 'bad_item_id'
-                      WHEN bool_or(number IS NULL OR number < 0) THEN 'bad_quantity' END""",
+    demand, faulty = materialize_measuring(
+        summarize(lines, ["seq", "id"], number="IF(bool_and((number >= 0) IS TRUE), sum(number), NULL)"),
+        "count_if(id IS NULL OR number IS NULL)",
+        store=checkpoint,
     )
-    notable = materialize(by_order.where(f"fault IS NOT NULL OR line_count > {BLOCK_CLAIMS}"))
-    huge = notable.where("fault IS NULL").orderBy(F.desc("line_count")).take(ORDERS_DECIDED_APART)
-    screened = checkpoint(orders.join(notable.drop("line_count"), "seq", "left"))
-    usable = lines.join(screened.where("fault IS NULL").drop("fault"), "seq")
-    return settle_lines(screened, enrich_lines(usable, catalog), versions, [order.seq for order in huge])
+    if faulty:
+        fault = "IF(bool_or(id IS NULL), 'bad_item_id', 'bad_quantity')"
+        faults = summarize(demand.where("id IS NULL OR number IS NULL"), ["seq"], fault=fault)
+        screened = materialize(orders.join(faults, "seq", "left"))
+    else:
+        screened = orders.withColumn("fault", F.expr("string(NULL)"))
+    usable = lookup(demand, screened.where("fault IS NULL").drop("fault"), "seq", "id")
+    return settle_lines(screened, enrich_lines(usable, catalog), versions, block_claims)
 
 
-def settle_lines(
-    orders: DataFrame, lines: DataFrame, versions: Rates, huge_orders: Sequence[int] = ()
-) -> Settlement:
+def settle_lines(orders: DataFrame, lines: DataFrame, versions: Rates, block_claims: int = BLOCK_CLAIMS) -> Settlement:
     """Like `settle`, given the enriched lines of the orders that have no ``fault``."""
-    priced = checkpoint(value_lines(lines, versions).where("payer_rate IS NOT NULL"))
     if "payer_rate" not in orders.columns:
-        orders = with_rates(orders, versions).drop("rates")
-    return Settlement(orders, priced, allocate_around(_claims(priced), huge_orders))
+        orders = with_rates(orders, versions)
+    priced = value_lines(lines, versions).where("payer_rate IS NOT NULL")
+    return _serve(orders.drop("rates"), priced.drop("rates"), block_claims)
 
 
-def _claims(lines: DataFrame) -> DataFrame:
+def _serve(orders: DataFrame, priced: DataFrame, block_claims: int = BLOCK_CLAIMS) -> Settlement:
     """An order that cannot pay is checked like any other, but takes nothing."""
-    return lines.selectExpr("*", "number AS need", "IF(payer_rate = 0, 0, number) AS take")
+    lines, exposure = materialize_measuring(
+        priced.withColumn("pays", F.expr("payer_rate != 0")),
+        "sum(IF(pays AND number <= supply, abs(double(number) * price * rate / payer_rate), 0))",
+        store=checkpoint,
+    )
+    oversized = 0
+    # Unless all lines that could be sold come near the limit together, no single order can pass it.
+    if (exposure or 0) > PAID_LIMIT / 2:
+        unpayable, oversized = materialize_measuring(_oversized_orders(lines))
+        marked = lookup(lines, unpayable, "seq", "id", "left")
+        lines = checkpoint(marked.withColumn("pays", F.expr("pays AND oversized IS NULL")).drop("oversized"))
+    claims = lines.selectExpr("*", "number AS need", "IF(pays, number, 0) AS take")
+    return Settlement(orders, lines, allocate(claims, block_claims), oversized)
+
+
+def _oversized_orders(lines: DataFrame) -> DataFrame:
+    total = "IF(count(common_amount) = count(1), try_sum(common_amount), NULL)"
+    totals = summarize(lines.where("pays AND rate != 0"), ["seq", "payer_rate"], total=total)
+    due = totals.withColumn("due", convert("total", "payer_rate"))
+    return due.where(f"due IS NULL OR abs(due) >= {PAID_LIMIT}").selectExpr("seq", "true AS oversized")

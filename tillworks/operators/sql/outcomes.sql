@@ -1,6 +1,11 @@
 -- The orders in `queue`, settled from their `stocked` lines, which come back nested in `lines`.
 WITH valued AS MATERIALIZED $valued_lines,
-claims AS (SELECT *, payer_rate != 0 AS pays FROM valued WHERE rates IS NOT NULL),
+dues AS MATERIALIZED $order_totals,
+claims AS (
+    SELECT valued.*, coalesce(abs(due) < 1000000000000000000, false) AS pays
+    FROM valued JOIN dues USING (seq)
+    WHERE valued.rates IS NOT NULL
+),
 checked AS (
     SELECT seq, list(line ORDER BY id, pos) AS lines,
            first(line ORDER BY id, pos) FILTER (NOT fits) AS failure
@@ -16,8 +21,9 @@ checked AS (
                 WHEN rates IS NULL THEN 'no_rates'
                 WHEN failure.supply IS NOT NULL THEN 'insufficient_stock'
                 WHEN failure IS NOT NULL THEN 'unknown_item'
-                WHEN payer_rate = 0 THEN 'bad_initiator' END AS reason
-    FROM $order_totals LEFT JOIN checked USING (seq)
+                WHEN payer_rate = 0 THEN 'bad_initiator'
+                WHEN abs(due) >= 1000000000000000000 THEN 'bad_amount' END AS reason
+    FROM dues LEFT JOIN checked USING (seq)
 )
 SELECT *,
        CASE WHEN reason IS NULL THEN 'accepted' WHEN failure IS NULL THEN 'error' ELSE 'rejected' END

@@ -14,7 +14,7 @@ def checked_lines(settlement: Settlement) -> DataFrame:
     return settlement.lines.join(settlement.rejections, "seq", "left").selectExpr(
         *settlement.lines.columns,
         "failed_id",
-        "IF(failed_id IS NULL AND payer_rate != 0, number, 0) AS taken",
+        "IF(failed_id IS NULL AND pays, number, 0) AS taken",
     )
 
 
@@ -80,3 +80,24 @@ def closing_stock(catalog: DataFrame, sold_lines: DataFrame) -> DataFrame:
         "IF(units = inventory, last_seq, NULL) AS sold_out_seq",
         "IF(units = inventory, last_ts, NULL) AS sold_out_ts",
     )
+
+
+def periods_without_stock(events: DataFrame) -> DataFrame:
+    """Each maximal ``period`` in which an ``id`` has no stock, with the orders ``rejected`` during it.
+
+    An event says that units were ``added`` or orders rejected ``at`` a time; the opening stock has none.
+    A commodity exists from its first event with a non-null ``added``. Events of one instant count as one.
+    """
+    instants = summarize(events, ["id", "at"], added="sum(added)", rejected="sum(rejected)")
+    levels = preceding(instants, ["id"], ["at"], before=(F.sum, "added")).selectExpr(
+        "*", "coalesce(before + added, before, added) <= 0 AS is_out", "(before <= 0) IS TRUE AS was_out"
+    )
+    begins = "int(NOT was_out)"
+    numbered = preceding(levels.where("is_out OR was_out"), ["id"], ["at"], begun=(F.sum, begins))
+    return summarize(
+        numbered,
+        ["id", F.expr(f"int(coalesce(begun, 0) + {begins}) AS period")],
+        out_from="min(IF(was_out, NULL, at))",
+        out_to="min(IF(is_out, NULL, at))",
+        rejected="sum(IF(is_out, rejected, 0))",
+    )

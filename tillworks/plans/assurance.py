@@ -11,6 +11,7 @@ from tillworks.operators.grouping import summarize
 from tillworks.operators.ledger import last_result_id, opening_balances
 from tillworks.operators.running import blocks_of, preceding
 from tillworks.operators.sequencing import MESSAGE_KEY
+from tillworks.plans.corrections import REDRIVEN
 from tillworks.plans.inputs import books_from_tables, read_messages, read_rates, settle_queue
 from tillworks.sources.store import Store
 from tillworks.sources.tables import read_table
@@ -22,11 +23,13 @@ def cross_check(books: Store, data_dir: str) -> DataFrame:
     For books that have settled all of ``raw_orders`` against a catalog without outside changes.
     """
     spark = books.spark
-    messages, replies, results = read_messages(spark, data_dir), books.read(REPLIES), books.read(RESULTS)
-    answers = results.selectExpr("seq", "string(id) AS reply").union(
+    messages, results, redriven = read_messages(spark, data_dir), books.read(RESULTS), books.read(REDRIVEN)
+    superseded = redriven.where("valid_from IS NOT NULL").selectExpr("seq", "'no_rates' AS reason")
+    replies = books.read(REPLIES).join(superseded, ["seq", "reason"], "left_anti")
+    answers = results.where("seq IS NOT NULL").selectExpr("seq", "string(id) AS reply").union(
         books.read(ERRORS).selectExpr("seq", f"'{ERROR_REPLY}'")
     )
-    numbered = preceding(results, [], ["seq"], blocks_of("seq"), previous=(F.max, "id"))
+    numbered = preceding(results, [], ["id"], blocks_of("id"), previous=(F.max, "id"))
     last_past_id = last_result_id(read_table(spark, data_dir, "past_results"))
     opening = opening_balances(read_table(spark, data_dir, "opening_totals"))
     sold = decode(messages.join(replies.where("outcome = 'accepted'"), MESSAGE_KEY, "left_semi"))

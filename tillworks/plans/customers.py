@@ -7,6 +7,7 @@ from tillworks.functions.items import total_units
 from tillworks.operators.grouping import summarize
 from tillworks.operators.ledger import result_rows
 from tillworks.operators.running import preceding
+from tillworks.operators.skew import lookup
 from tillworks.plans.inputs import settle_queue
 from tillworks.scratch import checkpoint, materialize
 from tillworks.sources.tables import read_table
@@ -74,8 +75,7 @@ def reorders_after_rejection(spark: SparkSession, data_dir: str) -> DataFrame:
         "seq AS next_seq", "struct(later_rejections, arrival_ms, ids) AS next"
     )
     return (
-        orders.where("NOT accepted")
-        .join(comebacks, "next_seq", "left")
+        lookup(orders.where("NOT accepted"), comebacks, "next_seq", "seq", "left")
         .selectExpr(
             "seq",
             "user_id",

@@ -35,12 +35,14 @@ def settlement_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         **OUTCOME_COUNTS,
         paid="coalesce(sum(paid), 0BD)",
     )
+    sums = [F.sum(name).alias(name) for name in (*OUTCOME_COUNTS, "paid")]
+    cells = by_user.cube("date", "code").agg(*sums, F.expr("count(DISTINCT IF(accepted > 0, user_id, NULL)) AS buyers"))
+    # A cube of no rows has no grand total, so an empty one is always added in.
+    nothing = spark.range(1).selectExpr(*(f"0L AS {name}" for name in (*OUTCOME_COUNTS, "buyers")))
     return (
-        by_user.cube("date", "code")
-        .agg(
-            *(F.sum(name).alias(name) for name in (*OUTCOME_COUNTS, "paid")),
-            F.expr("count(DISTINCT IF(accepted > 0, user_id, NULL)) AS buyers"),
-        )
+        cells.unionByName(nothing, allowMissingColumns=True)
+        .groupBy("date", "code")
+        .agg(*sums, F.sum("buyers").alias("buyers"))
         .selectExpr(
             "coalesce(string(date), 'all') AS day",
             "coalesce(code, 'all') AS currency",

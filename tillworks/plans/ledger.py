@@ -38,7 +38,7 @@ def append_results(spark: SparkSession, data_dir: str, output_dir: str | None =
         store.commit({LEDGER: read_table(spark, data_dir, "past_results")})
     ledger = store.read(LEDGER)
     results = result_rows(settle_queue(spark, data_dir).outcomes())
-    unbooked = checkpoint(results.join(ledger.where("seq IS NOT NULL"), "seq", "left_anti"))
+    unbooked = results.join(ledger.where("seq IS NOT NULL"), "seq", "left_anti")
     numbered, count = assign_result_ids(unbooked, last_result_id(ledger))
     if count:
         store.commit({LEDGER: numbered})
@@ -52,12 +52,20 @@ def currency_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def running_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Give each currency's total after every accepted order, and store the closing totals."""
-    results = result_rows(settle_queue(spark, data_dir).outcomes())
-    payments = checkpoint(results.where("success = 1").drop("user_id"))
-    balances = opening_balances(read_table(spark, data_dir, "opening_totals"))
-    Store(spark, output_dir).commit({TOTALS: add_payments(balances, payments)})
-    return with_running_total(payments.select("seq", "initiator", "paid"), balances)
+    """Give each currency's total after every accepted order, and store the last of each.
+
+    A new totals table starts with the opening totals as they are. Codes without a payment are never touched.
+    """
+    payments = result_rows(settle_queue(spark, data_dir).outcomes()).where("success = 1")
+    opening = read_table(spark, data_dir, "opening_totals")
+    history = with_running_total(payments.select("seq", "initiator", "paid"), opening_balances(opening))
+    store = Store(spark, output_dir)
+    if not store.version:
+        seed = stored_totals(opening).selectExpr("initiator", "stored AS opening", "0L AS accepted", "stored AS total")
+        store.commit({TOTALS: seed})
+    last = {"opening": "min_by(total - paid, seq)", "accepted": "count(1)", "total": "max_by(total, seq)"}
+    store.commit({TOTALS: summarize(history, ["initiator"], **last)})
+    return history
 
 
 def audit_result_ids(spark: SparkSession, data_dir: str) -> DataFrame:

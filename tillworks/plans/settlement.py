@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.clock import DAY, MICROS_PER_SECOND, midnight_micros, utc_day
 from tillworks.functions.items import order_text, total_units
-from tillworks.operators.books import REPLIES, RESULTS, STOCK, post_messages, queue_messages, settle_batch
+from tillworks.operators.books import REPLIES, RESULTS, STOCK, beyond, post_messages, queue_messages, settle_batch
 from tillworks.operators.catalog import net_restock
 from tillworks.operators.decoding import decode
 from tillworks.operators.grouping import summarize
@@ -18,6 +18,7 @@ from tillworks.operators.settlement import settle, settle_relational
 from tillworks.operators.stock import first_failures
 from tillworks.plans.inputs import books_from_tables, read_messages, read_rates, settle_queue
 from tillworks.scratch import checkpoint, scratch_scope
+from tillworks.sources.arrivals import arrivals
 from tillworks.sources.store import Store, Table
 from tillworks.sources.tables import read_table, write_table
 
@@ -60,27 +61,34 @@ def settle_order_backlog(spark: SparkSession, data_dir: str, output_dir: str | N
     """
     books = books_from_tables(Store(spark, output_dir), data_dir)
     post_messages(books, read_table(spark, data_dir, "raw_orders"), read_rates(spark, data_dir))
-    return books.read(REPLIES)
+    return books.read(REPLIES).drop("service_ts")
 
 
 def settle_through(spark: SparkSession, data_dir: str, state_dir: str, last_day: date) -> DataFrame:
     """One scheduled run: settle the days up to ``last_day`` that no earlier run has settled.
 
     A message belongs to the day of its service time; one that turns up after its day was closed is
-    booked on the first open day. Returns the closings of all days so far.
+    booked on the first open day. Settled offsets are skipped in the scan, except in files that are new
+    since the last run, where such a straggler may lie. Returns the closings of all days so far.
     """
     books = books_from_tables(Store(spark, state_dir), data_dir)
     end = midnight_micros(last_day) + DAY * MICROS_PER_SECOND
     if "open_from" in books.state and end <= books.state["open_from"]:
         return books.read(DAY_CLOSINGS)
-    due = with_service_period(read_table(spark, data_dir, "raw_orders"), [end]).where("period = 0")
-    versions = read_rates(spark, data_dir)
+    topic, ahead = read_table(spark, data_dir, "raw_orders"), beyond(books.state["offsets"])
     with scratch_scope(spark):
-        if queue := queue_messages(due, books, versions):
-            batch, outputs = settle_batch(books, queue, versions)
+        unsettled, receipt = topic.where(ahead), {}
+        if new := arrivals(topic, books):
+            behind = new.rows.where(f"NOT {ahead}")
+            unsettled = unsettled.union(behind)
+            # A file stays new for as long as it holds a straggler that is not due yet.
+            receipt = new.receipt if behind.where(f"unix_micros(arrival_ts) >= {end}").isEmpty() else {}
+        due = with_service_period(unsettled, [end]).where("period = 0")
+        if queue := queue_messages(due, books, read_rates(spark, data_dir)):
+            batch, outputs = settle_batch(books, queue)
             outputs[RESULTS_BY_DAY] = outputs.pop(RESULTS)
-            outputs[DAY_CLOSINGS] = _close_days(batch.messages, books)
-            books.commit(outputs, **batch.progress | {"open_from": end})
+            outputs[DAY_CLOSINGS] = _close_days(batch.messages, books, queue.progress["last_result_id"])
+            books.commit(outputs | receipt, **batch.progress | {"open_from": end})
     return books.read(DAY_CLOSINGS)
 
 
@@ -144,14 +152,13 @@ def restate_after_restock(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _close_days(messages: DataFrame, books: Store) -> DataFrame:
+def _close_days(messages: DataFrame, books: Store, last_id: int) -> DataFrame:
     days = summarize(
         messages.withColumn("units", total_units()),
         ["day"],
         **OUTCOME_COUNTS,
         units_sold="sum(IF(outcome = 'accepted', units, 0))",
     )
-    last_id = books.state["last_result_id"]
     opening_units = books.read(STOCK).selectExpr("coalesce(sum(inventory), 0)").scalar()
     # These windows run over one row for each day.
     return days.withColumn("opening_units", opening_units).selectExpr(

@@ -5,21 +5,26 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.clock import utc_day
 from tillworks.operators.allocation import allocate
-from tillworks.operators.catalog import net_restock
+from tillworks.operators.catalog import enrich_lines_live, net_restock
 from tillworks.operators.components import commodity_components
+from tillworks.operators.decoding import decode
 from tillworks.operators.grouping import summarize
 from tillworks.operators.lines import availability, enrich_lines, order_demand, unnest
 from tillworks.operators.rates import with_rates
 from tillworks.operators.running import preceding
+from tillworks.operators.sequencing import sequence
+from tillworks.operators.settlement import settle_lines
+from tillworks.operators.skew import lookup
 from tillworks.operators.stock import (
     blocking_ids,
     checked_lines,
     closing_stock,
     first_failures,
+    periods_without_stock,
     with_stock_left,
     with_stock_seen,
 )
-from tillworks.plans.inputs import read_rates, read_valid_orders, settle_queue
+from tillworks.plans.inputs import read_messages, read_rates, read_valid_orders, settle_queue
 from tillworks.scratch import checkpoint, materialize
 from tillworks.sources.tables import read_table, write_table
 
@@ -94,6 +99,22 @@ def daily_inventory(spark: SparkSession, data_dir: str, output_dir: str | None =
     return write_table(snapshots, output_dir, "daily_inventory", partition_by=["day"])
 
 
+def stockout_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find when each commodity was out of stock between sales and restocks, and the orders turned away."""
+    catalog = read_table(spark, data_dir, "commodity")
+    changes = materialize(read_table(spark, data_dir, "commodity_changes").dropDuplicates(["change_id"]))
+    orders = decode(sequence(read_messages(spark, data_dir))).drop("payload")
+    lines = enrich_lines_live(checkpoint(unnest(orders, "arrival_ts", "service_ts", "initiator")), catalog, changes)
+    checked = checked_lines(settle_lines(orders, lines, read_rates(spark, data_dir))).where("number > 0")
+    turned_away = checked.where("failed_id IS NOT NULL").select("seq", "id", "service_ts").distinct()
+    return periods_without_stock(
+        catalog.selectExpr("id", "timestamp(NULL) AS at", "coalesce(inventory, 0) AS added", "0L AS rejected")
+        .union(changes.selectExpr("commodity_id", "changed_ts", "coalesce(added, 0)", "0L"))
+        .union(checked.where("taken > 0").selectExpr("id", "service_ts", "-taken", "0L"))
+        .union(turned_away.selectExpr("id", "service_ts", "NULL", "1L"))
+    )
+
+
 def restock_needed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the least extra stock that would let every payable order through, and by when."""
     orders = with_rates(read_valid_orders(spark, data_dir), read_rates(spark, data_dir))
@@ -182,7 +203,7 @@ def displaced_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     orders = read_table(spark, data_dir, "queued_orders")
     buyers = orders.selectExpr("seq AS winner_seq", "user_id AS winner_user_id")
-    return losers.join(buyers, "winner_seq", "left").select(
+    return lookup(materialize(losers), buyers, "winner_seq", "seq", "left").select(
         "seq", "id", "demand", "winner_seq", "winner_user_id", "missed_by_ms"
     )
 

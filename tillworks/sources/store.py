@@ -7,10 +7,11 @@ overwritten or removed, and a batch writes only the rows it changes.
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
-from functools import cached_property, reduce
+from functools import cached_property
 from typing import Any, TypedDict
 
 from pyspark import inheritable_thread_target
@@ -22,12 +23,12 @@ from tillworks.operators.grouping import summarize
 from tillworks.scratch import materialize, materialize_measuring, new_folder
 from tillworks.sources.files import Folder
 
-# A table's newest folders are rewritten as one when there are this many, up to this size in all.
-COMPACT_AFTER = 16
-COMPACT_BYTES = 4 * 2**30
+# A table's newest folders are rewritten as one when there are this many or more, and none holds over half.
+COMPACT_AFTER = 8
 BROADCAST_BYTES = 4 * 2**20
 # Up to this many keys are handed to the Parquet reader, which skips the files that lack them.
 PUSHED_KEYS = 1000
+UPDATE_ATTEMPTS = 5
 
 
 @dataclass(frozen=True, eq=False)
@@ -35,7 +36,8 @@ class Table:
     """A stored table. Without a ``key``, new rows are appended.
 
     With one, a new row replaces the old row of its key, unless ``merge`` gives the SQL aggregates
-    that combine the two.
+    that combine the two. The rows of a ``snapshot`` replace all earlier ones. Compaction lays rows out in
+    ranges of ``order_by``, or else of the key, so that a filter on those skips most of the table.
     """
 
     name: str
@@ -43,6 +45,8 @@ class Table:
     key: tuple[str, ...] = ()
     merge: Mapping[str, str] = field(default_factory=dict)
     partition_by: tuple[str, ...] = ()
+    order_by: tuple[str, ...] = ()
+    snapshot: bool = False
 
     @cached_property
     def row_type(self) -> StructType:
@@ -62,11 +66,11 @@ class Table:
 
 
 class Part(TypedDict):
-    """One folder of a table's rows. It is ``nested`` if it has partition folders."""
+    """One folder of a table's rows."""
 
     folder: str
     bytes: int
-    nested: bool
+    partition_by: list[str]
 
 
 class Store:
@@ -79,6 +83,11 @@ class Store:
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, path or new_folder(spark, "store"))
+        self.version = 0
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Move on to the latest commit, whoever made it."""
         self.version = self._latest_version()
         commit = json.loads(self.folder.read_text(_commit_file(self.version))) if self.version else {}
         self.state: dict[str, Any] = commit.get("state", {})
@@ -101,8 +110,10 @@ class Store:
         parts = self._parts.get(table.name, [])
         if sum(part["bytes"] for part in parts) <= BROADCAST_BYTES:
             return F.broadcast(self._read_parts(table, parts))
-        wanted, count = materialize_measuring(keys.distinct())
-        rows, finest = self._scan(table, parts), keys.columns[-1]
+        finest = keys.columns[-1]
+        extent = f"struct(count(1), min({finest}), max({finest}))"
+        wanted, (count, lowest, highest) = materialize_measuring(keys.distinct(), extent)
+        rows = self._scan(table, parts).where(F.col(finest).between(lowest, highest))
         if count <= PUSHED_KEYS:
             rows = rows.where(F.col(finest).isin([key[finest] for key in wanted.collect()]))
         return materialize(table.current(rows.join(wanted, keys.columns, "left_semi")))
@@ -124,24 +135,41 @@ class Store:
         self.folder.publish_text(_commit_file(self.version + 1), commit)
         self.version, self.state, self._parts = self.version + 1, state, parts
 
+    def update(self, step: Callable[[], None]) -> None:
+        """Run a step that reads and commits from the latest commit, and again if another writer was faster."""
+        for attempts_left in reversed(range(UPDATE_ATTEMPTS)):
+            if self.folder.exists(_commit_file(self.version + 1)):
+                self.refresh()
+            try:
+                return step()
+            except FileExistsError:
+                if not attempts_left:
+                    raise
+
     def write_part(self, table: Table, rows: DataFrame) -> Part:
         """Write rows to a new folder that no commit names yet, and describe it."""
         folder = f"{table.name}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
         stored = rows.to(table.row_type)
         if table.key and not table.merge:
             stored = stored.selectExpr("*", f"{self.version + 1}L AS _version")
-        if nested := bool(table.partition_by):
+        if table.partition_by:
             stored = stored.hint("rebalance", *table.partition_by)
         stored.write.partitionBy(*table.partition_by).parquet(f"{self.folder.path}/{folder}")
-        return {"folder": folder, "bytes": self.folder.size(folder), "nested": nested}
+        return {"folder": folder, "bytes": self.folder.size(folder), "partition_by": list(table.partition_by)}
 
     def _add_part(self, table: Table, rows: DataFrame) -> list[Part]:
-        """Compact only if every folder at least doubles, so that no row is rewritten often."""
-        parts = [*self._parts.get(table.name, []), self.write_part(table, rows)]
-        older, newest = parts[:-COMPACT_AFTER], parts[-COMPACT_AFTER:]
-        sizes = [part["bytes"] for part in newest]
-        if len(newest) == COMPACT_AFTER and 2 * max(sizes) <= sum(sizes) <= COMPACT_BYTES:
-            return [*older, self.write_part(table, self._read_parts(table, newest))]
+        """Compact only if every folder at least doubles.
+
+        So both the folders in use and the rewrites of a row grow with the logarithm of the table's size.
+        """
+        parts = [*([] if table.snapshot else self._parts.get(table.name, [])), self.write_part(table, rows)]
+        sizes = [part["bytes"] for part in parts]
+        for first in range(len(parts) - COMPACT_AFTER + 1):
+            if 2 * max(sizes[first:]) <= sum(sizes[first:]):
+                merged = self._read_parts(table, parts[first:])
+                if order := table.order_by or table.key:
+                    merged = merged.repartitionByRange(*order).sortWithinPartitions(*order)
+                return [*parts[:first], self.write_part(table, merged)]
         return parts
 
     def _read_parts(self, table: Table, parts: list[Part]) -> DataFrame:
@@ -149,15 +177,22 @@ class Store:
         return table.current(rows) if len(parts) > 1 else rows.selectExpr(*table.row_type.names)
 
     def _scan(self, table: Table, parts: list[Part]) -> DataFrame:
-        """Spark finds partition folders under only one root at a time, but reads flat ones together."""
-        reader = self.spark.read.schema(f"{table.schema}, _version bigint")
-        nested = {f"{self.folder.path}/{part['folder']}": part["nested"] for part in parts}
-        flat = reader.parquet(*(path for path in nested if not nested[path]))
-        return reduce(DataFrame.unionByName, map(reader.parquet, filter(nested.get, nested)), flat)
+        """All folders as one relation.
+
+        Spark finds partition folders under only one root, so their values are read from the files' paths.
+        A filter on them still skips whole files.
+        """
+        reader = self.spark.read.schema(f"{table.schema}, _version bigint").option("recursiveFileLookup", True)
+        rows = reader.parquet(*(f"{self.folder.path}/{part['folder']}" for part in parts))
+        for name, folders in Counter(name for part in parts for name in part["partition_by"]).items():
+            in_path = F.regexp_extract("_metadata.file_path", f".*/{name}=([^/]*)/", 1)
+            value = in_path.try_cast(table.row_type[name].dataType)
+            rows = rows.withColumn(name, value if folders == len(parts) else F.coalesce(name, value))
+        return rows
 
     def _latest_version(self) -> int:
         """Commits are numbered without gaps, so a doubling search replaces a long listing."""
-        version, step = 0, 1
+        version, step = self.version, 1
         while step:
             if self.folder.exists(_commit_file(version + step)):
                 version, step = version + step, 2 * step

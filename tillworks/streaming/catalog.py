@@ -18,12 +18,13 @@ from tillworks.operators.books import (
 from tillworks.operators.catalog import as_edits, enrich_lines_live
 from tillworks.operators.grouping import summarize
 from tillworks.operators.lines import unnest
-from tillworks.operators.rates import Rates
+from tillworks.operators.rates import Rates, own_rates
 from tillworks.operators.settlement import settle_lines
 from tillworks.plans.inputs import read_rates
 from tillworks.scratch import materialize, scratch_scope
+from tillworks.sources.arrivals import arrivals
 from tillworks.sources.store import Store, Table
-from tillworks.sources.tables import read_table
+from tillworks.sources.tables import SCHEMAS, read_table
 from tillworks.streaming.batches import EVERY_3_SECONDS, WITHOUT_PAUSE, Trigger, commit_each_batch
 from tillworks.streaming.receipts import CHANGES
 from tillworks.streaming.replay import Replay, empty_store, feed, feed_with_restart
@@ -45,6 +46,10 @@ CATALOG = Table(
         "last_changed_ts": "max(last_changed_ts)",
     },
 )
+# Each change once, with the time in epoch microseconds at which it is ``due`` to take effect.
+CHANGE_FEED = Table("change_feed", f"{SCHEMAS['commodity_changes']}, due bigint", order_by=("due",))
+UPDATED_CATALOG = Table("updated_catalog", STOCK.schema, snapshot=True)
+EARLIEST = -(2**62)
 
 
 def start_merging_changes(
@@ -103,15 +108,37 @@ def post_with_changes(
     with scratch_scope(books.spark):
         if not (queue := queue_messages(raw, books, versions)):
             return
-        now = f"timestamp_micros({max(queue.progress['clocks'].values())})"
-        due = materialize(CHANGES.unseen(current_changes().where(f"changed_ts <= {now}"), books))
+        take_in_changes(books, current_changes())
+        applied, now = books.state.get("changed_through", EARLIEST), max(queue.progress["clocks"].values())
+        due = materialize(books.read(CHANGE_FEED).where(f"due > {applied} AND due <= {now}"))
         stock = books.lookup(STOCK, queue.ordered_ids().union(due.select("commodity_id")))
-        lines = unnest(queue.messages, "arrival_ts", "service_ts", "initiator")
-        settlement = settle_lines(queue.messages, enrich_lines_live(lines, stock, due), versions)
+        lines = unnest(queue.messages, "arrival_ts", "service_ts", "initiator", "rates")
+        settlement = settle_lines(queue.messages, enrich_lines_live(lines, stock, due), own_rates())
         batch = number_outcomes(queue, settlement)
-        outputs = postings(batch.messages, books) | CHANGES.receipts(due)
-        outputs[STOCK] = _changed_stock(stock, due, sales_of(batch.messages))
-        books.commit(outputs, **batch.progress)
+        outputs = postings(batch.messages, books) | {STOCK: _changed_stock(stock, due, sales_of(batch.messages))}
+        books.commit(outputs, **batch.progress | {"changed_through": now})
+
+
+def take_in_changes(books: Store, changes: DataFrame) -> None:
+    """Add to the books' own feed the changes that it lacks, from the files that are new."""
+    if new := arrivals(changes, books):
+        due = f"greatest(unix_micros(changed_ts), {books.state.get('changed_through', EARLIEST) + 1}) AS due"
+        unseen = CHANGES.unseen(new.rows, books).selectExpr("*", due)
+        books.commit({CHANGE_FEED: unseen} | CHANGES.receipts(new.rows) | new.receipt)
+
+
+def publish_catalog(books: Store, changes: DataFrame) -> DataFrame:
+    """Write the catalog with every known change in it, also those that no message has reached yet.
+
+    The stock from which settlement goes on is left alone, since an earlier-timed message may still come.
+    """
+    with scratch_scope(books.spark):
+        take_in_changes(books, changes)
+    stock = books.read(STOCK)
+    pending = books.read(CHANGE_FEED).where(f"due > {books.state.get('changed_through', EARLIEST)}")
+    unsold = stock.selectExpr("id", "0L AS sold", "last_result_id AS last_sale")
+    books.commit({UPDATED_CATALOG: _changed_stock(stock, pending, unsold)})
+    return books.read(UPDATED_CATALOG)
 
 
 def settle_with_live_catalog(
@@ -124,6 +151,7 @@ def settle_with_live_catalog(
     changes = partial(read_table, spark, data_dir, "commodity_changes")
     post = partial(post_with_changes, current_changes=changes)
     feed(start_settlement(replay.stream, books, rates, WITHOUT_PAUSE, post), replay)
+    publish_catalog(books, changes())
     return books.read(REPLIES).select("seq", "rid", "outcome", "reason", "paid")
 
 

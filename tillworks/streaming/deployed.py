@@ -1,20 +1,22 @@
-"""Settlement against a relational database that holds the ``commodity`` and ``result`` tables.
+"""Settlement against a relational database that holds ``commodity``, ``result`` and ``total_amount``.
 
 Each batch is first committed to the books, and then carried into the database in one transaction
 that also advances ``settlement_progress``. After a crash the database is behind the books by at
-most one batch, and catches up before any further stock is read. Others may change stock and prices at
-any time, but only this job may give out result ids.
+most one batch, and catches up before any further stock is read. Others may change stock, prices and
+totals at any time, and enter ledger rows between batches.
 """
 
 from contextlib import nullcontext
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.operators.books import RESULTS, number_outcomes, open_books, postings, queue_messages, sales_of
+from tillworks.operators.books import RESULTS, TOTALS, number_outcomes, open_books, postings, queue_messages, sales_of
 from tillworks.operators.catalog import require_unique_ids
-from tillworks.operators.rates import Rates
-from tillworks.operators.replies import open_slots
+from tillworks.operators.ledger import last_result_id
+from tillworks.operators.rates import Rates, own_rates
+from tillworks.operators.replies import answer_opening_slots
 from tillworks.operators.settlement import settle
 from tillworks.plans.inputs import read_rates
 from tillworks.scratch import materialize, scratch_scope
@@ -24,6 +26,7 @@ from tillworks.sources.tables import read_table
 from tillworks.streaming.batches import WITHOUT_PAUSE
 from tillworks.streaming.replay import Replay, empty_store, feed
 from tillworks.streaming.settlement import start_settlement
+from tillworks.streaming.subscription import follow_from_latest
 
 SALES = Table("sales", "through_seq bigint, id bigint, sold bigint")
 
@@ -33,9 +36,12 @@ LOOKUP_IDS = 500
 
 
 def open_database_books(store: Store, database: Database, opening_totals: DataFrame) -> Store:
-    """Open books that continue the database's ledger, and add its progress table the first time."""
+    """Open books that continue the database's ledger, and add its own two tables the first time."""
     require_unique_ids(_read_catalog(database))
-    open_books(store, None, database.read("result"), opening_totals)
+    open_books(store, None, _read_ledger(database), opening_totals)
+    if not database.has_table("total_amount"):
+        totals = store.read(TOTALS).select("initiator", "total")
+        database.create("total_amount", totals, createTableColumnTypes="INITIATOR VARCHAR(255)")
     if not database.has_table("settlement_progress"):
         database.create("settlement_progress", store.spark.sql("SELECT 0L AS last_seq"))
     return store
@@ -44,7 +50,7 @@ def open_database_books(store: Store, database: Database, opening_totals: DataFr
 def update_database(books: Store, database: Database) -> None:
     """Carry what the books hold beyond the database's progress into it, exactly once.
 
-    Stock is lowered by the units sold, not overwritten, so a restock made meanwhile is kept.
+    Stock and totals are adjusted, not overwritten, so a restock or correction made meanwhile is kept.
     """
     done, settled = database.read("settlement_progress").collect()[0].last_seq, books.state["last_seq"]
     if done > settled:
@@ -54,6 +60,8 @@ def update_database(books: Store, database: Database) -> None:
     results = books.read(RESULTS).where(f"seq > {done}")
     entries = results.selectExpr("string(id) AS id", "user_id", "initiator", "success", "paid")
     sales = books.read(SALES).where(f"through_seq > {done} AND sold > 0").select("id", "sold")
+    # Only the few known currency codes can pay.
+    payments = results.where("success = 1").groupBy("initiator").sum("paid").collect()
     with (
         database.staged(entries) as new_results,
         database.staged(sales, index="id") as sold,
@@ -67,6 +75,9 @@ def update_database(books: Store, database: Database) -> None:
                 SET inventory = inventory - (SELECT SUM(s.sold) FROM {sold} s WHERE s.id = commodity.id)
                 WHERE id IN (SELECT id FROM {sold})"""
         )
+        for code, paid in payments:
+            if not execute(f"UPDATE total_amount SET total = COALESCE(total, 0) + {paid} WHERE initiator = '{code}'"):
+                execute(f"INSERT INTO total_amount VALUES ('{code}', {paid})")
 
 
 def post_to_database(books: Store, raw: DataFrame, versions: Rates, database: Database) -> None:
@@ -75,7 +86,9 @@ def post_to_database(books: Store, raw: DataFrame, versions: Rates, database: Da
     with scratch_scope(books.spark):
         if queue := queue_messages(raw, books, versions):
             catalog = _entries_for(queue.ordered_ids(), database)
-            batch = number_outcomes(queue, settle(queue.messages, catalog, versions))
+            settlement = settle(queue.messages, catalog, own_rates())
+            last_id = _highest_id(database, queue.progress["last_result_id"])
+            batch = number_outcomes(replace(queue, progress=queue.progress | {"last_result_id": last_id}), settlement)
             through_seq = f"{batch.progress['last_seq']}L AS through_seq"
             outputs = postings(batch.messages, books)
             outputs[SALES] = sales_of(batch.messages).selectExpr("*", through_seq)
@@ -86,7 +99,7 @@ def post_to_database(books: Store, raw: DataFrame, versions: Rates, database: Da
 def settle_live_topic(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, database: Database | None = None
 ) -> DataFrame:
-    """Rehearse a deployment: load an empty database, replay the topic, and return its ledger.
+    """Rehearse a deployment: load an empty database, subscribe to a topic, fill it, and return the ledger.
 
     The default database is embedded and works only in local mode. On a cluster, pass one that the
     executors can reach, or name it in the session's `URL_SETTING`.
@@ -99,12 +112,26 @@ def settle_live_topic(
         books = open_database_books(
             empty_store(spark, output_dir), database, read_table(spark, data_dir, "opening_totals")
         )
-        open_slots(books, read_table(spark, data_dir, "reply_slots"))
         replay = Replay.in_service_order(read_table(spark, data_dir, "raw_orders"))
         rates = partial(read_rates, spark, data_dir)
         post = partial(post_to_database, database=database)
-        feed(start_settlement(replay.stream, books, rates, WITHOUT_PAUSE, post), replay)
-        return materialize(database.read("result"))
+        answer = partial(answer_opening_slots, current_slots=partial(read_table, spark, data_dir, "reply_slots"))
+        messages = follow_from_latest(books, replay.topic)
+        feed(start_settlement(messages, books, rates, WITHOUT_PAUSE, post, answer=answer), replay)
+        return materialize(_read_ledger(database))
+
+
+def _read_ledger(database: Database) -> DataFrame:
+    """Ids are text, so the ledger is split by their last character."""
+    by_digit = [f"id LIKE '%{digit}'" for digit in range(10)]
+    return database.read_where("result", [*by_digit, f"id IS NULL OR NOT ({' OR '.join(by_digit)})"])
+
+
+def _highest_id(database: Database, known: int) -> int:
+    """The database sends only ids that are longer than the ``known`` one, or as long and sort after it."""
+    digits = len(str(known))
+    beyond = f"LENGTH(id) > {digits} OR LENGTH(id) = {digits} AND CAST(id AS CHAR({digits})) > '{known}'"
+    return max(known, last_result_id(database.read_where("result", [beyond])))
 
 
 def _read_catalog(database: Database, split_by: str | None = "id") -> DataFrame:

@@ -21,14 +21,15 @@ DELIVERIES_SETTING = "spark.tillworks.replay.deliveries"
 class Replay:
     """Rows that reach a watched folder one ``period`` at a time. ``stream`` follows that folder."""
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, periods: int | None = None):
         spark = rows.sparkSession
         self._folder = Folder(spark, new_folder(spark, "replay"))
         rows.write.partitionBy("period").parquet(f"{self._folder.path}/waiting")
         self._folder.make_folder("delivered")
-        periods = (f"period={period}" for period in range(_deliveries(spark)))
-        self._waiting = deque(name for name in periods if self._folder.exists(f"waiting/{name}"))
-        self.stream = watch_folder(spark, f"{self._folder.path}/delivered", rows.drop("period").schema)
+        self._waiting = deque(range(periods or _deliveries(spark)))
+        self._interludes: dict[int, Callable[[], None]] = {}
+        self.topic = f"{self._folder.path}/delivered"
+        self.stream = watch_folder(spark, self.topic, rows.drop("period").schema)
 
     @classmethod
     def in_any_order(cls, rows: DataFrame) -> "Replay":
@@ -36,21 +37,41 @@ class Replay:
 
     @classmethod
     def in_queue_order(cls, orders: DataFrame) -> "Replay":
-        passed = [(F.col("seq") >= cut).cast("int") for cut in _cuts(orders, "seq")]
-        return cls(orders.withColumn("period", sum(passed, F.lit(0))))
+        return cls.by_value(orders, "seq", delivery_cuts(orders, "seq"))
+
+    @classmethod
+    def by_value(cls, rows: DataFrame, value: str, cuts: Sequence[int]) -> "Replay":
+        passed = [(F.expr(value) >= cut).cast("int") for cut in cuts]
+        return cls(rows.withColumn("period", sum(passed, F.lit(0))))
 
     @classmethod
     def in_service_order(cls, raw: DataFrame) -> "Replay":
-        return cls(with_service_period(raw, _cuts(raw, "unix_micros(arrival_ts)")))
+        return cls(with_service_period(raw, delivery_cuts(raw, "unix_micros(arrival_ts)")))
+
+    @classmethod
+    def with_interlude(cls, raw: DataFrame, moment: int, interlude: Callable[[], None]) -> "Replay":
+        """In service order, calling ``interlude`` once all that is due before ``moment`` has been processed."""
+        cuts = sorted([*delivery_cuts(raw, "unix_micros(arrival_ts)"), moment])
+        replay = cls(with_service_period(raw, cuts), len(cuts) + 1)
+        replay._interludes[cuts.index(moment) + 1] = interlude
+        return replay
 
     def deliver(self) -> bool:
         """Release the next period whole, by renaming its folder. False if none is left."""
         if not self._waiting:
             return False
-        name = self._waiting.popleft()
-        self._folder.rename(f"waiting/{name}", f"delivered/{name}")
+        period = self._waiting.popleft()
+        if period in self._interludes:
+            self._interludes[period]()
+        if self._folder.exists(f"waiting/period={period}"):
+            self._folder.rename(f"waiting/period={period}", f"delivered/period={period}")
         return True
 
+    def delivered(self) -> DataFrame:
+        """The rows released so far, as a table."""
+        reader = self.stream.sparkSession.read.schema(self.stream.schema)
+        return reader.parquet(self.topic, recursiveFileLookup=True)
+
 
 def feed(query: StreamingQuery, *replays: Replay, deliveries: int | None = None) -> None:
     """Let a running query process the next ``deliveries``, by default all, and then stop it."""
@@ -87,7 +108,7 @@ def _deliveries(spark: SparkSession) -> int:
     return int(spark.conf.get(DELIVERIES_SETTING, "3"))
 
 
-def _cuts(rows: DataFrame, value: str) -> Sequence[int]:
+def delivery_cuts(rows: DataFrame, value: str) -> Sequence[int]:
     """Values that split the rows into deliveries of about equal size."""
     deliveries = _deliveries(rows.sparkSession)
     shares = [delivery / deliveries for delivery in range(deliveries)]

@@ -7,7 +7,7 @@ merge by sums, minima and maxima, so delivery order and batch cuts cannot change
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,8 +15,9 @@ from tillworks.functions.clock import HOUR, MICROS_PER_SECOND, MINUTE, period_st
 from tillworks.operators.decoding import decode
 from tillworks.operators.grouping import summarize
 from tillworks.operators.pricing import quote
+from tillworks.operators.skew import lookup
 from tillworks.plans.inputs import read_rates
-from tillworks.scratch import checkpoint
+from tillworks.scratch import checkpoint, materialize_measuring
 from tillworks.sources.store import Store, Table
 from tillworks.sources.tables import SCHEMAS, read_table
 from tillworks.streaming.batches import EVERY_3_SECONDS, Trigger, commit_each_batch
@@ -64,8 +65,9 @@ HOURLY_QUOTES = Table(
         "largest_quote": "max(largest_quote)",
     },
 )
-WAITING_SLOTS = Table("waiting_slots", "rid string, opened_ts timestamp")
-EARLY_MESSAGES = Table("early_messages", "rid string, arrival_ts timestamp")
+# ``micros`` repeats the time as a number, by which readers can skip files whatever the session's settings.
+WAITING_SLOTS = Table("waiting_slots", "rid string, opened_ts timestamp, micros bigint", order_by=("micros",))
+SEEN_MESSAGES = Table("seen_messages", "rid string, arrival_ts timestamp, micros bigint", order_by=("micros",))
 MATCHES = Table(
     "matches",
     "rid string, matches bigint, first_arrival_ts timestamp",
@@ -223,31 +225,39 @@ def start_timeout_monitor(
 ) -> StreamingQuery:
     """Match unanswered slots with the messages that arrive within `TIMEOUT_SECONDS` of their opening.
 
-    Either side may come first. A message is stored only if its slot is not known yet.
+    Either side may come first. Both are stored by time, and a batch reads only those near its own.
     """
     events = (
         slots.where("reply IS NULL")
         .drop("reply")
         .unionByName(messages.where("rid IS NOT NULL").drop("payload"), allowMissingColumns=True)
     )
-    apart = "abs(unix_micros(arrival_ts) - unix_micros(opened_ts))"
+    reach = TIMEOUT_SECONDS * MICROS_PER_SECOND
 
-    def outputs_of(batch: DataFrame) -> dict[Table, DataFrame]:
-        opened = batch.where("opened_ts IS NOT NULL").select("rid", "opened_ts")
-        arrived = batch.where("opened_ts IS NULL").drop("opened_ts")
-        waiting = store.lookup(WAITING_SLOTS, arrived.select("rid")).union(opened)
-        fresh = checkpoint(MESSAGES.unseen(arrived, store).join(waiting, "rid", "left"))
-        pairs = store.lookup(EARLY_MESSAGES, opened.select("rid")).join(opened, "rid")
-        matches = (
-            pairs.union(fresh.select(pairs.columns))
-            .where(f"{apart} <= {TIMEOUT_SECONDS * MICROS_PER_SECOND}")
+    def stored_near(table: Table, span: Row) -> DataFrame:
+        return store.read(table).where(F.col("micros").between(F.lit(span[0]) - reach, F.lit(span[1]) + reach))
+
+    def pairs(arrived: DataFrame, opened: DataFrame) -> DataFrame:
+        return (
+            lookup(arrived, opened.drop("micros"), "rid", "micros")
+            .where(f"abs(micros - unix_micros(opened_ts)) <= {reach}")
             .selectExpr("rid", "1L AS matches", "arrival_ts AS first_arrival_ts")
         )
-        return MESSAGES.receipts(arrived) | {
-            WAITING_SLOTS: opened,
-            EARLY_MESSAGES: fresh.where("opened_ts IS NULL"),
-            MATCHES: MATCHES.merged(matches),
-        }
+
+    def outputs_of(batch: DataFrame) -> dict[Table, DataFrame]:
+        delivered = batch.where("opened_ts IS NULL")
+        sides = {"opened_ts": batch.where("opened_ts IS NOT NULL"), "arrival_ts": MESSAGES.unseen(delivered, store)}
+        (opened, opening_span), (arrived, arrival_span) = (
+            materialize_measuring(
+                rows.selectExpr("rid", time, f"unix_micros({time}) AS micros"), "struct(min(micros), max(micros))"
+            )
+            for time, rows in sides.items()
+        )
+        matches = pairs(arrived, stored_near(WAITING_SLOTS, arrival_span).union(opened)).union(
+            pairs(stored_near(SEEN_MESSAGES, opening_span), opened)
+        )
+        tables = {WAITING_SLOTS: opened, SEEN_MESSAGES: arrived, MATCHES: MATCHES.merged(matches)}
+        return MESSAGES.receipts(delivered) | tables
 
     return commit_each_batch(events, store, trigger, outputs_of, rereads=True)
 
