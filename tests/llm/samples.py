@@ -39,7 +39,8 @@ def documents(spark, pairs):
 def odd_documents():
     """Null, empty and very long texts, a repeated row, and a row without an id."""
     repeated = (900, prose("repeated", 40))
-    return [*enumerate(ODD_TEXTS, 800), repeated, repeated, (None, prose("anonymous", 40)), (901, prose("long", 30_000))]
+    unnamed, long = (None, prose("anonymous", 40)), (901, prose("long", 30_000))
+    return [*enumerate(ODD_TEXTS, 800), repeated, repeated, unnamed, long]
 
 
 def with_clashing_columns(rows):

@@ -18,8 +18,10 @@ TEMPLATES = {
     "<section id=comments><p>{comment}</section></main><aside>{fixed}</aside><footer>&copy; {fixed}</footer>",
     "anonymous boxes": "<div class=a><div class=b>{fixed}</div><div class=c><h1>{title}</h1><div class=d>{body}"
     "<div class=e>Sponsored</div><p>{fixed}</p></div></div><div class=f><div class=g>{comment}</div></div></div>",
-    "table in a form": "<form><table><tr><td class=l><a href=/>Home</a><br><br>{fixed}<td class=m><h1>{title}</h1>{body}"
-    "<tr><td class=z>{fixed}</table></form>",
+    "table in a form": "<form><table><tr><td class=l><a href=/>Home</a><br><br>{fixed}"
+    "<td class=m><h1>{title}</h1>{body}<tr><td class=z>{fixed}</table></form>",
+    "comments in main": "<main><div class=p><header class=entry-header><h1>{title}</h1></header><div>{body}</div></div>"
+    "<div class=q><div>{comment}</div></div></main><div>{fixed}</div>",
 }
 
 
@@ -48,6 +50,12 @@ def test_unmarked_boilerplate_is_found_only_by_comparing_pages():
     assert "Sponsored" in alone
 
 
+def test_a_box_at_the_end_of_an_unmarked_article_belongs_to_it():
+    title, *paragraphs = article(1)
+    html = f"<div><h1>{title}</h1><p>{paragraphs[0]}<p>{paragraphs[1]}<div>{paragraphs[2]}</div></div>Contact us"
+    assert texts([html]) == ["\n\n".join(article(1))]
+
+
 def test_a_host_of_nothing_but_copies_keeps_its_article():
     assert texts([render("semantic", article(1))] * 9) == ["\n\n".join(article(1))] * 9
 

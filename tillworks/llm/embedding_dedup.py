@@ -17,14 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.arrays import blocks, bounds_of
+from tillworks.llm.arrays import blocks
 from tillworks.llm.links import spanning_links, with_leaders
 from tillworks.operators.skew import lookup
 from tillworks.scratch import materialize, materialize_measuring
 
 MIN_COSINE = 0.98
 RECALL = 0.999
-SLICE_SIZE = 256
+SLICE_SIZE = 1024
 # A cell is this many times as wide as the greatest distance that links.
 CELL_WIDTH = 6
 
@@ -168,7 +168,9 @@ def _links(table: int, low: int, high: int, members: pa.ListScalar, min_cosine:
     units = _units(vectors)
     earlier = keys.flatten().to_numpy().reshape(len(node), -1)[:, :table]
     left, right = np.flatnonzero(own == low), np.flatnonzero(own == high)
-    linked = (units[left] @ units[right].T >= min_cosine) & (earlier[left, None] != earlier[right]).all(axis=2)
+    linked = units[left] @ units[right].T >= min_cosine
+    for some in np.array_split(earlier, 1 + linked.size * table // 2**22, axis=1):
+        linked &= (some[left, None] != some[right]).all(axis=2)
     rows, columns = np.nonzero(np.triu(linked, 1) if low == high else linked)
     one, other = left[rows], right[columns]
     return np.stack([node[one], node[other], copies[one], copies[other]])

@@ -27,6 +27,10 @@ def share(part: Column, whole: Column) -> Column:
     return part / F.greatest(whole, F.lit(1))
 
 
+def record(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once for ``body``, which may use it many times or inside a loop."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -11,7 +11,7 @@ lying outside the article.
 """
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.arrays import bounds_of, sums
-from tillworks.llm.html_blocks import Block, parse_blocks
+from tillworks.llm.html_blocks import Block, Element, parse_blocks
 from tillworks.llm.rows import chunks, map_rows
 from tillworks.llm.suffix_array import covered, pages_sharing
 from tillworks.operators.skew import lookup
@@ -154,9 +154,8 @@ def _template_slots(pages: Sequence[list[Block]], coverage: dict[Block, Coverage
         pages_with.update({block.element.slot for block in page})
         for block in page:
             by_slot.setdefault(block.element.slot, []).append(block)
-    return {
-        slot for slot, blocks in by_slot.items() if pages_with[slot] > 1 and _repeated_share(blocks, coverage) >= COVERED
-    }
+    shared = (slot for slot in by_slot if pages_with[slot] > 1)
+    return {slot for slot in shared if _repeated_share(by_slot[slot], coverage) >= COVERED}
 
 
 def _article(blocks: list[Block], body: list[Block]) -> list[Block]:
@@ -164,11 +163,9 @@ def _article(blocks: list[Block], body: list[Block]) -> list[Block]:
     if not body:
         return []
     box = body[0].element.box
-    inside = [
-        place
-        for place, block in enumerate(blocks)
-        if (block.element.article is box.article if box.article else block.element.box.slot == box.slot)
-    ]
+    marked = box.article if box.article and box.article.tag != "main" else None
+    encloses = _enclosure_test(lambda element: element is marked or not marked and element.slot == box.slot)
+    inside = [place for place, b in enumerate(blocks) if encloses(b.element) or b.element.box is box.article]
     if not inside:
         return []
     first, last = inside[0], inside[-1]
@@ -180,6 +177,22 @@ def _article(blocks: list[Block], body: list[Block]) -> list[Block]:
     return [block for block in blocks[first : last + 1] if not _is_link_list(block, box.slot)]
 
 
+def _enclosure_test(is_wanted: Callable[[Element], bool]) -> Callable[[Element], bool]:
+    """Whether an element is, or lies in, a wanted one. No path is walked twice, however deep the page."""
+    known = {None: False}
+
+    def test(element: Element) -> bool:
+        path = []
+        while element not in known:
+            path.append(element)
+            element = element.parent
+        for element in reversed(path):
+            known[element] = known[element.parent] or is_wanted(element)
+        return known[element]
+
+    return test
+
+
 def _is_link_list(block: Block, body_slot: int) -> bool:
     element = block.element
     return block.linked > 0.6 and element.tag != "h1" and (element.box.slot != body_slot or element.tag == "li")

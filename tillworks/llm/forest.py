@@ -37,7 +37,11 @@ class Forest(NamedTuple):
 
 
 def fit_forest(
-    features: Mapping[str, np.ndarray], positive: np.ndarray, trees: int = TREES, max_depth: int = MAX_DEPTH, seed: int = 0
+    features: Mapping[str, np.ndarray],
+    positive: np.ndarray,
+    trees: int = TREES,
+    max_depth: int = MAX_DEPTH,
+    seed: int = 0,
 ) -> Forest:
     """Grow each tree on a bootstrap sample, trying a random few features at every node."""
     if not 0 < positive.sum() < len(positive):

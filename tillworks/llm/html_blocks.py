@@ -13,6 +13,7 @@ TEXT_TAGS = frozenset(
 BOX_TAGS = frozenset(
     "article aside body center details dialog div fieldset footer form header main menu nav section td".split()
 )
+BLOCK_TAGS = TEXT_TAGS | BOX_TAGS
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # The open elements that a new one ends without an end tag.
 IMPLIED_ENDS = {
@@ -32,6 +33,7 @@ FURNITURE_WORDS = frozenset(
     "pagination popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe "
     "toolbar".split()
 )
+ARTICLE_WORDS = frozenset("article entry post story".split())
 
 MARKUP = re.compile(
     r"""<(?:
@@ -97,7 +99,7 @@ class _Parser:
         self.blocks, self.pieces, self.linked, self.after_break = [], [], 0, False
 
     def add_text(self, text: str) -> None:
-        if self.top.furniture and self.top.tag not in TEXT_TAGS and self.top.tag not in BOX_TAGS:
+        if self.top.furniture and self.top.tag not in BLOCK_TAGS:
             return
         self.pieces.append(text := unescape(text))
         self.linked += len(text.strip()) if self.depths["a"] else 0
@@ -110,7 +112,7 @@ class _Parser:
             if self.after_break:
                 self._end_block()
             self.after_break = True
-        is_block = tag in TEXT_TAGS or tag in BOX_TAGS
+        is_block = tag in BLOCK_TAGS
         if is_block:
             self._end_block()
             self.close("p")
@@ -123,7 +125,7 @@ class _Parser:
             self._push(tag, name, furniture, main, is_block)
 
     def close(self, tag: str) -> None:
-        if tag in TEXT_TAGS or tag in BOX_TAGS:
+        if tag in BLOCK_TAGS:
             self._end_block()
         while self.depths[tag]:
             ended, self.top = self.top, self.top.parent
@@ -139,14 +141,14 @@ class _Parser:
 
     def _push(self, tag: str, name: str, furniture: bool, main: bool, is_block: bool) -> None:
         parent = self.top
-        if tag == "header" and parent.article:
+        if tag == "header" and (parent.article or not ARTICLE_WORDS.isdisjoint(name.split())):
             furniture = False
         elif tag == "article" and self.depths["article"]:
             # By the standard, an article inside another is a comment on it.
             furniture = True
         element = Element(tag, parent, hash((parent.slot, tag, name)), furniture, parent.box, parent.article)
         if not is_block:
-            element.furniture = furniture or parent.furniture and parent.tag not in TEXT_TAGS | BOX_TAGS
+            element.furniture = furniture or parent.furniture and parent.tag not in BLOCK_TAGS
         if tag in BOX_TAGS:
             element.box = element
         if main:

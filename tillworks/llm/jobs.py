@@ -3,7 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.llm import embedding_dedup, extraction, mixing, packing, quality, secret_scan, simhash, token_counts, toxicity, warc
+from tillworks.llm import (
+    embedding_dedup,
+    extraction,
+    mixing,
+    packing,
+    quality,
+    secret_scan,
+    simhash,
+    token_counts,
+    toxicity,
+    warc,
+)
 from tillworks.llm.secret_examples import starter_model
 from tillworks.llm.tables import read_corpus_table
 from tillworks.llm.vocabularies import BYTE_LEVEL_BPE, SENTENCE_PIECES, vocabulary_file

@@ -126,7 +126,7 @@ def _schedule(sources: DataFrame, total_blocks: int) -> DataFrame:
     exactly as many slots as it has blocks. Points beyond the last interval are skipped.
     """
     bits = max(total_blocks - 1, 1).bit_length()
-    points = sources.sparkSession.range(1 << bits).select(F.col("id").alias("slot"), van_der_corput("id", bits).alias("point"))
+    points = sources.sparkSession.range(1 << bits).toDF("slot").withColumn("point", van_der_corput("slot", bits))
     cells = sources.where("blocks > 0").selectExpr(
         "rank", "low", "blocks", f"explode(sequence(low >> {CELL_BITS}, (low + blocks - 1) >> {CELL_BITS})) AS cell"
     )

@@ -18,7 +18,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillworks.llm.arrays import SLICE_BYTES, as_binaries, blocks, bounds_of, flat_bytes, owners, ranges, sums, text_slices
+from tillworks.llm.arrays import (
+    SLICE_BYTES,
+    as_binaries,
+    blocks,
+    bounds_of,
+    flat_bytes,
+    owners,
+    ranges,
+    sums,
+    text_slices,
+)
 from tillworks.llm.encoding import encoder_for
 from tillworks.llm.hilbert import hilbert_keys
 from tillworks.llm.tables import ids_and_texts

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.decision_list import Rule, first_match, learn_rules
-from tillworks.llm.expressions import WORD, count_matches, evaluated_once, let, share, text_or_empty, words_of
+from tillworks.llm.expressions import WORD, count_matches, evaluated_once, let, record, share, text_or_empty, words_of
 from tillworks.llm.tables import labelled_texts
 
 MIN_WORDS = 10
@@ -77,18 +77,17 @@ def text_statistics() -> Column:
 
 
 def _features(counts: Column) -> Column:
-    features = {
-        "symbols_per_word": share(counts.n_symbols, counts.n_words),
-        "repeated_word_share": share(counts.n_repeat_words, counts.n_words),
-        "capital_share": share(counts.n_capitals, counts.word_chars),
-        "duplicate_line_share": share(counts.n_dup_lines, counts.n_lines),
-        "digit_share": share(counts.n_digits, counts.word_chars),
-        "mean_word_length": share(counts.word_chars, counts.n_words),
-        "stops_per_word": share(counts.n_stops, counts.n_words),
-        "words_per_line": share(counts.n_words, counts.n_lines),
-        "n_words": counts.n_words,
-    }
-    return F.struct(*(value.alias(name) for name, value in features.items()))
+    return record(
+        symbols_per_word=share(counts.n_symbols, counts.n_words),
+        repeated_word_share=share(counts.n_repeat_words, counts.n_words),
+        capital_share=share(counts.n_capitals, counts.word_chars),
+        duplicate_line_share=share(counts.n_dup_lines, counts.n_lines),
+        digit_share=share(counts.n_digits, counts.word_chars),
+        mean_word_length=share(counts.word_chars, counts.n_words),
+        stops_per_word=share(counts.n_stops, counts.n_words),
+        words_per_line=share(counts.n_words, counts.n_lines),
+        n_words=counts.n_words,
+    )
 
 
 def _verdicts(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -115,7 +114,7 @@ def _repeated_words(words: Column) -> Column:
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
     def measure(windows: Column) -> Column:
-        ranked = F.sort_array(F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start"))))
+        ranked = F.sort_array(F.transform(windows, lambda window, start: record(window=window, start=start)))
         any_repeat = F.size(F.array_distinct(windows)) < F.size(windows)
         return F.when(any_repeat, let(let(ranked, starts_of_repeats), words_covered)).otherwise(0)
 

@@ -104,9 +104,10 @@ def starter_findings(spark: SparkSession, dictionary: Sequence[str], count: int
             "remarked": F.pmod(draw("remark"), 12) == 0,
         }
     )
+    lead = pick_of_kind("lead", {name: strings(each) for name, each in LEADS.items()})
     return parts.select(
         pick_of_kind("shape", {name: F.array(*map(F.expr, sql)) for name, sql in SHAPES.items()}).alias("value"),
-        F.concat_ws(" ", "w0", pick_of_kind("lead", {name: strings(each) for name, each in LEADS.items()})).alias("before"),
+        F.concat_ws(" ", "w0", lead).alias("before"),
         F.expr("concat_ws(' ', '', IF(remarked, '(example)', w5), w6) AS after"),
         pick_of_kind("place", {name: strings(each) for name, each in PATHS.items()}).alias("path"),
         F.expr(IS_SECRET).alias("secret"),

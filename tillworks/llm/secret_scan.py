@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.expressions import count_matches, evaluated_once, let, share, text_or_empty
+from tillworks.llm.expressions import count_matches, evaluated_once, let, record, share, text_or_empty
 from tillworks.llm.forest import Forest, fit_forest
 from tillworks.llm.tables import bounded_sample
 
@@ -83,15 +83,11 @@ def scan_for_secrets(
     Other input columns are ignored.
     """
 
+    def span(found: Column, end: Column) -> Column:
+        return record(start=end - F.length(found.value), length=F.length(found.value), score=found.score)
+
     def spans(ends: Column) -> Column:
-        each = F.zip_with(
-            "findings",
-            ends,
-            lambda found, end: F.struct(
-                (end - F.length(found.value)).alias("start"), F.length(found.value).alias("length"), found.score.alias("score")
-            ),
-        )
-        return F.filter(each, lambda span: span.score >= threshold)
+        return F.filter(F.zip_with("findings", ends, span), lambda each: each.score >= threshold)
 
     ends = _running_sums(F.transform("findings", lambda found: F.length(found.gap) + F.length(found.value)))
     return _scan(docs, model, path_column, threshold).select(
@@ -117,22 +113,22 @@ def _scan(docs: DataFrame, model: SecretModel, path_column: str, threshold: floa
 
     def describe(values: Column, gaps: Column) -> Column:
         def features(value: Column, place: Column) -> Column:
-            around = {"before": F.right(gaps[place], F.lit(CONTEXT_CHARS)), "after": F.left(gaps[place + 1], F.lit(CONTEXT_CHARS))}
-            finding = F.struct(value.alias("value"), path.alias("path"), *(part.alias(name) for name, part in around.items()))
+            before, after = F.right(gaps[place], F.lit(CONTEXT_CHARS)), F.left(gaps[place + 1], F.lit(CONTEXT_CHARS))
+            finding = record(value=value, before=before, after=after, path=path)
             return let(finding, lambda found: _features(found, model.dictionary))
 
-        return F.struct(values.alias("values"), gaps.alias("gaps"), F.transform(values, features).alias("features"))
+        return record(values=values, gaps=gaps, features=F.transform(values, features))
 
     def cut(values: Column) -> Column:
         gaps = F.when(F.size(values) > 0, F.split(text, CANDIDATE)).otherwise(F.array(text))
         return let(gaps, lambda between: describe(values, between))
 
     described = evaluated_once(docs, let(F.regexp_extract_all(text, F.lit(CANDIDATE), 0), cut))
+    finding = f"struct(value.gaps[i] AS gap, value.values[i] AS value, {model.forest.sql('f')} AS score)"
     scored = described.selectExpr(
         "row",
         "element_at(value.gaps, -1) AS rest",
-        "explode_outer(array(transform(value.features, (f, place) -> "
-        f"struct(value.gaps[place] AS gap, value.values[place] AS value, {model.forest.sql('f')} AS score)))) AS findings",
+        f"explode_outer(array(transform(value.features, (f, i) -> {finding}))) AS findings",
     )
     parts = F.transform(
         "findings", lambda found: F.concat(found.gap, F.when(found.score >= threshold, REDACTED).otherwise(found.value))
@@ -183,4 +179,7 @@ def _running_sums(values: Column) -> Column:
         reach = F.pow(2, power).cast("int")
         return F.transform(sums, lambda own, place: own + F.coalesce(F.get(sums, place - reach), F.lit(0)))
 
-    return let(values, lambda own: F.aggregate(F.sequence(F.lit(0), F.log2(F.size(own) + 1).cast("int")), own, add_earlier))
+    def scan(own: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(own) + 1).cast("int")), own, add_earlier)
+
+    return let(values, scan)

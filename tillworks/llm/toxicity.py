@@ -19,7 +19,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.arrays import Fragments, bounds_of, byte_class, cut_texts, in_class, owners, ranges, run_bounds, sums, text_slices
+from tillworks.llm.arrays import (
+    Fragments,
+    bounds_of,
+    byte_class,
+    cut_texts,
+    in_class,
+    owners,
+    ranges,
+    run_bounds,
+    sums,
+    text_slices,
+)
 from tillworks.llm.noisy_or import Bags, NoisyOr, fit_noisy_or, probability
 from tillworks.llm.tables import ids_and_texts, labelled_texts
 from tillworks.scratch import materialize_measuring
@@ -114,7 +125,9 @@ def _possible_cues(words: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return np.concatenate(sources), pa.concat_arrays(cues)
 
 
-def _occurrences(words: Fragments, sources: np.ndarray, cues: np.ndarray, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _occurrences(
+    words: Fragments, sources: np.ndarray, cues: np.ndarray, unit: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of a unit of text and a cue in it, given each word's ``unit``, sorted."""
     counts = np.bincount(sources, minlength=len(words.distinct))
     places = np.flatnonzero((counts > 0)[words.codes])
@@ -131,8 +144,9 @@ def _count_cues(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cues = cues.dictionary_encode()
         doc, cue = _occurrences(words, sources, cues.indices.to_numpy(), owners(words.bounds))
         toxic = batch["label"].to_numpy(zero_copy_only=False)[doc]
-        count = partial(np.bincount, minlength=len(cues.dictionary))
-        yield pa.record_batch({"cue": cues.dictionary.cast(pa.string()), "toxic": count(cue[toxic]), "seen": count(cue)})
+        names = cues.dictionary.cast(pa.string())
+        count = partial(np.bincount, minlength=len(names))
+        yield pa.record_batch({"cue": names, "toxic": count(cue[toxic]), "seen": count(cue)})
 
 
 def _sentences(words: Fragments, cues: list[str]) -> tuple[Bags, np.ndarray, np.ndarray]:

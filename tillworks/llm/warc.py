@@ -15,7 +15,6 @@ from functools import partial
 from itertools import chain, count
 from urllib.parse import quote
 
-import pyarrow as pa
 import zstandard
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
