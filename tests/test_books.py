@@ -299,8 +299,8 @@ def test_a_copy_is_looked_up_only_in_recent_replies_and_a_straggler_settles_once
     for first in (10, 20, 30):
         post_messages(books, batch([message(offset, "USD", []) for offset in range(first, first + 5)]), rates)
     read = books.read
-    too_old = "IF(seq <= 10, raise_error('read an old reply'), msg_offset)"
-    books.read = lambda table: read(table).withColumn("msg_offset", F.expr(too_old)) if table is REPLIES else read(table)
+    trap = read(REPLIES).withColumn("msg_offset", F.expr("IF(seq <= 10, raise_error('an old reply'), msg_offset)"))
+    books.read = lambda table: trap if table is REPLIES else read(table)
     post_messages(books, batch([message(offset, "USD", []) for offset in (27, 31)]), rates)
     books.read = read
     post_messages(books, batch([message(offset, "USD", []) for offset in (5, 10, 27)]), rates)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from tillworks.operators.grouping import summarize
 from tillworks.operators.kernels import union_find
+from tillworks.operators.skew import lookup
 from tillworks.scratch import materialize, materialize_measuring
 
 EDGES_PER_TASK = 250_000
@@ -24,15 +25,13 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
             summarize(ends, ["node"], merged=f"min_by(near, xxhash64(near, {len(merges)}))")
         )
         merges.append(merge)
-        edges, size = _distinct_edges(
-            edges.join(merge.toDF("one", "new_one"), "one")
-            .join(merge.toDF("other", "new_other"), "other")
-            .selectExpr("new_one AS one", "new_other AS other")
-        )
+        half_moved = materialize(lookup(edges, merge.toDF("one", "new_one"), "one", "other"))
+        moved = lookup(half_moved, merge.toDF("other", "new_other"), "other", "one")
+        edges, size = _distinct_edges(moved.selectExpr("new_one AS one", "new_other AS other"))
     labels = materialize(edges.coalesce(1).mapInArrow(union_find, "node bigint, component bigint"))
     for merge in reversed(merges):
         labels = materialize(
-            merge.join(labels.toDF("merged", "component"), "merged", "left").selectExpr(
+            lookup(merge, labels.toDF("merged", "component"), "merged", "node", "left").selectExpr(
                 "node", "coalesce(component, merged) AS component"
             )
         )

@@ -43,7 +43,8 @@ def publish(orders: DataFrame, topic_dir: str, partitions: int = PARTITIONS) ->
     )
     numbered = preceding(keyed, ["msg_partition"], ["seq"], blocks_of("seq"), msg_offset=(F.sum, "1L"))
     first = f"array({', '.join(f'{sizes.get(partition, 0)}L' for partition in range(partitions))})[msg_partition]"
-    numbered.withColumn("msg_offset", F.expr(f"{first} + coalesce(msg_offset, 0)")).write.parquet(f"{topic.path}/{draft}")
+    offset = F.expr(f"{first} + coalesce(msg_offset, 0)")
+    numbered.withColumn("msg_offset", offset).write.parquet(f"{topic.path}/{draft}")
     if not messages(f"{topic.path}/{draft}").isEmpty():
         # Of two runs that started from the same topic, only one can take this name.
         topic.rename(draft, f"from-{sum(sizes.values()):015d}")
