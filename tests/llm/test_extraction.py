@@ -96,5 +96,15 @@ def test_a_large_host_is_sharded_and_odd_pages_are_kept(sliced_spark):
     assert Counter(row[:3] for row in found.collect()) == Counter((id_, url, expected[id_]) for id_, url, _ in rows)
 
 
+def test_rare_boilerplate_is_found_across_shards(spark):
+    wanted = {id_: article(id_) for id_ in range(200)}
+    rows = []
+    for id_, (title, *body) in wanted.items():
+        notice = f"<div class=rare>{prose(id_ // 2, 12)}</div>" if id_ < 10 else ""
+        rows.append((id_, "//example.com", f"<article><h1>{title}</h1>{notice}<p>{'<p>'.join(body)}</article>"))
+    found = extract_main_text(table(spark, "pages", rows), shard_bytes=10_000).collect()
+    assert {row.page_id: row.text for row in found} == {id_: "\n\n".join(blocks) for id_, blocks in wanted.items()}
+
+
 def test_an_empty_table_has_no_texts(spark):
     assert extract_main_text(table(spark, "pages", [])).collect() == []

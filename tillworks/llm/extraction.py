@@ -10,8 +10,8 @@ always filled with repeats. What never repeats, such as reader comments, is told
 lying outside the article.
 """
 
-from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator, Sequence, Set
 from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
@@ -20,6 +20,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +39,12 @@ COVERED = 0.8
 # A repeat is widespread if it is on this share of the pages, and on this many.
 WIDESPREAD_SHARE = 2 / 3
 WIDESPREAD_PAGES = 5
+# In the search for the article: what a word counts if it is a link, repeated, or marked as main content.
+LINKED_WEIGHT = 0.01
+REPEATED_WEIGHT = 0.2
+MARKED_WEIGHT = 8
+# A block with more than this share of its text in links is part of a menu.
+MENU_LINKS = 0.6
 HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 
 
@@ -53,7 +60,8 @@ def extract_main_text(pages: DataFrame, min_tokens: int = MIN_TOKENS, shard_byte
 
     Blocks keep their page order and are joined by an empty line. A repeat has at least ``min_tokens``
     tokens, or is a whole block. A large host is dealt by hash into shards of about ``shard_bytes``,
-    each with enough pages to show the template, so no host meets in one task.
+    each with enough pages to show the template, so no host meets in one task. A count over the whole
+    host adds the blocks that recur only from shard to shard.
 
     A null or textless page gives an empty text. Pages without a host are compared with each other.
     Every input row gives one row, also a repeated one, and copies of an article all keep it. Pages are
@@ -64,22 +72,31 @@ def extract_main_text(pages: DataFrame, min_tokens: int = MIN_TOKENS, shard_byte
     ).withColumn("host", F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), HOST, 1)))
     shards = f"least(ceil(sum(octet_length(html) + 64) / {shard_bytes}), count(1) div {MIN_SHARD_PAGES})"
     large = materialize(hosted.groupBy("host").agg(F.expr(shards).alias("shards")).where("shards > 1"))
+    sharded = lookup(hosted, large, "host", "page_id", "left").withColumn(
+        "shard", F.expr("xxhash64(host, pmod(xxhash64(page_id, url), coalesce(shards, 1)))")
+    )
     dealt = (
-        lookup(hosted, large, "host", "page_id", "left")
-        .selectExpr("* EXCEPT (shards)", "pmod(xxhash64(page_id, url), coalesce(shards, 1)) AS shard")
-        .repartition("host", "shard")
-        .sortWithinPartitions("host", "shard", "page_id", "url")
+        sharded.drop("shards")
+        .unionByName(_repeats_between_shards(sharded.where("shards > 1")), allowMissingColumns=True)
+        .repartition("shard")
+        .sortWithinPartitions("shard", "host", "page_id", "url")
     )
     extract = partial(_extract_shards, min_tokens=min_tokens, limit=16 * shard_bytes)
     return map_rows(dealt, extract, "page_id bigint, url string, text string, repeated_words bigint")
 
 
-def articles(pages: Sequence[list[Block]], min_tokens: int = MIN_TOKENS) -> Iterator[tuple[str, int]]:
-    """For pages of one host: each one's main text, and the words of the covered blocks that it lost."""
+def articles(
+    pages: Sequence[list[Block]], min_tokens: int = MIN_TOKENS, elsewhere: Set[Block] = frozenset()
+) -> Iterator[tuple[str, int]]:
+    """For pages of one host: each one's main text, and the words of the covered blocks that it lost.
+
+    ``elsewhere`` holds the blocks that are known to recur on other pages of the host than these.
+    """
     coverage = _coverage(pages, min_tokens)
+    coverage |= {block: coverage[block]._replace(repeated=1.0) for block in elsewhere}
     bodies = _bodies(pages, coverage)
     originals = [page for page, body in zip(pages, bodies) if _is_original(body, coverage)]
-    template = _template_slots(originals, coverage)
+    template = _template_slots(originals, coverage, elsewhere)
     # Where most pages are copies of one article, being on most pages says nothing.
     diverse = 2 * len(originals) >= len(pages)
 
@@ -93,12 +110,35 @@ def articles(pages: Sequence[list[Block]], min_tokens: int = MIN_TOKENS) -> Iter
         yield "\n\n".join(block.text for block in kept), lost
 
 
+def _repeats_between_shards(pages: DataFrame) -> DataFrame:
+    """For each ``shard``, the ``block`` keys that it has in common with another. Only keys are shuffled."""
+
+    def list_blocks(rows: Iterator[dict]) -> Iterator[tuple]:
+        for row in rows:
+            yield from {(_key(row["host"], block), row["shard"]) for block in parse_blocks(row["html"])}
+
+    listed = map_rows(pages.select("host", "shard", "html"), list_blocks, "block bigint, shard bigint")
+    # However many pages have a block, it has only one entry for each shard.
+    sightings = listed.groupBy("block").agg(F.collect_set("shard").alias("shards"))
+    return sightings.where("size(shards) > 1").selectExpr("block", "explode(shards) AS shard")
+
+
+def _key(host: str, block: Block) -> int:
+    return xxhash.xxh64_intdigest(f"{host} {block.text}".encode(), block.element.slot) - 2**63
+
+
 def _extract_shards(rows: Iterator[dict], min_tokens: int, limit: int) -> Iterator[tuple]:
-    for _, shard in groupby(rows, itemgetter("host", "shard")):
+    """A shard begins with its shared block keys, which have no host."""
+    shared = set()
+    for (_, host), group in groupby(rows, itemgetter("shard", "host")):
+        if host is None:
+            shared = {row["block"] for row in group}
+            continue
         # Only huge pages, or very many repeats of one row, can fill more than one chunk.
-        for pages in chunks(shard, lambda page: len(page["html"]) + 64, limit):
-            found = articles([parse_blocks(page["html"]) for page in pages], min_tokens)
-            for page, (text, lost) in zip(pages, found):
+        for pages in chunks(group, lambda page: len(page["html"]) + 64, limit):
+            parsed = [parse_blocks(page["html"]) for page in pages]
+            elsewhere = {block for block in chain.from_iterable(parsed) if _key(host, block) in shared}
+            for page, (text, lost) in zip(pages, articles(parsed, min_tokens, elsewhere)):
                 yield page["page_id"], page["url"], text, lost
 
 
@@ -139,21 +179,26 @@ def _bodies(pages: Sequence[list[Block]], coverage: dict[Block, Coverage]) -> li
         weights = Counter()
         for block in page:
             if not block.element.furniture:
-                unique = block.words * (1.01 - min(block.linked, 1)) * (1.25 - coverage[block].repeated)
-                weights[block.element.box] += unique * (8 if block.element.article else 1)
+                weights[block.element.box] += _weight(block, coverage[block])
         weighed.append(weights)
         typical.update({box.slot: weight / len(pages) for box, weight in reversed(weights.most_common())})
     best = [max(weights, key=lambda box: weights[box] + typical[box.slot], default=None) for weights in weighed]
     return [[b for b in page if b.element.box is box and not b.element.furniture] for page, box in zip(pages, best)]
 
 
-def _template_slots(pages: Sequence[list[Block]], coverage: dict[Block, Coverage]) -> set[int]:
+def _weight(block: Block, coverage: Coverage) -> float:
+    unlinked = 1 - min(block.linked, 1) * (1 - LINKED_WEIGHT)
+    unique = 1 - coverage.repeated * (1 - REPEATED_WEIGHT)
+    return block.words * unlinked * unique * (MARKED_WEIGHT if block.element.article else 1)
+
+
+def _template_slots(pages: Sequence[list[Block]], coverage: dict[Block, Coverage], elsewhere: Set[Block]) -> set[int]:
     """The places in the markup that several pages have, and fill almost only with repeats."""
-    by_slot, pages_with = {}, Counter()
+    by_slot, pages_with = defaultdict(list), Counter({block.element.slot for block in elsewhere})
     for page in pages:
         pages_with.update({block.element.slot for block in page})
         for block in page:
-            by_slot.setdefault(block.element.slot, []).append(block)
+            by_slot[block.element.slot].append(block)
     shared = (slot for slot in by_slot if pages_with[slot] > 1)
     return {slot for slot in shared if _repeated_share(by_slot[slot], coverage) >= COVERED}
 
@@ -195,4 +240,4 @@ def _enclosure_test(is_wanted: Callable[[Element], bool]) -> Callable[[Element],
 
 def _is_link_list(block: Block, body_slot: int) -> bool:
     element = block.element
-    return block.linked > 0.6 and element.tag != "h1" and (element.box.slot != body_slot or element.tag == "li")
+    return block.linked > MENU_LINKS and element.tag != "h1" and (element.box.slot != body_slot or element.tag == "li")

@@ -5,6 +5,8 @@ from collections import Counter
 from dataclasses import dataclass
 from html import unescape
 
+import xxhash
+
 # Elements that hold running text, and elements that group it. Both begin and end a block.
 TEXT_TAGS = frozenset(
     "address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr li ol p pre summary "
@@ -146,7 +148,8 @@ class _Parser:
         elif tag == "article" and self.depths["article"]:
             # By the standard, an article inside another is a comment on it.
             furniture = True
-        element = Element(tag, parent, hash((parent.slot, tag, name)), furniture, parent.box, parent.article)
+        slot = xxhash.xxh64_intdigest(f"{tag} {name}".encode(), parent.slot)
+        element = Element(tag, parent, slot, furniture, parent.box, parent.article)
         if not is_block:
             element.furniture = furniture or parent.furniture and parent.tag not in BLOCK_TAGS
         if tag in BOX_TAGS:
