@@ -40,7 +40,7 @@ def test_counts_match_a_search_of_each_word_on_its_own(spark, scores, model):
         words = [best(word) for word in re.findall(" [^ ]*", f" {text}" if text else "")]
         return id_, len(words), sum(count for _, count in words), round(sum(score for score, _ in words), 2)
 
-    corpus = [*((id_, prose(id_, 80)) for id_ in range(20)), (50, "unbroken" * 400), *odd_documents()]
+    corpus = [*((id_, prose(id_, 80)) for id_ in range(20)), (50, "unbroken" * 4000), *odd_documents()]
     found = count_tokens(with_clashing_columns(documents(spark, corpus)), model).collect()
     assert Counter((*row[:3], round(row[3], 2)) for row in found) == Counter(by_hand(*row) for row in corpus)
 
@@ -52,11 +52,12 @@ def test_counts_match_an_independent_unigram_tokenizer(scores, model):
     assert counts.tolist() == [len(other.tokenize(word)) for word in words]
 
 
-def test_the_likeliest_path_beats_the_longest_match():
+@pytest.mark.parametrize("copies", [1, 5])
+def test_the_likeliest_path_beats_the_longest_match(copies):
     model = UnigramModel({"a": -1, "ab": -1, "bcd": -1, "c": -5, "d": -5})
-    counts, scores = segment(pa.array(["abcd", "ab", "abc", "é"]), model)
-    assert counts.tolist() == [2, 1, 2, 2]
-    assert scores.tolist() == [-2, -1, -6, -30]
+    counts, scores = segment(pa.array(["abcd", "ab", "abc", "é"] * copies), model)
+    assert counts.tolist() == [2, 1, 2, 2] * copies
+    assert scores.tolist() == [-2, -1, -6, -30] * copies
 
 
 def test_an_empty_table_has_no_counts(spark, model):

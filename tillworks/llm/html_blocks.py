@@ -48,7 +48,7 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 # A class such as "has-sidebar" or "tag-social" describes the page, not the element.
-DESCRIPTIVE_NAME = re.compile(r"\S*?(?<![^\s_-])(?:has|with|no|is|tag|category)[_-]\S*")
+DESCRIPTIVE_NAME = re.compile(r"(?<!\S)\S*?(?<![^\s_-])(?:has|with|no|is|tag|category)[_-]\S*")
 
 
 @dataclass(slots=True, eq=False)
@@ -123,7 +123,7 @@ class _Parser:
         if tag in VOID_TAGS or not is_block and tag != "a" and attributes.endswith("/"):
             return
         name, furniture, main = _describe(tag, attributes)
-        if is_block or furniture or tag == "a":
+        if is_block or furniture or tag == "a" and "href" in attributes.lower():
             self._push(tag, name, furniture, main, is_block)
 
     def close(self, tag: str) -> None:

@@ -21,6 +21,8 @@ from tillworks.llm.tables import ids_and_texts
 WORD_START = "\N{LOWER ONE EIGHTH BLOCK}"
 # A byte that stands in for an unknown character scores this much below the rarest piece.
 FALLBACK_PENALTY = 10.0
+# With this few pre-tokens left in a level, following each alone is faster than array operations.
+THIN_LEVEL = 8
 
 
 class UnigramModel:
@@ -33,7 +35,8 @@ class UnigramModel:
         prefixes = {piece[:length] for piece in pieces for length in range(len(piece) + 1)}
         # In this order the edges are sorted too, and edge i leads to state i + 1.
         states = {prefix: n for n, prefix in enumerate(sorted(prefixes, key=lambda p: (len(p), p)))}
-        self.edges = np.array([states[prefix[:-1]] << 8 | prefix[-1] for prefix in states if prefix])
+        self.successor = {states[prefix[:-1]] << 8 | prefix[-1]: state for prefix, state in states.items() if prefix}
+        self.edges = np.array(list(self.successor))
         self.scores = np.array([pieces.get(prefix, -np.inf) for prefix in states])
 
     def step(self, states: np.ndarray, byte: np.ndarray) -> np.ndarray:
@@ -42,6 +45,15 @@ class UnigramModel:
         found = np.minimum(np.searchsorted(self.edges, wanted), len(self.edges) - 1)
         return np.where(self.edges[found] == wanted, found + 1, 0)
 
+    def finish(self, row: Iterable[tuple[int, int, float]], tail: bytes) -> tuple[int, float]:
+        """Carry one node's row of `segment` along the rest of a pre-token, to its count and score."""
+        successor, piece_score = self.successor, self.scores.tolist()
+        for byte in tail:
+            row = [(state, count, score) for walk, count, score in row if (state := successor.get(walk << 8 | byte))]
+            state, count, score = max(row, key=lambda option: option[2] + piece_score[option[0]])
+            row.insert(0, (0, count + 1, score + piece_score[state]))
+        return row[0][1:]
+
 
 def read_piece_scores(path: str | Path) -> dict[str, float]:
     """The pieces of a SentencePiece file, with log probabilities.
@@ -88,7 +100,8 @@ def segment(pretokens: pa.Array, model: UnigramModel) -> tuple[np.ndarray, np.nd
     terminal_counts, terminal_scores = np.zeros(len(lengths), np.int64), np.zeros(len(lengths))
     growing, node = np.arange(len(lengths)), np.zeros(len(lengths), np.int64)
     walks, counts, scores = np.zeros((1, 1), np.int64), np.zeros((1, 1), np.int64), np.zeros((1, 1))
-    for depth in range(lengths.max(initial=0)):
+    depth = 0
+    while len(growing) > THIN_LEVEL:
         edges, node = np.unique(node << 8 | data[bounds[growing] + depth], return_inverse=True)
         parent, level = edges >> 8, np.arange(len(edges))
         walks, counts, scores = walks[parent], counts[parent], scores[parent]
@@ -102,10 +115,15 @@ def segment(pretokens: pa.Array, model: UnigramModel) -> tuple[np.ndarray, np.nd
         counts = np.column_stack([counts[level, best] + 1, counts[:, :reach]])
         walks = np.column_stack([np.zeros_like(level), walks[:, :reach]])
 
-        ended = lengths[growing] == depth + 1
+        depth += 1
+        ended = lengths[growing] == depth
         terminal_counts[growing[ended]] = counts[node[ended], 0]
         terminal_scores[growing[ended]] = scores[node[ended], 0]
         growing, node = growing[~ended], node[~ended]
+    for pretoken, at in zip(growing, node):
+        row = zip(walks[at].tolist(), counts[at].tolist(), scores[at].tolist())
+        tail = data[bounds[pretoken] + depth : bounds[pretoken + 1]].tobytes()
+        terminal_counts[pretoken], terminal_scores[pretoken] = model.finish(row, tail)
     return terminal_counts, terminal_scores
 
 
