@@ -1,6 +1,7 @@
 import re
 from collections import Counter
 from functools import cache
+from itertools import batched
 
 import pyarrow as pa
 import pytest
@@ -45,11 +46,12 @@ def test_counts_match_a_search_of_each_word_on_its_own(spark, scores, model):
     assert Counter((*row[:3], round(row[3], 2)) for row in found) == Counter(by_hand(*row) for row in corpus)
 
 
-def test_counts_match_an_independent_unigram_tokenizer(scores, model):
+@pytest.mark.parametrize("at_once", [12, 10_000])
+def test_counts_match_an_independent_unigram_tokenizer(scores, model, at_once):
     words = sorted({f" {word}" for word in re.findall(r"\w+", prose(1, 3000) + " naïve Straße tokenization")})
     other = Unigram([("<unk>", 0.0), *scores.items()], 0, False)
-    counts, _ = segment(pa.array(words), model)
-    assert counts.tolist() == [len(other.tokenize(word)) for word in words]
+    counts = [count for some in batched(words, at_once) for count in segment(pa.array(some), model)[0]]
+    assert counts == [len(other.tokenize(word)) for word in words]
 
 
 @pytest.mark.parametrize("copies", [1, 5])

@@ -45,9 +45,9 @@ class UnigramModel:
         found = np.minimum(np.searchsorted(self.edges, wanted), len(self.edges) - 1)
         return np.where(self.edges[found] == wanted, found + 1, 0)
 
-    def finish(self, row: Iterable[tuple[int, int, float]], tail: bytes) -> tuple[int, float]:
-        """Carry one node's row of `segment` along the rest of a pre-token, to its count and score."""
-        successor, piece_score = self.successor, self.scores.tolist()
+    def finish(self, row: list[tuple[int, int, float]], tail: bytes) -> tuple[int, float]:
+        """Carry the live columns of a node of `segment` along the rest of a pre-token, to its count and score."""
+        successor, piece_score = self.successor, memoryview(self.scores)
         for byte in tail:
             row = [(state, count, score) for walk, count, score in row if (state := successor.get(walk << 8 | byte))]
             state, count, score = max(row, key=lambda option: option[2] + piece_score[option[0]])
@@ -121,7 +121,8 @@ def segment(pretokens: pa.Array, model: UnigramModel) -> tuple[np.ndarray, np.nd
         terminal_scores[growing[ended]] = scores[node[ended], 0]
         growing, node = growing[~ended], node[~ended]
     for pretoken, at in zip(growing, node):
-        row = zip(walks[at].tolist(), counts[at].tolist(), scores[at].tolist())
+        live = [0, *np.flatnonzero(walks[at])]
+        row = list(zip(*(column[at, live].tolist() for column in (walks, counts, scores))))
         tail = data[bounds[pretoken] + depth : bounds[pretoken + 1]].tobytes()
         terminal_counts[pretoken], terminal_scores[pretoken] = model.finish(row, tail)
     return terminal_counts, terminal_scores
