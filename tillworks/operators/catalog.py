@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.money import rate_code
 from tillworks.operators.grouping import summarize
 from tillworks.operators.running import preceding
+from tillworks.operators.skew import lookup
 
 
 def require_unique_ids(catalog: DataFrame) -> DataFrame:
@@ -112,7 +113,8 @@ def enrich_lines_live(lines: DataFrame, catalog: DataFrame, changes: DataFrame)
     ``changes`` are distinct and not yet part of ``catalog``. An unlisted commodity exists from its
     first change, with stock 0 and price 0.
     """
-    timeline = lines.unionByName(
+    entries = catalog.selectExpr("id", "price", "currency", "coalesce(inventory, 0) AS opening")
+    timeline = lookup(lines, entries, "id", "seq", "left").unionByName(
         as_edits(changes).withColumnRenamed("changed_ts", "service_ts"), allowMissingColumns=True
     )
     # Changes have no seq, so they sort before the lines of the same instant.
@@ -124,8 +126,7 @@ def enrich_lines_live(lines: DataFrame, catalog: DataFrame, changes: DataFrame)
         new_price=(F.max, "price_edit"),
         new_currency=(F.max, "currency_edit"),
     ).where("seq IS NOT NULL")
-    entries = catalog.selectExpr("id", "price", "currency", "coalesce(inventory, 0) AS opening")
-    return edited.join(entries, "id", "left").selectExpr(
+    return edited.selectExpr(
         *lines.columns,
         "coalesce(new_price.value, price, 0BD) AS price",
         "coalesce(new_currency.value, currency) AS currency",

@@ -44,7 +44,7 @@ def add_payments(totals: DataFrame, results: DataFrame) -> DataFrame:
     """Add accepted results to the ``accepted`` count and the ``total`` of their currency code."""
     payments = results.where("success = 1").selectExpr("initiator", "1L AS accepted", "paid AS total")
     return summarize(
-        totals.unionByName(payments, allowMissingColumns=True),
+        payments.unionByName(totals, allowMissingColumns=True),
         ["initiator"],
         opening="coalesce(max(opening), 0BD)",
         accepted="sum(accepted)",

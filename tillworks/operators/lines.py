@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from tillworks.functions.items import item_fault
 from tillworks.operators.grouping import summarize
+from tillworks.operators.skew import lookup
 
 
 def valid_orders(orders: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def enrich_lines(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     entries = catalog.selectExpr(
         "id", "coalesce(price, 0BD) AS price", "currency", "coalesce(inventory, 0) AS supply"
     )
-    return lines.join(entries, "id", "left")
+    return lookup(lines, entries, "id", "seq", "left")
 
 
 def unlisted_lines(lines: DataFrame, catalog: DataFrame) -> DataFrame:

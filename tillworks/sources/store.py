@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworks.operators.grouping import summarize
+from tillworks.operators.skew import fits_broadcast
 from tillworks.scratch import materialize, materialize_measuring, new_folder
 from tillworks.sources.files import Folder
 
@@ -56,6 +57,15 @@ class Table:
         """Combine rows into one for each key, by the ``merge`` aggregates."""
         return summarize(rows, self.key, **self.merge)
 
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """Lay rows out in sorted ranges, or in one file if they are known to be few."""
+        order = self.order_by or self.key
+        if fits_broadcast(rows):
+            rows = rows.coalesce(1)
+        elif order:
+            rows = rows.repartitionByRange(*order)
+        return rows.sortWithinPartitions(*order) if order else rows
+
     def current(self, stored: DataFrame) -> DataFrame:
         """What the rows that several commits have stored amount to."""
         columns = self.row_type.names
@@ -166,9 +176,7 @@ class Store:
         sizes = [part["bytes"] for part in parts]
         for first in range(len(parts) - COMPACT_AFTER + 1):
             if 2 * max(sizes[first:]) <= sum(sizes[first:]):
-                merged = self._read_parts(table, parts[first:])
-                if order := table.order_by or table.key:
-                    merged = merged.repartitionByRange(*order).sortWithinPartitions(*order)
+                merged = table.clustered(self._read_parts(table, parts[first:]))
                 return [*parts[:first], self.write_part(table, merged)]
         return parts
 

@@ -16,6 +16,9 @@ EVERY_3_SECONDS: Trigger = {"processingTime": "3 seconds"}
 WITHOUT_PAUSE: Trigger = {"processingTime": "0 seconds"}
 UNTIL_DRAINED: Trigger = {"availableNow": True}
 
+SMALL_BATCH_ROWS = 5_000
+SMALL_BATCH_SETTINGS = {"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.enabled": "false"}
+
 
 @contextmanager
 def fetched_once(batch: DataFrame) -> Iterator[None]:
@@ -27,6 +30,24 @@ def fetched_once(batch: DataFrame) -> Iterator[None]:
         batch.unpersist()
 
 
+@contextmanager
+def planned_for_its_size(batch: DataFrame) -> Iterator[None]:
+    """Run a counted small batch in one task for each step, and without planning again between steps.
+
+    A micro-batch has a session of its own, so these settings touch no other query, and no result.
+    """
+    conf = batch.sparkSession.conf
+    settings = SMALL_BATCH_SETTINGS if batch.count() <= SMALL_BATCH_ROWS else {}
+    before = {name: conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            conf.set(name, value)
+
+
 def for_each_batch(
     stream: DataFrame, store: Store, trigger: Trigger, handle: Callable[[DataFrame, int], None]
 ) -> StreamingQuery:
