@@ -73,16 +73,15 @@ def test_rows_lie_in_folders_by_day_and_a_batch_may_be_empty(spark, tmp_path):
     assert rows_of(store.read(DATED)) == [(date(2025, 3, 18), 1)]
 
 
-def test_the_list_of_folders_stays_short_however_large_the_batches(spark, tmp_path, monkeypatch):
-    def sized_part(self, table, rows):
-        return {"folder": "", "bytes": rows, "partition_by": []}
-
-    monkeypatch.setattr(Store, "write_part", sized_part)
-    monkeypatch.setattr(Store, "_read_parts", lambda self, table, parts: sum(part["bytes"] for part in parts))
-    store = Store(spark, str(tmp_path))
-    for _ in range(28_800):
-        store._parts[LOG.name] = store._add_part(LOG, 300 * 2**20)
-        assert len(store._parts[LOG.name]) < 100
+def test_folders_and_rewrites_stay_few_however_large_the_batches():
+    batches, batch_bytes, sizes, rewritten = 28_800, 300 * 2**20, [], 0
+    for _ in range(batches):
+        sizes.append(batch_bytes)
+        if count := store_module.newest_to_compact(sizes):
+            sizes[-count:] = [sum(sizes[-count:])]
+            rewritten += sizes[-1]
+        assert len(sizes) < 25
+    assert rewritten < 15 * batches * batch_bytes
 
 
 def test_many_dated_folders_are_one_scan(spark, tmp_path):

@@ -168,16 +168,10 @@ class Store:
         return {"folder": folder, "bytes": self.folder.size(folder), "partition_by": list(table.partition_by)}
 
     def _add_part(self, table: Table, rows: DataFrame) -> list[Part]:
-        """Compact only if every folder at least doubles.
-
-        So both the folders in use and the rewrites of a row grow with the logarithm of the table's size.
-        """
         parts = [*([] if table.snapshot else self._parts.get(table.name, [])), self.write_part(table, rows)]
-        sizes = [part["bytes"] for part in parts]
-        for first in range(len(parts) - COMPACT_AFTER + 1):
-            if 2 * max(sizes[first:]) <= sum(sizes[first:]):
-                merged = table.clustered(self._read_parts(table, parts[first:]))
-                return [*parts[:first], self.write_part(table, merged)]
+        if count := newest_to_compact([part["bytes"] for part in parts]):
+            merged = table.clustered(self._read_parts(table, parts[-count:]))
+            return [*parts[:-count], self.write_part(table, merged)]
         return parts
 
     def _read_parts(self, table: Table, parts: list[Part]) -> DataFrame:
@@ -209,5 +203,14 @@ class Store:
         return version
 
 
+def newest_to_compact(sizes: list[int]) -> int:
+    """How many of a table's newest folders to rewrite as one, which must at least double each of them.
+
+    So both the folders in use and the rewrites of a row grow with the logarithm of the table's size.
+    """
+    counts = range(len(sizes), COMPACT_AFTER - 1, -1)
+    return next((count for count in counts if 2 * max(sizes[-count:]) <= sum(sizes[-count:])), 0)
+
+
 def _commit_file(version: int) -> str:
     return f"_commits/{version:08d}.json"
