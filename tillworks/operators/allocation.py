@@ -27,9 +27,9 @@ from tillworks.operators.kernels import FAILED, OPEN, SWEEP_INPUT, SWEEP_OUTPUT,
 from tillworks.operators.skew import lookup
 from tillworks.scratch import checkpoint, materialize, materialize_measuring
 
-BLOCK_CLAIMS = 250_000
+BLOCK_CLAIMS = 1_000_000
 # Once every core has a block, blocks grow up to this factor before more of them are cut.
-BLOCK_GROWTH = 16
+BLOCK_GROWTH = 4
 # A pass that leaves more than this share of its claims undecided has stalled.
 STALLED = 0.8
 
