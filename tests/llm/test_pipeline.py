@@ -18,8 +18,9 @@ COPIES = {200: CLEAN[0], 201: CLEAN[1].upper(), 202: CLEAN[2].replace(" ", "  ")
 
 @pytest.fixture(scope="module")
 def outputs(spark, tmp_path_factory):
-    """What each stage returns, and the plan that gave it."""
-    folder = tmp_path_factory.mktemp("corpus")
+    """What each stage returns, and its plan where nothing is small enough to broadcast."""
+    folder, spark = tmp_path_factory.mktemp("corpus"), spark.newSession()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     labels = [(id_, int(id_ in CLEAN), 0) for id_ in [*CLEAN, *JUNK] if id_ % 4]
     table(spark, "labels", labels).write.parquet(f"{folder}/labels.parquet")
     texts = [*(CLEAN | JUNK | COPIES).items(), (300, f'{prose(300, 50)} token = "{LEAK}"'), *odd_documents()]
@@ -62,6 +63,11 @@ def test_built_in_stages_run_no_python(outputs, stage):
     assert not any(step in outputs[stage][1] for step in ("Python", "Pandas", "Arrow", "Cartesian", "NestedLoop"))
 
 
+@pytest.mark.parametrize("stage", ["simhash_near_dedup", "source_mixing"])
+def test_the_join_back_to_the_texts_reuses_their_shuffle(outputs, stage):
+    assert "hashpartitioning(cast(document" not in outputs[stage][1]
+
+
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
     for name in ("documents", "labels"):
         table(spark, name, []).write.parquet(f"{tmp_path}/{name}.parquet")

@@ -42,3 +42,12 @@ def evaluated_once(rows: DataFrame, value: Column) -> DataFrame:
     A generator yields the value: Spark would copy a plain projection into every filter that uses it.
     """
     return rows.select(F.struct("*").alias("row"), F.explode_outer(F.array(value)).alias("value"))
+
+
+def with_rows(verdicts: DataFrame, docs: DataFrame, identity: Column) -> DataFrame:
+    """Add to each verdict one whole ``row`` of ``docs`` whose ``identity`` is its ``document``.
+
+    The key takes exactly the stored type. Otherwise the join would cast it, and shuffle the texts again.
+    """
+    key = identity.cast(verdicts.schema["document"].dataType).alias("document")
+    return docs.select(key, F.struct("*").alias("row")).dropDuplicates(["document"]).join(verdicts, "document")

@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.expressions import WORD, count_matches, text_or_empty
+from tillworks.llm.expressions import WORD, count_matches, text_or_empty, with_rows
 from tillworks.operators.running import blocks_of, number_rows, preceding
 from tillworks.operators.skew import lookup
 from tillworks.scratch import materialize, materialize_measuring
@@ -83,9 +83,8 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     Texts stay whole: the one document of each source that the mix cuts short counts if half is played.
     """
     plays = mix.usage().where("size > 0").selectExpr("document", "int(round(taken / size)) AS plays")
-    rows = docs.select(_identity(), F.struct("*").alias("row")).dropDuplicates(["document"])
-    repeated = rows.join(plays.where("plays > 0"), "document").selectExpr("row", "explode(sequence(1, plays))")
-    return repeated.select("row.*")
+    played = with_rows(plays.where("plays > 0"), docs, _identity())
+    return played.selectExpr("row", "explode(sequence(1, plays))").select("row.*")
 
 
 def van_der_corput(slot: str, bits: int) -> Column:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.arrays import blocks, bounds_of, owners, ranges, run_bounds
-from tillworks.llm.expressions import text_or_empty
+from tillworks.llm.expressions import text_or_empty, with_rows
 from tillworks.llm.links import spanning_links, with_leaders
 from tillworks.operators.skew import lookup
 from tillworks.scratch import materialize
@@ -56,8 +56,7 @@ def drop_near_duplicates(
     """Keep exactly one row, with all its columns, of each group of `near_duplicates`: its least id."""
     groups = _group(docs, shingle_words, max_distance, SHARD_SIZE)
     leaders = groups.where("document = leader").select("document")
-    rows = docs.select(_identity(), F.struct("*").alias("row")).dropDuplicates(["document"])
-    return rows.join(leaders, "document", "left_semi").select("row.*")
+    return with_rows(leaders, docs, _identity()).select("row.*")
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
