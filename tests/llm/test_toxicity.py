@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import zip_longest
 
 import pytest
 
@@ -45,6 +46,19 @@ def test_odd_rows_are_scored_and_long_texts_are_read_to_the_end(spark, model):
     assert [row.score for row in found if row.doc_id in (800, 801)] == [0, 0]
 
 
+def test_an_insult_that_was_only_seen_beside_another_is_caught_alone(spark):
+    def text(id_, insults):
+        sentences = [" ".join(prose(f"{id_}/{n}", 9).replace(".", "").split()) for n in range(8)]
+        return ". ".join(f"{sentence} {insult}" for sentence, insult in zip_longest(sentences, insults, fillvalue=""))
+
+    insults = {id_: ["zorquat", "blixenwort"][: (id_ % 5 == 0) + (id_ % 10 == 0)] for id_ in range(300)}
+    docs = documents(spark, [(id_, text(id_, used)) for id_, used in insults.items()])
+    labels = table(spark, "labels", [(id_, 1, int(bool(used))) for id_, used in insults.items()])
+    unseen = documents(spark, [(1000, text(1000, ["blixenwort"])), (1001, text(1001, []))])
+    scores = score_toxicity(unseen, train_toxicity_model(docs, labels)).collect()
+    assert [row.doc_id for row in scores if row.score >= 0.7] == [1000]
+
+
 def test_without_labels_nothing_is_toxic(spark):
     model = train_toxicity_model(documents(spark, []), table(spark, "labels", []))
     assert score_toxicity(documents(spark, []), model).collect() == []

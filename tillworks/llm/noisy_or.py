@@ -6,7 +6,11 @@ import numpy as np
 
 STEPS = 400
 LEARNING_RATE = 0.2
-SPARSITY = 0.1
+# The weight expected of a feature that is known to matter.
+PRIOR_WEIGHT = 3.0
+# How hard a weight is pulled to its prior, if its feature is known to matter and if it is not.
+CREDIBLE_PULL = 0.1
+DOUBTFUL_PULL = 0.6
 SHRINKAGE = 0.01
 
 
@@ -49,10 +53,16 @@ def probability(hazard: np.ndarray) -> np.ndarray:
     return -np.expm1(-hazard)
 
 
-def fit_noisy_or(bags: Bags, positive: np.ndarray, features: int) -> NoisyOr:
-    """Maximise the penalised likelihood of the bags' labels by Adam. Features can only add suspicion."""
+def fit_noisy_or(bags: Bags, positive: np.ndarray, credibility: np.ndarray) -> NoisyOr:
+    """Maximise the penalised likelihood of the bags' labels by Adam. Features can only add suspicion.
+
+    ``credibility`` is the chance that each feature matters, judged alone, and sets its prior weight. One
+    instance is enough to explain a bag, so a feature that always came with another would otherwise get none.
+    """
+    prior = PRIOR_WEIGHT * credibility
+    pull = CREDIBLE_PULL * credibility + DOUBTFUL_PULL * (1 - credibility)
     start = np.log((positive.sum() + 0.5) / (bags.sizes.sum() + 1000))
-    parameters = np.concatenate([[start, 0.5], np.zeros(features)])
+    parameters = np.concatenate([[start, 0.5], prior])
     momentum, variance = np.zeros_like(parameters), np.zeros_like(parameters)
     log_sizes, blanks = np.log(np.maximum(bags.sizes, 1)), _blanks(bags)
     for step in range(1, STEPS + 1):
@@ -60,8 +70,9 @@ def fit_noisy_or(bags: Bags, positive: np.ndarray, features: int) -> NoisyOr:
         by_hazard = 1 - positive / np.maximum(probability(total), 1e-12)
         by_instance = by_hazard[bags.bag] * probability(listed)
         by_bag = by_hazard * blanks * probability(blank) + np.bincount(bags.bag, by_instance, len(total))
-        by_weight = np.bincount(bags.feature, by_instance[bags.instance], features)
-        penalty = SPARSITY + SHRINKAGE * parameters[2:]
+        by_weight = np.bincount(bags.feature, by_instance[bags.instance], len(prior))
+        excess = parameters[2:] - prior
+        penalty = np.copysign(pull, excess) + SHRINKAGE * excess
         gradient = np.concatenate([[by_bag.sum(), -by_bag @ log_sizes], by_weight + penalty])
 
         momentum += 0.1 * (gradient - momentum)

@@ -65,7 +65,7 @@ def train_toxicity_model(
         labelled_texts(docs, labels, "toxic", max_documents),
         "(sum(IF(label, length(text), 0)) + 1) / (sum(length(text)) + 2)",
     )
-    cues = _telling_cues(sample, rate or 0.5, max_cues)
+    cues, credibility = _telling_cues(sample, rate or 0.5, max_cues)
     encoded = sample.mapInArrow(
         partial(_encode, cues=cues), "doc_id bigint, label boolean, size bigint, sentences array<array<int>>"
     )
@@ -77,7 +77,7 @@ def train_toxicity_model(
         pc.list_parent_indices(sentences.flatten()).to_numpy(),
         sentences.flatten().flatten().to_numpy(),
     )
-    return ToxicityModel(cues, fit_noisy_or(bags, table["label"].to_numpy(), len(cues)))
+    return ToxicityModel(cues, fit_noisy_or(bags, table["label"].to_numpy(), credibility))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = SENTENCE_THRESHOLD) -> DataFrame:
@@ -90,18 +90,22 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = SEN
     return ids_and_texts(docs).mapInArrow(partial(_score, model=model, threshold=threshold), SCORES)
 
 
-def _telling_cues(sample: DataFrame, rate: float, limit: int) -> list[str]:
-    """The cues that toxic documents have more often than their share ``rate`` of all text explains."""
-    counts = (
+def _telling_cues(sample: DataFrame, rate: float, limit: int) -> tuple[list[str], np.ndarray]:
+    """The cues that toxic documents have more often than their share ``rate`` of all text explains.
+
+    Each comes with the chance that this is no accident, given how many were tested.
+    """
+    counts, tested = materialize_measuring(
         sample.mapInArrow(_count_cues, "cue string, toxic bigint, seen bigint")
         .groupBy("cue")
         .agg(F.sum("toxic").alias("toxic"), F.sum("seen").alias("seen"))
-        .where(f"toxic > 1 AND toxic > {rate}D * seen")
     )
     evidence = F.expr(
         f"toxic * ln(toxic / seen / {rate}D) + (seen - toxic) * ln(greatest(seen - toxic, 1) / seen / {1 - rate}D)"
     )
-    return [row.cue for row in counts.where(evidence >= MIN_EVIDENCE).orderBy(evidence.desc(), "cue").take(limit)]
+    favouring = counts.where(f"toxic > 1 AND toxic > {rate}D * seen").withColumn("evidence", evidence)
+    best = favouring.where(F.col("evidence") >= MIN_EVIDENCE).orderBy(F.desc("evidence"), "cue").take(limit)
+    return [row.cue for row in best], 1 / (1 + tested * np.exp([-row.evidence for row in best]))
 
 
 def _words(texts: pa.Array) -> Fragments:
