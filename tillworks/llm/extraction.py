@@ -111,16 +111,18 @@ def articles(
 
 
 def _repeats_between_shards(pages: DataFrame) -> DataFrame:
-    """For each ``shard``, the ``block`` keys that it has in common with another. Only keys are shuffled."""
+    """For each ``shard``, the ``block`` keys that it has in common with another.
+
+    Only keys are shuffled. A footer may be in millions of shards, so those of one block are never gathered.
+    """
 
     def list_blocks(rows: Iterator[dict]) -> Iterator[tuple]:
         for row in rows:
             yield from {(_key(row["host"], block), row["shard"]) for block in parse_blocks(row["html"])}
 
-    listed = map_rows(pages.select("host", "shard", "html"), list_blocks, "block bigint, shard bigint")
-    # However many pages have a block, it has only one entry for each shard.
-    sightings = listed.groupBy("block").agg(F.collect_set("shard").alias("shards"))
-    return sightings.where("size(shards) > 1").selectExpr("block", "explode(shards) AS shard")
+    listed = materialize(map_rows(pages.select("host", "shard", "html"), list_blocks, "block bigint, shard bigint"))
+    spread = listed.groupBy("block").agg((F.min("shard") < F.max("shard")).alias("recurs"))
+    return lookup(listed, materialize(spread.where("recurs").select("block")), "block", "shard").distinct()
 
 
 def _key(host: str, block: Block) -> int:
