@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.arrays import bounds_of, sums
+from tillworks.llm.arrays import SLICE_BYTES, bounds_of, sums
 from tillworks.llm.html_blocks import Block, Element, parse_blocks
 from tillworks.llm.rows import chunks, map_rows
 from tillworks.llm.suffix_array import covered, pages_sharing
@@ -72,8 +72,9 @@ def extract_main_text(pages: DataFrame, min_tokens: int = MIN_TOKENS, shard_byte
     ).withColumn("host", F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), HOST, 1)))
     shards = f"least(ceil(sum(octet_length(html) + 64) / {shard_bytes}), count(1) div {MIN_SHARD_PAGES})"
     large = materialize(hosted.groupBy("host").agg(F.expr(shards).alias("shards")).where("shards > 1"))
+    # The shards of a host differ only in their low bits, so that their numbers compress in a shuffle.
     sharded = lookup(hosted, large, "host", "page_id", "left").withColumn(
-        "shard", F.expr("xxhash64(host, pmod(xxhash64(page_id, url), coalesce(shards, 1)))")
+        "shard", F.expr("xxhash64(host) ^ pmod(xxhash64(page_id, url), coalesce(shards, 1))")
     )
     dealt = (
         sharded.drop("shards")
@@ -117,14 +118,18 @@ def _repeats_between_shards(pages: DataFrame) -> DataFrame:
     """
 
     def list_blocks(rows: Iterator[dict]) -> Iterator[tuple]:
-        for row in rows:
-            yield from {(_key(row["host"], block), row["shard"]) for block in parse_blocks(row["html"])}
+        for some in chunks(rows, _page_bytes, 2 * SLICE_BYTES):
+            yield from {(_key(row["host"], block), row["shard"]) for row in some for block in parse_blocks(row["html"])}
 
     listed = materialize(map_rows(pages.select("host", "shard", "html"), list_blocks, "block bigint, shard bigint"))
     spread = listed.groupBy("block").agg((F.min("shard") < F.max("shard")).alias("recurs"))
     return lookup(listed, materialize(spread.where("recurs").select("block")), "block", "shard").distinct()
 
 
+def _page_bytes(page: dict) -> int:
+    return len(page["html"]) + 64
+
+
 def _key(host: str, block: Block) -> int:
     return xxhash.xxh64_intdigest(f"{host} {block.text}".encode(), block.element.slot) - 2**63
 
@@ -137,7 +142,7 @@ def _extract_shards(rows: Iterator[dict], min_tokens: int, limit: int) -> Iterat
             shared = {row["block"] for row in group}
             continue
         # Only huge pages, or very many repeats of one row, can fill more than one chunk.
-        for pages in chunks(group, lambda page: len(page["html"]) + 64, limit):
+        for pages in chunks(group, _page_bytes, limit):
             parsed = [parse_blocks(page["html"]) for page in pages]
             elsewhere = {block for block in chain.from_iterable(parsed) if _key(host, block) in shared}
             for page, (text, lost) in zip(pages, articles(parsed, min_tokens, elsewhere)):
