@@ -65,12 +65,14 @@ def preceding(
     return finished.where("_own").drop("_own", SLICE)
 
 
-def with_place(rows: DataFrame, order: Order, name: str) -> DataFrame:
-    """Add a key that rises with ``order`` but has gaps. Store the result before reading it twice."""
-    return (
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .selectExpr("*", f"spark_partition_id() AS {SLICE}", f"monotonically_increasing_id() AS {name}")
+def with_place(rows: DataFrame, order: Order, name: str, slices: int | None = None) -> DataFrame:
+    """Add a key that rises with ``order`` but has gaps. Store the result before reading it twice.
+
+    Spark sizes the slices by these rows' bytes. Give a number of ``slices`` if they will get much wider.
+    """
+    ranged = rows.repartitionByRange(slices, *order) if slices else rows.repartitionByRange(*order)
+    return ranged.sortWithinPartitions(*order).selectExpr(
+        "*", f"spark_partition_id() AS {SLICE}", f"monotonically_increasing_id() AS {name}"
     )
 
 

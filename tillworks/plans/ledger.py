@@ -63,8 +63,9 @@ def running_totals(spark: SparkSession, data_dir: str, output_dir: str | None =
     if not store.version:
         seed = stored_totals(opening).selectExpr("initiator", "stored AS opening", "0L AS accepted", "stored AS total")
         store.commit({TOTALS: seed})
-    last = {"opening": "min_by(total - paid, seq)", "accepted": "count(1)", "total": "max_by(total, seq)"}
-    store.commit({TOTALS: summarize(history, ["initiator"], **last)})
+    # A last total is a plain sum, so this write does not run the window.
+    closing = add_payments(opening_balances(opening), history.selectExpr("initiator", "paid", "1 AS success"))
+    store.commit({TOTALS: closing.where("accepted > 0")})
     return history
 
 

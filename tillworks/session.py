@@ -14,6 +14,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One settlement batch generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With isolation, each stream's session has a class loader of its own and compiles all of them again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution describes the whole plan to its listeners after every stage.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
