@@ -22,6 +22,23 @@ TEMPLATES = {
     "<td class=m><h1>{title}</h1>{body}<tr><td class=z>{fixed}</table></form>",
     "comments in main": "<main><div class=p><header class=entry-header><h1>{title}</h1></header><div>{body}</div></div>"
     "<div class=q><div>{comment}</div></div></main><div>{fixed}</div>",
+    "wrapper named after its sidebar": "<div class=t>{fixed}</div><div class=content-sidebar-wrap>"
+    "<article><h1>{title}</h1>{body}</article><div class=sidebar>{comment}</div></div>",
+    "unmarked article in such a wrapper": "<div class='layout sidebar-right'><div class=c><h1>{title}</h1>{body}"
+    "</div><div class=w>{fixed}</div></div>",
+    "article open for comments": "<nav>{fixed}</nav><article class='post comments-open'><h1>{title}</h1>{body}"
+    "</article><div class=comments><p>{comment}</div>",
+    "form around a second-level headline": "<form><div class=t>{fixed}</div><div class=c><h2>{title}</h2>{body}</div>",
+    "header left open": "<header><a href=/>Home</a><div class=c><h1>{title}</h1>{body}</div><footer>{fixed}</footer>",
+    "article in an article": "<article class=p><article class=s><h1>{title}</h1>{body}</article>"
+    "<article class=x><p>{comment}</article></article>",
+    "page behind a dialog": "<div aria-hidden=true><h1>{title}</h1>{body}</div><div role=dialog>{fixed}</div>",
+    "header of an unmarked article": "<div class=t>{fixed}</div><div><header><h1>{title}</h1></header>{body}</div>",
+    "comments in a box of their own": "<article><h1>{title}</h1>{body}<section class=y><h3>Kommentare</h3>"
+    "<div class=z><h3>Reader</h3><p>{comment}</div></section></article>",
+    "comments under a heading": "<div><h1>{title}</h1>{body}<h3>3 Comments</h3><ul><li>{comment}</ul></div>",
+    "names in one word": "<article><h1>{title}</h1><div class=adbox>{comment}</div>{body}"
+    "<ol class=commentlist><li>{comment}</ol><div itemprop=comment>{comment}</div></article>",
 }
 
 
@@ -56,6 +73,38 @@ def test_a_box_at_the_end_of_an_unmarked_article_belongs_to_it():
     assert texts([html]) == ["\n\n".join(article(1))]
 
 
+@pytest.mark.parametrize("section", ["{}", "<section>{}</section>"])
+def test_an_article_keeps_its_own_section_about_comments(section):
+    title, first, second, _ = article(1)
+    parts = [f"<h2>Names</h2><p>{first}", f"<h2>Comments</h2><p>{second}"]
+    html = f"<article><h1>{title}</h1>{''.join(map(section.format, parts))}</article>"
+    assert texts([html]) == ["\n\n".join([title, "Names", first, "Comments", second])]
+
+
+@pytest.mark.parametrize(
+    "furniture",
+    [
+        "<header><h1>Site</h1><p>{}</header>",
+        "<aside><div class=promo><h1>Offer</h1><p>{}</div></aside>",
+        "<div hidden><h1>Draft</h1><p>{}</div>",
+        "<div class=sidebar><h2>About</h2><p>{}</div>",
+    ],
+)
+def test_furniture_does_not_stand_in_for_a_missing_article(furniture):
+    assert texts([furniture.format(prose("about", 80)) + "<article></article>"]) == [""]
+
+
+def test_a_count_of_comments_under_the_headline_does_not_end_the_article():
+    title, *body = article(1)
+    (text,) = texts([f"<div><h1>{title}</h1><p>By our staff<h4>3 comments</h4><p>{'<p>'.join(body)}</div>"])
+    assert text.endswith("\n\n".join(body))
+
+
+def test_a_long_notice_with_a_headline_does_not_displace_a_short_article():
+    notice = f"<div class=cookie><h1>Privacy</h1><p>{prose('notice', 200)}</div>"
+    assert texts([f"{notice}<div><h2>Brief</h2><p>Two words</div>"]) == ["Brief\n\nTwo words"]
+
+
 def test_a_host_of_nothing_but_copies_keeps_its_article():
     assert texts([render("semantic", article(1))] * 9) == ["\n\n".join(article(1))] * 9
 

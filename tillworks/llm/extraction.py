@@ -6,15 +6,16 @@ blocks that repeats cover are removed as the host's template.
 
 Not every repeat is boilerplate: articles quote each other and appear under several addresses. So a
 covered block goes only if most of the host's pages have it, or if its place in the template is nearly
-always filled with repeats. What never repeats, such as reader comments, is told by its markup and by
-lying outside the article.
+always filled with repeats. What never repeats, such as reader comments, is told by its markup, by its
+heading and by lying outside the article.
 """
 
+import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Sequence, Set
 from functools import partial
 from itertools import chain, groupby
-from operator import itemgetter
+from operator import is_, itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.arrays import SLICE_BYTES, bounds_of, sums
-from tillworks.llm.html_blocks import Block, Element, parse_blocks
+from tillworks.llm.html_blocks import MARKED_WEIGHT, RUNNING_WORDS, Block, Element, parse_blocks
 from tillworks.llm.rows import chunks, map_rows
 from tillworks.llm.suffix_array import covered, pages_sharing
 from tillworks.operators.skew import lookup
@@ -39,13 +40,19 @@ COVERED = 0.8
 # A repeat is widespread if it is on this share of the pages, and on this many.
 WIDESPREAD_SHARE = 2 / 3
 WIDESPREAD_PAGES = 5
-# In the search for the article: what a word counts if it is a link, repeated, or marked as main content.
+# In the search for the article: what a word counts if it is a link, or repeated.
 LINKED_WEIGHT = 0.01
 REPEATED_WEIGHT = 0.2
-MARKED_WEIGHT = 8
 # A block with more than this share of its text in links is part of a menu.
 MENU_LINKS = 0.6
 HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+# What stands above reader comments in English, German, French and Spanish, possibly with their number.
+COMMENTS_HEADING = re.compile(
+    r"(\d+ )?(?:(?:readers?'? |user |leave a )?(?:comments?|reply|replies)|(?:leser)?kommentare?|commentaires?"
+    r"|comentarios?)( \(\d+\))?:?",
+    re.IGNORECASE,
+)
 
 
 class Coverage(NamedTuple):
@@ -95,7 +102,8 @@ def articles(
     """
     coverage = _coverage(pages, min_tokens)
     coverage |= {block: coverage[block]._replace(repeated=1.0) for block in elsewhere}
-    bodies = _bodies(pages, coverage)
+    contents = [_without_comments(page, coverage) for page in pages]
+    bodies = _bodies(contents, coverage)
     originals = [page for page, body in zip(pages, bodies) if _is_original(body, coverage)]
     template = _template_slots(originals, coverage, elsewhere)
     # Where most pages are copies of one article, being on most pages says nothing.
@@ -105,8 +113,9 @@ def articles(
         repeated, widespread = coverage[block]
         return repeated >= COVERED and block.element.slot in template or diverse and widespread >= COVERED
 
-    for page, body in zip(pages, bodies):
-        kept = _article([b for b in page if not b.element.furniture and not is_boilerplate(b)], body)
+    for page, content, body in zip(pages, contents, bodies):
+        unmarked = (block for block in content if not block.element.furniture or _is_headline_of(body, block))
+        kept = _article([block for block in unmarked if not is_boilerplate(block)], body)
         lost = sum(block.words for block in set(page).difference(kept) if coverage[block].repeated >= COVERED)
         yield "\n\n".join(block.text for block in kept), lost
 
@@ -179,6 +188,38 @@ def _is_original(body: Sequence[Block], coverage: dict[Block, Coverage]) -> bool
     return bool(own) and _repeated_share(own, coverage) < 0.5 and _repeated_share(body, coverage) < COVERED
 
 
+def _without_comments(page: list[Block], coverage: dict[Block, Coverage]) -> list[Block]:
+    """Leave out each comments heading and the rest of its box, up to a heading as high as itself.
+
+    An article may have a section called Comments too, or give their number under its headline. So the
+    heading must follow running text, and open a new kind of box, state a number or be on most pages.
+    """
+    kept, boxes, words, heading, in_its_box = [], set(), 0, None, None
+    for block in page:
+        element = block.element
+        if heading:
+            outranks = element.box is heading.box and element.tag in HEADINGS and element.tag <= heading.tag
+            heading = heading if in_its_box(element) and not outranks else None
+        if not heading and element.tag in HEADINGS[1:] and words and (found := COMMENTS_HEADING.fullmatch(block.text)):
+            standard = any(found.groups()) or coverage[block].widespread >= COVERED
+            if element.box.slot not in boxes or standard and words >= RUNNING_WORDS:
+                heading, in_its_box = element, _enclosure_test(partial(is_, element.box))
+        if not heading:
+            kept.append(block)
+            if not element.furniture:
+                boxes.add(element.box.slot)
+                words = 0 if element.tag in HEADINGS else words + block.words
+    return kept
+
+
+def _is_headline_of(body: list[Block], block: Block) -> bool:
+    """Whether a block is the ``h1`` in a header of the body's own box, rather than of the whole page."""
+    header = block.element.box
+    if not body or block.element.tag != "h1" or header.tag != "header":
+        return False
+    return header.parent is body[0].element.box and header.parent.tag not in ("", "body")
+
+
 def _bodies(pages: Sequence[list[Block]], coverage: dict[Block, Coverage]) -> list[list[Block]]:
     """Each page's blocks in the one box that holds most unique text, here and across the host."""
     weighed, typical = [], Counter()

@@ -30,12 +30,18 @@ IMPLIED_ENDS = {
 # Tags, and words in class, id and role, by which authors mark what surrounds an article.
 FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav select svg template".split())
 FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe "
-    "toolbar".split()
+    "ad adbox ads adsbygoogle adsense adslot advert advertisement advertising adverts alert alertdialog banner "
+    "breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies dialog "
+    "disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
+    "replies reply respond share sharing sidebar social sponsor sponsored subscribe toolbar".split()
 )
 ARTICLE_WORDS = frozenset("article entry post story".split())
+# Furniture tags that may turn out to enclose the article: a form around the page, and a header left open.
+WRAPPER_TAGS = frozenset(["form", "header"])
+# So many words under a heading are running text, and no mere byline.
+RUNNING_WORDS = 25
+# In the search for the article: what a word counts if it is marked as main content.
+MARKED_WEIGHT = 8
 
 MARKUP = re.compile(
     r"""<(?:
@@ -56,6 +62,7 @@ class Element:
     """``slot`` stands for the path of tags and classes, which pages of one template have in common.
 
     ``box`` is the nearest grouping element and ``article`` the nearest one marked as the main content.
+    ``fixture`` is the nearest one marked as furniture; if that ``may_wrap`` the article, the mark is in doubt.
     """
 
     tag: str
@@ -64,6 +71,8 @@ class Element:
     furniture: bool = False
     box: "Element | None" = None
     article: "Element | None" = None
+    fixture: "Element | None" = None
+    may_wrap: bool = False
 
 
 @dataclass(slots=True, eq=False)
@@ -122,9 +131,10 @@ class _Parser:
             self.close(self.top.tag)
         if tag in VOID_TAGS or not is_block and tag != "a" and attributes.endswith("/"):
             return
-        name, furniture, main = _describe(tag, attributes)
+        name, furniture, main, hidden = _describe(tag, attributes)
         if is_block or furniture or tag == "a" and "href" in attributes.lower():
             self._push(tag, name, furniture, main, is_block)
+            self.top.may_wrap = not hidden and (tag in WRAPPER_TAGS or tag not in FURNITURE_TAGS)
 
     def close(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
@@ -133,10 +143,18 @@ class _Parser:
             ended, self.top = self.top, self.top.parent
             self.depths[ended.tag] -= 1
             if ended.tag == tag:
+                ended.may_wrap &= tag != "header"
                 break
 
     def finish(self) -> list[Block]:
         self._end_block()
+        for element in self.elements:
+            outer = element.parent.fixture
+            element.fixture = element if element.furniture else outer
+            element.may_wrap &= outer is None or outer.may_wrap
+        wrapper = _wrapper_of_article(self.blocks)
+        while wrapper:
+            wrapper.furniture, wrapper = False, wrapper.parent.fixture
         for element in self.elements:
             element.furniture = element.furniture or element.parent.furniture
         return self.blocks
@@ -178,16 +196,36 @@ def _reclaim_wrappers(element: Element) -> None:
             ancestor.furniture = False
 
 
-def _describe(tag: str, attributes: str) -> tuple[str, bool, bool]:
-    """An element's name without digits, and whether it is marked as furniture or as the main content."""
+def _wrapper_of_article(blocks: list[Block]) -> Element | None:
+    """The box that is named like furniture, as ``content-sidebar-wrap`` is, but holds the article.
+
+    It has a headline with more running text under it than the unmarked page has, which has no such headline.
+    """
+    headed, words = set(), Counter()
+    for block in blocks:
+        element, fixture = block.element, block.element.fixture
+        if element.tag == "h1" or element.tag == "h2" and (fixture is None or fixture.tag == "form"):
+            headed.add(fixture)
+        elif fixture is None and None in headed:
+            return None
+        elif fixture is None or fixture in headed and fixture.may_wrap:
+            words[fixture] += block.words * max(1 - block.linked, 0) * (MARKED_WEIGHT if element.article else 1)
+    best = max(words, key=words.get, default=None)
+    return best if words[best] >= RUNNING_WORDS else None
+
+
+def _describe(tag: str, attributes: str) -> tuple[str, bool, bool, bool]:
+    """An element's name without digits, and whether it is marked as furniture, as the main content, as hidden."""
     furniture, main = tag in FURNITURE_TAGS, tag in ("article", "main")
     if not attributes or tag in ("html", "body"):
-        return "", furniture, main
+        return "", furniture, main, False
     values = {key.lower(): "".join(value) for key, *value in ATTRIBUTE.findall(attributes)}
     if values.keys() <= {"href"}:
-        return "", furniture, main
-    names = DESCRIPTIVE_NAME.sub("", " ".join(values.get(key, "") for key in ("class", "id", "role")))
+        return "", furniture, main, False
+    names = DESCRIPTIVE_NAME.sub("", " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop")))
     words = [word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names)]
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    furniture = furniture or hidden or tag != "main" and not FURNITURE_WORDS.isdisjoint(words)
-    return " ".join(words), furniture, main or values.get("role") == "main" or values.get("itemprop") == "articleBody"
+    # A page behind an open dialog is also hidden from screen readers, so that is only a hint.
+    hinted = values.get("aria-hidden") == "true" or not FURNITURE_WORDS.isdisjoint(words)
+    main = main or values.get("role") == "main" or values.get("itemprop") == "articleBody"
+    return " ".join(words), furniture or hidden or tag != "main" and hinted, main, hidden
