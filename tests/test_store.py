@@ -134,3 +134,18 @@ def test_a_lookup_in_a_large_table_gives_the_latest_rows_of_its_keys(
     keys = pairs(spark, (1, 0), (2, 0), (2, 0), (9, 0), (None, 0)).select("id")
     assert_same_rows(rows_of(store.lookup(LATEST, keys)), [(1, 1), (2, 20)])
     assert not rows_of(store.lookup(LATEST, keys.where("false")))
+
+
+def test_a_lookup_reads_one_page_for_each_key_however_large_the_table_is(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    named = Table("named", "name string, id bigint", key=("name",))
+    rows = session.range(2_000_000).selectExpr("md5(string(id)) AS name", "id")
+    store = Store(session, str(tmp_path))
+    store.commit({named: named.clustered(rows)})
+    count = store_module.PUSHED_KEYS
+    monkeypatch.setattr(store_module, "materialize", lambda unstored: unstored)
+    found = store.lookup(named, rows.where(f"id < {count}").select("name"))
+    assert sorted(row.id for row in found.collect()) == list(range(count))
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert count < scan.metrics().apply("numOutputRows").value() <= count * store_module.PAGE_ROWS

@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+from tillworks.sources.store import KEYS_PER_LIST
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -10,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the legacy type, this one has statistics by which readers skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Of a longer list of keys, the Parquet reader uses only the lowest and the highest to skip pages.
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(KEYS_PER_LIST),
     # Recording a Python call site for every column slows the planning of each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One settlement batch generates more classes than the default cache of 100 holds.

@@ -11,11 +11,13 @@ from collections import Counter
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, reduce
+from itertools import pairwise
+from operator import or_
 from typing import Any, TypedDict
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,8 +29,12 @@ from tillworks.sources.files import Folder
 # A table's newest folders are rewritten as one when there are this many or more, and none holds over half.
 COMPACT_AFTER = 8
 BROADCAST_BYTES = 4 * 2**20
-# Up to this many keys are handed to the Parquet reader, which skips the files that lack them.
+# Up to this many keys are handed to the Parquet reader, which skips the files and pages that lack them.
 PUSHED_KEYS = 1000
+# The reader recurses once for each key of a list, so it gets several short ones.
+KEYS_PER_LIST = 100
+# A key costs one page of each sorted folder, however large that is, so keyed tables have small pages.
+PAGE_ROWS = 512
 UPDATE_ATTEMPTS = 5
 
 
@@ -125,7 +131,7 @@ class Store:
         wanted, (count, lowest, highest) = materialize_measuring(keys.distinct(), extent)
         rows = self._scan(table, parts).where(F.col(finest).between(lowest, highest))
         if count <= PUSHED_KEYS:
-            rows = rows.where(F.col(finest).isin([key[finest] for key in wanted.collect()]))
+            rows = rows.where(_among(finest, wanted))
         return materialize(table.current(rows.join(wanted, keys.columns, "left_semi")))
 
     def commit(self, outputs: Mapping[Table, DataFrame], **state: Any) -> None:
@@ -164,7 +170,8 @@ class Store:
             stored = stored.selectExpr("*", f"{self.version + 1}L AS _version")
         if table.partition_by:
             stored = stored.hint("rebalance", *table.partition_by)
-        stored.write.partitionBy(*table.partition_by).parquet(f"{self.folder.path}/{folder}")
+        layout = {"parquet.page.row.count.limit": PAGE_ROWS} if table.key else {}
+        stored.write.options(**layout).partitionBy(*table.partition_by).parquet(f"{self.folder.path}/{folder}")
         return {"folder": folder, "bytes": self.folder.size(folder), "partition_by": list(table.partition_by)}
 
     def _add_part(self, table: Table, rows: DataFrame) -> list[Part]:
@@ -212,5 +219,13 @@ def newest_to_compact(sizes: list[int]) -> int:
     return next((count for count in counts if 2 * max(sizes[-count:]) <= sum(sizes[-count:])), 0)
 
 
+def _among(column: str, keys: DataFrame) -> Column:
+    """``IN`` lists of a few keys. They stay in the JVM, since each literal from Python costs a millisecond."""
+    values = keys.coalesce(1).agg(F.collect_set(column))._jdf.first().getList(0)
+    cuts = pairwise([*range(0, len(values), KEYS_PER_LIST), len(values)])
+    lists = (Column(F.col(column)._jc.isInCollection(values.subList(*cut))) for cut in cuts)
+    return reduce(or_, lists, F.lit(False))
+
+
 def _commit_file(version: int) -> str:
     return f"_commits/{version:08d}.json"
