@@ -70,7 +70,10 @@ def with_place(rows: DataFrame, order: Order, name: str, slices: int | None = No
 
     Spark sizes the slices by these rows' bytes. Give a number of ``slices`` if they will get much wider.
     """
-    ranged = rows.repartitionByRange(slices, *order) if slices else rows.repartitionByRange(*order)
+    if slices == 1:
+        ranged = rows.coalesce(1)
+    else:
+        ranged = rows.repartitionByRange(slices, *order) if slices else rows.repartitionByRange(*order)
     return ranged.sortWithinPartitions(*order).selectExpr(
         "*", f"spark_partition_id() AS {SLICE}", f"monotonically_increasing_id() AS {name}"
     )

@@ -17,7 +17,12 @@ WITHOUT_PAUSE: Trigger = {"processingTime": "0 seconds"}
 UNTIL_DRAINED: Trigger = {"availableNow": True}
 
 SMALL_BATCH_ROWS = 5_000
-SMALL_BATCH_SETTINGS = {"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.enabled": "false"}
+SMALL_BATCH_SETTINGS = {
+    "spark.sql.shuffle.partitions": "1",
+    "spark.sql.adaptive.enabled": "false",
+    # Spark shuffles a single partition that it estimates to be large, and its estimates multiply at each join.
+    "spark.sql.maxSinglePartitionBytes": str(2**63 - 1),
+}
 
 
 @contextmanager
@@ -31,8 +36,8 @@ def fetched_once(batch: DataFrame) -> Iterator[None]:
 
 
 @contextmanager
-def planned_for_its_size(batch: DataFrame) -> Iterator[None]:
-    """Run a counted small batch in one task for each step, and without planning again between steps.
+def planned_for_its_size(batch: DataFrame) -> Iterator[DataFrame]:
+    """Give a counted small batch as one partition, which Spark groups, sorts and joins without a shuffle.
 
     A micro-batch has a session of its own, so these settings touch no other query, and no result.
     """
@@ -42,7 +47,7 @@ def planned_for_its_size(batch: DataFrame) -> Iterator[None]:
     try:
         for name, value in settings.items():
             conf.set(name, value)
-        yield
+        yield batch.coalesce(1) if settings else batch
     finally:
         for name, value in before.items():
             conf.set(name, value)
