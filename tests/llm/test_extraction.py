@@ -155,5 +155,18 @@ def test_rare_boilerplate_is_found_across_shards(spark):
     assert {row.page_id: row.text for row in found} == {id_: "\n\n".join(blocks) for id_, blocks in wanted.items()}
 
 
+def with_insert(id_, insert):
+    title, *body = article(id_)
+    return id_, "//example.com", f"<article><h1>{title}</h1>{insert}<p>{'<p>'.join(body)}</article>"
+
+
+def test_a_notice_that_differs_by_a_name_is_found_across_shards(spark):
+    # Made-up sponsor notes, each on two pages under different names.
+    notices = {id_: f"<div class=rare>{prose(id_ // 2, 40)} Name{id_}</div>" for id_ in range(10)}
+    rows = [with_insert(id_, notices.get(id_, "")) for id_ in range(200)]
+    found = extract_main_text(table(spark, "pages", rows), shard_bytes=10_000).collect()
+    assert {row.page_id: row.text for row in found} == {id_: "\n\n".join(article(id_)) for id_ in range(200)}
+
+
 def test_an_empty_table_has_no_texts(spark):
     assert extract_main_text(table(spark, "pages", [])).collect() == []

@@ -12,34 +12,42 @@ heading and by lying outside the article.
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator, Sequence, Set
+from collections.abc import Callable, Iterable, Iterator, Sequence, Set
 from functools import partial
-from itertools import chain, groupby
+from itertools import chain, groupby, pairwise
 from operator import is_, itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.llm.arrays import SLICE_BYTES, bounds_of, sums
+from tillworks.llm.arrays import bounds_of, sums
 from tillworks.llm.html_blocks import MARKED_WEIGHT, RUNNING_WORDS, Block, Element, parse_blocks
-from tillworks.llm.rows import chunks, map_rows
-from tillworks.llm.suffix_array import covered, pages_sharing
+from tillworks.llm.rows import chunks, map_rows, table_maker
+from tillworks.llm.suffix_array import covered
+from tillworks.llm.windows import (
+    REPEATED,
+    REPORTS,
+    WIDESPREAD,
+    Stream,
+    answer_reports,
+    answered_reach,
+    local_reach,
+    report_windows,
+)
 from tillworks.operators.skew import lookup
 from tillworks.scratch import materialize
 
 MIN_TOKENS = 8
 SHARD_BYTES = 1 << 20
-MIN_SHARD_PAGES = 24
+SHARD = ["host", "shard"]
+# Within a shard, a page is known by the hash of its markup.
+PAGE = [*SHARD, "page"]
 # The share of a block, or of all text in a slot, that repeats must cover.
 COVERED = 0.8
-# A repeat is widespread if it is on this share of the pages, and on this many.
-WIDESPREAD_SHARE = 2 / 3
-WIDESPREAD_PAGES = 5
 # In the search for the article: what a word counts if it is a link, or repeated.
 LINKED_WEIGHT = 0.01
 REPEATED_WEIGHT = 0.2
@@ -66,9 +74,8 @@ def extract_main_text(pages: DataFrame, min_tokens: int = MIN_TOKENS, shard_byte
     """``page_id``, ``url``, the article as ``text``, and the ``repeated_words`` removed around it.
 
     Blocks keep their page order and are joined by an empty line. A repeat has at least ``min_tokens``
-    tokens, or is a whole block. A large host is dealt by hash into shards of about ``shard_bytes``,
-    each with enough pages to show the template, so no host meets in one task. A count over the whole
-    host adds the blocks that recur only from shard to shard.
+    tokens, or is a whole block. A large host is dealt by hash into shards of about ``shard_bytes``, so
+    that it never meets in one task. Its repeats are still counted over all its pages.
 
     A null or textless page gives an empty text. Pages without a host are compared with each other.
     Every input row gives one row, also a repeated one, and copies of an article all keep it. Pages are
@@ -77,31 +84,29 @@ def extract_main_text(pages: DataFrame, min_tokens: int = MIN_TOKENS, shard_byte
     hosted = pages.selectExpr(
         "bigint(page_id) AS page_id", "url", "make_valid_utf8(coalesce(html, '')) AS html"
     ).withColumn("host", F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), HOST, 1)))
-    shards = f"least(ceil(sum(octet_length(html) + 64) / {shard_bytes}), count(1) div {MIN_SHARD_PAGES})"
-    large = materialize(hosted.groupBy("host").agg(F.expr(shards).alias("shards")).where("shards > 1"))
-    # The shards of a host differ only in their low bits, so that their numbers compress in a shuffle.
-    sharded = lookup(hosted, large, "host", "page_id", "left").withColumn(
-        "shard", F.expr("xxhash64(host) ^ pmod(xxhash64(page_id, url), coalesce(shards, 1))")
-    )
-    dealt = (
-        sharded.drop("shards")
-        .unionByName(_repeats_between_shards(sharded.where("shards > 1")), allowMissingColumns=True)
-        .repartition("shard")
-        .sortWithinPartitions("shard", "host", "page_id", "url")
+    sizes = hosted.groupBy("host").agg(
+        F.expr(f"ceil(sum(octet_length(html) + 64) / {shard_bytes}) AS shards"), F.count("*").alias("host_pages")
     )
-    extract = partial(_extract_shards, min_tokens=min_tokens, limit=16 * shard_bytes)
-    return map_rows(dealt, extract, "page_id bigint, url string, text string, repeated_words bigint")
+    sized = lookup(hosted, materialize(sizes.where("shards > 1")), "host", "page_id", "left")
+    small = sized.where("shards IS NULL").select(hosted.columns).repartition("host").sortWithinPartitions("host")
+    large = sized.where("shards > 1").withColumn("page", F.xxhash64("html"))
+    large = large.withColumn("shard", F.expr("pmod(xxhash64(page_id, url, page), shards)"))
+    compared = large.join(_compare_pages(large, min_tokens).hint("merge"), PAGE)
+    dealt = compared.repartition(*SHARD).sortWithinPartitions(*PAGE)
+    schema = "page_id bigint, url string, text string, repeated_words bigint"
+    whole = map_rows(small, partial(_extract_hosts, min_tokens=min_tokens), schema)
+    return whole.unionByName(map_rows(dealt, partial(_extract_shards, limit=16 * shard_bytes), schema))
 
 
-def articles(
-    pages: Sequence[list[Block]], min_tokens: int = MIN_TOKENS, elsewhere: Set[Block] = frozenset()
-) -> Iterator[tuple[str, int]]:
-    """For pages of one host: each one's main text, and the words of the covered blocks that it lost.
+def articles(pages: Sequence[list[Block]], min_tokens: int = MIN_TOKENS) -> Iterator[tuple[str, int]]:
+    """For all pages of one host: each one's main text, and the words of the covered blocks that it lost."""
+    shares = _covered_shares(pages, min_tokens, partial(local_reach, host_pages=len(pages)))
+    return _articles(pages, _coverage(chain.from_iterable(pages), b"".join(shares)), frozenset())
 
-    ``elsewhere`` holds the blocks that are known to recur on other pages of the host than these.
-    """
-    coverage = _coverage(pages, min_tokens)
-    coverage |= {block: coverage[block]._replace(repeated=1.0) for block in elsewhere}
+
+def _articles(
+    pages: Sequence[list[Block]], coverage: dict[Block, Coverage], elsewhere: Set[Block]
+) -> Iterator[tuple[str, int]]:
     contents = [_without_comments(page, coverage) for page in pages]
     bodies = _bodies(contents, coverage)
     originals = [page for page, body in zip(pages, bodies) if _is_original(body, coverage)]
@@ -120,45 +125,57 @@ def articles(
         yield "\n\n".join(block.text for block in kept), lost
 
 
-def _repeats_between_shards(pages: DataFrame) -> DataFrame:
-    """For each ``shard``, the ``block`` keys that it has in common with another.
-
-    Only keys are shuffled. A footer may be in millions of shards, so those of one block are never gathered.
-    """
-
-    def list_blocks(rows: Iterator[dict]) -> Iterator[tuple]:
-        for some in chunks(rows, _page_bytes, 2 * SLICE_BYTES):
-            yield from {(_key(row["host"], block), row["shard"]) for row in some for block in parse_blocks(row["html"])}
-
-    listed = materialize(map_rows(pages.select("host", "shard", "html"), list_blocks, "block bigint, shard bigint"))
-    spread = listed.groupBy("block").agg((F.min("shard") < F.max("shard")).alias("recurs"))
-    return lookup(listed, materialize(spread.where("recurs").select("block")), "block", "shard").distinct()
-
-
-def _page_bytes(page: dict) -> int:
-    return len(page["html"]) + 64
+def _compare_pages(pages: DataFrame, min_tokens: int) -> DataFrame:
+    """Each distinct `PAGE` of the large hosts, with the ``shares`` of its blocks that recur anywhere on its host."""
+    schema = "host string, shard bigint, page bigint, shares binary"
+    as_reports, as_compared = table_maker(REPORTS), table_maker(schema)
+
+    def report(shard: pa.Table) -> pa.Table:
+        rows = shard.to_pylist()
+        stream, _ = _stream([parse_blocks(row["html"]) for row in rows], min_tokens)
+        sender = itemgetter(*SHARD, "host_pages")(rows[0])
+        reports = report_windows(stream, min_tokens, shard["copies"].to_numpy(), rows[0]["shards"])
+        return as_reports((*sender, *each) for each in reports)
+
+    def compare(shard: pa.Table, answers: pa.Table) -> pa.Table:
+        rows = shard.to_pylist()
+        parsed = [parse_blocks(row["html"]) for row in rows]
+        shares = _covered_shares(parsed, min_tokens, partial(answered_reach, answers=answers))
+        return as_compared((*itemgetter(*PAGE)(row), own) for row, own in zip(rows, shares))
+
+    # Repeats of one row all fall into one shard, so they are counted instead of being loaded.
+    alike = Window.partitionBy(*PAGE).orderBy("page")
+    shards = (
+        pages.drop("page_id", "url")
+        .repartition(*SHARD)
+        .withColumns({"copies": F.count("*").over(alike), "copy": F.row_number().over(alike)})
+        .where("copy = 1")
+        .groupBy(*SHARD)
+    )
+    answers = answer_reports(shards.applyInArrow(report, REPORTS))
+    return materialize(shards.cogroup(answers.groupBy(*SHARD)).applyInArrow(compare, schema))
 
 
-def _key(host: str, block: Block) -> int:
-    return xxhash.xxh64_intdigest(f"{host} {block.text}".encode(), block.element.slot) - 2**63
+def _extract_hosts(rows: Iterator[dict], min_tokens: int) -> Iterator[tuple]:
+    for _, group in groupby(rows, itemgetter("host")):
+        pages = list(group)
+        for page, found in zip(pages, articles([parse_blocks(page["html"]) for page in pages], min_tokens)):
+            yield page["page_id"], page["url"], *found
 
 
-def _extract_shards(rows: Iterator[dict], min_tokens: int, limit: int) -> Iterator[tuple]:
-    """A shard begins with its shared block keys, which have no host."""
-    shared = set()
-    for (_, host), group in groupby(rows, itemgetter("shard", "host")):
-        if host is None:
-            shared = {row["block"] for row in group}
-            continue
-        # Only huge pages, or very many repeats of one row, can fill more than one chunk.
-        for pages in chunks(group, _page_bytes, limit):
+def _extract_shards(rows: Iterator[dict], limit: int) -> Iterator[tuple]:
+    for _, group in groupby(rows, itemgetter(*SHARD)):
+        for pages in chunks(group, lambda page: len(page["html"]) + 64, limit):
             parsed = [parse_blocks(page["html"]) for page in pages]
-            elsewhere = {block for block in chain.from_iterable(parsed) if _key(host, block) in shared}
-            for page, (text, lost) in zip(pages, articles(parsed, min_tokens, elsewhere)):
-                yield page["page_id"], page["url"], text, lost
+            coverage = _coverage(chain.from_iterable(parsed), b"".join(page["shares"] for page in pages))
+            elsewhere = {block for block, shares in coverage.items() if shares.repeated >= COVERED}
+            for page, found in zip(pages, _articles(parsed, coverage, elsewhere)):
+                yield page["page_id"], page["url"], *found
 
 
-def _coverage(pages: Sequence[list[Block]], min_tokens: int) -> dict[Block, Coverage]:
+def _stream(pages: Sequence[list[Block]], min_tokens: int) -> tuple[Stream, np.ndarray]:
+    """The pages as one stream, and the number of tokens in each block and each page's end."""
+
     def spelled(block: Block) -> str:
         """The slot and the words. A short block is said again, so that it matches if it recurs whole."""
         return " ".join([f"\t{block.element.slot} {block.text}"] * -(-min_tokens // (block.words + 1)))
@@ -168,14 +185,23 @@ def _coverage(pages: Sequence[list[Block]], min_tokens: int) -> dict[Block, Cove
     split = pc.split_pattern(pa.array(lines, pa.large_string()), " ")
     lengths = split.value_lengths().to_numpy()
     page_of_line = np.repeat(np.arange(len(pages)), [len(page) + 1 for page in pages])
-    tokens = split.flatten().dictionary_encode().indices.to_numpy()
-    spread = pages_sharing(tokens, np.repeat(page_of_line, lengths), min_tokens)
-    shares = [
-        (sums(covered(spread >= least, min_tokens), bounds_of(lengths)) / lengths).tolist()
-        for least in (2, max(WIDESPREAD_PAGES, WIDESPREAD_SHARE * len(pages)))
-    ]
-    blocks = chain.from_iterable((*page, None) for page in pages)
-    return dict(zip(blocks, map(Coverage, *shares)))
+    return Stream(split.flatten().dictionary_encode(), np.repeat(page_of_line, lengths)), lengths
+
+
+def _covered_shares(
+    pages: Sequence[list[Block]], min_tokens: int, reach_of: Callable[[Stream, int], np.ndarray]
+) -> list[bytes]:
+    """For each page, the `Coverage` of its blocks as packed numbers."""
+    stream, lengths = _stream(pages, min_tokens)
+    reach, bounds = reach_of(stream, min_tokens), bounds_of(lengths)
+    shares = np.column_stack(
+        [sums(covered(reach >= least, min_tokens), bounds) / lengths for least in (REPEATED, WIDESPREAD)]
+    )
+    return [shares[start : end - 1].tobytes() for start, end in pairwise(bounds_of([len(page) + 1 for page in pages]))]
+
+
+def _coverage(blocks: Iterable[Block], shares: bytes) -> dict[Block, Coverage]:
+    return dict(zip(blocks, map(Coverage._make, np.frombuffer(shares).reshape(-1, 2).tolist()), strict=True))
 
 
 def _repeated_share(blocks: Sequence[Block], coverage: dict[Block, Coverage]) -> float:

@@ -29,6 +29,12 @@ def map_rows(rows: DataFrame, function: Callable[[Iterator[dict]], Iterable[tupl
     return rows.mapInArrow(task, schema)
 
 
+def table_maker(schema: str) -> Callable[[Iterable[tuple]], pa.Table]:
+    """A function that turns rows into an Arrow table, also inside a task."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    return lambda rows: pa.table(list(zip(*rows)) or [[]] * len(arrow_schema), schema=arrow_schema)
+
+
 def chunks(items: Iterable, weigh: Callable[..., int], limit: int) -> Iterator[list]:
     """Consecutive lists, each of which weighs under ``limit`` without its last item."""
     chunk, weight = [], 0
