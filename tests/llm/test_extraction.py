@@ -168,5 +168,31 @@ def test_a_notice_that_differs_by_a_name_is_found_across_shards(spark):
     assert {row.page_id: row.text for row in found} == {id_: "\n\n".join(article(id_)) for id_ in range(200)}
 
 
+@pytest.mark.parametrize("shard_bytes", [3_000, 1 << 30])
+def test_a_rare_slot_that_is_only_partly_quoted_stays_in_the_article(spark, shard_bytes):
+    quotes = {id_: " ".join(prose(id_ // 2 if id_ < 6 else id_, 30).split()) for id_ in range(12)}
+    rows = [with_insert(id_, f"<blockquote>{quotes.get(id_, '')}</blockquote>") for id_ in range(600)]
+    found = extract_main_text(table(spark, "pages", rows), shard_bytes=shard_bytes).collect()
+    assert len(found) == len(rows)
+    for row in found:
+        title, *body = article(row.page_id)
+        assert row.text == "\n\n".join(filter(None, [title, quotes.get(row.page_id), *body]))
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_the_size_of_shards_does_not_change_the_result(spark, broadcast_bytes):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    hosts = [[render(template, article(seed % 9)) for seed in range(12)] for template in TEMPLATES]
+    # Hosts on either side of the bounds for a widespread paragraph, and for enough original pages.
+    hosts += [[with_insert(n, f"<p>{prose('note', 20)}" * (n < most))[2] for n in range(90)] for most in (59, 60)]
+    hosts += [[render("anonymous boxes", article(min(n, own))) for n in range(90)] for own in (44, 45)]
+    hosts += [[None, "", "<p>", "word"] * 20]
+    rows = [(id_, f"//{host}.example.com", html) for host, htmls in enumerate(hosts) for id_, html in enumerate(htmls)]
+    pages = table(session, "pages", rows + [rows[0]] * 30)
+    sharded, whole = (Counter(extract_main_text(pages, shard_bytes=size).collect()) for size in (2_000, 1 << 30))
+    assert sharded == whole
+
+
 def test_an_empty_table_has_no_texts(spark):
     assert extract_main_text(table(spark, "pages", [])).collect() == []

@@ -15,6 +15,7 @@ from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence, Set
 from functools import partial
 from itertools import chain, groupby, pairwise
+from math import ceil
 from operator import is_, itemgetter
 from typing import NamedTuple
 
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tillworks.llm.arrays import bounds_of, sums
 from tillworks.llm.html_blocks import MARKED_WEIGHT, RUNNING_WORDS, Block, Element, parse_blocks
-from tillworks.llm.rows import chunks, map_rows, table_maker
+from tillworks.llm.rows import map_rows, table_maker
 from tillworks.llm.suffix_array import covered
 from tillworks.llm.windows import (
     REPEATED,
@@ -51,8 +52,15 @@ COVERED = 0.8
 # In the search for the article: what a word counts if it is a link, or repeated.
 LINKED_WEIGHT = 0.01
 REPEATED_WEIGHT = 0.2
+# Weights and words are summed in whole units of this many to a word, so that the order of a sum does not matter.
+UNITS = 1 << 16
 # A block with more than this share of its text in links is part of a menu.
 MENU_LINKS = 0.6
+OUTLINES = (
+    "host string, shard bigint, page bigint, host_pages bigint, copies bigint, shares binary, "
+    "boxes array<struct<slot: bigint, weight: bigint, original: boolean>>, "
+    "slots array<struct<slot: bigint, words: bigint, repeated: bigint>>"
+)
 HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 # What stands above reader comments in English, German, French and Spanish, possibly with their number.
@@ -70,12 +78,29 @@ class Coverage(NamedTuple):
     widespread: float
 
 
+class Box(NamedTuple):
+    """A candidate for a page's body: its ``weight`` of unique text, and whether it is an ``original`` article."""
+
+    slot: int
+    weight: int
+    original: bool
+
+
+class Filling(NamedTuple):
+    """The ``words`` that a page has in one slot, and how many are ``repeated``, both in `UNITS`."""
+
+    slot: int
+    words: int
+    repeated: int
+
+
 def extract_main_text(pages: DataFrame, min_tokens: int = MIN_TOKENS, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """``page_id``, ``url``, the article as ``text``, and the ``repeated_words`` removed around it.
 
     Blocks keep their page order and are joined by an empty line. A repeat has at least ``min_tokens``
     tokens, or is a whole block. A large host is dealt by hash into shards of about ``shard_bytes``, so
-    that it never meets in one task. Its repeats are still counted over all its pages.
+    that it never meets in one task. Its repeats and its template are still counted over all its pages,
+    so ``shard_bytes`` does not change the result.
 
     A null or textless page gives an empty text. Pages without a host are compared with each other.
     Every input row gives one row, also a repeated one, and copies of an article all keep it. Pages are
@@ -91,44 +116,52 @@ def extract_main_text(pages: DataFrame, min_tokens: int = MIN_TOKENS, shard_byte
     small = sized.where("shards IS NULL").select(hosted.columns).repartition("host").sortWithinPartitions("host")
     large = sized.where("shards > 1").withColumn("page", F.xxhash64("html"))
     large = large.withColumn("shard", F.expr("pmod(xxhash64(page_id, url, page), shards)"))
-    compared = large.join(_compare_pages(large, min_tokens).hint("merge"), PAGE)
-    dealt = compared.repartition(*SHARD).sortWithinPartitions(*PAGE)
+    judged = large.join(_judge_pages(_outline_pages(large, min_tokens)).hint("merge"), PAGE)
     schema = "page_id bigint, url string, text string, repeated_words bigint"
     whole = map_rows(small, partial(_extract_hosts, min_tokens=min_tokens), schema)
-    return whole.unionByName(map_rows(dealt, partial(_extract_shards, limit=16 * shard_bytes), schema))
+    return whole.unionByName(map_rows(judged.drop(*PAGE, "shards", "host_pages"), _extract_judged, schema))
 
 
 def articles(pages: Sequence[list[Block]], min_tokens: int = MIN_TOKENS) -> Iterator[tuple[str, int]]:
     """For all pages of one host: each one's main text, and the words of the covered blocks that it lost."""
     shares = _covered_shares(pages, min_tokens, partial(local_reach, host_pages=len(pages)))
-    return _articles(pages, _coverage(chain.from_iterable(pages), b"".join(shares)), frozenset())
-
-
-def _articles(
-    pages: Sequence[list[Block]], coverage: dict[Block, Coverage], elsewhere: Set[Block]
-) -> Iterator[tuple[str, int]]:
+    coverage = _coverage(chain.from_iterable(pages), b"".join(shares))
     contents = [_without_comments(page, coverage) for page in pages]
-    bodies = _bodies(contents, coverage)
-    originals = [page for page, body in zip(pages, bodies) if _is_original(body, coverage)]
-    template = _template_slots(originals, coverage, elsewhere)
+    candidates = [_candidates(content, coverage) for content in contents]
+    typical = Counter()
+    for box in chain.from_iterable(candidates):
+        typical[box.slot] += box.weight
+    # The body is the one box that holds most unique text, here and across the host.
+    best = [max(own, key=lambda box: box.weight + typical[box.slot] // len(pages), default=None) for own in candidates]
+    originals = [page for page, box in zip(pages, best) if box and box.original]
+    template = _template_slots(originals, coverage)
     # Where most pages are copies of one article, being on most pages says nothing.
     diverse = 2 * len(originals) >= len(pages)
-
+    for page, content, bodies, box in zip(pages, contents, candidates, best):
+        yield _main_text(page, content, bodies.get(box, []), coverage, template, diverse)
+
+
+def _main_text(
+    page: list[Block],
+    content: list[Block],
+    body: list[Block],
+    coverage: dict[Block, Coverage],
+    template: Set[int],
+    diverse: bool,
+) -> tuple[str, int]:
     def is_boilerplate(block: Block) -> bool:
         repeated, widespread = coverage[block]
-        return repeated >= COVERED and block.element.slot in template or diverse and widespread >= COVERED
+        return repeated >= COVERED and _slot(block.element) in template or diverse and widespread >= COVERED
 
-    for page, content, body in zip(pages, contents, bodies):
-        unmarked = (block for block in content if not block.element.furniture or _is_headline_of(body, block))
-        kept = _article([block for block in unmarked if not is_boilerplate(block)], body)
-        lost = sum(block.words for block in set(page).difference(kept) if coverage[block].repeated >= COVERED)
-        yield "\n\n".join(block.text for block in kept), lost
+    unmarked = (block for block in content if not block.element.furniture or _is_headline_of(body, block))
+    kept = _article([block for block in unmarked if not is_boilerplate(block)], body)
+    lost = sum(block.words for block in set(page).difference(kept) if coverage[block].repeated >= COVERED)
+    return "\n\n".join(block.text for block in kept), lost
 
 
-def _compare_pages(pages: DataFrame, min_tokens: int) -> DataFrame:
-    """Each distinct `PAGE` of the large hosts, with the ``shares`` of its blocks that recur anywhere on its host."""
-    schema = "host string, shard bigint, page bigint, shares binary"
-    as_reports, as_compared = table_maker(REPORTS), table_maker(schema)
+def _outline_pages(pages: DataFrame, min_tokens: int) -> DataFrame:
+    """The `OUTLINES` of the large hosts' distinct pages: no text, but what of it recurs anywhere on the host."""
+    as_reports, as_outlines = table_maker(REPORTS), table_maker(OUTLINES)
 
     def report(shard: pa.Table) -> pa.Table:
         rows = shard.to_pylist()
@@ -137,11 +170,16 @@ def _compare_pages(pages: DataFrame, min_tokens: int) -> DataFrame:
         reports = report_windows(stream, min_tokens, shard["copies"].to_numpy(), rows[0]["shards"])
         return as_reports((*sender, *each) for each in reports)
 
+    def outline(row: dict, page: list[Block], shares: bytes) -> tuple:
+        coverage = _coverage(page, shares)
+        boxes = list(_candidates(_without_comments(page, coverage), coverage))
+        return *itemgetter(*PAGE, "host_pages", "copies")(row), shares, boxes, _fillings(page, coverage)
+
     def compare(shard: pa.Table, answers: pa.Table) -> pa.Table:
         rows = shard.to_pylist()
         parsed = [parse_blocks(row["html"]) for row in rows]
         shares = _covered_shares(parsed, min_tokens, partial(answered_reach, answers=answers))
-        return as_compared((*itemgetter(*PAGE)(row), own) for row, own in zip(rows, shares))
+        return as_outlines(map(outline, rows, parsed, shares))
 
     # Repeats of one row all fall into one shard, so they are counted instead of being loaded.
     alike = Window.partitionBy(*PAGE).orderBy("page")
@@ -153,7 +191,34 @@ def _compare_pages(pages: DataFrame, min_tokens: int) -> DataFrame:
         .groupBy(*SHARD)
     )
     answers = answer_reports(shards.applyInArrow(report, REPORTS))
-    return materialize(shards.cogroup(answers.groupBy(*SHARD)).applyInArrow(compare, schema))
+    return materialize(shards.cogroup(answers.groupBy(*SHARD)).applyInArrow(compare, OUTLINES))
+
+
+def _judge_pages(outlines: DataFrame) -> DataFrame:
+    """For each `PAGE`, what `articles` decides from a whole host: its ``body``, ``template`` and ``diverse``."""
+
+    def listed(rows: DataFrame, array: str, *columns: str) -> DataFrame:
+        items = rows.select(*PAGE, *columns, F.posexplode(array).alias("place", "item"))
+        return items.select(*PAGE, *columns, "place", "item.*", F.xxhash64("host", "item.slot").alias("host_slot"))
+
+    boxes = listed(outlines, "boxes", "host_pages", "copies")
+    typical = boxes.groupBy("host_slot").agg(F.expr("sum(weight * copies) div max(host_pages) AS typical"))
+    best = "max_by(struct(place AS body, original), struct(weight + typical, -place)) AS best"
+    chosen = lookup(boxes, materialize(typical), "host_slot", "page").groupBy(*PAGE).agg(F.expr(best))
+    pages = materialize(outlines.drop("boxes").join(chosen.select(*PAGE, "best.*").hint("merge"), PAGE, "left"))
+
+    template = (
+        listed(pages.where("original"), "slots", "copies")
+        .groupBy("host_slot")
+        .agg(F.expr(f"sum(copies) > 1 AND sum(repeated * copies) / sum(words * copies) >= {COVERED}D AS is_template"))
+        .where("is_template")
+        .select("host_slot")
+    )
+    filled = lookup(listed(pages, "slots"), materialize(template), "host_slot", "page")
+    own_template = filled.groupBy(*PAGE).agg(F.collect_list("slot").alias("template"))
+    hosts = pages.groupBy("host").agg(F.expr("2 * sum(IF(original, copies, 0)) >= sum(copies) AS diverse"))
+    judged = lookup(pages.select(*PAGE, "shares", "body"), materialize(hosts), "host", "page")
+    return judged.join(own_template.hint("merge"), PAGE, "left")
 
 
 def _extract_hosts(rows: Iterator[dict], min_tokens: int) -> Iterator[tuple]:
@@ -163,14 +228,14 @@ def _extract_hosts(rows: Iterator[dict], min_tokens: int) -> Iterator[tuple]:
             yield page["page_id"], page["url"], *found
 
 
-def _extract_shards(rows: Iterator[dict], limit: int) -> Iterator[tuple]:
-    for _, group in groupby(rows, itemgetter(*SHARD)):
-        for pages in chunks(group, lambda page: len(page["html"]) + 64, limit):
-            parsed = [parse_blocks(page["html"]) for page in pages]
-            coverage = _coverage(chain.from_iterable(parsed), b"".join(page["shares"] for page in pages))
-            elsewhere = {block for block, shares in coverage.items() if shares.repeated >= COVERED}
-            for page, found in zip(pages, _articles(parsed, coverage, elsewhere)):
-                yield page["page_id"], page["url"], *found
+def _extract_judged(rows: Iterator[dict]) -> Iterator[tuple]:
+    for row in rows:
+        page = parse_blocks(row["html"])
+        coverage = _coverage(page, row["shares"])
+        content = _without_comments(page, coverage)
+        body = [] if row["body"] is None else list(_candidates(content, coverage).values())[row["body"]]
+        found = _main_text(page, content, body, coverage, set(row["template"] or ()), row["diverse"])
+        yield row["page_id"], row["url"], *found
 
 
 def _stream(pages: Sequence[list[Block]], min_tokens: int) -> tuple[Stream, np.ndarray]:
@@ -246,18 +311,24 @@ def _is_headline_of(body: list[Block], block: Block) -> bool:
     return header.parent is body[0].element.box and header.parent.tag not in ("", "body")
 
 
-def _bodies(pages: Sequence[list[Block]], coverage: dict[Block, Coverage]) -> list[list[Block]]:
-    """Each page's blocks in the one box that holds most unique text, here and across the host."""
-    weighed, typical = [], Counter()
-    for page in pages:
-        weights = Counter()
-        for block in page:
-            if not block.element.furniture:
-                weights[block.element.box] += _weight(block, coverage[block])
-        weighed.append(weights)
-        typical.update({box.slot: weight / len(pages) for box, weight in reversed(weights.most_common())})
-    best = [max(weights, key=lambda box: weights[box] + typical[box.slot], default=None) for weights in weighed]
-    return [[b for b in page if b.element.box is box and not b.element.furniture] for page, box in zip(pages, best)]
+def _slot(element: Element) -> int:
+    """An element's slot in the range of Spark's signed numbers."""
+    return element.slot - 2**63
+
+
+def _candidates(content: list[Block], coverage: dict[Block, Coverage]) -> dict[Box, list[Block]]:
+    """The heaviest box of each slot with its blocks, in page order."""
+    bodies = defaultdict(list)
+    for block in content:
+        if not block.element.furniture:
+            bodies[block.element.box].append(block)
+    weights = Counter({box: round(UNITS * sum(_weight(b, coverage[b]) for b in bodies[box])) for box in bodies})
+    heaviest = {box.slot: box for box, _ in reversed(weights.most_common())}
+    return {
+        Box(_slot(box), weights[box], _is_original(body, coverage)): body
+        for box, body in bodies.items()
+        if heaviest[box.slot] is box
+    }
 
 
 def _weight(block: Block, coverage: Coverage) -> float:
@@ -266,15 +337,24 @@ def _weight(block: Block, coverage: Coverage) -> float:
     return block.words * unlinked * unique * (MARKED_WEIGHT if block.element.article else 1)
 
 
-def _template_slots(pages: Sequence[list[Block]], coverage: dict[Block, Coverage], elsewhere: Set[Block]) -> set[int]:
+def _fillings(page: list[Block], coverage: dict[Block, Coverage]) -> list[Filling]:
+    words, repeated = defaultdict(int), defaultdict(float)
+    for block in page:
+        slot = _slot(block.element)
+        words[slot] += block.words
+        repeated[slot] += block.words * coverage[block].repeated
+    return [Filling(slot, UNITS * words[slot], ceil(UNITS * repeated[slot])) for slot in words]
+
+
+def _template_slots(pages: Sequence[list[Block]], coverage: dict[Block, Coverage]) -> set[int]:
     """The places in the markup that several pages have, and fill almost only with repeats."""
-    by_slot, pages_with = defaultdict(list), Counter({block.element.slot for block in elsewhere})
+    pages_with, words, repeated = Counter(), Counter(), Counter()
     for page in pages:
-        pages_with.update({block.element.slot for block in page})
-        for block in page:
-            by_slot[block.element.slot].append(block)
-    shared = (slot for slot in by_slot if pages_with[slot] > 1)
-    return {slot for slot in shared if _repeated_share(by_slot[slot], coverage) >= COVERED}
+        for filling in _fillings(page, coverage):
+            pages_with[filling.slot] += 1
+            words[filling.slot] += filling.words
+            repeated[filling.slot] += filling.repeated
+    return {slot for slot in words if pages_with[slot] > 1 and repeated[slot] / words[slot] >= COVERED}
 
 
 def _article(blocks: list[Block], body: list[Block]) -> list[Block]:
