@@ -58,6 +58,33 @@ def test_unseen_secrets_are_found_and_their_lookalikes_are_not(spark, model):
     assert sum(map(len, spans[len(secrets) :])) <= 0.02 * len(decoys)
 
 
+@pytest.mark.parametrize(
+    ("form", "shape"),
+    [
+        ("password={}", "{:.6}7"),
+        ('password = "{}"', "k3&{:.7}"),
+        ("'dbPassword': '{}'", "Z;4{:.7}"),
+        ('secret="{}"', 'x9\\"{:.5} 4Q'),
+        ('token = "{}"', "use ghp_{} for now"),
+        ("postgres://admin:{}@example.com/shop", "{:.8}1"),
+        ("url=mongodb+srv://app:{}@db.example.com", "p@5{:.6}"),
+        ("redis://:{}@[::1]:6379", "{:.5}2"),
+    ],
+)
+def test_short_quoted_and_url_passwords_are_redacted_whole(spark, model, form, shape):
+    # All passwords, users and hosts here are made up for the test.
+    texts = [among_words(n, form.format(shape.format(made_up(n, MIXED, 36)))) for n in range(25)]
+    found = sorted(scan_for_secrets(documents(spark, enumerate(texts)), model).collect())
+    assert [row.text for row in found] == [among_words(n, form.format(REDACTED)) for n in range(25)]
+
+
+def test_short_placeholders_are_proposed_but_stay(spark, model):
+    snippets = ["token = None", "password=***", "auth: true", "key: value", "ftp://user:${PASSWORD}@example.com"]
+    texts = [among_words(n, snippet) for n, snippet in enumerate(snippets)]
+    found = sorted(scan_for_secrets(documents(spark, enumerate(texts)), model).collect())
+    assert [(row.n_candidates, row.text) for row in found] == [(1, text) for text in texts]
+
+
 def test_redaction_changes_nothing_but_the_secrets(spark, model):
     line = 'token = "{}" and more\n'
     leaky = "".join(line.format(made_up(seed, HEX, 40)) for seed in range(2000))

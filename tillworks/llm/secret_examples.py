@@ -32,13 +32,25 @@ SHAPES = {
         "upper(left(hex, width))",
         "concat_ws('-', left(hex, 8), substr(hex, 9, 4), substr(hex, 13, 4), substr(hex, 17, 4), right(hex, 12))",
     ],
-    "password": ["concat(initcap(w1), left(digits, 2), left(mixed, 4), '!')", "left(mixed, 8 + width % 8)"],
+    "password": [
+        "concat(initcap(w1), left(digits, 2), left(mixed, 4), '!')",
+        "left(mixed, 8 + width % 8)",
+        "left(mixed, 4 + width % 4)",
+        "concat(w1, left(digits, 1 + width % 3))",
+        "concat(left(mixed, 1 + width % 6), substr('&;@# ', 1 + width % 5, 1), right(mixed, 3 + width % 7))",
+        "concat('Bearer ', left(mixed, width))",
+        "concat_ws(' ', w1, w2, left(mixed, width), w3)",
+    ],
     "plain": [
         "concat(w1, w2, w3, w4)",
         "initcap(concat(w1, w2, w3, w4))",
         "upper(concat(w1, w2, w3, w4))",
         "reverse(concat(w1, w2, w3, w4))",
         "concat(w1, w2)",
+        "w1",
+        "concat(w1, substr('.,', 1 + width % 2, 1))",
+        "concat_ws(' ', initcap(w1), w2, w3)",
+        "elt(1 + width % 8, 'None', 'null', 'true', 'False', 'str', '***', '...', left(digits, 1))",
         "concat(w1, initcap(w2), initcap(w3), initcap(w4))",
         "concat_ws('_', w1, w2, w3, w4)",
         "concat_ws('-', w1, w2, w3, left(digits, 4))",

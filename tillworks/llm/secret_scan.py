@@ -1,9 +1,10 @@
 """Finding and redacting credentials, with built-in functions only.
 
-A generous pattern proposes candidates: long unbroken tokens, and assigned values. Most are harmless,
-such as long words, checksums and placeholders. A random forest, fitted to labelled findings, tells them
-apart by length, changes between kinds of characters, coverage by dictionary words, the document's path
-and the neighbouring words. The forest becomes one expression, so a scan is one pass without a shuffle.
+A generous pattern proposes candidates: long unbroken tokens, long assigned values, passwords in URLs, and
+values of any length that are assigned to a credential word. Most are harmless, such as long words,
+checksums and placeholders. A random forest, fitted to labelled findings, tells them apart by length,
+changes between kinds of characters, coverage by dictionary words, the document's path and the
+neighbouring words. The forest becomes one expression, so a scan is one pass without a shuffle.
 
 A null text has no findings and stays null. Texts are scanned whole and each row alone, so repeated rows
 and rows with null ids are treated like any other. A null or missing path counts as an ordinary one.
@@ -27,13 +28,24 @@ THRESHOLD = 0.5
 CONTEXT_CHARS = 48
 REDACTED = "[SECRET]"
 
-CANDIDATE = (
-    r"(?<![A-Za-z0-9])(?=\S{8})"
-    r"""(?:(?<=(?:= ?|: )["']?|:["'])(?!\w+://)[^\s"'&;]{8,}+|[A-Za-z0-9+/_-]{16,}+(?:==?(?![\w"']))?)"""
-)
 # Words that announce a credential, and words that announce some other random-looking string.
 CREDENTIAL_WORDS = "apikey auth authorization bearer credential credentials key pass passwd password pwd secret token"
 HARMLESS_WORDS = "checksum commit digest etag example hash id integrity md5 revision sha sha1 sha256 uuid version"
+CREDENTIAL_LEAD = rf"""(?i:{"|".join(CREDENTIAL_WORDS.split())})["']? ?[:=] ?"""
+# A URL is not proposed whole, which would hide the password and the tokens in it.
+NO_URL = r"(?!\w+://|[\w+.:-]+://[^\s/:]*:[^\s/]+@)"
+# A user name too long to look back over is accepted without its scheme.
+URL_PASSWORD = r"""(?<=:)(?=[^\s/"])(?:(?<=://[^\s/:]{0,255}:)|(?<=[^\s/:]{256}:))[^\s/"]+(?=@[\w\[])"""
+CREDENTIAL_VALUE = "|".join(
+    [
+        *(rf"(?<={CREDENTIAL_LEAD}{quote})(?:[^{quote}\\\n]++|\\.)++(?={quote})" for quote in "\"'"),
+        rf"""(?<={CREDENTIAL_LEAD}["']?)(?![=:>])[^\s"'&;]++""",
+    ]
+)
+CANDIDATE = (
+    rf"""(?<![A-Za-z0-9])(?:(?<=[:=] ?["']?)(?:{URL_PASSWORD}|{NO_URL}(?:{CREDENTIAL_VALUE}))|(?=\S{{8}})"""
+    rf"""(?:(?<=(?:= ?|: )["']?|:["']){NO_URL}[^\s"'&;]{{8,}}+|[A-Za-z0-9+/_-]{{16,}}+(?:==?(?![\w"']))?))"""
+)
 # Parts of paths where made-up values, checksums and real settings are usual.
 PATH_KINDS = {
     "sample_path": "test|spec|fixture|mock|example|sample|docs?/|readme",
@@ -139,6 +151,8 @@ def _scan(docs: DataFrame, model: SecretModel, path_column: str, threshold: floa
 def _features(finding: Column, dictionary: Sequence[str]) -> Column:
     value, length = finding.value, F.length(finding.value)
     before = F.lower(F.regexp_replace(finding.before, "(?<=[a-z])(?=[A-Z])", " "))
+    # This place announces a credential by itself, whatever the user and the host are called.
+    in_url = finding.before.endswith(":") & finding.after.startswith("@")
 
     def rate(pattern: str) -> Column:
         return share(count_matches(value, pattern), length)
@@ -156,9 +170,9 @@ def _features(finding: Column, dictionary: Sequence[str]) -> Column:
         "hexadecimal": value.rlike("^[0-9A-Fa-f-]+$"),
         "templated": value.rlike(r"^[$<{%]|[(\[]"),
         "dictionary_coverage": 1 - share(F.length(F.regexp_replace(F.lower(value), known, "")), length),
-        "credential_word": before.rlike(one_of(CREDENTIAL_WORDS) + "(?:[^a-z]+is)?[^a-z]*$"),
-        "harmless_word_before": before.rlike(one_of(HARMLESS_WORDS) + "(?:[^a-z]+[a-z]+)?[^a-z]*$"),
-        "harmless_word_after": F.lower(finding.after).rlike("^[^a-z\n]*" + one_of(HARMLESS_WORDS)),
+        "credential_word": in_url | before.rlike(one_of(CREDENTIAL_WORDS) + "(?:[^a-z]+is)?[^a-z]*$"),
+        "harmless_word_before": ~in_url & before.rlike(one_of(HARMLESS_WORDS) + "(?:[^a-z]+[a-z]+)?[^a-z]*$"),
+        "harmless_word_after": ~in_url & F.lower(finding.after).rlike("^[^a-z\n]*" + one_of(HARMLESS_WORDS)),
         "assigned": finding.before.rlike("[:=] ?[\"']?$"),
         **{name: F.lower(finding.path).rlike(pattern) for name, pattern in PATH_KINDS.items()},
     }
