@@ -38,10 +38,11 @@ from tillworks.operators.replies import (
     open_slots,
 )
 from tillworks.plans.settlement import collect_from_relational_orders, settle_through
+from tillworks.scratch import materialize_measuring
 from tillworks.sources.database import embedded_database
 from tillworks.sources.store import Store
 from tillworks.sources.tables import read_table
-from tillworks.streaming.batches import WITHOUT_PAUSE
+from tillworks.streaming.batches import WITHOUT_PAUSE, planned_for_its_size
 from tillworks.streaming.catalog import post_with_changes, publish_catalog
 from tillworks.streaming.deployed import open_database_books, post_to_database
 from tillworks.streaming.settlement import CrashesAfterCommit, CrashesWhileWriting, DrillCrash, start_settlement
@@ -306,3 +307,27 @@ def test_a_copy_is_looked_up_only_in_recent_replies_and_a_straggler_settles_once
     post_messages(books, batch([message(offset, "USD", []) for offset in (5, 10, 27)]), rates)
     offsets = [offset for (offset,) in rows_of(read(REPLIES).where("seq > 15").orderBy("seq").select("msg_offset"))]
     assert offsets == [27, 5]
+
+
+def test_only_a_small_batchs_own_replies_reach_its_single_task(spark, books, batch, rates, monkeypatch):
+    history = spark.range(1, 50_001, 1, 4).selectExpr("0 AS msg_partition", "2 * id AS msg_offset", "id AS seq")
+    books.commit({REPLIES: history}, last_seq=50_000, offsets={"0": 100_000})
+    late = batch([message(offset, "USD", []) for offset in (2, 3)]).withColumn("msg_partition", F.lit(0))
+    threshold, replies_joined = spark.conf.get("spark.sql.autoBroadcastJoinThreshold"), []
+
+    def counting_replies(missed):
+        join = missed._jdf.queryExecution().executedPlan()
+        while join.children().size() == 1:
+            join = join.children().head()
+        replies_joined.append(join.right().execute().count())
+        return materialize_measuring(missed)
+
+    monkeypatch.setattr("tillworks.operators.books.materialize_measuring", counting_replies)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with planned_for_its_size(late) as raw:
+            post_messages(books, raw, rates)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert rows_of(books.read(REPLIES).where("seq > 50000").select("msg_offset")) == [(3,)]
+    assert replies_joined == [1]
