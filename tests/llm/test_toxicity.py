@@ -46,6 +46,17 @@ def test_odd_rows_are_scored_and_long_texts_are_read_to_the_end(spark, model):
     assert [row.score for row in found if row.doc_id in (800, 801)] == [0, 0]
 
 
+@pytest.mark.parametrize("insult", INSULTS)
+def test_clean_text_does_not_dilute_one_offending_sentence(spark, model, insult):
+    sentence = f"you {insult}, go away. "
+    texts = [f"{prose('before', half)}.\n{sentence}{prose('after', half)}" for half in (200, 10_000, 200_000)]
+    found = sorted(score_toxicity(documents(spark, enumerate(texts)), model).collect())
+    for text, row in zip(texts, found, strict=True):
+        assert row.score >= 0.7
+        assert [text[span.start : span.start + span.length] for span in row.offending] == [sentence]
+        assert row.offending[0].score == found[0].offending[0].score
+
+
 def test_an_insult_that_was_only_seen_beside_another_is_caught_alone(spark):
     def text(id_, insults):
         sentences = [" ".join(prose(f"{id_}/{n}", 9).replace(".", "").split()) for n in range(8)]

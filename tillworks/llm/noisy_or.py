@@ -12,6 +12,8 @@ PRIOR_WEIGHT = 3.0
 CREDIBLE_PULL = 0.1
 DOUBTFUL_PULL = 0.6
 SHRINKAGE = 0.01
+# From this chance on, a feature is taken to be known to matter.
+CREDIBLE_FROM = 0.95
 
 
 class Bags(NamedTuple):
@@ -31,12 +33,14 @@ class NoisyOr(NamedTuple):
     """An instance's log odds are the ``bias`` plus its features' ``weights``.
 
     ``size_discount`` times the logarithm of the bag's size is taken off, because faint evidence turns up
-    by chance in any bag that is large enough.
+    by chance in any bag that is large enough. For an instance, the size counts only up to the least of its features'
+    ``size_limits``, so that harmless instances cannot dilute strong evidence away.
     """
 
     bias: float
     size_discount: float
     weights: np.ndarray
+    size_limits: np.ndarray
 
     def hazards(self, bags: Bags) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """``-log(1 - p)`` of each listed instance, of a featureless one in each bag, and of each bag.
@@ -45,7 +49,10 @@ class NoisyOr(NamedTuple):
         """
         base = self.bias - self.size_discount * np.log(np.maximum(bags.sizes, 1))
         evidence = np.bincount(bags.instance, self.weights[bags.feature], len(bags.bag))
-        listed, blank = np.logaddexp(0, base[bags.bag] + evidence), np.logaddexp(0, base)
+        sizes = bags.sizes[bags.bag].astype(float)
+        np.minimum.at(sizes, bags.instance, self.size_limits[bags.feature])
+        log_odds = self.bias - self.size_discount * np.log(sizes) + evidence
+        listed, blank = np.logaddexp(0, log_odds), np.logaddexp(0, base)
         return listed, blank, _blanks(bags) * blank + np.bincount(bags.bag, listed, len(base))
 
 
@@ -65,8 +72,9 @@ def fit_noisy_or(bags: Bags, positive: np.ndarray, credibility: np.ndarray) -> N
     parameters = np.concatenate([[start, 0.5], prior])
     momentum, variance = np.zeros_like(parameters), np.zeros_like(parameters)
     log_sizes, blanks = np.log(np.maximum(bags.sizes, 1)), _blanks(bags)
+    unlimited = np.full(len(prior), np.inf)
     for step in range(1, STEPS + 1):
-        listed, blank, total = NoisyOr(*parameters[:2], parameters[2:]).hazards(bags)
+        listed, blank, total = NoisyOr(*parameters[:2], parameters[2:], unlimited).hazards(bags)
         by_hazard = 1 - positive / np.maximum(probability(total), 1e-12)
         by_instance = by_hazard[bags.bag] * probability(listed)
         by_bag = by_hazard * blanks * probability(blank) + np.bincount(bags.bag, by_instance, len(total))
@@ -80,7 +88,14 @@ def fit_noisy_or(bags: Bags, positive: np.ndarray, credibility: np.ndarray) -> N
         move = momentum / (1 - 0.9**step) / (np.sqrt(variance / (1 - 0.99**step)) + 1e-8)
         parameters -= LEARNING_RATE * (1 - step / STEPS) * move
         parameters[1:] = np.maximum(parameters[1:], 0)
-    return NoisyOr(*parameters[:2], parameters[2:])
+    return NoisyOr(*parameters[:2], parameters[2:], _size_limits(bags, positive, credibility))
+
+
+def _size_limits(bags: Bags, positive: np.ndarray, credibility: np.ndarray) -> np.ndarray:
+    """A credible feature is not discounted, or at most as in a typical positive bag if a negative one has it too."""
+    in_negative = np.bincount(bags.feature, ~positive[bags.bag[bags.instance]], len(credibility)) > 0
+    typical = max(np.median(bags.sizes[positive]), 1) if positive.any() else 1
+    return np.where(credibility >= CREDIBLE_FROM, np.where(in_negative, typical, 1), np.inf)
 
 
 def _blanks(bags: Bags) -> np.ndarray:
