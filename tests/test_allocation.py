@@ -86,6 +86,43 @@ def test_a_sweep_only_decides_what_earlier_blocks_cannot_change(seed, limits):
     assert limits or not undecided
 
 
+def test_a_sweep_answers_long_before_it_has_read_its_block():
+    read = []
+
+    def batches():
+        for start in range(0, 400_000, 10_000):
+            read.append(start)
+            claims = [(0, 0, seq, 1, 1, 1, 5) for seq in range(start, start + 10_000)]
+            yield from as_table(claims, kernels.SWEEP_INPUT).to_batches()
+
+    assert next(kernels.sweep(batches()))["seq"][0].as_py() == 5
+    assert len(read) <= 10
+
+
+@settings(max_examples=100, deadline=None, database=None)
+@given(st.integers(), st.dictionaries(st.integers(1, 5), st.integers(1, 12)), st.integers(1, 12))
+def test_stretches_carry_on_what_was_taken_and_what_is_in_doubt(seed, limits, stretch_claims):
+    random = Random(seed)
+    claims = sorted(random_claims(random, orders=30, commodities=6), key=lambda claim: claim[:2])
+    blocks = [[claim for claim in claims if (claim[0] >= 10) == later] for later in (False, True)]
+    rows = [(0, 0, *claim) for claim in blocks[0]]
+    rows += [(1, None, None, commodity, None, limit, None) for commodity, limit in limits.items()]
+    rows += [(1, 0, *claim) for claim in blocks[1]]
+    batches = as_table(rows, kernels.SWEEP_INPUT).to_batches(7)
+    swept = [row for batch in kernels.sweep(batches, stretch_claims) for row in table_rows(batch)]
+
+    undecided = {row[2] for row in swept if row[-1] == kernels.OPEN}
+    failed = [(row[2], row[3], row[6] is None) for row in swept if row[-1] == kernels.FAILED]
+    really_taken = {commodity: random.randint(0, limit) for commodity, limit in limits.items()}
+    expected = one_at_a_time(blocks[0]) + one_at_a_time(blocks[1], really_taken)
+    assert failed == [row for row in expected if row[0] not in undecided]
+    assert limits or not undecided
+    unserved, sold = undecided | {seq for seq, _, _ in failed} | {None}, Counter()
+    for block, _, seq, commodity, _, take, _ in rows:
+        sold[block, commodity] += 0 if seq in unserved else take
+    assert Counter({(row[0], row[3]): row[5] for row in swept if row[-1] == kernels.TAKEN}) == sold
+
+
 @pytest.mark.parametrize("block_claims", [150, 100_000])
 def test_any_block_size_gives_the_serial_answer(spark, passes, block_claims):
     claims = list(random_claims(Random(1), orders=600, commodities=90))
