@@ -51,3 +51,16 @@ def test_timeouts_do_not_depend_on_which_stream_is_ahead(spark, awkward_dir, tmp
         feed(query, replay)
     expected = Shop(awkward_dir).stream_request_timeouts()
     assert_same_rows(rows_of(topic_monitors.current_timeouts(store)), expected)
+
+
+def test_demand_windows_get_more_tasks_as_the_panes_grow(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(demand_monitors, "PANE_BYTES_PER_TASK", 4096)
+    panes = spark.range(40_000).selectExpr(
+        "timestamp_seconds(id % 2 * 21600) AS start", "xxhash64(id div 2) AS id", "1L AS orders", "2L AS units"
+    )
+    store = Store(spark, str(tmp_path))
+    store.commit({demand_monitors.DEMAND_PANES: panes})
+    windows = demand_monitors.current_demand(store).selectExpr("spark_partition_id() AS task")
+    sizes = [size for _, size in rows_of(windows.groupBy("task").count())]
+    assert sum(sizes) == 5 * 20_000
+    assert max(sizes) < 4000

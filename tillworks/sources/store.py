@@ -117,6 +117,12 @@ class Store:
     def read(self, table: Table) -> DataFrame:
         return self._read_parts(table, self._parts.get(table.name, []))
 
+    def read_by(self, table: Table, column: str, task_bytes: int) -> DataFrame:
+        """A keyed table, dealt out by one key ``column`` so that a task merges about ``task_bytes`` of its files."""
+        parts = self._parts.get(table.name, [])
+        tasks = max(self.spark.sparkContext.defaultParallelism, sum(part["bytes"] for part in parts) // task_bytes)
+        return table.current(self._scan(table, parts).repartition(tasks, column))
+
     def lookup(self, table: Table, keys: DataFrame) -> DataFrame:
         """At least the rows that match ``keys``, ready to be joined with a batch.
 

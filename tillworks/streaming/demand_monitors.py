@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillworks.functions.clock import MICROS_PER_SECOND, MINUTE
+from tillworks.functions.clock import HOUR, MICROS_PER_SECOND, MINUTE
 from tillworks.operators.grouping import summarize
 from tillworks.operators.lines import order_demand, unnest, valid_orders
 from tillworks.operators.running import preceding
@@ -21,7 +21,9 @@ from tillworks.sources.tables import read_table
 from tillworks.streaming.batches import EVERY_3_SECONDS, Trigger, commit_each_batch
 from tillworks.streaming.replay import Replay, empty_store, feed_with_restart
 
-DEMAND_WINDOW, DEMAND_SLIDE = "24 hours", "6 hours"
+DEMAND_WINDOW, DEMAND_SLIDE = 24 * HOUR, 6 * HOUR
+# A stored pane takes a few bytes, and the windows that it lies in some hundred in a task's memory.
+PANE_BYTES_PER_TASK = 2 * 2**20
 SESSION_GAP_MINUTES = 30
 # With this many counters, an estimate is off by at most about 0.02% of all lines.
 HOT_COUNTERS = 10_000
@@ -63,7 +65,7 @@ def start_demand_monitor(
     """Sum each commodity's demand in panes of `DEMAND_SLIDE`, so an order updates one row, not four."""
     panes = summarize(
         order_demand(valid_orders(orders), "arrival_ts"),
-        [F.window("arrival_ts", DEMAND_SLIDE), "id"],
+        [F.window("arrival_ts", f"{DEMAND_SLIDE} seconds"), "id"],
         orders="count(1)",
         units="sum(demand)",
         largest_demand="max(demand)",
@@ -72,10 +74,17 @@ def start_demand_monitor(
 
 
 def current_demand(store: Store) -> DataFrame:
-    """The demand for each commodity over sliding windows, put together from the stored panes."""
+    """The demand for each commodity over sliding windows, put together from the stored panes.
+
+    A commodity has only four panes a day, however popular it is. So its panes go to one task, and are
+    repeated for their windows only after that shuffle. Spark's ``window`` would shuffle the repeats again.
+    """
+    slide = DEMAND_SLIDE * MICROS_PER_SECOND
+    starts = (f"timestamp_micros(unix_micros(start) - {n * slide}L)" for n in range(DEMAND_WINDOW // DEMAND_SLIDE))
+    panes = store.read_by(DEMAND_PANES, "id", PANE_BYTES_PER_TASK)
     return summarize(
-        store.read(DEMAND_PANES),
-        [F.window("start", DEMAND_WINDOW, DEMAND_SLIDE).start.alias("window_start"), "id"],
+        panes.selectExpr("*", f"explode(array({', '.join(starts)})) AS window_start"),
+        ["window_start", "id"],
         orders="sum(orders)",
         units="sum(units)",
         largest_demand="max(largest_demand)",
