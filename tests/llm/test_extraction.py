@@ -1,5 +1,7 @@
 from collections import Counter
 from os.path import commonprefix
+from pathlib import Path
+from time import monotonic, sleep
 
 import numpy as np
 import pytest
@@ -10,6 +12,8 @@ from tests.llm.samples import prose, table, with_clashing_columns
 from tillworks.llm.extraction import articles, extract_main_text
 from tillworks.llm.html_blocks import parse_blocks
 from tillworks.llm.suffix_array import pages_sharing, suffix_array
+from tillworks.llm.windows import stream_of, wording_of
+from tillworks.scratch import FREE_SHUFFLES, shared_folder
 
 # Made-up site templates. {fixed} is the same on every page; {comment} differs on each.
 TEMPLATES = {
@@ -194,5 +198,41 @@ def test_the_size_of_shards_does_not_change_the_result(spark, broadcast_bytes):
     assert sharded == whole
 
 
+def test_hosts_that_share_shards_are_each_judged_on_their_own(spark):
+    hosts = [[render(template, article(seed % 9)) for seed in range(12)] for template in TEMPLATES]
+    hosts += [[render("anonymous boxes", article(seed))] for seed in range(10)]
+    rows = [(id_, f"//{host}.example.com", html) for host, htmls in enumerate(hosts) for id_, html in enumerate(htmls)]
+    alone = [found for htmls in hosts for found in articles([parse_blocks(html) for html in htmls])]
+    found = extract_main_text(table(spark, "pages", rows).repartition(3), shard_bytes=20_000).collect()
+    assert Counter(map(tuple, found)) == Counter((*row[:2], *own) for row, own in zip(rows, alone))
+
+
+def test_words_are_the_same_token_only_if_all_their_bytes_agree():
+    words = ["a" * before + odd + "a" * after for before in range(40) for after in range(40) for odd in "ab\0é"]
+    tokens = stream_of(wording_of([parse_blocks(" ".join(words))], [""]), 8).tokens[1:-1].tolist()
+    assert len(set(zip(words, tokens, strict=True))) == len(set(words)) == len(set(tokens))
+
+
+def test_pages_are_read_once_and_only_shards_and_verdicts_stay_on_disk(spark):
+    reads = spark.sparkContext.accumulator(0)
+    pages = table(spark, "pages", [with_insert(id_, "") for id_ in range(100)])
+    counted = pages.mapInArrow(lambda batches: (reads.add(len(batch)) or batch for batch in batches), pages.schema)
+    local = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def on_disk():
+        shuffles = {file for folder in local for file in Path(folder).glob("*/shuffle_*")}
+        return shuffles | set(Path(shared_folder(spark)).glob("table-*"))
+
+    before, setting = on_disk(), spark.conf.get(FREE_SHUFFLES)
+    found = extract_main_text(counted, shard_bytes=10_000)
+    # Spark removes shuffle files in the background.
+    deadline = monotonic() + 10
+    while len(on_disk() - before) > 2 and monotonic() < deadline:
+        sleep(0.1)
+    assert len(on_disk() - before) == 2
+    assert len(found.collect()) == reads.value == 100
+    assert spark.conf.get(FREE_SHUFFLES) == setting
+
+
 def test_an_empty_table_has_no_texts(spark):
     assert extract_main_text(table(spark, "pages", [])).collect() == []

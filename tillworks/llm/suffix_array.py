@@ -31,20 +31,15 @@ def suffix_array(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, common
 
 
-def pages_sharing(tokens: np.ndarray, page: np.ndarray, length: int, copies: np.ndarray | None = None) -> np.ndarray:
-    """For each position, on how many distinct pages the ``length`` tokens from there occur.
-
-    A page counts once, or as often as ``copies`` says.
-    """
-    copies = np.ones(page.max(initial=0) + 1, np.int64) if copies is None else copies
+def pages_sharing(tokens: np.ndarray, page: np.ndarray, length: int) -> np.ndarray:
+    """For each position, on how many distinct pages the ``length`` tokens from there occur."""
     order, common = suffix_array(tokens)
     joined = np.append(common >= length, False)
     places = np.flatnonzero(joined[:-1] | joined[1:])
     repeat, starts = np.cumsum(~joined[places]) - 1, order[places]
     sightings = np.sort(repeat << 32 | page[starts])
-    seen, seen_on = np.divmod(sightings[run_bounds(sightings)[:-1]], 1 << 32)
-    spread = copies[page]
-    spread[starts] = np.bincount(seen, copies[seen_on])[repeat]
+    spread = np.ones(len(page), np.int64)
+    spread[starts] = np.bincount(sightings[run_bounds(sightings)[:-1]] >> 32)[repeat]
     return spread
 
 

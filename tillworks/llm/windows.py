@@ -1,11 +1,12 @@
-"""How far each window of tokens reaches over a host whose pages are too many for one task.
+"""On how many pages of its host each window of tokens occurs, when the pages are spread over many shards.
 
 Each shard counts its own pages in a suffix array, and reports every distinct window once under a 64-bit
 hash. The reports are added up by ranges of hashes, and answered window by window in the order sent.
 Nothing is sampled, and a footer costs one entry for each shard, however many pages have it.
 """
 
-from itertools import pairwise
+from collections.abc import Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -13,79 +14,138 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-from tillworks.llm.arrays import as_binaries, flat_bytes, run_bounds
+from tillworks.llm.arrays import as_binaries, bounds_of, flat_bytes, ranges, run_bounds
+from tillworks.llm.html_blocks import Block
 from tillworks.llm.suffix_array import pages_sharing
 
-# The reach of a window that is on several pages, and on most. That of any other is 0.
-REPEATED, WIDESPREAD = 1, 2
-# A repeat is widespread if it is on this share of the pages, and on this many.
-WIDESPREAD_SHARE = 2 / 3
-WIDESPREAD_PAGES = 5
-# A range of hashes holds about as many windows as this many shards.
-SHARDS_PER_RANGE = 4
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-REPORTS = "host string, shard bigint, host_pages bigint, hash_range bigint, hashes binary, counts binary"
+# Words of up to this many bytes are hashed all together, eight bytes at a time.
+SHORT_WORD_BYTES = 32
+REPORTS = "shard bigint, hash_range int, hashes binary, counts binary"
 
 
-class Stream(NamedTuple):
-    """The ``tokens`` of several pages, and the ``page`` of each. A page ends in a token of its own."""
-
-    tokens: pa.DictionaryArray
-    page: np.ndarray
+class Wording(NamedTuple):
+    """Pages as one ``text``, with the ``slots`` and ``words`` of its lines, and each page's ``blocks`` and host."""
 
+    text: bytes
+    slots: np.ndarray
+    words: np.ndarray
+    blocks: np.ndarray
+    hosts: np.ndarray
 
-def local_reach(stream: Stream, length: int, host_pages: int) -> np.ndarray:
-    """The reach of the window at each position of a stream that holds the whole host."""
-    return _reach(pages_sharing(stream.tokens.indices.to_numpy(), stream.page, length), host_pages)
 
+class Stream(NamedTuple):
+    """The ``tokens`` of several pages, the ``page`` of each, and the ``lengths`` of all blocks and page ends."""
 
-def report_windows(stream: Stream, length: int, copies: np.ndarray, shards: int) -> list[tuple[int, bytes, bytes]]:
-    """For each range of hashes, a shard's distinct windows and their pages. A page stands for its ``copies``."""
-    starts, hashes = _window_hashes(stream, length)
-    distinct, codes = np.unique(hashes, return_inverse=True)
-    counts = np.zeros(len(distinct), np.uint32)
-    counts[codes] = pages_sharing(stream.tokens.indices.to_numpy(), stream.page, length, copies)[starts]
-    hash_range = (distinct >> 32) * -(-shards // SHARDS_PER_RANGE) >> 32
-    return [
-        (int(hash_range[start]), distinct[start:end].tobytes(), counts[start:end].tobytes())
-        for start, end in pairwise(run_bounds(hash_range))
-    ]
+    tokens: np.ndarray
+    page: np.ndarray
+    lengths: np.ndarray
+    hosts: np.ndarray
+
+
+def wording_of(pages: Sequence[list[Block]], hosts: Sequence[str]) -> Wording:
+    blocks = list(chain.from_iterable(pages))
+    return Wording(
+        "\n".join(block.text for block in blocks).encode(),
+        np.array([block.element.slot for block in blocks], np.uint64),
+        np.array([block.words for block in blocks], np.int32),
+        np.array([len(page) for page in pages], np.int32),
+        np.array([xxhash.xxh64_intdigest(host.encode()) for host in hosts], np.uint64),
+    )
+
+
+def stream_of(wording: Wording, length: int) -> Stream:
+    """Each block's slot and words. A short block is said again, so that it matches if it recurs whole."""
+    text, slots, words, blocks, hosts = wording
+    spelled, sizes = np.insert(_word_hashes(text), bounds_of(words)[:-1], slots), words + 1
+    times, page_ends, numbers = -(-length // sizes), bounds_of(blocks)[1:], np.arange(len(blocks))
+    tokens = spelled[ranges(np.repeat(bounds_of(sizes)[:-1], times), np.repeat(sizes, times))]
+    ends = bounds_of(times * sizes)[page_ends]
+    page = np.repeat(numbers, np.diff(ends, prepend=0) + 1)
+    # Each page ends in a token of its own, so that no match runs on into the next. Hosts share no tokens.
+    tokens = np.insert(tokens, ends, numbers + 1) ^ hosts[page]
+    return Stream(tokens, page, np.insert(times * sizes, page_ends, 1), hosts)
+
+
+def count_pages(stream: Stream, length: int) -> np.ndarray:
+    """How many of the stream's pages have each window, and then how many have each page's host."""
+    spread = pages_sharing(stream.tokens, stream.page, length)[_starts(stream, length)]
+    _, host, host_pages = np.unique(stream.hosts, return_inverse=True, return_counts=True)
+    return np.concatenate([spread, host_pages[host]]).astype(np.uint32)
+
+
+def report_counts(
+    shard: int, stream: Stream, length: int, counts: np.ndarray, wanted: range, all_ranges: int
+) -> pa.RecordBatch:
+    """A shard's `count_pages` as `REPORTS`, for the ``wanted`` ones among ``all_ranges`` of hashes."""
+    hashes = _hashes(stream, length)
+    hash_range = ((hashes >> 32) * all_ranges >> 32).astype(np.int32)
+    chosen = np.flatnonzero((hash_range >= wanted.start) & (hash_range < wanted.stop))
+    chosen = chosen[np.argsort(hashes[chosen])]
+    chosen = chosen[run_bounds(hashes[chosen])[:-1]]
+    bounds = run_bounds(hash_range[chosen])
+    lists = (as_binaries(values[chosen], bounds).cast(pa.binary()) for values in (hashes, counts))
+    columns = [np.full(len(bounds) - 1, shard), hash_range[chosen[bounds[:-1]]], *lists]
+    return pa.record_batch(columns, names=["shard", "hash_range", "hashes", "counts"])
 
 
 def answer_reports(reports: DataFrame) -> DataFrame:
-    """For each of the `REPORTS`, the ``reach`` of its windows over the whole host."""
+    """For each of the `REPORTS`, its ``counts`` summed over all shards."""
 
     def answer(group: pa.Table) -> pa.Table:
         hashes, bounds = flat_bytes(group["hashes"].combine_chunks())
         counts, _ = flat_bytes(group["counts"].combine_chunks())
         _, codes = np.unique(hashes.view(np.uint64), return_inverse=True)
-        reach = _reach(np.bincount(codes, counts.view(np.uint32)), group["host_pages"][0].as_py())
-        answers = as_binaries(reach[codes], bounds // 8).cast(pa.binary())
-        return group.select(["host", "shard", "hash_range"]).append_column("reach", answers)
-
-    schema = "host string, shard bigint, hash_range bigint, reach binary"
-    return reports.groupBy("host", "hash_range").applyInArrow(answer, schema)
-
-
-def answered_reach(stream: Stream, length: int, answers: pa.Table) -> np.ndarray:
-    """The reach of the window at each position of a shard, from the answers to all its reports."""
-    starts, hashes = _window_hashes(stream, length)
-    by_hash = np.frombuffer(b"".join(answers.sort_by("hash_range")["reach"].to_pylist()), np.uint8)
-    reach = np.zeros(len(stream.page), np.uint8)
-    reach[starts] = by_hash[np.unique(hashes, return_inverse=True)[1]]
-    return reach
-
-
-def _reach(pages: np.ndarray, host_pages: int) -> np.ndarray:
-    return (pages > 1).astype(np.uint8) + (pages >= max(WIDESPREAD_PAGES, WIDESPREAD_SHARE * host_pages))
-
-
-def _window_hashes(stream: Stream, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The start and hash of each window that stops short of its page's end token."""
-    spellings = stream.tokens.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    tokens = np.fromiter(map(xxhash.xxh64_intdigest, spellings), np.uint64)[stream.tokens.indices.to_numpy()]
-    hashes = np.zeros(max(len(tokens) - length, 0), np.uint64)
+        totals = np.bincount(codes, counts.view(np.uint32)).astype(np.uint32)
+        answers = as_binaries(totals[codes], bounds // 8).cast(pa.binary())
+        return group.select(["shard", "hash_range"]).append_column("counts", answers)
+
+    return reports.groupBy("hash_range").applyInArrow(answer, "shard bigint, hash_range int, counts binary")
+
+
+def answered_counts(stream: Stream, length: int, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """From the answers to all reports of a shard: the pages with the window at each position, and with each host."""
+    by_hash = np.frombuffer(b"".join(answers.sort_by("hash_range")["counts"].to_pylist()), np.uint32)
+    totals = by_hash[np.unique(_hashes(stream, length), return_inverse=True)[1]]
+    starts, spread = _starts(stream, length), np.ones(len(stream.page), np.uint32)
+    spread[starts] = totals[: len(starts)]
+    return spread, totals[len(starts) :]
+
+
+def _word_hashes(text: bytes) -> np.ndarray:
+    """The hash of each word of a text in which one space or line break parts them."""
+    data = np.frombuffer(text + b" " if text else b"", np.uint8)
+    ends = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
+    sizes = np.diff(ends, prepend=-1) - 1
+    eight_from = np.ndarray(len(text), "<u8", text + bytes(8), strides=(1,))
+
+    def absorb(state: np.ndarray, ends: np.ndarray, left: np.ndarray) -> np.ndarray:
+        state ^= eight_from[ends - left] << (8 * np.maximum(8 - left, 0)).view(np.uint64)
+        for shift in (32, 29):
+            state ^= state >> shift
+            state *= MULTIPLIER
+        return state ^ state >> 32
+
+    hashes, longer = absorb(sizes.view(np.uint64) * MULTIPLIER, ends, sizes), np.flatnonzero(sizes > 8)
+    for done in range(8, SHORT_WORD_BYTES, 8):
+        left = sizes[longer] - done
+        hashes[longer] = absorb(hashes[longer], ends[longer], left)
+        longer = longer[left > 8]
+    for word, end, size in zip(longer.tolist(), ends[longer].tolist(), sizes[longer].tolist()):
+        hashes[word] = xxhash.xxh3_64_intdigest(text[end - size : end])
+    return hashes
+
+
+def _starts(stream: Stream, length: int) -> np.ndarray:
+    """The start of each window that stops short of its page's end token."""
+    return np.flatnonzero(stream.page[:-length] == stream.page[length:])
+
+
+def _hashes(stream: Stream, length: int) -> np.ndarray:
+    """The hash of each window, and then that of each page's host."""
+    hashes = np.zeros(max(len(stream.tokens) - length, 0), np.uint64)
     for step in range(length):
-        hashes = (hashes ^ hashes >> 29) * MULTIPLIER + tokens[step : step + len(hashes)]
-    starts = np.flatnonzero(stream.page[:-length] == stream.page[length:])
-    return starts, hashes[starts]
+        hashes ^= hashes >> 29
+        hashes *= MULTIPLIER
+        hashes += stream.tokens[step : step + len(hashes)]
+    return np.concatenate([hashes[_starts(stream, length)], stream.hosts])

@@ -10,7 +10,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from tillworks.sources.files import Folder
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -70,6 +72,20 @@ def materialize_measuring(
     return stored, observation.get["measure"]
 
 
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``build`` returns, and keep neither the intermediate results nor the shuffle files behind it.
+
+    Spark would otherwise hold shuffle files until the driver happens to collect garbage.
+    """
+    outside, before = copy_context(), spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        with scratch_scope(spark):
+            return outside.run(materialize, build())
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the intermediate results that the block itself stored, once it ends.
