@@ -6,7 +6,7 @@ from random import Random
 
 from pyspark.sql import functions as F
 
-from tests.builders import RATES, START, at, frame
+from tests.builders import RATES, START, at, frame, payload
 from tests.by_hand import half_up
 from tests.compare import assert_same_rows, rows_of
 from tillworks.functions.money import convert
@@ -76,6 +76,27 @@ def test_a_filter_does_not_parse_the_payload_again(spark):
     assert plan.toString().count("from_json(") == 1
 
 
+def test_items_are_typed_without_a_lambda(spark):
+    decoded = decode(spark.range(1).selectExpr("string(id) AS payload"))
+    assert "lambdafunction" not in decoded._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_the_first_fault_wins_whichever_line_has_it(spark):
+    faults = {
+        (("-1", "-0"), ("007", str(2**31 - 1))): None,
+        (("1", str(2**31)), ("2", "1")): "bad_quantity",
+        (("1", "1"), ("2", "+1")): "bad_quantity",
+        (("1", "-2"), ("2", "1")): "bad_quantity",
+        (("1", "x"), ("1-2", "1")): "bad_item_id",
+        (("1", "-"), ("-", "1")): "bad_item_id",
+        (("x", "1"), ("2", None)): "missing_field",
+    }
+    cases = [(payload("u", "RMB", items), fault) for items, fault in faults.items()]
+    decoded = decode(spark.createDataFrame([(text,) for text, _ in cases], "payload string"))
+    assert_same_rows(rows_of(decoded.select("payload", "fault")), cases)
+    assert rows_of(decoded.selectExpr("inline(order_items)")) == [(-1, 0), (7, 2**31 - 1)]
+
+
 def test_kafka_records_become_messages(spark):
     records = spark.createDataFrame(
         [("clé".encode(), b"{}", "orders", 3, 9, START), (None, None, "orders", 3, 10, START)],
